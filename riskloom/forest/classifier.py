@@ -1,5 +1,10 @@
-"""A forest together with the names and codes that it needs to score a table."""
+"""A forest together with the names and codes that it needs to score a table.
 
+A forest of checked size travels to the rows, which are then scored without a shuffle. A larger one
+stays a table: its trees meet the rows tile by tile, and each row's votes are added up afterwards.
+"""
+
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,14 +13,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from riskloom.errors import MissingInputError, TooLargeError
 from riskloom.forest.blocks import bootstrap_key, feature_array
 from riskloom.forest.growth import bootstrap_counts
 from riskloom.forest.trees import Forest, as_lists, as_matrix
-from riskloom.functions.sql import array_of
+from riskloom.frames import aggregate, with_columns
+from riskloom.functions.sql import array_of, each
 from riskloom.operators.encoding import CategoryCodes
 from riskloom.operators.quality import require_columns
+from riskloom.runtime import materialize
 from riskloom.vocabulary import SEED
 
+# What one task is given at most: about 100 MB of nodes, and this many rows for each tile of a larger forest.
+NODES_PER_TASK = 2**21
+ROWS_PER_TILE = 2**19
+
 # Probabilities closer than this differ only by floating-point error, and count as tied.
 _TIE = 1e-13
 
@@ -29,82 +41,139 @@ class Explainer(NamedTuple):
 
 @dataclass(frozen=True)
 class Classifier:
-    """Scores tables without shuffling them: the forest, whose size is bounded, travels to the rows."""
+    """A table of ``trees`` in ``n_bundles`` task-sized bundles. If that is one, it is ``fetched`` as well."""
 
-    forest: Forest
     features: Sequence[str]
     classes: Sequence[str]
     codes: CategoryCodes
+    trees: DataFrame
+    n_bundles: int
+    fetched: Forest | None
+
+    @classmethod
+    def of_trees(
+        cls, trees: DataFrame, features: Sequence[str], classes: Sequence[str], nodes_per_task: int = NODES_PER_TASK
+    ) -> "Classifier":
+        """A classifier of numeric features from a stored table of trees."""
+        (n_nodes,) = trees.selectExpr("sum(size(nodes.left_child))").first()
+        if not n_nodes:
+            raise MissingInputError("the saved forest has no trees")
+        fetched = Forest.from_arrow(trees.toArrow(), features) if n_nodes <= nodes_per_task else None
+        return cls(features, classes, CategoryCodes({}), trees, math.ceil(n_nodes / nodes_per_task), fetched)
+
+    @property
+    def forest(self) -> Forest:
+        """The whole forest in memory, which explanations need."""
+        if self.fetched is None:
+            raise TooLargeError("the forest is too large to explain: limit its depth or raise its leaf size")
+        return self.fetched
 
     def predict(self, rows: DataFrame, keep: Sequence[str], explainers: Sequence[Explainer] = ()) -> DataFrame:
-        """The ``keep`` expressions, class ``probabilities``, any explanations, ``predicted_level`` and ``confidence``.
+        """The ``keep`` columns, class ``probabilities``, any explanations, ``predicted_level`` and ``confidence``.
 
         Of equally probable classes the first is predicted.
         """
-        forest = self.forest
-
-        def score(values: np.ndarray, _: pa.Array) -> list[pa.Array]:
-            probabilities = class_probabilities(forest, values)
-            class_no = _likeliest(probabilities)
-            explanations = [explainer.explain(values, class_no) for explainer in explainers]
-            return [pa.array(class_no), as_lists(probabilities), *explanations]
-
-        columns = ["probabilities ARRAY<DOUBLE>", *(explainer.column for explainer in explainers)]
-        return self._map(rows, keep, score, columns, "probabilities[class_no] AS confidence")
+        return self._score(rows, keep, None, explainers).drop("n_trees")
 
     def predict_out_of_bag(
         self, rows: DataFrame, keep: Sequence[str], key: Sequence[str], seed: int = SEED
     ) -> DataFrame:
-        """Score the training rows, each with only the ``n_oob_trees`` trees whose sample lacks it.
+        """Like ``predict`` for the training rows, but each is scored by only the ``n_trees`` whose sample lacks it.
 
         The samples are drawn again from the ``key`` and ``seed`` of training, so none was ever stored.
         ``predicted_level`` is null for a row that every tree saw.
         """
-        forest = self.forest
-
-        def score(values: np.ndarray, kept: pa.Array) -> list[pa.Array]:
-            unseen = bootstrap_counts(kept.field("_key").to_numpy(), forest.tree_ids) == 0
-            by_tree = zip(forest.leaves(values), unseen)
-            votes = sum(forest.shares.take(leaves, axis=0) * counts[:, None] for leaves, counts in by_tree)
-            n_trees = unseen.sum(axis=0, dtype=np.int32)
-            return [pa.array(_likeliest(votes), mask=n_trees == 0), pa.array(n_trees)]
-
-        return self._map(rows, [*keep, f"{bootstrap_key(key, seed)} AS _key"], score, ["n_oob_trees INT"]).drop("_key")
+        return self._score(rows, keep, bootstrap_key(key, seed), ())
 
     def importances(self) -> list[tuple[str, float, int]]:
-        """(feature, importance, rank) by falling Gini importance. The importances sum to 1."""
-        shares = zip(self.features, self.forest.importances(len(self.features)).tolist())
-        ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
-        return [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
-
-    def _map(
-        self,
-        rows: DataFrame,
-        keep: Sequence[str],
-        score: Callable[[np.ndarray, pa.Array], list[pa.Array]],
-        columns: Sequence[str],
-        *derived: str,
+        """(feature, importance, rank): each feature's mean share of a tree's decrease in Gini impurity."""
+        features = self.features
+
+        def of_bundle(trees: pa.Table) -> pa.Table:
+            shares = Forest.from_arrow(trees, features).impurity_shares(len(features))
+            return pa.table({"feature": list(features), "share": shares})
+
+        if self.fetched is None:
+            bundles = self._bundled().groupBy("bundle").applyInArrow(of_bundle, "feature STRING, share DOUBLE")
+            sums = dict(aggregate(bundles, ["feature"], "sum(share)").collect())
+        else:
+            sums = dict(zip(features, self.fetched.impurity_shares(len(features)).tolist()))
+        whole = sum(sums.values())
+        ranked = enumerate(sorted(features, key=lambda name: (-sums[name], name)), start=1)
+        return [(name, sums[name] / whole if whole else 1 / len(features), rank) for rank, name in ranked]
+
+    def _score(
+        self, rows: DataFrame, keep: Sequence[str], sample_key: str | None, explainers: Sequence[Explainer]
     ) -> DataFrame:
-        """Run ``score``, which returns the class numbers and then ``columns``, over batches of encoded rows."""
         require_columns(rows, self.features, "the table to score")
-        encoded = self.codes.apply(rows.selectExpr(f"struct({', '.join(keep)}) AS kept", *self.features))
-        inputs = encoded.selectExpr("kept", f"{feature_array(self.features)} AS values")
-        schema = [f"kept {inputs.schema['kept'].dataType.simpleString()}", "class_no INT", *columns]
-        names = [column.split()[0] for column in schema]
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = [f"struct({', '.join(keep)}) AS kept", *([f"{sample_key} AS sample_key"] if sample_key else [])]
+        encoded = self.codes.apply(rows.selectExpr(*carried, *self.features))
+        inputs = encoded.selectExpr(f"* EXCEPT ({', '.join(self.features)})", f"{feature_array(self.features)} AS values")
+        schema = [
+            f"kept {inputs.schema['kept'].dataType.simpleString()}",
+            "class_no BIGINT",
+            "n_trees INT",
+            "probabilities ARRAY<DOUBLE>",
+            *(explainer.column for explainer in explainers),
+        ]
+        names, forest = [column.split()[0] for column in schema], self.fetched
+
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch([batch["kept"], *score(as_matrix(batch["values"]), batch["kept"])], names)
-
-        return inputs.mapInArrow(run, ", ".join(schema)).selectExpr(
-            "kept.*", *names[2:], f"{array_of(self.classes)}[class_no] AS predicted_level", *derived
+                tally = as_matrix(batch["tally"]) if forest is None else _tally(forest, batch)
+                n_trees = tally[:, -1].astype(np.int32)
+                probabilities = tally[:, :-1] / np.maximum(n_trees, 1)[:, None]
+                class_no = (probabilities >= probabilities.max(axis=1, keepdims=True) - _TIE).argmax(axis=1)
+                verdict = [pa.array(class_no, mask=n_trees == 0), n_trees, as_lists(probabilities)]
+                explanations = [explainer.explain(as_matrix(batch["values"]), class_no) for explainer in explainers]
+                yield pa.record_batch([batch["kept"], *verdict, *explanations], names)
+
+        decided = (self._with_tallies(inputs) if forest is None else inputs).mapInArrow(decide, ", ".join(schema))
+        return decided.selectExpr(
+            "kept.*",
+            *names[2:],
+            f"{array_of(self.classes)}[class_no] AS predicted_level",
+            "probabilities[class_no] AS confidence",
         )
 
-
-def class_probabilities(forest: Forest, values: np.ndarray) -> np.ndarray:
-    """Per row and class, the mean over the trees of the class's share in the leaf reached."""
-    return sum(forest.shares.take(leaves, axis=0) for leaves in forest.leaves(values)) / len(forest.roots)
-
-
-def _likeliest(probabilities: np.ndarray) -> np.ndarray:
-    return (probabilities >= probabilities.max(axis=1, keepdims=True) - _TIE).argmax(axis=1).astype(np.int32)
+    def _with_tallies(self, inputs: DataFrame) -> DataFrame:
+        """Add each row's ``tally``. A tile is one bundle of trees with one stripe of the rows."""
+        features, tile = self.features, ("bundle", "stripe")
+        rows = materialize(with_columns(inputs, row_no="monotonically_increasing_id()"))
+        n_stripes = max(1, math.ceil(rows.count() / ROWS_PER_TILE))
+        row_copies = with_columns(
+            rows.drop("kept"),
+            bundle=f"explode(sequence(0L, {self.n_bundles - 1}))",
+            stripe=f"pmod(xxhash64(row_no), {n_stripes})",
+        )
+        tree_copies = with_columns(self._bundled(), stripe=f"explode(sequence(0L, {n_stripes - 1}))")
+
+        def vote(stripe: pa.Table, trees: pa.Table) -> pa.Table:
+            result = pa.schema({"row_no": pa.int64(), "tally": pa.list_(pa.float64())})
+            if not len(trees):
+                return result.empty_table()
+            forest, batches = Forest.from_arrow(trees, features), filter(len, stripe.to_batches())
+            tallies = [pa.record_batch([batch["row_no"], as_lists(_tally(forest, batch))], result) for batch in batches]
+            return pa.Table.from_batches(tallies, result)
+
+        tiles = row_copies.groupBy(*tile).cogroup(tree_copies.groupBy(*tile))
+        partial = tiles.applyInArrow(vote, "row_no BIGINT, tally ARRAY<DOUBLE>")
+        sums = each(f"sum(tally[{i}])" for i in range(len(self.classes) + 1))
+        return rows.join(aggregate(partial, ["row_no"], f"{sums} AS tally"), "row_no")
+
+    def _bundled(self) -> DataFrame:
+        return with_columns(self.trees, bundle=f"pmod(xxhash64(tree_id), {self.n_bundles})")
+
+
+def _tally(forest: Forest, rows: pa.RecordBatch) -> np.ndarray:
+    """Per row the class shares summed over the trees that vote, and last their number.
+
+    All trees vote, unless the rows have a ``sample_key``: then only those whose sample lacks the row.
+    """
+    values = as_matrix(rows["values"])
+    if "sample_key" not in rows.schema.names:
+        return np.column_stack([forest.votes(values), np.full(len(rows), len(forest.roots))])
+    votes, voters = 0, bootstrap_counts(rows["sample_key"].to_numpy(), forest.tree_ids) == 0
+    for leaves, may_vote in zip(forest.leaves(values), voters):
+        votes += forest.shares.take(leaves, axis=0) * may_vote[:, None]
+    return np.column_stack([votes, voters.sum(axis=0)])

@@ -2,15 +2,13 @@
 
 import json
 from collections.abc import Sequence
-from itertools import batched
+from dataclasses import replace
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.errors import MissingInputError, TooLargeError
+from riskloom.errors import MissingInputError
 from riskloom.forest.classifier import Classifier
-from riskloom.forest.trees import MAX_NODES, Forest
 from riskloom.frames import collect_at_most
 from riskloom.functions.sql import one_of
 from riskloom.operators.encoding import CODES_SCHEMA, CategoryCodes
@@ -20,9 +18,6 @@ from riskloom.sources.sinks import write_json_note, write_table
 from riskloom.sources.tables import SCHEMAS, read_layer, read_table
 from riskloom.vocabulary import ANSWERS, CATEGORICAL_ANSWERS, INVESTOR_CLASSES
 
-MAX_TREES = 2**15
-NODES_PER_FETCH = 2**22
-
 
 class Form(NamedTuple):
     """The questionnaire: each answer's name for display, and the codes of the choices that it offers."""
@@ -45,24 +40,12 @@ def load_form(spark: SparkSession, data_dir: str) -> Form:
 
 def load_published_classifier(spark: SparkSession, data_dir: str) -> tuple[Classifier, Form]:
     """The investor classifier that the tables ``forest_trees`` and ``form_fields`` hold, and its form."""
-    forest, form = concurrently(
+    classifier, form = concurrently(
         spark,
-        lambda: load_forest(read_table(spark, data_dir, "forest_trees"), ANSWERS),
+        lambda: Classifier.of_trees(read_table(spark, data_dir, "forest_trees"), ANSWERS, INVESTOR_CLASSES),
         lambda: load_form(spark, data_dir),
     )
-    return Classifier(forest, ANSWERS, INVESTOR_CLASSES, form.codes), form
-
-
-def load_forest(trees: DataFrame, features: Sequence[str]) -> Forest:
-    """Fetch a table of trees, after checking that the forest is small enough to send to every task."""
-    sizes = dict(collect_at_most(trees.selectExpr("tree_id", "size(nodes)"), MAX_TREES, "the forest"))
-    if not sizes:
-        raise MissingInputError("the saved forest has no trees")
-    if sum(sizes.values()) > MAX_NODES:
-        raise TooLargeError(f"the forest has {sum(sizes.values())} nodes; at most {MAX_NODES} can be served")
-    fetches = batched(sorted(sizes), max(1, NODES_PER_FETCH // max(sizes.values())))
-    pieces = [trees.where(f"tree_id >= {ids[0]} AND tree_id <= {ids[-1]}").toArrow() for ids in fetches]
-    return Forest.from_arrow(pa.concat_tables(pieces), features)
+    return replace(classifier, codes=form.codes), form
 
 
 def save_codes(spark: SparkSession, codes: CategoryCodes, folder: str) -> None:
@@ -93,10 +76,10 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Load what ``save_classifier`` saved. Raises ``MissingInputError`` if a piece is missing."""
     about = _read_json_note(spark, f"{folder}/model.json")
     trees = read_layer(spark, f"{folder}/trees", SCHEMAS["forest_trees"])
-    forest, codes = concurrently(
-        spark, lambda: load_forest(trees, about["features"]), lambda: load_codes(spark, folder)
+    classifier, codes = concurrently(
+        spark, lambda: Classifier.of_trees(trees, **about), lambda: load_codes(spark, folder)
     )
-    return Classifier(forest, about["features"], about["classes"], codes)
+    return replace(classifier, codes=codes)
 
 
 def _read_json_note(spark: SparkSession, path: str) -> dict:

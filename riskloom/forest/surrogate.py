@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.forest.classifier import Classifier, Explainer, class_probabilities
+from riskloom.forest.blocks import feature_array
+from riskloom.forest.classifier import Classifier, Explainer
 from riskloom.forest.trees import Forest, as_lists
 from riskloom.frames import aggregate
 from riskloom.functions.sql import array_of, each, literal, total
@@ -42,9 +43,10 @@ def background(encoded: DataFrame, features: Sequence[str]) -> Background:
     """Summarise encoded rows. A value's bin is the number of cuts strictly below it; nulls are left out."""
     landmarks = Distributions.of_columns(encoded, features).quantiles([0, *QUARTILES, 1]).values()
     cuts = [sorted(set(quartiles) - {None}) for _, *quartiles, _ in landmarks]
-    edges = each(each(f"double({literal(x)})" for x in (ends[0], *inner, ends[-1])) for ends, inner in zip(landmarks, cuts))
+    borders = [(lowest, *inner, highest) for (lowest, *_, highest), inner in zip(landmarks, cuts)]
+    edges = each(each(f"double({literal(edge)})" for edge in of_feature) for of_feature in borders)
 
-    cells = encoded.selectExpr(f"posexplode({each(f'double({name})' for name in features)}) AS (i, value)")
+    cells = encoded.selectExpr(f"posexplode({feature_array(features)}) AS (i, value)")
     bin_no = total(f"IF(value > get({edges}[i], {place + 1}), 1, 0)" for place in range(len(QUARTILES)))
     bins = aggregate(
         cells.where("value IS NOT NULL"),
@@ -110,7 +112,7 @@ class _Surrogate:
         random = np.random.default_rng(self._seed)
         picks = [bins[random.choice(len(bins), self._samples, p=bins.row_share)] for bins in self._bins]
         values = np.column_stack([_truncated_normal(pick, random) for pick in picks])
-        probabilities = class_probabilities(self._forest, values)
+        probabilities = self._forest.votes(values) / len(self._forest.roots)
         in_bin = np.array([pick.bin_no == np.arange(len(QUARTILES) + 1)[:, None] for pick in picks], np.float32)
         return in_bin, (probabilities - probabilities.mean(axis=0)).T.astype(np.float32, order="C")
 

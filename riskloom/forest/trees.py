@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 
 LEAF = -1
 
-# A forest travels to every task that scores with it, so its size is checked against this bound.
-MAX_NODES = 2**24
-
 # Rows times trees that are walked together: enough to hide numpy's call overhead, few enough for the cache.
 _WALK_SIZE = 2**14
 
@@ -109,14 +106,17 @@ class Forest:
                 node = children.take(node + node + ~goes_left)
             yield from node
 
-    def importances(self, n_features: int) -> np.ndarray:
-        """Each feature's share of a tree's row-weighted decrease in Gini impurity, averaged over the trees."""
+    def votes(self, values: np.ndarray) -> np.ndarray:
+        """Per row and class, the sum over the trees of the class's share in the leaf reached."""
+        return sum(self.shares.take(leaves, axis=0) for leaves in self.leaves(values))
+
+    def impurity_shares(self, n_features: int) -> np.ndarray:
+        """Each feature's share of a tree's row-weighted decrease in Gini impurity, summed over the trees."""
         impurity = self.sizes * (1 - (self.shares**2).sum(axis=1))
         forks = np.flatnonzero(self.feature != LEAF)
         decrease = np.maximum(impurity[forks] - impurity[self.children[forks]].sum(axis=1), 0)
         of_tree = np.bincount(self.tree_no[forks], decrease)[self.tree_no[forks]]
-        shares = np.bincount(self.feature[forks], decrease / np.where(of_tree > 0, of_tree, 1), n_features)
-        return shares / shares.sum() if shares.any() else np.full(n_features, 1 / n_features)
+        return np.bincount(self.feature[forks], decrease / np.where(of_tree > 0, of_tree, 1), n_features).astype(float)
 
 
 def as_lists(matrix: np.ndarray | pa.Array, width: int | None = None) -> pa.ListArray:

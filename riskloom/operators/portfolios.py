@@ -86,10 +86,9 @@ def with_portfolios(predictions: DataFrame, rules: DataFrame, sectors: DataFrame
     return predictions.join(F.broadcast(with_stock_picks(rules, sectors)), "risk_level", "left")
 
 
-def with_horizons(predictions: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``investment_horizon`` of each row's ``risk_level``."""
-    horizons = level_rules(rules).selectExpr("risk_level", "investment_horizon")
-    return predictions.join(F.broadcast(horizons), "risk_level", "left")
+def horizon_of_level(rules: DataFrame) -> str:
+    """An expression for the investment horizon of a row's ``risk_level``. A stream reads the rules just once."""
+    return lookup("risk_level", dict(level_rules(rules).selectExpr("risk_level", "investment_horizon").collect()))
 
 
 def stock_purchases(

@@ -54,7 +54,7 @@ def standardise(responses: DataFrame) -> DataFrame:
     but only in columns that hold nothing else.
     """
     parsed = with_columns(
-        spread(responses),
+        spread(responses, "response_id"),
         numbers=each(NUMERIC_ANSWERS, *_NUMBER_STEPS),
         texts=each(CATEGORICAL_ANSWERS, strip("x"), f"IF(x = '', NULL, {title_case('x')})"),
     )

@@ -1,12 +1,14 @@
 """Return, trend and volatility features along each stock's own sequence of bars.
 
-All operators take one row per stock and date with a positive ``adj_close``. They share one
-partitioning by stock, so any chain of them costs a single shuffle, and they stay in the JVM.
+All operators take one row per stock and date with a positive ``adj_close``, and cost one shuffle
+by stock. A stock's rows are bounded by the calendar, so no partition key can run hot.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, with_columns
@@ -25,7 +27,11 @@ INDICATORS = (
     *(f"ema_{span}" for span in EMA_SPANS),
     "rolling_volatility",
 )
-CALENDAR_FEATURES = ("trade_month", "trade_quarter", "day_of_week")
+CALENDAR_FEATURES = {
+    "trade_month": "month(trade_date)",
+    "trade_quarter": "quarter(trade_date)",
+    "day_of_week": "weekday(trade_date)",
+}
 PRICE_FEATURES = (*PRICE_VALUES, *INDICATORS, *CALENDAR_FEATURES)
 
 # True from the first bar at which every window is full.
@@ -33,15 +39,14 @@ IS_WARMED_UP = f"bar_no >= {max(*SMA_WINDOWS, VOLATILITY_WINDOW + 1)}"
 
 BY_DATE = "PARTITION BY stock ORDER BY trade_date"
 
-# A weight of e ** -75, about 1e-33, is far below what a double can add to a price.
-_FORGOTTEN = 75
-
 
 def with_returns(bars: DataFrame) -> DataFrame:
-    """Add ``bar_no`` from 1, and the simple and logarithmic return since the stock's previous bar."""
-    numbered = with_columns(bars, bar_no=f"row_number() OVER ({BY_DATE})", _previous=f"lag(adj_close) OVER ({BY_DATE})")
-    growth = "try_divide(adj_close, _previous)"
-    return numbered.selectExpr("* EXCEPT (_previous)", f"{growth} - 1 AS daily_return", f"ln({growth}) AS log_return")
+    """Add ``bar_no`` from 1, and the return since the stock's previous bar."""
+    return with_columns(
+        bars,
+        bar_no=f"row_number() OVER ({BY_DATE})",
+        daily_return=f"try_divide(adj_close, lag(adj_close) OVER ({BY_DATE})) - 1",
+    )
 
 
 def rolling(function: str, value: str, window: int) -> str:
@@ -50,45 +55,42 @@ def rolling(function: str, value: str, window: int) -> str:
     return f"IF(count({value}) OVER {frame} = {window}, {function}({value}) OVER {frame}, NULL)"
 
 
-def with_exponential_averages(numbered: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
-    """Add ``ema_<span>`` to bars that have a ``bar_no``. Each starts at the stock's first price.
+def cumulative_returns(bars: DataFrame) -> DataFrame:
+    """Each bar's return and the growth factor since the stock's first bar, on which both are null."""
+    growth = f"IF(bar_no > 1, try_divide(adj_close, first(adj_close) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)), NULL)"
+    return with_returns(bars).selectExpr(*BAR_KEY, "daily_return", f"{growth} AS cumulative_return")
+
+
+def with_indicators(bars: DataFrame) -> DataFrame:
+    """Add ``bar_no`` and all ``INDICATORS``, which are null while their windows fill.
 
-    The recursion ``e = a * p + (1 - a) * e`` unrolls into a running sum of prices over their
-    decay. Over a long history those weights would overflow, so the sum restarts in blocks and each
-    block inherits the end of the one before. A block is so long that older bars weigh nothing.
+    The exponential averages are recursive, which no window function is, so the sorted bars pass
+    through Arrow. The other indicators ride along, since a sliding frame would add up its whole
+    window again for every row. Each stock's rows come out together and in date order.
     """
-    if min(spans) < 2:
-        raise ValueError("a span must cover at least two bars")
-    for length in sorted({_block_length(span) for span in spans}):
-        numbered = _with_blockwise_averages(numbered, [span for span in spans if _block_length(span) == length], length)
-    return numbered
 
+    def add_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stocks in _whole_stocks(batches):
+            bar_no = _bar_numbers(stocks["stock"])
+            values = _indicators(stocks["adj_close"].to_numpy(), bar_no)
+            columns = [*stocks.columns, bar_no, *(pa.array(column, from_pandas=True) for column in values)]
+            yield pa.record_batch(columns, [*stocks.schema.names, "bar_no", *INDICATORS])
 
-def with_indicators(bars: DataFrame) -> DataFrame:
-    """Add ``bar_no`` and all ``INDICATORS``. They are null while their windows fill."""
-    trends = with_columns(
-        with_returns(bars),
-        **{f"sma_{window}": rolling("avg", "adj_close", window) for window in SMA_WINDOWS},
-        rolling_volatility=rolling("stddev_samp", "daily_return", VOLATILITY_WINDOW),
-    )
-    return with_exponential_averages(trends)
+    schema = ", ".join([bars.schema.toDDL(), "bar_no BIGINT", *(f"{name} DOUBLE" for name in INDICATORS)])
+    return bars.repartition("stock").sortWithinPartitions(*BAR_KEY).mapInArrow(add_indicators, schema)
 
 
 def price_features(bars: DataFrame) -> DataFrame:
-    """Stock, date and all ``PRICE_FEATURES`` of each bar after the warm-up. Monday is day 0."""
-    dated = with_columns(
-        with_indicators(bars).where(IS_WARMED_UP),
-        trade_month="month(trade_date)",
-        trade_quarter="quarter(trade_date)",
-        day_of_week="weekday(trade_date)",
-    )
-    return dated.selectExpr(*BAR_KEY, *PRICE_FEATURES)
+    """Stock, date and all ``PRICE_FEATURES`` of each bar after the warm-up, by stock and date. Monday is day 0."""
+    calendar = (f"{expression} AS {name}" for name, expression in CALENDAR_FEATURES.items())
+    warm = with_indicators(bars.selectExpr(*BAR_KEY, *PRICE_VALUES)).where(IS_WARMED_UP)
+    return warm.selectExpr("* EXCEPT (bar_no)", *calendar)
 
 
 def latest_indicators(bars: DataFrame) -> DataFrame:
     """Per stock its number of bars, and the price, return, trends and volatility of its last bar.
 
-    Only one row per stock is wanted, so plain aggregates over each bar's age replace sliding windows.
+    Only one row per stock is wanted, so plain aggregates over each bar's age do all the work.
     """
     backwards = "(PARTITION BY stock ORDER BY trade_date DESC)"
     aged = with_columns(bars, age=f"row_number() OVER {backwards} - 1", previous=f"lead(adj_close) OVER {backwards}")
@@ -115,31 +117,51 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_returns(bars: DataFrame) -> DataFrame:
-    """Each bar's return and the growth factor since the stock's first bar, on which both are null."""
-    growth = f"IF(bar_no > 1, try_divide(adj_close, first(adj_close) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)), NULL)"
-    return with_returns(bars).selectExpr(*BAR_KEY, "daily_return", f"{growth} AS cumulative_return")
-
-
 def _smoothing(span: int) -> float:
     return 2 / (span + 1)
 
 
-def _block_length(span: int) -> int:
-    """Bars until a price is forgotten, raised to a coarse step so that similar spans share their blocks."""
-    bars = _FORGOTTEN / -math.log1p(-_smoothing(span))
-    return 4 ** math.ceil(math.log(bars, 4))
-
-
-def _with_blockwise_averages(numbered: DataFrame, spans: Sequence[int], length: int) -> DataFrame:
-    within_block = "(PARTITION BY stock, _block ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"
-    before = "(PARTITION BY stock ORDER BY _block, trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    decays, sums, averages = {}, {}, []
-    for span in spans:
-        share, decay, running = _smoothing(span), f"_decay_{span}", f"_sum_{span}"
-        decays[decay] = f"pow({literal(1 - share)}, pmod(bar_no - 1, {length}) + 1)"
-        sums[running] = f"sum(IF(bar_no = 1, 1, {literal(share)}) * adj_close / {decay}) OVER {within_block}"
-        inherited = f"last(IF(pmod(bar_no, {length}) = 0, {running} * {decay}, NULL), true) OVER {before}"
-        averages.append(f"({running} + coalesce({inherited}, 0)) * {decay} AS ema_{span}")
-    blocked = with_columns(numbered, _block=f"(bar_no - 1) DIV {length}", **decays)
-    return with_columns(blocked, **sums).selectExpr(*numbered.columns, *averages)
+def _whole_stocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Re-cut sorted batches so that none ends within a stock."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_stock_at = rows["stock"].index(rows["stock"][-1]).as_py()
+        if last_stock_at:
+            yield rows[:last_stock_at]
+        unfinished = [rows[last_stock_at:]]
+    yield from unfinished
+
+
+def _bar_numbers(stocks: pa.Array) -> np.ndarray:
+    ends = pc.run_end_encode(stocks).run_ends.to_numpy()
+    lengths = np.diff(ends, prepend=0)
+    return np.arange(1, len(stocks) + 1) - (ends - lengths).repeat(lengths)
+
+
+def _indicators(prices: np.ndarray, bar_no: np.ndarray) -> list[np.ndarray]:
+    """The ``INDICATORS`` of several stocks laid end to end; NaN where one would reach into the stock before."""
+
+    def mean_of_last(window: int, values: np.ndarray) -> np.ndarray:
+        return np.where(bar_no >= window, np.convolve(values, np.ones(window))[: len(values)] / window, np.nan)
+
+    growth = np.where(bar_no > 1, prices / np.roll(prices, 1), np.nan)
+    returns = growth - 1
+    mean_return = mean_of_last(VOLATILITY_WINDOW, returns)
+    squares = sum((np.roll(returns, age) - mean_return) ** 2 for age in range(VOLATILITY_WINDOW))
+    return [
+        returns,
+        np.log(growth),
+        *(mean_of_last(window, prices) for window in SMA_WINDOWS),
+        *(_exponential_average(prices, bar_no, _smoothing(span)) for span in EMA_SPANS),
+        np.sqrt(squares / (VOLATILITY_WINDOW - 1)),
+    ]
+
+
+def _exponential_average(prices: np.ndarray, bar_no: np.ndarray, share: float) -> np.ndarray:
+    """``e = share * p + (1 - share) * e`` from each stock's first price. Every step doubles the bars covered."""
+    average, covered = np.where(bar_no == 1, prices, share * prices), 1
+    while covered < bar_no.max():
+        average[covered:] += np.where(bar_no[covered:] > covered, (1 - share) ** covered * average[:-covered], 0)
+        covered *= 2
+    return average

@@ -7,7 +7,7 @@ from riskloom.operators import bars, timeseries
 from riskloom.operators.timeseries import BY_DATE, INDICATORS
 from riskloom.plans import inputs
 from riskloom.plans.prices import downloaded_bars
-from riskloom.runtime import output_folder
+from riskloom.runtime import materialize_as_table, output_folder
 from riskloom.sources.tables import PRICE_COLUMNS, read_table
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
@@ -97,7 +97,8 @@ class FeatureStore:
         """Take in rows of the feed. Rows that were loaded before change nothing."""
         known = self._bars.read(matching=feed.select("stock").distinct()).selectExpr(*BAR_KEY, "bar_id AS known_id")
         offered = bars.clean_bars(feed).join(known, list(BAR_KEY), "left")
-        self._bars.upsert(offered.where("known_id IS NULL OR bar_id < known_id").select(*BAR_KEY, "bar_id", "adj_close"))
+        changes = offered.where("known_id IS NULL OR bar_id < known_id")
+        self._bars.upsert(changes.selectExpr(*BAR_KEY, "bar_id", "adj_close"))
         self._refresh()
 
     def read(self) -> DataFrame:
@@ -107,7 +108,7 @@ class FeatureStore:
     def _refresh(self) -> None:
         """Catch up with every stored change of bars, including those of a load that stopped halfway."""
         changed = self._bars.versions().where(f"batch_no > {self._features.last_batch_no}")
-        starts = aggregate(changed, ["stock"], "min(trade_date) AS change_date")
+        starts = materialize_as_table(aggregate(changed, ["stock"], "min(trade_date) AS change_date"))
         histories = bars.priced(self._bars.read(matching=starts.select("stock")))
         rebuilt = timeseries.with_indicators(histories).where(timeseries.IS_WARMED_UP).join(starts, "stock")
         rows = rebuilt.where("trade_date >= change_date").selectExpr(

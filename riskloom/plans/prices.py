@@ -31,9 +31,7 @@ def price_files_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``file_prices/`` by stock in date order, and counts the files that succeeded and failed.
     """
     folder, downloads = output_folder(spark, output_dir), read_table(spark, data_dir, "price_downloads")
-    # A ticker may be downloaded any number of times. Rebalancing lets Spark split such a stock's rows.
-    by_stock = downloaded_bars(downloads).hint("rebalance", "stock").sortWithinPartitions(*BAR_KEY, "download_id")
-    prices = write_table(by_stock, f"{folder}/file_prices")
+    prices = write_by_stock(downloaded_bars(downloads), f"{folder}/file_prices")
     n_files, n_succeeded = concurrently(spark, downloads.count, prices.select("download_id").distinct().count)
     write_json_note(spark, f"{folder}/file_prices.json", {"succeeded": n_succeeded, "failed": n_files - n_succeeded})
     return prices
@@ -67,9 +65,10 @@ def price_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build return, trend, volatility and calendar features for each stock's bars from its 50th on.
 
-    Writes them by stock to ``price_features/``, replacing those of an earlier run.
+    They are computed by stock in date order and written so to ``price_features/``, each stock's
+    rows together in one file, replacing those of an earlier run.
     """
-    return write_by_stock(inputs.feature_rows(spark, data_dir), f"{output_folder(spark, output_dir)}/price_features")
+    return write_table(inputs.feature_rows(spark, data_dir), f"{output_folder(spark, output_dir)}/price_features")
 
 
 def price_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +94,9 @@ def stock_training_table(
     Files that cannot be read are skipped and listed in ``unreadable_feature_files/``.
     """
     folder, features = output_folder(spark, output_dir), inputs.feature_rows(spark, data_dir)
-    stock_folders.write_stock_files(features, f"{folder}/feature_files")
-    rows = materialize(stock_folders.read_stock_files(spark, f"{folder}/feature_files", features.drop("stock").schema))
+    files, schema = f"{folder}/feature_files", features.drop("stock").schema
+    listing = write_table(stock_folders.save_stock_files(features, files), f"{folder}/feature_file_list")
+    rows = materialize(stock_folders.load_stock_files(spread(listing, "file_name"), files, schema))
     readable = rows.where("read_error IS NULL").drop("read_error", *drop_columns)
     unreadable = rows.where("read_error IS NOT NULL").selectExpr("stock", "read_error")
     table, _ = concurrently(

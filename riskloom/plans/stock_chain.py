@@ -11,7 +11,7 @@ from riskloom.plans.stages import run_stages
 from riskloom.plans.stock_risk import publish_buy_list, publish_cluster_labels
 from riskloom.runtime import output_folder, spread
 from riskloom.sources import price_files, stock_folders
-from riskloom.sources.sinks import write_by_stock, write_table
+from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_layer, read_table
 
 _RESULT = (
@@ -49,7 +49,7 @@ def stock_end_to_end(
         write_table(price_files.bars_of(parsed, "stock"), f"{folder}/cleaned")
 
     def build_features() -> None:
-        write_by_stock(timeseries.price_features(bars.priced(layer("cleaned"))), f"{folder}/features")
+        write_table(timeseries.price_features(bars.priced(layer("cleaned"))), f"{folder}/features")
 
     def report() -> None:
         metrics = stock_metrics.stock_metrics(layer("labelled"), "risk_level")

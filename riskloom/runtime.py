@@ -49,10 +49,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: slower to write, yet Spark learns its true size for planning joins."""
+    path = output_folder(df.sparkSession, None)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that is too small to have an input split for each.
 
-    Call it on a scan that feeds costly per-row work. A large table is left as it is.
+    Call it ahead of costly per-row work, with ``keys`` that are unique. A large table is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -36,7 +36,7 @@ _OFFENDERS = {
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once, however often it was delivered: request_id, investor_id and payload."""
-    return spread(requests, "request_id").selectExpr("request_id", "investor_id", "payload").distinct()
+    return spread(requests.selectExpr("request_id", "investor_id", "payload").distinct(), "request_id")
 
 
 def validate(requests: DataFrame) -> DataFrame:

@@ -22,17 +22,12 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def write_by_stock(prices: DataFrame, path: str) -> DataFrame:
-    """Write a price table with each stock's rows together in one file, in date order.
+    """Write a price table with each stock's rows together, in date order.
 
-    Parquet's statistics then find a stock without a folder and a tiny file for each. The input
-    must have one row per stock and date.
+    Parquet's statistics then find a stock without a folder and a tiny file for each. Rebalancing
+    lets Spark spread a stock with very many rows over several files.
     """
-    return write_table(together_by_stock(prices), path)
-
-
-def together_by_stock(prices: DataFrame) -> DataFrame:
-    """Bring each stock's rows into one partition and put them in date order."""
-    return prices.repartition("stock").sortWithinPartitions(*BAR_KEY)
+    return write_table(prices.hint("rebalance", "stock").sortWithinPartitions(*BAR_KEY), path)
 
 
 def write_in_order(prices: DataFrame, path: str) -> DataFrame:

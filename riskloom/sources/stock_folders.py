@@ -1,125 +1,120 @@
 """Folders with one file per stock, the layout in which prices and features are exchanged with other tools.
 
-Spark's writers cannot name a file or keep its bytes, and its readers cannot say which files
-they skipped. So tasks handle the files through Arrow, each task its own share of the stocks.
+Spark's writers cannot name a file or keep its bytes, and its readers cannot say which files they
+skipped. So tasks handle these files through Arrow, each its own share of the stocks. A writer
+returns the list of its files as a table and a reader follows such a table, so that no single
+process has to list them all, and a file left by an earlier run is never picked up.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
-from riskloom.functions.sql import literal
 from riskloom.sources import storage
-from riskloom.sources.sinks import together_by_stock
 
-# The folder name that Spark gives to an empty partition value.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+class _Folder:
+    """A folder on shared storage, as a task sees it."""
 
-def save_raw_files(files: DataFrame, folder: str) -> DataFrame:
-    """The rows without ``body``. Computing them saves each body, unchanged, as ``folder/file_name``.
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", storage.full_uri(spark, path)))
+
+    def write(self, name: str, content: pa.Buffer) -> None:
+        """A file gets its name only once it is whole, so a lost or repeated task does no harm."""
+        self._file_system.create_dir(self._root)
+        draft = f"{self._root}/.{uuid.uuid4().hex}"
+        with self._file_system.open_output_stream(draft) as stream:
+            stream.write(content)
+        self._file_system.move(draft, f"{self._root}/{name}")
+
+    def read(self, name: str) -> bytes:
+        with self._file_system.open_input_stream(f"{self._root}/{name}") as stream:
+            return stream.read()
 
-    A file gets its name only once it is whole, so a lost or repeated task does no harm.
-    Rows without a body save nothing.
-    """
-    uri = storage.full_uri(files.sparkSession, folder)
+
+def save_raw_files(files: DataFrame, path: str) -> DataFrame:
+    """The rows without ``body``. Computing them saves each body that is not null, unchanged, under its ``file_name``."""
+    folder = _Folder(files.sparkSession, path)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
-        file_system.create_dir(root)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 if body.is_valid:
-                    draft = f"{root}/.{uuid.uuid4().hex}"
-                    with file_system.open_output_stream(draft) as stream:
-                        stream.write(body.as_buffer())
-                    file_system.move(draft, f"{root}/{name}")
+                    folder.write(name, body.as_buffer())
             yield batch.drop_columns("body")
 
     return files.mapInArrow(save, files.drop("body").schema)
 
 
-def load_raw_files(listing: DataFrame, folder: str) -> DataFrame:
-    """(stock, body) of the files in ``folder`` that the listing names in ``file_name``."""
-    uri = storage.full_uri(listing.sparkSession, folder)
+def load_raw_files(listing: DataFrame, path: str) -> DataFrame:
+    """(stock, body) of the raw files that the listing names in ``file_name``."""
+    folder = _Folder(listing.sparkSession, path)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                with file_system.open_input_stream(f"{root}/{name}") as stream:
-                    yield pa.record_batch({"stock": [name.removesuffix(".csv")], "body": [stream.read()]})
+        for name in _file_names(batches):
+            yield pa.record_batch({"stock": [name.removesuffix(".csv")], "body": [folder.read(name).decode()]})
 
-    loaded = listing.select("file_name").mapInArrow(load, "stock STRING, body BINARY")
-    return loaded.selectExpr("stock", "string(body) AS body")
+    return listing.select("file_name").mapInArrow(load, "stock STRING, body STRING")
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """(name, modified_at, body) of every CSV file in a folder, named without the extension.
 
     This turns loose price files or survey exports into the rows that the parsers take.
     """
-    _require_folder(spark, folder)
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv")
-    name = _extract("path", "([^/]*)[.]csv$")
+    if not storage.exists(spark, path):
+        raise MissingInputError(f"the folder {path} does not exist")
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.csv")
+    name = "regexp_extract(path, '([^/]*)[.]csv$', 1)"
     return files.selectExpr(f"{name} AS name", "modificationTime AS modified_at", "string(content) AS body")
 
 
-def write_stock_files(prices: DataFrame, folder: str) -> None:
-    """Write one Parquet file per stock, in date order, under ``folder/stock=<name>/``."""
-    together_by_stock(prices).write.mode("overwrite").partitionBy("stock").parquet(folder)
+def save_stock_files(prices: DataFrame, path: str) -> DataFrame:
+    """A ``file_name`` per stock. Computing it saves the stock's other columns there as Parquet, in date order."""
+    folder = _Folder(prices.sparkSession, path)
 
+    def save(rows: pa.Table) -> pa.Table:
+        name, content = f"{quote(rows['stock'][0].as_py(), safe='&')}.parquet", pa.BufferOutputStream()
+        pq.write_table(rows.drop_columns("stock").sort_by("trade_date"), content, use_dictionary=False)
+        folder.write(name, content.getvalue())
+        return pa.table({"file_name": [name]})
 
-def read_stock_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of all per-stock files, with ``stock`` taken from the path.
+    return prices.groupBy("stock").applyInArrow(save, "file_name STRING")
+
+
+def load_stock_files(listing: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """The rows of the per-stock files that the listing names, with ``stock`` taken from each file's path.
 
     A file that cannot be read as ``schema`` gives a single row, which says why in ``read_error``;
     none of its data is used. In all other rows ``read_error`` is null.
     """
-    _require_folder(spark, folder)
-    output = StructType().add("stock", "string").add("read_error", "string")
-    for field in schema:
-        output.add(field.name, field.dataType)
-    arrow_output, names = to_arrow_schema(output), schema.names
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, stock, content in zip(batch["path"], batch["stock"], batch["content"]):
-                try:
-                    rows = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False).select(names)
-                    columns = [pa.repeat(stock, len(rows)), pa.nulls(len(rows), pa.string()), *rows.columns]
-                    table = pa.table(columns, schema=arrow_output)
-                except (pa.ArrowException, OSError, KeyError) as error:
-                    failure = {"stock": stock.as_py(), "read_error": f"{path}: {error}"}
-                    table = pa.Table.from_pylist([failure], arrow_output)
-                yield from table.to_batches()
+    folder, names = _Folder(listing.sparkSession, path), schema.names
+    output = StructType([*StructType.fromDDL("stock STRING, read_error STRING"), *schema.toNullable()])
+    arrow_output = to_arrow_schema(output)
 
-    name = _unescape(_extract("path", "/stock=([^/]*)/[^/]*$"))
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    named = files.selectExpr("path", f"IF({name} = '{_EMPTY_NAME}', '', {name}) AS stock", "content")
-    return named.mapInArrow(read, output)
-
-
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not storage.exists(spark, folder):
-        raise MissingInputError(f"the folder {folder} does not exist")
-
-
-def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def _extract(text: str, pattern: str) -> str:
-    return f"regexp_extract({text}, {literal(pattern)}, 1)"
-
-
-def _unescape(name: str) -> str:
-    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in _file_names(batches):
+            stock = unquote(name.removesuffix(".parquet"))
+            try:
+                rows = pq.ParquetFile(pa.BufferReader(folder.read(name))).read(use_threads=False).select(names)
+                columns = [pa.repeat(stock, len(rows)), pa.nulls(len(rows), pa.string()), *rows.columns]
+                table = pa.table(columns, schema=arrow_output)
+            except (pa.ArrowException, OSError, KeyError) as error:
+                table = pa.Table.from_pylist([{"stock": stock, "read_error": f"{name}: {error}"}], arrow_output)
+            yield from table.to_batches()
+
+    return listing.select("file_name").mapInArrow(load, output)
+
+
+def _file_names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    for batch in batches:
+        yield from batch["file_name"].to_pylist()

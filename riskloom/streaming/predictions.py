@@ -27,13 +27,14 @@ def investor_profile_upsert(spark: SparkSession, data_dir: str, output_dir: str
     folder = f"{output_folder(spark, output_dir)}/investor_profiles"
     profiles = InvestorProfiles(spark, folder)
     catch_up(spark, data_dir, "prediction_log", profiles.consume, folder)
-    return portfolios.with_horizons(profiles.table.read(), read_table(spark, data_dir, "profile_rules")).selectExpr(
+    horizon = portfolios.horizon_of_level(read_table(spark, data_dir, "profile_rules"))
+    return profiles.table.read().selectExpr(
         "investor_id",
         "prediction_id",
         "predicted_at",
         "risk_level",
         "confidence",
-        "investment_horizon",
+        f"string({horizon}) AS investment_horizon",
         "first_predicted_at",
     )
 

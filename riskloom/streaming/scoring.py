@@ -7,7 +7,7 @@ from riskloom.forest.store import load_published_classifier
 from riskloom.frames import with_columns
 from riskloom.operators import portfolios
 from riskloom.plans.scoring import score
-from riskloom.runtime import output_folder
+from riskloom.runtime import concurrently, materialize, output_folder
 from riskloom.sources import questionnaires
 from riskloom.sources.tables import read_table
 from riskloom.sources.upsert_table import UpsertTable
@@ -27,7 +27,7 @@ class ScoringDesk:
     """``answers`` holds a row per request, valid or not; ``quarantine`` the payload and reason of the invalid ones."""
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier, rules: DataFrame):
-        self._classifier, self._rules = classifier, rules
+        self._classifier, self._horizon = classifier, portfolios.horizon_of_level(rules)
         self.answers = UpsertTable(
             spark,
             f"{folder}/answers",
@@ -43,12 +43,16 @@ class ScoringDesk:
     def consume(self, requests: DataFrame, batch_no: int) -> None:
         """Answer the requests of one micro-batch that have no answer yet."""
         fresh = self.answers.unseen(requests, "request_id", batch_no)
-        checked = questionnaires.validate(questionnaires.distinct_requests(fresh))
-        refused = self.quarantine.upsert(questionnaires.refused(checked), batch_no)
-        scored = score(self._classifier, questionnaires.valid_answers(checked), "investor_id")
-        accepted = with_columns(portfolios.with_horizons(scored, self._rules), accepted="true")
-        declined = refused.selectExpr("request_id", "investor_id", "false AS accepted")
-        self.answers.upsert(accepted.unionByName(declined, allowMissingColumns=True), batch_no)
+        checked = materialize(questionnaires.validate(questionnaires.distinct_requests(fresh)))
+        refused = questionnaires.refused(checked)
+
+        def answer() -> None:
+            scored = score(self._classifier, questionnaires.valid_answers(checked), "investor_id")
+            accepted = with_columns(scored, accepted="true", investment_horizon=f"string({self._horizon})")
+            declined = refused.selectExpr("request_id", "investor_id", "false AS accepted")
+            self.answers.upsert(accepted.unionByName(declined, allowMissingColumns=True), batch_no)
+
+        concurrently(requests.sparkSession, answer, lambda: self.quarantine.upsert(refused, batch_no))
 
 
 JOBS = (scoring_requests_stream,)
