@@ -132,8 +132,8 @@ class Classifier:
         return decided.selectExpr(
             "kept.*",
             *names[2:],
-            f"{array_of(self.classes)}[class_no] AS predicted_level",
-            "probabilities[class_no] AS confidence",
+            f"get({array_of(self.classes)}, class_no) AS predicted_level",
+            "get(probabilities, class_no) AS confidence",
         )
 
     def _with_tallies(self, inputs: DataFrame) -> DataFrame:

@@ -133,8 +133,8 @@ def with_risk_levels(scores: DataFrame, score: str, cuts: Cuts) -> DataFrame:
 
 
 def risk_level(score: str, cuts: Cuts) -> str:
-    """The level of a score. A score on a cut belongs to the lower level."""
-    return f"{array_of(INVESTOR_LEVELS)}[{total(f'int({score} > {literal(cut)})' for cut in cuts)}]"
+    """The level of a score, null for null. A score on a cut belongs to the lower level."""
+    return f"get({array_of(INVESTOR_LEVELS)}, {total(f'int({score} > {literal(cut)})' for cut in cuts)})"
 
 
 def contribution_summary(scores: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Helpers for building small input tables and for comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,13 @@ def run_sql(data_dir: str, statement: str, **tables: pa.Table) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and, in any order, the same rows, with doubles equal to nine digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
