@@ -8,13 +8,14 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import plans, streaming
 from riskloom.errors import RiskloomError
 from riskloom.forest.growth import Settings
 from riskloom.runtime import build_session
-from riskloom.sources.sinks import write_table
+from riskloom.sources import imports
+from riskloom.sources.sinks import write_csv, write_table
 
 
 def forest_settings(text: str) -> Settings:
@@ -54,28 +55,54 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data", required=True, help="the folder of the input tables")
         command.add_argument("--output", help="the folder for the result and for all that the job publishes")
+        command.add_argument("--csv", help="a folder for a copy of the result as CSV")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
+
+    about = "Build input tables from loose CSV files."
+    command = commands.add_parser("import", help=about, description=about)
+    command.add_argument("--data", required=True, help="the folder for the input tables")
+    command.add_argument("--prices", help="a folder of raw price files, each named after its stock")
+    command.add_argument("--answers", help="a CSV file of investors' answers")
+    command.add_argument("--multi-line", action="store_true", help="answers may hold line breaks")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, store its result under ``--output`` if given, and print the first rows."""
+    """Run one command and return the exit status."""
     options = vars(build_parser().parse_args(argv))
-    name, data_dir, output_dir, show = (options.pop(key) for key in ("job", "data", "output", "show"))
-    job = all_jobs()[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output_dir
+    name = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = build_session(f"riskloom {name}")
     try:
-        result = job(build_session(f"riskloom {name}"), data_dir, **options)
+        if name == "import":
+            _import(spark, **options)
+        else:
+            _run(spark, all_jobs()[name], **options)
     except (RiskloomError, ValueError) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
-    if output_dir:
-        result = write_table(result, f"{output_dir}/results/{name}")
-    result.show(show)
     return 0
+
+
+def _run(spark: SparkSession, job: Callable, data: str, output: str | None, csv: str | None, show: int, **options):
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = output
+    result = job(spark, data, **options)
+    if output:
+        result = write_table(result, f"{output}/results/{job.__name__}")
+    if csv:
+        write_csv(result, f"{csv}/{job.__name__}")
+    result.show(show)
+
+
+def _import(spark: SparkSession, data: str, prices: str | None, answers: str | None, multi_line: bool):
+    if not prices and not answers:
+        raise ValueError("name what to import with --prices or --answers")
+    if prices:
+        imports.import_price_files(spark, prices, data)
+    if answers:
+        imports.import_survey_csv(spark, answers, data, multi_line)

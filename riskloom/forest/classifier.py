@@ -108,7 +108,7 @@ class Classifier:
         require_columns(rows, self.features, "the table to score")
         carried = [f"struct({', '.join(keep)}) AS kept", *([f"{sample_key} AS sample_key"] if sample_key else [])]
         encoded = self.codes.apply(rows.selectExpr(*carried, *self.features))
-        inputs = encoded.selectExpr(f"* EXCEPT ({', '.join(self.features)})", f"{feature_array(self.features)} AS values")
+        inputs = with_columns(encoded, values=feature_array(self.features)).drop(*self.features)
         schema = [
             f"kept {inputs.schema['kept'].dataType.simpleString()}",
             "class_no BIGINT",
@@ -138,12 +138,12 @@ class Classifier:
 
     def _with_tallies(self, inputs: DataFrame) -> DataFrame:
         """Add each row's ``tally``. A tile is one bundle of trees with one stripe of the rows."""
-        features, tile = self.features, ("bundle", "stripe")
+        features, n_bundles = self.features, self.n_bundles
         rows = materialize(with_columns(inputs, row_no="monotonically_increasing_id()"))
         n_stripes = max(1, math.ceil(rows.count() / ROWS_PER_TILE))
         row_copies = with_columns(
             rows.drop("kept"),
-            bundle=f"explode(sequence(0L, {self.n_bundles - 1}))",
+            bundle=f"explode(sequence(0L, {n_bundles - 1}))",
             stripe=f"pmod(xxhash64(row_no), {n_stripes})",
         )
         tree_copies = with_columns(self._bundled(), stripe=f"explode(sequence(0L, {n_stripes - 1}))")
@@ -152,12 +152,17 @@ class Classifier:
             result = pa.schema({"row_no": pa.int64(), "tally": pa.list_(pa.float64())})
             if not len(trees):
                 return result.empty_table()
-            forest, batches = Forest.from_arrow(trees, features), filter(len, stripe.to_batches())
+            forest, batches = Forest.from_arrow(trees, features), filter(len, stripe.combine_chunks().to_batches())
             tallies = [pa.record_batch([batch["row_no"], as_lists(_tally(forest, batch))], result) for batch in batches]
             return pa.Table.from_batches(tallies, result)
 
-        tiles = row_copies.groupBy(*tile).cogroup(tree_copies.groupBy(*tile))
-        partial = tiles.applyInArrow(vote, "row_no BIGINT, tally ARRAY<DOUBLE>")
+        row_tiles, tree_tiles = (
+            with_columns(copies, tile=f"int(bundle * {n_stripes} + stripe)")
+            .repartitionById(n_bundles * n_stripes, "tile")
+            .groupBy("tile")
+            for copies in (row_copies, tree_copies)
+        )
+        partial = row_tiles.cogroup(tree_tiles).applyInArrow(vote, "row_no BIGINT, tally ARRAY<DOUBLE>")
         sums = each(f"sum(tally[{i}])" for i in range(len(self.classes) + 1))
         return rows.join(aggregate(partial, ["row_no"], f"{sums} AS tally"), "row_no")
 

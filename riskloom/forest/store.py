@@ -38,8 +38,16 @@ def load_form(spark: SparkSession, data_dir: str) -> Form:
     )
 
 
-def load_published_classifier(spark: SparkSession, data_dir: str) -> tuple[Classifier, Form]:
-    """The investor classifier that the tables ``forest_trees`` and ``form_fields`` hold, and its form."""
+def load_investor_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[Classifier, Form]:
+    """The investor classifier and its form.
+
+    This is the published one that the tables ``forest_trees`` and ``form_fields`` hold, unless
+    ``model_dir`` names the folder of a model that a training job saved.
+    """
+    if model_dir:
+        return load_classifier(spark, model_dir), load_form(spark, data_dir)
     classifier, form = concurrently(
         spark,
         lambda: Classifier.of_trees(read_table(spark, data_dir, "forest_trees"), ANSWERS, INVESTOR_CLASSES),

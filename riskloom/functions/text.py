@@ -59,7 +59,7 @@ def snake_case(text: str) -> str:
 
 def percent(share: str, decimals: int = 1) -> str:
     """A share from 0 to 1 as text such as ``61.5%``."""
-    return f"format_string('%.{decimals}f%%', {share} * 100)"
+    return f"concat(format_number({share} * 100, {decimals}), '%')"
 
 
 def _replace(text: str, pattern: str, replacement: str) -> str:

@@ -41,7 +41,7 @@ def by_size(features: Sequence[str]) -> str:
 def waterfall(explained: DataFrame, features: Sequence[str], base_values: Mapping[str, float]) -> DataFrame:
     """A row per request and feature, leading from the class's base value to the predicted probability."""
     ordered = with_costly_columns(explained, steps=by_size(features), base_value=lookup("risk_level", base_values))
-    running = "aggregate(steps, array(base_value), (so_far, s) -> array_append(so_far, element_at(so_far, -1) + s.impact))"
+    running = "aggregate(steps, array(base_value), (sums, s) -> array_append(sums, element_at(sums, -1) + s.impact))"
     steps = with_costly_columns(ordered, running=running).selectExpr("*", "posexplode(steps) AS (place, step)")
     return steps.selectExpr(
         "request_id",

@@ -29,6 +29,20 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return statistics_table(df.sparkSession, Distributions.of_columns(df, columns), columns)
 
 
+def describe_small_groups(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """The same statistics per group and column, for groups that each fit a task, such as the days of a stock."""
+    summaries = aggregate(
+        melt(df.repartition(group), columns, group),
+        [group, "column_name"],
+        "count(value) AS n_values",
+        "avg(value) AS mean_value",
+        "stddev_samp(value) AS std_value",
+        f"percentile(value, {array_of(map(float, (0, *QUARTILES, 1)))}) AS landmarks",
+    )
+    names = ("min_value", "q25", "q50", "q75", "max_value")
+    return summaries.selectExpr("* EXCEPT (landmarks)", *(f"landmarks[{i}] AS {name}" for i, name in enumerate(names)))
+
+
 def statistics_table(spark: SparkSession, distributions: Distributions, groups: Sequence[str]) -> DataFrame:
     """One row of exact statistics for each of the distributions, named in ``column_name``."""
     landmarks = distributions.quantiles([0, *QUARTILES, 1])

@@ -1,4 +1,7 @@
-"""Explaining the published classifier's predictions, by Shapley values and by local surrogates."""
+"""Explaining predictions by Shapley values and by local surrogates.
+
+The jobs use the published classifier, or with ``model_dir`` one that a training job saved.
+"""
 
 from typing import NamedTuple
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.forest import shapley, surrogate
 from riskloom.forest.classifier import Classifier
-from riskloom.forest.store import Form, load_form, load_published_classifier
+from riskloom.forest.store import Form, load_form, load_investor_classifier
 from riskloom.operators import explanations, portfolios
 from riskloom.operators.explanations import ROUNDED_SURROGATE
 from riskloom.operators.sampling import IS_TRAIN
@@ -25,12 +28,14 @@ class _Explained(NamedTuple):
     form: Form
 
 
-def shapley_top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shapley_top_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """Explain every prediction by the five answers that raised its probability most and the five that lowered it most.
 
     Writes one record per request to ``shapley_explanations/``.
     """
-    ranked = explanations.with_top_impacts(_explain(spark, data_dir, "shapley").requests, ANSWERS)
+    ranked = explanations.with_top_impacts(_explain(spark, data_dir, model_dir, "shapley").requests, ANSWERS)
     records = write_table(
         ranked.selectExpr("request_id", "risk_level", "confidence", "positive", "negative"),
         f"{output_folder(spark, output_dir)}/shapley_explanations",
@@ -41,21 +46,21 @@ def shapley_top_features(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_waterfall(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every prediction's full attribution, from the base value step by step to the predicted probability."""
-    requests, classifier, _ = _explain(spark, data_dir, "shapley", "values")
+    requests, classifier, _ = _explain(spark, data_dir, model_dir, "shapley", "values")
     base_values = dict(zip(classifier.classes, shapley.base_values(classifier.forest)))
     return explanations.waterfall(requests, ANSWERS, base_values)
 
 
-def shapley_global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_global_importance(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Rank the answers by their mean absolute impact on the predictions, per predicted level and overall."""
-    return explanations.global_importance(_explain(spark, data_dir, "shapley").requests, ANSWERS)
+    return explanations.global_importance(_explain(spark, data_dir, model_dir, "shapley").requests, ANSWERS)
 
 
-def explanation_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def explanation_sentences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Put each prediction's three main reasons for and against it into words."""
-    requests, _, form = _explain(spark, data_dir, "shapley")
+    requests, _, form = _explain(spark, data_dir, model_dir, "shapley")
     worded = explanations.with_reasons(explanations.with_top_impacts(requests, ANSWERS), form.captions)
     return worded.selectExpr("request_id", "risk_level", "reasons_for", "reasons_against", "explanation")
 
@@ -66,38 +71,42 @@ def surrogate_background_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogate.background(encoded, ANSWERS).bins
 
 
-def surrogate_top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def surrogate_top_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """Explain every prediction by the five strongest weights of a linear model fitted around it.
 
     Writes one record per request to ``surrogate_explanations/``.
     """
-    requests = _explain(spark, data_dir, "surrogate").requests
+    requests = _explain(spark, data_dir, model_dir, "surrogate").requests
     records = requests.selectExpr("request_id", "risk_level", "confidence", f"{ROUNDED_SURROGATE} AS surrogate")
     return _surrogate_rows(write_table(records, f"{output_folder(spark, output_dir)}/surrogate_explanations"))
 
 
-def surrogate_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def surrogate_sentences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Say in a sentence each how a request's five strongest surrogate features moved its prediction."""
-    requests, _, form = _explain(spark, data_dir, "surrogate")
+    requests, _, form = _explain(spark, data_dir, model_dir, "surrogate")
     sentence = explanations.surrogate_sentence(form.captions)
     return _surrogate_rows(requests).selectExpr("* EXCEPT (bin_no, weight)", f"{sentence} AS sentence")
 
 
-def explainer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def explainer_agreement(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Check for each request whether the Shapley and the surrogate explanation really name the same answers."""
-    compared = explanations.with_agreement(_explain(spark, data_dir, "shapley", "surrogate").requests, ANSWERS)
-    return compared.selectExpr(
+    requests = _explain(spark, data_dir, model_dir, "shapley", "surrogate").requests
+    return explanations.with_agreement(requests, ANSWERS).selectExpr(
         "request_id", "risk_level", "shapley_features", "surrogate_features", "n_shared", "same_top"
     )
 
 
-def investor_assessment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def investor_assessment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """Take each questionnaire through prediction, portfolio and both explanations to a summary in plain words.
 
     Writes a JSON record per valid request to ``assessments/``, and the others to ``refused_requests/``.
     """
     folder = output_folder(spark, output_dir)
-    requests, _, form = _explain(spark, data_dir, "shapley", "surrogate", refused_to=folder)
+    requests, _, form = _explain(spark, data_dir, model_dir, "shapley", "surrogate", refused_to=folder)
     rules, sectors = (read_table(spark, data_dir, name) for name in ("profile_rules", "sector_stocks"))
     advised = portfolios.with_portfolios(explanations.with_top_impacts(requests, ANSWERS), rules, sectors)
     records = explanations.with_summary(advised, form.captions).selectExpr(
@@ -118,11 +127,13 @@ def investor_assessment(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def _explain(spark: SparkSession, data_dir: str, *methods: str, refused_to: str | None = None) -> _Explained:
+def _explain(
+    spark: SparkSession, data_dir: str, model_dir: str | None, *methods: str, refused_to: str | None = None
+) -> _Explained:
     """Score the valid requests and explain them by the named methods, all in one pass."""
 
     def prepare_model() -> tuple:
-        classifier, form = load_published_classifier(spark, data_dir)
+        classifier, form = load_investor_classifier(spark, data_dir, model_dir)
         makers = {
             "values": lambda: shapley.FEATURE_VALUES,
             "shapley": lambda: shapley.shapley_explainer(classifier.forest),

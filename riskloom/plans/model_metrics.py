@@ -79,8 +79,8 @@ def _confusion(spark: SparkSession, data_dir: str) -> Confusion:
 
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test prediction once that has a finite probability for every class."""
-    fields = [name.lower() for name in INVESTOR_CLASSES]
-    flat = _with_truth(spark, data_dir, "test").selectExpr("prediction_id", *BY_MODEL, "actual_level", "probabilities.*")
+    tested, fields = _with_truth(spark, data_dir, "test"), [name.lower() for name in INVESTOR_CLASSES]
+    flat = tested.selectExpr("prediction_id", *BY_MODEL, "actual_level", "probabilities.*")
     scores = flat.where(" AND ".join(map(is_finite, fields))).distinct()
     return with_columns(scores, probabilities=each(fields))
 

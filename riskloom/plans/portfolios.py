@@ -19,7 +19,11 @@ def rule_based_portfolios(spark: SparkSession, data_dir: str, output_dir: str |
     log, rules, sectors = _tables(spark, data_dir, "prediction_log", "profile_rules", "sector_stocks")
     valid = portfolios.valid_predictions(log, "investor_id", "confidence").distinct()
     advice = portfolios.with_portfolios(valid, rules, sectors).selectExpr(
-        "prediction_id", "investor_id", "risk_level", "round(confidence, 4) AS confidence", *portfolios.PORTFOLIO_COLUMNS
+        "prediction_id",
+        "investor_id",
+        "risk_level",
+        "round(confidence, 4) AS confidence",
+        *portfolios.PORTFOLIO_COLUMNS,
     )
     concurrently(
         spark,

@@ -11,6 +11,11 @@ from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
 RETURN_BINS = 50
 
 
+def stock_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each stock's clean prices and volume by count, mean, spread and exact quartiles."""
+    return profiling.describe_small_groups(inputs.clean_bars(spark, data_dir), "stock", PRICE_VALUES)
+
+
 def aligned_price_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Align all stocks' adjusted closes into a row per date.
 
@@ -104,6 +109,7 @@ def _outliers(returns: DataFrame) -> DataFrame:
 
 
 JOBS = (
+    stock_price_summary,
     aligned_price_matrix,
     aligned_daily_returns,
     aligned_rolling_volatility,

@@ -1,6 +1,11 @@
 """DuckDB statements of what the price exploration jobs return."""
 
-from riskloom.plans.inputs_sql import CLEAN_BARS, RETURNS, histogram
+from riskloom.plans.inputs_sql import CLEAN_BARS, RETURNS, SIX_VALUES, histogram
+
+STOCK_PRICE_SUMMARY = f"""
+SELECT stock, column_name, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max_value
+FROM ({CLEAN_BARS}) UNPIVOT (x FOR column_name IN ({SIX_VALUES})) GROUP BY stock, column_name"""
 
 ALIGNED_PRICE_MATRIX = f"""
 WITH bars AS ({CLEAN_BARS}),

@@ -6,8 +6,8 @@ from riskloom.frames import aggregate, with_columns
 from riskloom.operators import bars, timeseries
 from riskloom.operators.timeseries import BY_DATE, INDICATORS
 from riskloom.plans import inputs
-from riskloom.plans.prices import downloaded_bars
 from riskloom.runtime import materialize_as_table, output_folder
+from riskloom.sources.price_files import downloaded_bars
 from riskloom.sources.tables import PRICE_COLUMNS, read_table
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.vocabulary import BAR_KEY, PRICE_VALUES

@@ -31,7 +31,7 @@ def price_files_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``file_prices/`` by stock in date order, and counts the files that succeeded and failed.
     """
     folder, downloads = output_folder(spark, output_dir), read_table(spark, data_dir, "price_downloads")
-    prices = write_by_stock(downloaded_bars(downloads), f"{folder}/file_prices")
+    prices = write_by_stock(price_files.downloaded_bars(downloads), f"{folder}/file_prices")
     n_files, n_succeeded = concurrently(spark, downloads.count, prices.select("download_id").distinct().count)
     write_json_note(spark, f"{folder}/file_prices.json", {"succeeded": n_succeeded, "failed": n_files - n_succeeded})
     return prices
@@ -124,12 +124,6 @@ def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     return write_table(stock_folders.save_raw_files(newest, f"{folder}/raw"), f"{folder}/landed")
 
 
-def downloaded_bars(downloads: DataFrame, *keep: str) -> DataFrame:
-    """The clean bars of all downloads, each with its download_id, its stock and the ``keep`` columns."""
-    parsed = price_files.parse_price_files(spread(downloads, "download_id"))
-    return price_files.bars_of(parsed, "download_id", f"{price_files.stock_of('ticker')} AS stock", *keep)
-
-
 def publish_training_table(features: DataFrame, path: str) -> DataFrame:
     """Drop rows that are still warming up, check the rest, and write it by stock and date if all checks pass."""
     subject = "the stock training table"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.forest.classifier import Classifier, Explainer
-from riskloom.forest.store import load_form, load_published_classifier
-from riskloom.frames import aggregate, with_columns
+from riskloom.forest.store import load_form, load_investor_classifier
+from riskloom.frames import aggregate
 from riskloom.functions.sql import array_of, each
 from riskloom.functions.text import strip
 from riskloom.runtime import concurrently, materialize, output_folder
@@ -21,15 +21,23 @@ def scoring_request_validation(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def investor_risk_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tidy: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tidy: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict the risk level of every valid request, and write ``predictions/`` and ``refused_requests/``.
 
     Categories must match the form exactly, unless ``tidy`` trims and title-cases them first.
+    ``model_dir`` names a model that a training job saved, to use in place of the published one.
     """
     folder = output_folder(spark, output_dir)
     (classifier, _), checked = concurrently(
-        spark, lambda: load_published_classifier(spark, data_dir), lambda: screen_requests(spark, data_dir, folder)
+        spark,
+        lambda: load_investor_classifier(spark, data_dir, model_dir),
+        lambda: screen_requests(spark, data_dir, folder),
     )
     predictions = score(classifier, questionnaires.valid_answers(checked, tidy), "investor_id")
     return write_table(predictions, f"{folder}/predictions")
@@ -65,8 +73,11 @@ def screen_requests(spark: SparkSession, data_dir: str, folder: str) -> DataFram
 def score(classifier: Classifier, answers: DataFrame, *keep: str, explainers: tuple[Explainer, ...] = ()) -> DataFrame:
     """request_id, the ``keep`` columns, any explanations, ``risk_level`` and its ``confidence`` to four decimals."""
     predictions = classifier.predict(answers, ("request_id", *keep), explainers)
-    named = with_columns(predictions, risk_level="predicted_level")
-    return named.selectExpr("* EXCEPT (probabilities, predicted_level, confidence)", "round(confidence, 4) AS confidence")
+    return predictions.selectExpr(
+        "* EXCEPT (probabilities, predicted_level, confidence)",
+        "predicted_level AS risk_level",
+        "round(confidence, 4) AS confidence",
+    )
 
 
 JOBS = (scoring_request_validation, investor_risk_predict, unseen_category_report)

@@ -14,11 +14,17 @@ from riskloom.errors import RiskloomError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SPLIT_BYTES = 128 * 2**20
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(name: str = "riskloom", master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session in UTC with adaptive execution on and the web UI off, unless ``settings`` say otherwise."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
+    """A session with the ``SESSION_DEFAULTS``, unless ``settings`` say otherwise. Any other session works too."""
+    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -41,6 +41,12 @@ def write_json(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV with a header and standard quoting. Lists and structs become JSON text."""
+    cells = (f"to_json({name}) AS {name}" if "<" in kind else name for name, kind in df.dtypes)
+    df.selectExpr(*cells).write.mode("overwrite").csv(path, header=True, escape='"')
+
+
 def write_text(df: DataFrame, path: str) -> None:
     """Write the only column as plain text."""
     df.write.mode("overwrite").text(path)

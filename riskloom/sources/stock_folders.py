@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.errors import MissingInputError
 from riskloom.sources import storage
 
 
@@ -42,7 +41,7 @@ class _Folder:
 
 
 def save_raw_files(files: DataFrame, path: str) -> DataFrame:
-    """The rows without ``body``. Computing them saves each body that is not null, unchanged, under its ``file_name``."""
+    """The rows without ``body``. Computing them saves each non-null body, unchanged, under its ``file_name``."""
     folder = _Folder(files.sparkSession, path)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,18 +65,6 @@ def load_raw_files(listing: DataFrame, path: str) -> DataFrame:
     return listing.select("file_name").mapInArrow(load, "stock STRING, body STRING")
 
 
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """(name, modified_at, body) of every CSV file in a folder, named without the extension.
-
-    This turns loose price files or survey exports into the rows that the parsers take.
-    """
-    if not storage.exists(spark, path):
-        raise MissingInputError(f"the folder {path} does not exist")
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.csv")
-    name = "regexp_extract(path, '([^/]*)[.]csv$', 1)"
-    return files.selectExpr(f"{name} AS name", "modificationTime AS modified_at", "string(content) AS body")
-
-
 def save_stock_files(prices: DataFrame, path: str) -> DataFrame:
     """A ``file_name`` per stock. Computing it saves the stock's other columns there as Parquet, in date order."""
     folder = _Folder(prices.sparkSession, path)

@@ -1,6 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark is set up for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,7 +24,7 @@ def full_uri(spark: SparkSession, path: str) -> str:
 def count_data_files(spark: SparkSession, path: str) -> int:
     """How many entries of a table's folder Spark would read; 1 if the table is a single file."""
     file_system, location = _locate(spark, path)
-    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*")))
+    return len(file_system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")("[!_.]*")))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -35,6 +35,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_file_has_all_columns(table: DataFrame) -> bool:
+    """Whether the footer of a Parquet table's first file lists all its columns. Unlike inference, it needs no job."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return False
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(files[0]))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    stored = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return all(map(stored.containsField, table.columns))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     file_system, location = _locate(spark, path)
@@ -58,5 +69,9 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

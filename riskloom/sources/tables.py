@@ -53,7 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = table_path(spark, data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    require_columns(spark.read.parquet(path), table.columns, name)
+    if not storage.first_file_has_all_columns(table):
+        require_columns(spark.read.parquet(path), table.columns, name)
     return table
 
 

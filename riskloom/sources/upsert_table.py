@@ -68,12 +68,13 @@ class UpsertTable:
         return self._merge(versions).drop("batch_no")
 
     def unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
-        """The rows whose key no batch before ``batch_no`` stored.
+        """The different rows whose key no batch before ``batch_no`` stored.
 
-        The table is first narrowed to the batch's keys, so a small batch never shuffles it.
+        Copies are folded first, so a key that is sent over and over cannot skew the join. The
+        table is narrowed to the batch's keys before it is compared, so a small batch never shuffles it.
         """
-        earlier = self.versions().where(f"batch_no < {batch_no}").select(key)
-        return rows.join(earlier.join(rows.select(key), key, "left_semi"), key, "left_anti")
+        once, earlier = rows.distinct(), self.versions().where(f"batch_no < {batch_no}").select(key)
+        return once.join(earlier.join(once, key, "left_semi"), key, "left_anti")
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced. They are kept for readers that may still use them."""

@@ -85,14 +85,14 @@ class PredictionMonitor:
 
     def consume(self, predictions: DataFrame, batch_no: int) -> None:
         """Add the predictions of one micro-batch that are not counted yet. An invalid one has no ``level``."""
-        fresh = portfolios.with_verdicts(self._counted.unseen(predictions, "prediction_id", batch_no)).selectExpr(
+        judged = portfolios.with_verdicts(predictions).selectExpr(
             "prediction_id",
             "model_name",
             f"{utc_date('predicted_at')} AS prediction_day",
             *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in ("level", "confidence")),
             "actual_level",
         )
-        counted = self._counted.upsert(fresh.distinct(), batch_no)
+        counted = self._counted.upsert(self._counted.unseen(judged, "prediction_id", batch_no), batch_no)
         counts = (f"{count} AS {name}" for name, count in _DAY_COUNTS.items())
         self._days.upsert(aggregate(counted, _DAY_KEY, *counts, "sum(confidence) AS confidence_sum"), batch_no)
 

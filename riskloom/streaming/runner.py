@@ -13,6 +13,7 @@ from riskloom.sources.tables import SCHEMAS, read_table, table_path
 # A backlog is worked off in about this many micro-batches, unless they would exceed the file limit.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
+PIECES_OF_A_SINGLE_FILE = 12
 
 Consumer = Callable[[DataFrame, int], None]
 
@@ -30,13 +31,14 @@ def start(stream: DataFrame, consume: Consumer, folder: str, interval: str | Non
 def catch_up(spark: SparkSession, data_dir: str, table: str, consume: Consumer, folder: str) -> None:
     """Feed ``consume`` every file of an input table that earlier runs with this folder have not seen.
 
-    Spark's file stream advances by whole files, so a table that is one file is first cut into a few.
+    A table that keeps growing is a folder to which files are added. Spark's file stream advances
+    by whole files, so a table that is a single file is cut into pieces when it is first seen.
     """
     source = table_path(spark, data_dir, table)
     if storage.is_file(spark, source):
         source = f"{folder}/arrivals"
         if not storage.exists(spark, f"{source}/_SUCCESS"):
-            write_table(read_table(spark, data_dir, table).repartition(BATCHES), source)
+            write_table(read_table(spark, data_dir, table).repartition(PIECES_OF_A_SINGLE_FILE), source)
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(storage.count_data_files(spark, source) / BATCHES)))
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     start(stream, consume, folder).awaitTermination()

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.forest.classifier import Classifier
-from riskloom.forest.store import load_published_classifier
+from riskloom.forest.store import load_investor_classifier
 from riskloom.frames import with_columns
 from riskloom.operators import portfolios
 from riskloom.plans.scoring import score
-from riskloom.runtime import concurrently, materialize, output_folder
+from riskloom.runtime import concurrently, materialize, output_folder, spread
 from riskloom.sources import questionnaires
 from riskloom.sources.tables import read_table
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming.runner import catch_up
 
 
-def scoring_requests_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scoring_requests_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """Stream requests through the published classifier into ``scoring_desk/``: a level and a horizon for each."""
     folder = f"{output_folder(spark, output_dir)}/scoring_desk"
-    classifier, _ = load_published_classifier(spark, data_dir)
+    classifier, _ = load_investor_classifier(spark, data_dir, model_dir)
     desk = ScoringDesk(spark, folder, classifier, read_table(spark, data_dir, "profile_rules"))
     catch_up(spark, data_dir, "scoring_requests", desk.consume, folder)
     return desk.answers.read()
@@ -42,8 +44,8 @@ class ScoringDesk:
 
     def consume(self, requests: DataFrame, batch_no: int) -> None:
         """Answer the requests of one micro-batch that have no answer yet."""
-        fresh = self.answers.unseen(requests, "request_id", batch_no)
-        checked = materialize(questionnaires.validate(questionnaires.distinct_requests(fresh)))
+        fresh = self.answers.unseen(requests.drop("requested_at"), "request_id", batch_no)
+        checked = materialize(questionnaires.validate(spread(fresh, "request_id")))
         refused = questionnaires.refused(checked)
 
         def answer() -> None:

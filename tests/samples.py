@@ -138,9 +138,9 @@ def awkward_rows() -> dict[str, list[dict]]:
         ],
         "survey_files": [
             upload(record(source='"a ""b"", c\r\nd"'), "", record(gender='"N/A"', age='""'), "", end="\r\n"),
-            upload(record(), record(), record(gender=" Female"), record(gender="　"), hours=2),
+            upload(record(), record(), record(gender=" Female"), record(gender="\u3000"), hours=2),
             upload(record(), hours=1),
-            upload(record() + ",x", header="﻿" + ",".join(f'" {name.upper()}? "' for name in (*ANSWERS, "age"))),
+            upload(record() + ",x", header="\ufeff" + ",".join(f'" {name.upper()}? "' for name in (*ANSWERS, "age"))),
             upload(record(reason_fd='"' + 'so, ""long""\n' * 5000 + '"')),
             upload(record(), header=",".join(("sex", *ANSWERS[1:]))),
             upload(),
@@ -148,7 +148,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         ],
         "survey_responses": [
             response(),
-            response(gender=" fEMALE\n", age="3.1e1", investment_avenues="TRUE"),
+            response(gender="\u2003fEMALE\n", age="3.1e1", investment_avenues="TRUE"),
             response(source="o'neil-mcDONALD/éCOLE 2nd  x_y", age="25"),
             response(age="150.5", gold="1e999", ppf="0x10", debentures="4d", equity_market=None),
             response(age="-0", mutual_funds="-2", duration="about 4.5 or 4 years", expect="12. to 7"),

@@ -10,10 +10,19 @@ import pytest
 from riskloom import cli, runtime
 from riskloom.errors import MissingInputError, RiskloomError
 from riskloom.forest.growth import Settings
-from riskloom.plans import investor_chain, investor_labels, prices_sql, stock_chain, stock_risk_sql
+from riskloom.plans import (
+    explanations,
+    investor_chain,
+    investor_labels,
+    prices_sql,
+    scoring,
+    stock_chain,
+    stock_risk_sql,
+)
 from riskloom.plans.stages import run_stages
-from riskloom.vocabulary import STOCK_LEVELS
-from tests.samples import FIRST_DAY, download, price_file
+from riskloom.sources.tables import read_table
+from riskloom.vocabulary import ANSWERS, STOCK_LEVELS
+from tests.samples import FIRST_DAY, download, price_file, record
 from tests.support import assert_same_rows, run_sql, write_tables
 
 
@@ -54,8 +63,9 @@ def test_the_stock_chain_resumes_and_ends_in_the_right_buy_list(spark, medium_di
     result = stock_chain.stock_end_to_end(spark, medium_dir, output, resume=True).toArrow()
     assert cleaned and written_at(chain / "cleaned") == cleaned
 
-    landed = f"FROM ({prices_sql.PRICE_FILES_CLEAN}) SEMI JOIN ({prices_sql.PRICE_DOWNLOAD_LANDING}) USING (download_id)"
-    metrics = run_sql(medium_dir, stock_risk_sql.STOCK_METRICS, price_bars=run_sql(medium_dir, f"SELECT *, 0 AS bar_id {landed}"))
+    landed = f"({prices_sql.PRICE_FILES_CLEAN}) SEMI JOIN ({prices_sql.PRICE_DOWNLOAD_LANDING}) USING (download_id)"
+    landed_bars = run_sql(medium_dir, f"SELECT *, 0 AS bar_id FROM {landed}")
+    metrics = run_sql(medium_dir, stock_risk_sql.STOCK_METRICS, price_bars=landed_bars)
     assert_same_rows(result.select(range(6)), metrics.select(result.column_names[:6]))
 
     stocks = result.to_pandas()
@@ -76,7 +86,9 @@ def test_a_failed_check_leaves_the_later_layers_unwritten(spark, tmp_path):
         stock_chain.stock_end_to_end(spark, data_dir, str(tmp_path), stage="report")
 
 
-def test_the_investor_chain_resumes_without_refitting(spark, medium_dir, tmp_path, monkeypatch):
+def test_the_investor_chain_resumes_without_refitting_and_its_model_serves(
+    spark, small_dir, medium_dir, tmp_path, monkeypatch
+):
     def give_up(*_):
         raise OSError("the cluster went away")
 
@@ -95,6 +107,11 @@ def test_the_investor_chain_resumes_without_refitting(spark, medium_dir, tmp_pat
     assert accuracy > 0.65 and len(tested) == pytest.approx(result.count() / 5, abs=1.5)
     assert json.loads((chain / "evaluation" / "metrics.json").read_text())["accuracy"] == pytest.approx(accuracy)
 
+    steps = explanations.shapley_waterfall(spark, small_dir, model_dir=str(chain / "model"))
+    scored = scoring.investor_risk_predict(spark, small_dir, model_dir=str(chain / "model")).drop("investor_id")
+    ends = steps.where("step_no = 24").selectExpr("request_id", "risk_level", "round(running_value, 4) AS confidence")
+    assert_same_rows(ends, scored)
+
 
 def test_the_command_line_offers_each_job_with_its_parameters():
     parser = cli.build_parser()
@@ -112,6 +129,25 @@ def test_the_command_line_runs_a_job_and_reports_bad_input(spark, small_dir, tmp
     assert "price_bars is missing" in capsys.readouterr().err
 
 
+def test_loose_csv_files_become_input_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    raw, answers, data_dir = tmp_path / "raw", tmp_path / "answers.csv", str(tmp_path / "tables")
+    raw.mkdir()
+    (raw / "M&M 1_NS.csv").write_text(price_file("2025-01-02,1,2,3,4,5,6"))
+    (raw / "notes.txt").write_text("not a price file")
+    header = ",".join(f"{name.replace('_', ' ').title()}?" for name in ANSWERS)
+    answers.write_text("\n".join([header, record(source='"a ""b"",\nc"'), record(age="N/A")]))
+
+    sources = ["--prices", str(raw), "--answers", str(answers), "--multi-line"]
+    assert cli.main(["import", "--data", data_dir, *sources]) == 0
+    responses = read_table(spark, data_dir, "survey_responses").orderBy("response_id")
+    assert responses.select("age", "source").collect() == [("31", 'a "b",\nc'), (None, "Internet")]
+    assert cli.main(["aligned_price_matrix", "--data", data_dir, "--csv", str(tmp_path)]) == 0
+    (exported,) = (tmp_path / "aligned_price_matrix").glob("*.csv")
+    assert exported.read_text() == "trade_date,n_priced,adj_closes\n2025-01-02,1,[5.0]\n"
+    assert read_table(spark, data_dir, "price_bars").first().stock == "M&M 1_NS"
+
+
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert runtime.output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

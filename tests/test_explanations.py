@@ -289,4 +289,5 @@ def test_every_prediction_gets_a_portfolio_or_a_reason(spark, small_dir, tmp_pat
     portfolios.rule_based_portfolios(spark, small_dir, str(tmp_path))
     advised = [record["prediction_id"] for record in read_json_records(tmp_path / "portfolios")]
     refused = pq.read_table(tmp_path / "refused_predictions")["prediction_id"].to_pylist()
-    assert sorted(advised + refused) == sorted(set(read_input(small_dir, "prediction_log")["prediction_id"].to_pylist()))
+    logged = read_input(small_dir, "prediction_log")["prediction_id"].to_pylist()
+    assert sorted(advised + refused) == sorted(set(logged))

@@ -230,7 +230,7 @@ def test_a_saved_model_scores_as_before_and_a_missing_one_is_named(spark, rows,
 @pytest.mark.parametrize("most_inline", [256, 2])
 def test_codes_follow_code_points_whether_inlined_or_joined(spark, tmp_path, monkeypatch, most_inline):
     monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", most_inline)
-    answers = ["b", "B", None, " b", "￿", "\U0001f600", "it's", "never seen"]
+    answers = ["b", "B", None, " b", "\uffff", "\U0001f600", "it's", "never seen"]
     table = local_table(spark, [(i, text, "x") for i, text in enumerate(answers)], "id INT, many STRING, one STRING")
     save_codes(spark, CategoryCodes.learn(table.where("id < 7"), ["many", "one"]), str(tmp_path))
     codes = load_codes(spark, str(tmp_path))

@@ -26,7 +26,7 @@ def test_literals_survive_the_parser(spark):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(evaluate):
-    expected = {"\t\xa0 a  b　\r\n": "a  b", " ": "", "​x": "​x", None: None}
+    expected = {"\t\xa0 a  b\u3000\r\n": "a  b", " ": "", "\u200bx": "\u200bx", None: None}
     assert evaluate(text.strip("x"), expected) == expected
 
 
@@ -36,7 +36,7 @@ def test_title_case_starts_a_word_after_anything_but_a_letter(evaluate):
 
 
 def test_snake_case_unifies_header_spellings(evaluate):
-    headings = ["Mutual_Funds", " MUTUAL \t FUNDS ", "Mutual funds *", "﻿mutual funds?"]
+    headings = ["Mutual_Funds", " MUTUAL \t FUNDS ", "Mutual funds *", "\ufeffmutual funds?"]
     assert set(evaluate(text.snake_case("x"), headings).values()) == {"mutual_funds"}
 
 

@@ -13,7 +13,7 @@ from riskloom.errors import MissingInputError, QualityError, SchemaError
 from riskloom.frames import local_table
 from riskloom.operators import allocation, clustering, correlation, timeseries
 from riskloom.plans import inputs, price_exploration, price_exploration_sql, prices, stock_risk
-from riskloom.sources import price_files, stock_folders
+from riskloom.sources import stock_folders
 from riskloom.sources.sinks import write_table
 from riskloom.vocabulary import STOCK_LEVELS
 from tests.samples import bar, download, history, price_file, walk
@@ -126,19 +126,13 @@ def test_too_short_histories_publish_nothing(spark, tmp_path):
 
 def test_the_newest_usable_download_lands_unchanged(spark, tmp_path):
     old, new = price_file("2025-01-02,1,1,1,1,1,1"), price_file("2025-01-03,2,2,2,2,2, é", end="\r\n").rstrip()
-    downloads, output = [download("A.B", old), download("A.B", "<html>", hours=9), download("C.D", None)], tmp_path / "a b"
+    downloads = [download("A.B", old), download("A.B", "<html>", hours=9), download("C.D", None)]
+    output = tmp_path / "a b"
     for rows, body in ((downloads, old), ([*downloads, download("A.B", new, hours=1)], new)):
         prices.price_download_landing(spark, write_tables(tmp_path / "in", price_downloads=rows), str(output))
         assert {path.name: path.read_bytes() for path in (output / "raw").iterdir()} == {"A_B.csv": body.encode()}
 
 
-def test_loose_csv_files_can_be_cleaned(spark, tmp_path):
-    (tmp_path / "M&M 1_NS.csv").write_text(price_file("2025-01-02,1,2,3,4,5,6"))
-    (tmp_path / "notes.txt").write_text("not a price file")
-    parsed = price_files.parse_price_files(stock_folders.read_csv_folder(spark, str(tmp_path)))
-    assert price_files.bars_of(parsed, "name").select("name", "adj_close").collect() == [("M&M 1_NS", 5.0)]
-
-
 def test_cleaning_counts_good_and_bad_files(spark, tmp_path):
     rows = [download("A.B", price_file("2025-01-03,1,1,1,1,1,1", "2025-01-02,2,2,2,2,2,2")), download("C.D", "oops")]
     prices.price_files_clean(spark, write_tables(tmp_path / "in", price_downloads=rows), str(tmp_path))

@@ -40,8 +40,9 @@ def test_a_batch_counts_once_across_repeats_snapshots_and_reopening(spark, tmp_p
 
 def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     counters(spark, tmp_path).upsert(spark.range(1).selectExpr("'a' AS name", "1L AS n"))
+    failing = spark.range(9).selectExpr("'a' AS name", "IF(id < 8, 1L, raise_error('')) AS n")
     with pytest.raises(PySparkException):
-        counters(spark, tmp_path).upsert(spark.range(9).selectExpr("'a' AS name", "IF(id < 8, 1L, raise_error('')) AS n"))
+        counters(spark, tmp_path).upsert(failing)
     unfinished = tmp_path / f"{1:012d}-changes"
     unfinished.mkdir(exist_ok=True)
     pq.write_table(pa.table({"name": ["a"], "n": [500], "batch_no": [1]}), unfinished / "part-0.parquet")
@@ -83,7 +84,8 @@ def test_a_stock_whose_only_price_is_revoked_disappears(spark, tmp_path):
 
 def test_a_late_older_prediction_moves_only_the_first_time(spark, tmp_path):
     profiles = predictions.InvestorProfiles(spark, str(tmp_path))
-    for batch_no, row in enumerate([prediction("Moderate"), prediction("Aggressive", predicted_at=NOON - timedelta(9))]):
+    arrivals = [prediction("Moderate"), prediction("Aggressive", predicted_at=NOON - timedelta(9))]
+    for batch_no, row in enumerate(arrivals):
         profiles.consume(frame(spark, "prediction_log", [row]), batch_no)
     (profile,) = profiles.table.read().collect()
     assert (profile.risk_level, profile.predicted_at - profile.first_predicted_at) == ("Moderate", timedelta(9))
