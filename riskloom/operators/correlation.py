@@ -131,11 +131,12 @@ def _map_tiles(bars: DataFrame, select: Callable[[_Tile], pa.Table], block_stock
 
 
 def _price_grid(stocks: pa.Table) -> np.ndarray:
-    """Prices by stock and date, NaN where a stock has no bar."""
-    days, prices = stocks["days"].combine_chunks(), stocks["prices"].combine_chunks()
-    calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    grid = np.full((len(stocks), len(calendar)), np.nan)
-    grid[days.value_parent_indices().to_numpy(), columns] = prices.flatten().to_numpy()
+    """Prices by stock and date, NaN where a stock has no bar. A date that no two stocks share takes no room."""
+    days, prices = stocks["days"].combine_chunks(), stocks["prices"].combine_chunks().flatten().to_numpy()
+    _, date_no, n_priced = np.unique(days.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    column, is_shared = np.cumsum(n_priced > 1) - 1, n_priced[date_no] > 1
+    grid = np.full((len(stocks), column[-1] + 1), np.nan)
+    grid[days.value_parent_indices().to_numpy()[is_shared], column[date_no[is_shared]]] = prices[is_shared]
     return grid
 
 
@@ -169,5 +170,7 @@ def _careful_pearson(series: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _centred(prices: np.ndarray) -> np.ndarray:
     """Each row minus its mean, 0 in the gaps. A constant row becomes exactly 0."""
-    shifted = prices - np.fmin.reduce(prices, axis=1, keepdims=True)
-    return np.nan_to_num(shifted - np.nanmean(shifted, axis=1, keepdims=True))
+    is_priced = ~np.isnan(prices)
+    shifted = np.where(is_priced, prices - np.fmin.reduce(prices, axis=1, keepdims=True, initial=np.inf), 0)
+    mean = shifted.sum(axis=1, keepdims=True) / np.maximum(is_priced.sum(axis=1, keepdims=True), 1)
+    return np.where(is_priced, shifted - mean, 0)

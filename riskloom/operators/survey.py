@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, with_columns, with_costly_columns
+from riskloom.frames import aggregate, local_table, melt, with_columns, with_costly_columns
 from riskloom.functions import answers
-from riskloom.functions.numbers import finite_or_null, parse_decimal
-from riskloom.functions.sql import each, literal, lookup, rows_of, struct_of, total
+from riskloom.functions.numbers import finite_or_null, is_finite, parse_decimal
+from riskloom.functions.sql import each, literal, lookup, one_of, rows_of, total
 from riskloom.functions.text import is_word, strip, title_case
 from riskloom.operators.profiling import summary_rows
 from riskloom.runtime import spread
@@ -83,29 +83,25 @@ def investor_features(responses: DataFrame) -> DataFrame:
 
 def gap_report(responses: DataFrame) -> DataFrame:
     """Per answer its null, blank and unreadable cells, ranked by their sum."""
-    parsed = with_costly_columns(
-        responses, blanks=each(ANSWERS, f"{strip('x')} = ''"), numbers=each(NUMERIC_ANSWERS, *_NUMBER_STEPS)
+    is_blank = f"{strip('value')} = ''"
+    is_present = f"IF({one_of('column_name', NUMERIC_ANSWERS)}, {is_finite(parse_decimal('value'))}, NOT {is_blank})"
+    cells = melt(responses, ANSWERS).selectExpr(
+        "column_name", "value IS NULL AS is_null", f"{is_blank} AS is_blank", f"{is_present} AS is_present"
     )
-    present = {name: f"NOT blanks[{i}]" for i, name in enumerate(ANSWERS)}
-    present |= {name: f"numbers[{i}] IS NOT NULL" for i, name in enumerate(NUMERIC_ANSWERS)}
-    columns = ", ".join(
-        struct_of(
-            {
-                "n_present": f"count_if({present[name]})",
-                "column_name": literal(name),
-                "n_null": f"count_if(blanks[{i}] IS NULL)",
-                "n_blank": f"count_if(blanks[{i}])",
-            }
-        )
-        for i, name in enumerate(ANSWERS)
+    every_answer = local_table(responses.sparkSession, [(name,) for name in ANSWERS], "column_name STRING")
+    gaps = aggregate(
+        cells.unionByName(every_answer, allowMissingColumns=True),
+        ["column_name"],
+        *(f"count_if(is_{state}) AS n_{state}" for state in ("null", "blank", "present")),
+        "count(is_null) - count_if(is_present) AS n_missing",
     )
-    totals = parsed.selectExpr("count(*) AS n_rows", f"sort_array(array({columns})) AS emptiest_first")
-    return totals.selectExpr("n_rows", "posexplode_outer(emptiest_first) AS (place, gaps)").selectExpr(
+    emptiest_first = "sort_array(collect_list(struct(n_present, column_name, n_null, n_blank, n_missing)))"
+    return gaps.selectExpr(f"posexplode({emptiest_first}) AS (place, gaps)").selectExpr(
         "gaps.column_name",
         "gaps.n_null",
         "gaps.n_blank",
-        "n_rows - gaps.n_present - gaps.n_null - gaps.n_blank AS n_unreadable",
-        "n_rows - gaps.n_present AS n_missing",
+        "gaps.n_missing - gaps.n_null - gaps.n_blank AS n_unreadable",
+        "gaps.n_missing",
         "place + 1 AS missing_rank",
         "gaps.n_present = 0 AS all_missing",
     )

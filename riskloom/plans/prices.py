@@ -62,13 +62,16 @@ def price_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.history_coverage(read_table(spark, data_dir, "price_bars"))
 
 
-def price_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder_per_stock: bool = False
+) -> DataFrame:
     """Build return, trend, volatility and calendar features for each stock's bars from its 50th on.
 
-    They are computed by stock in date order and written so to ``price_features/``, each stock's
-    rows together in one file, replacing those of an earlier run.
+    Writes them by stock to ``price_features/``, replacing those of an earlier run: each stock's rows
+    lie together in one file, in date order. Stocks share files, unless there is a ``folder_per_stock``.
     """
-    return write_table(inputs.feature_rows(spark, data_dir), f"{output_folder(spark, output_dir)}/price_features")
+    path = f"{output_folder(spark, output_dir)}/price_features"
+    return write_table(inputs.feature_rows(spark, data_dir), path, *(["stock"] if folder_per_stock else []))
 
 
 def price_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

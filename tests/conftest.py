@@ -10,13 +10,12 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Results must depend neither on the session's time zone nor on where Arrow batches end.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "333",

@@ -148,8 +148,10 @@ def test_loose_csv_files_become_input_tables(spark, tmp_path, monkeypatch):
     assert read_table(spark, data_dir, "price_bars").first().stock == "M&M 1_NS"
 
 
-def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
-    assert runtime.output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one():
+    chosen = []
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=cluster)
+    assert runtime.output_folder(session, None).startswith("hdfs:///scratch/") and chosen == ["hdfs:///scratch"]
     with pytest.raises(RiskloomError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

@@ -155,6 +155,8 @@ def test_features_are_stored_by_stock_and_replace_an_earlier_run(spark, tmp_path
     files = [pq.read_table(path).to_pandas() for path in (tmp_path / "price_features").glob("*.parquet")]
     assert sorted(stock for rows in files for stock in rows.stock.unique()) == list("CDE")
     assert all(rows.equals(rows.sort_values(["stock", "trade_date"])) for rows in files)
+    prices.price_features(spark, str(tmp_path / "in"), str(tmp_path), folder_per_stock=True)
+    assert pq.read_table(tmp_path / "price_features" / "stock=E").num_rows == 6
 
 
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
