@@ -62,12 +62,13 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
 
-    about = "Build input tables from loose CSV files."
+    about = "Build input tables from loose CSV and JSON files."
     command = commands.add_parser("import", help=about, description=about)
     command.add_argument("--data", required=True, help="the folder for the input tables")
     command.add_argument("--prices", help="a folder of raw price files, each named after its stock")
     command.add_argument("--answers", help="a CSV file of investors' answers")
     command.add_argument("--multi-line", action="store_true", help="answers may hold line breaks")
+    command.add_argument("--json", nargs=2, action="append", default=[], metavar=("TABLE", "FILE"), help="any table")
     return parser
 
 
@@ -99,9 +100,11 @@ def _run(spark: SparkSession, job: Callable, data: str, output: str | None, csv:
     result.show(show)
 
 
-def _import(spark: SparkSession, data: str, prices: str | None, answers: str | None, multi_line: bool):
-    if not prices and not answers:
-        raise ValueError("name what to import with --prices or --answers")
+def _import(spark: SparkSession, data: str, prices: str | None, answers: str | None, multi_line: bool, json: list):
+    if not (prices or answers or json):
+        raise ValueError("name what to import with --prices, --answers or --json")
+    for table, path in json:
+        imports.import_json(spark, path, data, table)
     if prices:
         imports.import_price_files(spark, prices, data)
     if answers:

@@ -27,7 +27,8 @@ def array_of(values: Iterable) -> str:
 
 def one_of(expression: str, values: Iterable) -> str:
     """Whether the expression equals one of the values."""
-    return f"{expression} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
 
 
 def lookup(expression: str, table: Mapping, default: str | float | None = None) -> str:

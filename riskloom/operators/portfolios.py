@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, with_columns, with_costly_columns
+from riskloom.frames import aggregate, local_table, with_columns, with_costly_columns
 from riskloom.functions.sql import literal, lookup, one_of
 from riskloom.functions.text import spelled_as, strip
 from riskloom.operators.allocation import DEFAULT_AMOUNT, allocate, best_stocks, check_order
@@ -109,11 +109,15 @@ def stock_purchases(
 
 
 def pick_performance(rules: DataFrame, sectors: DataFrame, metrics: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Each level's picked stocks beside their measured figures and the number of portfolios that hold them."""
-    picked = with_stock_picks(rules, sectors)
-    picks = picked.selectExpr("risk_level", "posexplode(recommended_stocks) AS (place, stock)")
+    """Each level's picked stocks beside their measured figures and the number of portfolios that hold them.
+
+    The few picks are fetched first, so that their names reach the scan of the prices as a filter.
+    """
+    picked = with_stock_picks(rules, sectors).selectExpr("risk_level", "posexplode(recommended_stocks)").collect()
+    picks = local_table(rules.sparkSession, picked, "risk_level STRING, place INT, stock STRING")
     figures = ("annual_return_pct", "annual_volatility_pct", "score")
-    measured = metrics.selectExpr("stock", "risk_level AS stock_level", *figures)
+    is_picked = one_of("stock", [stock for *_, stock in picked])
+    measured = metrics.where(is_picked).selectExpr("stock", "risk_level AS stock_level", *figures)
     demand = aggregate(valid_predictions(predictions).distinct(), ["risk_level"], "count(*) AS n")
     joined = picks.join(measured, "stock", "left").join(F.broadcast(demand), "risk_level", "left")
     return joined.selectExpr(

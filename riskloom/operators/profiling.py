@@ -8,6 +8,7 @@ from riskloom.frames import aggregate, local_table, melt, with_columns
 from riskloom.functions.sql import array_of, literal, one_of, quoted, struct_of
 from riskloom.operators.quality import is_missing, text_columns
 from riskloom.operators.quantiles import QUARTILES, Distributions
+from riskloom.runtime import materialize_as_table
 
 # A text column is a category if its distinct values are at most this share of the rows.
 CATEGORY_SHARE = 0.5
@@ -19,9 +20,10 @@ DISTINCT_SKETCH_BITS = 14
 CROSSTAB_STRIPES = 64
 
 
-def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
-    """The given rows of named aggregates over the whole table, from one pass, even if the table is empty."""
-    return df.selectExpr(f"array({', '.join(map(struct_of, rows))}) AS summaries").selectExpr("inline(summaries)")
+def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, str]], *by: str) -> DataFrame:
+    """The given rows of named aggregates from one pass: per group, or over the whole table even if it is empty."""
+    summaries = aggregate(df, by, f"array({', '.join(map(struct_of, rows))}) AS summaries")
+    return summaries.selectExpr(*by, "inline_outer(summaries)")
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,16 +33,19 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_small_groups(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """The same statistics per group and column, for groups that each fit a task, such as the days of a stock."""
-    summaries = aggregate(
-        melt(df.repartition(group), columns, group),
-        [group, "column_name"],
-        "count(value) AS n_values",
-        "avg(value) AS mean_value",
-        "stddev_samp(value) AS std_value",
-        f"percentile(value, {array_of(map(float, (0, *QUARTILES, 1)))}) AS landmarks",
-    )
-    names = ("min_value", "q25", "q50", "q75", "max_value")
-    return summaries.selectExpr("* EXCEPT (landmarks)", *(f"landmarks[{i}] AS {name}" for i, name in enumerate(names)))
+
+    def summary(name: str) -> dict[str, str]:
+        cell = f"double({quoted(name)})"
+        landmarks = f"percentile({cell}, {array_of(map(float, (0, *QUARTILES, 1)))})"
+        return {
+            "column_name": literal(name),
+            "n_values": f"count({cell})",
+            "mean_value": f"avg({cell})",
+            "std_value": f"stddev_samp({cell})",
+            **{figure: f"{landmarks}[{i}]" for i, figure in enumerate(("min_value", "q25", "q50", "q75", "max_value"))},
+        }
+
+    return summary_rows(df.repartition(group), map(summary, columns), group)
 
 
 def statistics_table(spark: SparkSession, distributions: Distributions, groups: Sequence[str]) -> DataFrame:
@@ -113,7 +118,7 @@ def crosstabs(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
     """
     cell = ["column_name", "value", against]
     pairs = melt(df, columns, against).where(f"value IS NOT NULL AND {against} IS NOT NULL")
-    counts = aggregate(pairs, cell, "count(*) AS n")
+    counts = materialize_as_table(aggregate(pairs, cell, "count(*) AS n"))
     stripe = f"pmod(hash(value), {CROSSTAB_STRIPES})"
     row_heads = with_columns(counts.selectExpr("column_name", "value").distinct(), stripe=stripe)
     column_heads = with_columns(
@@ -124,5 +129,4 @@ def crosstabs(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
 
 
 def _is_category(df: DataFrame, n_distinct: str) -> str:
-    texts = text_columns(df)
-    return f"{one_of('column_name', texts)} AND {n_distinct} <= {CATEGORY_SHARE} * n_rows" if texts else "false"
+    return f"{one_of('column_name', text_columns(df))} AND {n_distinct} <= {CATEGORY_SHARE} * n_rows"

@@ -6,7 +6,7 @@ from riskloom.frames import aggregate, with_columns
 from riskloom.operators import bars, timeseries
 from riskloom.operators.timeseries import BY_DATE, INDICATORS
 from riskloom.plans import inputs
-from riskloom.runtime import materialize_as_table, output_folder
+from riskloom.runtime import materialize_as_table, output_folder, spread
 from riskloom.sources.price_files import downloaded_bars
 from riskloom.sources.tables import PRICE_COLUMNS, read_table
 from riskloom.sources.upsert_table import UpsertTable
@@ -64,7 +64,7 @@ class PriceHistory:
 
     def merge_downloads(self, downloads: DataFrame) -> None:
         """Clean raw downloads and upsert their bars. Merging the same ones again changes nothing."""
-        self._table.upsert(_newest_download(downloaded_bars(downloads, "fetched_at")))
+        self._table.upsert(_newest_download(downloaded_bars(spread(downloads, "download_id"), "fetched_at")))
 
     def read(self) -> DataFrame:
         """The current bars. Those from the feed have no ``download_id``."""

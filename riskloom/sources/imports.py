@@ -1,13 +1,15 @@
-"""Building input tables from loose CSV files, for teams whose data does not live in tables yet."""
+"""Building input tables from loose CSV and JSON files, for teams whose data does not live in tables yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError, SchemaError
 from riskloom.functions.sql import each, literal, one_of
 from riskloom.functions.text import snake_case
+from riskloom.runtime import materialize
 from riskloom.sources import price_files, storage
 from riskloom.sources.sinks import write_table
 from riskloom.sources.survey_files import NULL_WORDS
+from riskloom.sources.tables import SCHEMAS
 from riskloom.vocabulary import ANSWERS, BAR_KEY, PRICE_VALUES
 
 
@@ -33,6 +35,15 @@ def import_survey_csv(spark: SparkSession, path: str, data_dir: str, multi_line:
     write_table(read_survey_csv(spark, path, multi_line), f"{data_dir}/survey_responses.parquet")
 
 
+def import_json(spark: SparkSession, path: str, data_dir: str, table: str) -> None:
+    """Write a table that people keep by hand, such as the portfolio rules, from a JSON array of its rows."""
+    if table not in SCHEMAS:
+        raise ValueError(f"there is no input table {table!r}; the tables are {list(SCHEMAS)}")
+    _require(spark, path)
+    rows = spark.read.json(path, SCHEMAS[table], multiLine=True, mode="FAILFAST")
+    write_table(materialize(rows), f"{data_dir}/{table}.parquet")
+
+
 def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The answers as typed, whatever the spelling of the header, with a ``response_id`` that rises through the file.
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from riskloom.frames import aggregate, with_columns, with_costly_columns
 from riskloom.functions.numbers import is_finite, parse_decimal, parse_iso_date
 from riskloom.functions.sql import array_of, literal, struct_of
-from riskloom.runtime import spread
 from riskloom.vocabulary import PRICE_VALUES
 
 # The headings of a raw price file. "Price" stands above the dates.
@@ -108,8 +107,7 @@ def bars_of(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def downloaded_bars(downloads: DataFrame, *keep: str) -> DataFrame:
     """The clean bars of all downloads, each with its download_id, its stock and the ``keep`` columns."""
-    parsed = parse_price_files(spread(downloads, "download_id"))
-    return bars_of(parsed, "download_id", f"{stock_of('ticker')} AS stock", *keep)
+    return bars_of(parse_price_files(downloads), "download_id", f"{stock_of('ticker')} AS stock", *keep)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:

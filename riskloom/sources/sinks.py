@@ -21,15 +21,6 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.selectExpr(*df.columns) if partition_by else stored
 
 
-def write_by_stock(prices: DataFrame, path: str) -> DataFrame:
-    """Write a price table with each stock's rows together, in date order.
-
-    Parquet's statistics then find a stock without a folder and a tiny file for each. Rebalancing
-    lets Spark spread a stock with very many rows over several files.
-    """
-    return write_table(prices.hint("rebalance", "stock").sortWithinPartitions(*BAR_KEY), path)
-
-
 def write_in_order(prices: DataFrame, path: str) -> DataFrame:
     """Write a price table whose files, taken by name, run through it by stock and date."""
     return write_table(prices.orderBy(*BAR_KEY), path)

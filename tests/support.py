@@ -1,6 +1,7 @@
 """Helpers for building small input tables and for comparing results."""
 
 import io
+import json
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
@@ -34,6 +35,11 @@ def read_input(data_dir: str, table: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{table}.parquet")
 
 
+def read_json_records(folder: Path) -> list[dict]:
+    """The records that Spark wrote to a folder as JSON lines."""
+    return [json.loads(line) for path in folder.glob("*.json") for line in path.read_text().splitlines()]
+
+
 def run_sql(data_dir: str, statement: str, **tables: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over the folder's input tables and any further ones."""
     with duckdb.connect() as connection:

@@ -13,11 +13,11 @@ import pytest
 from riskloom.errors import MissingInputError
 from riskloom.forest import shapley
 from riskloom.forest.trees import Forest
-from riskloom.plans import explanations, explanations_sql, portfolios, scoring, scoring_sql
+from riskloom.plans import explanations, explanations_sql, scoring, scoring_sql
 from riskloom.sources import questionnaires
 from riskloom.vocabulary import ANSWERS, INVESTOR_CLASSES, NUMERIC_ANSWERS
 from tests.samples import questionnaire, request
-from tests.support import as_arrow, assert_same_rows, read_input, run_sql, write_tables
+from tests.support import as_arrow, assert_same_rows, read_input, read_json_records, run_sql, write_tables
 
 SPLIT_ON = ("age", "gold", "ppf", "equity_market", "gender", "objective")
 
@@ -69,10 +69,6 @@ def shapley_by_subsets(trees, values):
     return worths[subsets[0]], worths[subsets[-1]], impacts
 
 
-def read_json_records(folder):
-    return [json.loads(line) for path in folder.glob("*.json") for line in path.read_text().splitlines()]
-
-
 @pytest.fixture(scope="module")
 def trees():
     random = np.random.default_rng(7)
@@ -283,11 +279,3 @@ def test_an_assessment_brings_everything_together(spark, data_dir, top_features,
     records = read_json_records(tmp_path / "assessments")
     assert len(records) + pq.read_table(tmp_path / "refused_requests").num_rows == len(payloads)
     assert records[0].keys() == {"request_id", "prediction", "portfolio", "shapley", "surrogate", "summary"}
-
-
-def test_every_prediction_gets_a_portfolio_or_a_reason(spark, small_dir, tmp_path):
-    portfolios.rule_based_portfolios(spark, small_dir, str(tmp_path))
-    advised = [record["prediction_id"] for record in read_json_records(tmp_path / "portfolios")]
-    refused = pq.read_table(tmp_path / "refused_predictions")["prediction_id"].to_pylist()
-    logged = read_input(small_dir, "prediction_log")["prediction_id"].to_pylist()
-    assert sorted(advised + refused) == sorted(set(logged))

@@ -104,6 +104,14 @@ def test_a_short_buy_list_shares_the_whole_amount(spark):
     assert sorted(picks.select(*columns).collect()) == [(1, "A", 1000, None, None, 1100), (2, "B", 1000, 3, 100, 1200)]
 
 
+def test_three_stocks_get_a_third_each_in_whole_shares(spark):
+    figures = [(3, 1888.10, 23.369617), (3, 1016.90, 22.069650), (3, 3892.10, 21.501463)]
+    best = local_table(spark, figures, "n_stocks INT, latest_close DOUBLE, annual_return_pct DOUBLE")
+    bought = allocation.allocate(best, "100000")
+    rounded = bought.selectExpr("shares", "round(remaining_cash, 2)", "round(expected_value, 2)").collect()
+    assert rounded == [(17, 1235.63, 41123.21), (32, 792.53, 40689.88), (8, 2196.53, 40500.49)]
+
+
 @pytest.mark.parametrize("order", [{"level": "Tiny Risk"}, {"amount": 0}, {"amount": float("nan")}, {"length": 0}])
 def test_a_senseless_order_is_refused(spark, small_dir, order):
     with pytest.raises(ValueError):
