@@ -45,10 +45,13 @@ class Layout:
 
     @cached_property
     def feature_draws(self) -> np.ndarray:
-        """Random sets of features for a node to choose from, a set per column, each the square root of all."""
-        n_features = len(self.n_bins)
-        orders = np.random.default_rng(self.seed).permuted(np.tile(np.arange(n_features), (2**_DRAW_BITS, 1)), axis=1)
-        return orders[:, : math.ceil(math.sqrt(n_features))].T.copy()
+        """Random sets of features for a node to choose from, a set per column.
+
+        A set has the square root of the number of features. Constant ones offer no split and are never drawn.
+        """
+        varying = np.flatnonzero(self.n_bins >= min(2, self.n_bins.max()))
+        orders = np.random.default_rng(self.seed).permuted(np.tile(varying, (2**_DRAW_BITS, 1)), axis=1)
+        return orders[:, : math.ceil(math.sqrt(len(self.n_bins)))].T.copy()
 
 
 class Splits(NamedTuple):

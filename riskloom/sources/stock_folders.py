@@ -60,7 +60,8 @@ def load_raw_files(listing: DataFrame, path: str) -> DataFrame:
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in _file_names(batches):
-            yield pa.record_batch({"stock": [name.removesuffix(".csv")], "body": [folder.read(name).decode()]})
+            body = folder.read(name).decode(errors="replace")
+            yield pa.record_batch({"stock": [name.removesuffix(".csv")], "body": [body]})
 
     return listing.select("file_name").mapInArrow(load, "stock STRING, body STRING")
 

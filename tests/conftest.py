@@ -1,12 +1,14 @@
-"""Fixtures: one local Spark session, and the folders of input tables."""
+"""Fixtures: one local Spark session, and the sample tables with awkward rows added to each."""
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from riskloom.runtime import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from riskloom.sources.tables import SCHEMAS
+from tests.samples import awkward_rows
+from tests.support import as_arrow, read_input, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +29,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_dir(spark, tmp_path_factory):
+    return _with_awkward_rows("sf0.001", tmp_path_factory.mktemp("small"))
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_dir(spark, tmp_path_factory):
+    return _with_awkward_rows("sf0.01", tmp_path_factory.mktemp("medium"))
+
+
+def _with_awkward_rows(sample, folder):
+    source, added = os.path.join(os.environ["TEST_DATA_DIR"], sample), awkward_rows()
+    odd = {name: as_arrow(name, added.get(name, [])) for name in SCHEMAS}
+    tables = {name: pa.concat_tables([read_input(source, name).cast(rows.schema), rows]) for name, rows in odd.items()}
+    return write_tables(folder, **tables)

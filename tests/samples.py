@@ -57,6 +57,10 @@ def response(**changes) -> dict:
     return {"response_id": next(_ids), **{name: str(answer) for name, answer in FORM.items()}, **changes}
 
 
+def investor(level: str, year: int = 2024, **changes) -> dict:
+    return {"investor_id": next(_ids), "surveyed_on": date(year, 1, 1), **FORM, **changes, "investor_risk_level": level}
+
+
 def record(**cells: str) -> str:
     """A line of a survey export, with some cells replaced verbatim."""
     return ",".join(str(cell) for cell in (FORM | cells).values())
@@ -157,6 +161,12 @@ def awkward_rows() -> dict[str, list[dict]]:
             response(**dict.fromkeys(ANSWERS)),
             response(**dict.fromkeys(ANSWERS, " ")),
         ],
+        "labeled_investors": [
+            *(investor("Moderate", year, **dict.fromkeys(ANSWERS)) for year in (2024, 2025)),
+            *(investor(level) for level in ("Aggressive", "Conservative", "Aggressive")),
+            investor("Conservative", age=-1e6, gold=2.5, gender="Missing", source="it's \\ ${this}", factor=""),
+            investor("Aggressive", 2025, age=1e300, gender="female ", avenue="Stamps"),
+        ],
         "scoring_requests": [
             *[request(questionnaire(age="\t4e1 ", gender="female ", source=""))] * 3,
             *map(request, [questionnaire() + " x", "", "null", "[]", "{}", json.dumps(questionnaire())]),
