@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.frames import aggregate
 from riskloom.operators import distributions, risk_rules, survey
 from riskloom.operators.quality import count_rows, gate, is_missing, require_columns
 from riskloom.operators.risk_rules import NOISE_DEVIATION, RULES, SCORE_COLUMNS, Cuts
@@ -56,6 +57,18 @@ def risk_score_histogram(spark: SparkSession, data_dir: str, *, bins: int = SCOR
     return histogram.withColumnRenamed("n", "n_investors")
 
 
+def range_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how the noise-free labels would move if the hyphen of a range, as in ``3-5 Years``, were no minus."""
+    features = survey.investor_features(read_table(spark, data_dir, "survey_responses"))
+    usual = risk_rules.with_rule_scores(features).selectExpr(*features.columns, "rule_score AS usual")
+    both = materialize(risk_rules.with_rule_scores(usual, range_aware=True).selectExpr("usual", "rule_score AS aware"))
+    levels = (
+        f"{risk_rules.risk_level(score, risk_rules.tercile_cuts(both, score))} AS {name}"
+        for score, name in (("usual", LABEL), ("aware", "range_aware_level"))
+    )
+    return aggregate(both, levels, "count(*) AS n_investors", "avg(aware - usual) AS mean_score_change")
+
+
 @inputs.no_rows_if_failing(
     "not_empty",
     "three_labels",
@@ -117,5 +130,6 @@ JOBS = (
     approx_tercile_labels,
     risk_score_distribution,
     risk_score_histogram,
+    range_reading_audit,
     investor_risk_labels,
 )

@@ -95,6 +95,20 @@ def stocks_per_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_metrics.stocks_per_level(stock_metrics.with_levels(stocks, labels))
 
 
+@inputs.no_rows_if_failing(
+    "enough_distinct_points",
+    schema="stock STRING, reviewed_level STRING, cluster_level STRING, total_return_pct DOUBLE, "
+    "annual_volatility_pct DOUBLE",
+)
+def stocks_due_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stocks whose reviewed risk level is missing, or is not that of the cluster that their prices are in."""
+    metrics = inputs.reviewed_metrics(spark, data_dir).withColumnRenamed("risk_level", "reviewed_level")
+    doubtful = clustering.with_cluster_levels(metrics).where("reviewed_level IS DISTINCT FROM risk_level")
+    return doubtful.selectExpr(
+        "stock", "reviewed_level", "risk_level AS cluster_level", "total_return_pct", "annual_volatility_pct"
+    )
+
+
 def publish_cluster_labels(features: DataFrame, path: str) -> DataFrame:
     """Cluster the stocks, and write their feature rows with the label if all checks pass.
 
@@ -144,4 +158,5 @@ JOBS = (
     labeled_price_panel,
     stock_label_checks,
     stocks_per_risk_level,
+    stocks_due_for_review,
 )

@@ -12,7 +12,7 @@ import pytest
 from riskloom.errors import MissingInputError, QualityError, SchemaError
 from riskloom.frames import local_table
 from riskloom.operators import allocation, clustering, correlation, timeseries
-from riskloom.plans import inputs, price_exploration, price_exploration_sql, prices, stock_risk
+from riskloom.plans import inputs, inputs_sql, price_exploration, price_exploration_sql, prices, stock_risk
 from riskloom.sources import stock_folders
 from riskloom.sources.sinks import write_table
 from riskloom.vocabulary import STOCK_LEVELS
@@ -206,6 +206,15 @@ def test_cluster_labels_reach_every_feature_row(spark, small_dir, tmp_path):
     assert sizes.n_stocks.to_dict() == levels.value_counts().to_dict()
 
 
+def test_stocks_are_due_for_review_unless_review_and_cluster_agree(spark, small_dir):
+    reviewed = run_sql(small_dir, inputs_sql.STOCK_LEVELS).to_pandas().set_index("stock").risk_level
+    clustered = stock_risk.stock_risk_clusters(spark, small_dir).collect()
+    everyone = [(row.stock, reviewed.get(row.stock), row.risk_level) for row in clustered]
+    due = {row[:3] for row in stock_risk.stocks_due_for_review(spark, small_dir).collect()}
+    assert due == {(stock, review, cluster) for stock, review, cluster in everyone if review != cluster}
+    assert 0 < len(due) < len(everyone)
+
+
 def test_the_exploration_report_lists_what_it_wrote(spark, small_dir, tmp_path):
     contents = dict(price_exploration.stock_exploration_report(spark, small_dir, str(tmp_path)).collect())
     sections = {path.name: pq.read_table(path) for path in (tmp_path / "stock_exploration").iterdir()}
