@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 import sys
+import textwrap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
+                usual = textwrap.shorten(f"default: {parameter.default}", 100)
+                command.add_argument(flag, default=parameter.default, help=usual, **_OPTIONS[parameter.annotation])
 
     about = "Build input tables from loose CSV and JSON files."
     command = commands.add_parser("import", help=about, description=about)

@@ -66,18 +66,15 @@ def pack(rows: DataFrame, edges: Sequence[np.ndarray], layout: Layout) -> DataFr
         codes = bins * layout.n_classes + batch["class_no"].to_numpy()[:, None]
         return Block(batch["key"].to_numpy(), batch["fold_no"].to_numpy(), codes.astype(layout.code_type))
 
-    def as_row(pieces: list[Block]) -> pa.RecordBatch:
-        return pa.record_batch([[column.tobytes()] for column in Block.joined(pieces)], names=Block._fields)
-
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = []
         for batch in batches:
             pieces.append(encode(batch))
             if sum(len(piece.keys) for piece in pieces) >= BLOCK_ROWS:
-                yield as_row(pieces)
+                yield one_row(**Block.joined(pieces)._asdict())
                 pieces = []
         if pieces:
-            yield as_row(pieces)
+            yield one_row(**Block.joined(pieces)._asdict())
 
     blocks = rows.mapInArrow(fill, "keys BINARY, folds BINARY, codes BINARY")
     return with_columns(blocks, block_id="monotonically_increasing_id()")
@@ -91,6 +88,11 @@ def unpack(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[tuple[
             yield block_id.as_py(), Block(from_bytes(keys, np.int64), from_bytes(folds, np.int8), rows)
 
 
+def one_row(**cells: int | np.ndarray) -> pa.RecordBatch:
+    """A row of numbers and arrays, each array as one binary cell."""
+    return pa.record_batch({name: [x.tobytes() if isinstance(x, np.ndarray) else x] for name, x in cells.items()})
+
+
 def from_bytes(cell: pa.Scalar, dtype: np.dtype) -> np.ndarray:
     """The array whose bytes a binary cell holds."""
     return np.frombuffer(cell.as_py(), dtype)

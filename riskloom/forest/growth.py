@@ -17,6 +17,10 @@ from riskloom.forest.trees import LEAF, Forest
 # The depth that stands in for "unlimited".
 DEEPEST = 30
 
+# A split must gain more than floating-point error could.
+_LEAST_GAIN = 1e-12
+
+# A hash becomes a draw by looking its top bits up in a table.
 _DRAW_BITS = 14
 _POISSON_QUANTILES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
@@ -81,32 +85,30 @@ def count_codes(
 
 
 def best_splits(histogram: np.ndarray, candidates: np.ndarray, layout: Layout, settings: Settings) -> Splits:
-    """For each node, the allowed split that lowers its Gini impurity most, if any does."""
+    """For each node, the allowed split that lowers its Gini impurity most, if any does. Of equals, the first wins."""
     n_nodes, n_classes = candidates.shape[1], layout.n_classes
     n_bins = layout.n_bins.take(candidates.ravel())
-    by_bin = histogram.reshape(-1, n_classes)
-    filled = np.flatnonzero(sum(by_bin.T) > 0)
-    candidate = np.arange(candidates.size).repeat(n_bins).take(filled)
 
-    running = np.zeros((n_classes, len(filled) + 1))
-    running[:, 1:] = by_bin.take(filled, axis=0).T.astype(np.int64, order="C").cumsum(axis=1)
-    borders = running.take(np.bincount(candidate + 1, minlength=candidates.size + 1).cumsum(), axis=1)
-    left = running[:, 1:] - borders.take(candidate, axis=1)
-    right = borders.take(candidate + 1, axis=1) - running[:, 1:]
-    whole = np.diff(borders[:, : n_nodes + 1])
+    # Every bin that holds rows is a possible cut of one node's candidate feature.
+    by_bin = histogram.reshape(-1, n_classes)
+    cuts = np.flatnonzero(sum(by_bin.T) > 0)
+    candidate = np.arange(candidates.size).repeat(n_bins).take(cuts)
+    node = np.tile(np.arange(n_nodes), len(candidates)).take(candidate)
+    left, right, wholes = _either_side(by_bin.take(cuts, axis=0), candidate, candidates.size)
+    whole = wholes[:, :n_nodes]
 
     (n_left, left_purity), (n_right, right_purity), (n_rows, purity_now) = map(_size_and_purity, (left, right, whole))
     purity = np.where(np.minimum(n_left, n_right) >= settings.min_leaf_rows, left_purity + right_purity, -1)
-    node = np.tile(np.arange(n_nodes), len(candidates)).take(candidate)
-    best = np.where(n_rows >= settings.min_split_rows, purity_now * (1 + 1e-12), np.inf)
+    best = np.where(n_rows >= settings.min_split_rows, purity_now * (1 + _LEAST_GAIN), np.inf)
     np.maximum.at(best, node, purity)
     winners = np.flatnonzero(purity == best.take(node))
     forks, first = np.unique(node[winners], return_index=True)
     chosen = winners[first]
 
     splits = Splits(np.full(n_nodes, LEAF), np.zeros(n_nodes, layout.code_type), np.zeros((n_nodes, 2, n_classes), int))
+    last_bin_left = cuts[chosen] - (n_bins.cumsum() - n_bins)[candidate[chosen]]
     splits.feature[forks] = candidates.ravel()[candidate[chosen]]
-    splits.threshold[forks] = (filled[chosen] - (n_bins.cumsum() - n_bins)[candidate[chosen]] + 1) * n_classes - 1
+    splits.threshold[forks] = (last_bin_left + 1) * n_classes - 1
     splits.counts[forks, 1] = right[:, chosen].T
     splits.counts[:, 0] = whole.T - splits.counts[:, 1]
     return splits
@@ -116,23 +118,23 @@ class Growth:
     """Trees that are being grown together. ``open_nodes`` await their splits, ordered by tree."""
 
     def __init__(self, tree_ids: np.ndarray, layout: Layout, settings: Settings):
-        self._tree_ids, self._layout, self._settings = tree_ids, layout, settings
+        self._tree_ids, self.layout, self.settings = tree_ids, layout, settings
         self.open_nodes, self.n_nodes = np.arange(len(tree_ids)), len(tree_ids)
         self._paths = _mix(_mix(tree_ids))
         self._levels: list[tuple[np.ndarray, Splits, np.ndarray]] = []
 
     def candidates(self) -> np.ndarray:
         """The features that each open node may split on, a column per node."""
-        return self._layout.feature_draws.take(_top_bits(self._paths), axis=1)
+        return self.layout.feature_draws.take(_top_bits(self._paths), axis=1)
 
     def extend(self, splits: Splits) -> np.ndarray:
         """Split the open nodes. Returns, per node and side, the child's place among the new open nodes, or -1."""
         forked = splits.feature != LEAF
-        counts = splits.counts[forked].reshape(-1, self._layout.n_classes).T.copy()
+        counts = splits.counts[forked].reshape(-1, self.layout.n_classes).T.copy()
         children = self.n_nodes + np.arange(counts.shape[1])
         self._levels.append((self.open_nodes, splits, children.reshape(-1, 2)))
 
-        sizes, limits = counts.sum(axis=0), self._settings
+        sizes, limits = counts.sum(axis=0), self.settings
         stays_open = (sizes >= max(limits.min_split_rows, 2 * limits.min_leaf_rows)) & (counts.max(axis=0) < sizes)
         stays_open &= len(self._levels) < limits.depth_limit
         self.open_nodes, self.n_nodes = children[stays_open], self.n_nodes + len(children)
@@ -144,9 +146,9 @@ class Growth:
 
     def forest(self) -> Forest:
         """The trees so far, with thresholds that are codes."""
-        feature, threshold = np.full(self.n_nodes, LEAF), np.zeros(self.n_nodes, self._layout.code_type)
+        feature, threshold = np.full(self.n_nodes, LEAF), np.zeros(self.n_nodes, self.layout.code_type)
         children = np.arange(self.n_nodes).repeat(2).reshape(-1, 2)
-        counts = np.zeros((self.n_nodes, self._layout.n_classes), np.int64)
+        counts = np.zeros((self.n_nodes, self.layout.n_classes), np.int64)
         for nodes, splits, born in self._levels:
             forked = splits.feature != LEAF
             feature[nodes], threshold[nodes] = splits.feature, splits.threshold
@@ -160,8 +162,9 @@ def grow(codes: np.ndarray, keys: np.ndarray, tree_ids: np.ndarray, layout: Layo
     """Grow trees on one block of rows, following each sampled row down as the levels are added."""
     growth = Growth(tree_ids, layout, settings)
     drawn = bootstrap_counts(keys, tree_ids)
-    node, row = np.nonzero(drawn)
-    weight = drawn[node, row].astype(float)
+    sampled = np.flatnonzero(drawn > 0)
+    node = sampled // len(keys)
+    row, weight = sampled - node * len(keys), drawn.take(sampled).astype(float)
     while len(growth.open_nodes):
         candidates = growth.candidates()
         splits = best_splits(count_codes(codes, row, node, weight, candidates, layout), candidates, layout, settings)
@@ -175,6 +178,20 @@ def grow(codes: np.ndarray, keys: np.ndarray, tree_ids: np.ndarray, layout: Layo
     return growth.forest()
 
 
+def keep_freed_memory() -> None:
+    """Freeing one large array makes glibc reuse the memory of numpy's temporaries instead of remapping it."""
+    np.empty(2**25 - 2**16, np.uint8)
+
+
+def _either_side(counts: np.ndarray, group: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of class counts in consecutive groups: the sums up to each row, after it, and per group, in columns."""
+    running = np.zeros((counts.shape[1], len(counts) + 1))
+    running[:, 1:] = counts.T.astype(np.int64, order="C").cumsum(axis=1)
+    borders = running.take(np.bincount(group + 1, minlength=n_groups + 1).cumsum(), axis=1)
+    starts, ends = borders.take(group, axis=1), borders.take(group + 1, axis=1)
+    return running[:, 1:] - starts, ends - running[:, 1:], np.diff(borders)
+
+
 def _size_and_purity(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows, and rows times one minus Gini impurity, for class counts in columns."""
     size = counts.sum(axis=0)

@@ -3,13 +3,12 @@
 The jobs use the published classifier, or with ``model_dir`` one that a training job saved.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.forest import shapley, surrogate
-from riskloom.forest.classifier import Classifier
-from riskloom.forest.store import Form, load_form, load_investor_classifier
+from riskloom.forest.classifier import Explainer
+from riskloom.forest.shapley import FEATURE_VALUES, base_values, shapley_explainer
+from riskloom.forest.store import load_form, load_investor_classifier
+from riskloom.forest.surrogate import background, surrogate_explainer
 from riskloom.operators import explanations, portfolios
 from riskloom.operators.explanations import ROUNDED_SURROGATE
 from riskloom.operators.sampling import IS_TRAIN
@@ -22,10 +21,28 @@ from riskloom.sources.tables import read_table
 from riskloom.vocabulary import ANSWERS
 
 
-class _Explained(NamedTuple):
-    requests: DataFrame
-    classifier: Classifier
-    form: Form
+class _Requests:
+    """The valid requests and the model that scores them. Refused requests are written to ``refused_to``, if given."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None, refused_to: str | None = None):
+        def valid_answers() -> DataFrame:
+            checked = screen_requests(spark, data_dir, refused_to) if refused_to else checked_requests(spark, data_dir)
+            return questionnaires.valid_answers(checked)
+
+        self._spark, self._data_dir = spark, data_dir
+        (self.classifier, self.form), self._answers = concurrently(
+            spark, lambda: load_investor_classifier(spark, data_dir, model_dir), valid_answers
+        )
+
+    def shapley(self) -> Explainer:
+        return shapley_explainer(self.classifier.forest)
+
+    def surrogate(self) -> Explainer:
+        return surrogate_explainer(self.classifier, _background_rows(self._spark, self._data_dir))
+
+    def explained(self, *explainers: Explainer) -> DataFrame:
+        """The predictions with the given explanations, all from one pass."""
+        return score(self.classifier, self._answers, "objective", "avenue", explainers=explainers)
 
 
 def shapley_top_features(
@@ -35,7 +52,8 @@ def shapley_top_features(
 
     Writes one record per request to ``shapley_explanations/``.
     """
-    ranked = explanations.with_top_impacts(_explain(spark, data_dir, model_dir, "shapley").requests, ANSWERS)
+    requests = _Requests(spark, data_dir, model_dir)
+    ranked = explanations.with_top_impacts(requests.explained(requests.shapley()), ANSWERS)
     records = write_table(
         ranked.selectExpr("request_id", "risk_level", "confidence", "positive", "negative"),
         f"{output_folder(spark, output_dir)}/shapley_explanations",
@@ -48,27 +66,29 @@ def shapley_top_features(
 
 def shapley_waterfall(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every prediction's full attribution, from the base value step by step to the predicted probability."""
-    requests, classifier, _ = _explain(spark, data_dir, model_dir, "shapley", "values")
-    base_values = dict(zip(classifier.classes, shapley.base_values(classifier.forest)))
-    return explanations.waterfall(requests, ANSWERS, base_values)
+    requests = _Requests(spark, data_dir, model_dir)
+    bases = dict(zip(requests.classifier.classes, base_values(requests.classifier.forest)))
+    return explanations.waterfall(requests.explained(requests.shapley(), FEATURE_VALUES), ANSWERS, bases)
 
 
 def shapley_global_importance(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Rank the answers by their mean absolute impact on the predictions, per predicted level and overall."""
-    return explanations.global_importance(_explain(spark, data_dir, model_dir, "shapley").requests, ANSWERS)
+    requests = _Requests(spark, data_dir, model_dir)
+    return explanations.global_importance(requests.explained(requests.shapley()), ANSWERS)
 
 
 def explanation_sentences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Put each prediction's three main reasons for and against it into words."""
-    requests, _, form = _explain(spark, data_dir, model_dir, "shapley")
-    worded = explanations.with_reasons(explanations.with_top_impacts(requests, ANSWERS), form.captions)
+    requests = _Requests(spark, data_dir, model_dir)
+    ranked = explanations.with_top_impacts(requests.explained(requests.shapley()), ANSWERS)
+    worded = explanations.with_reasons(ranked, requests.form.captions)
     return worded.selectExpr("request_id", "risk_level", "reasons_for", "reasons_against", "explanation")
 
 
 def surrogate_background_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the encoded training investors into the quartile bins that local surrogates sample from."""
     encoded = load_form(spark, data_dir).codes.apply(_background_rows(spark, data_dir))
-    return surrogate.background(encoded, ANSWERS).bins
+    return background(encoded, ANSWERS).bins
 
 
 def surrogate_top_features(
@@ -78,22 +98,25 @@ def surrogate_top_features(
 
     Writes one record per request to ``surrogate_explanations/``.
     """
-    requests = _explain(spark, data_dir, model_dir, "surrogate").requests
-    records = requests.selectExpr("request_id", "risk_level", "confidence", f"{ROUNDED_SURROGATE} AS surrogate")
+    requests = _Requests(spark, data_dir, model_dir)
+    explained = requests.explained(requests.surrogate())
+    records = explained.selectExpr("request_id", "risk_level", "confidence", f"{ROUNDED_SURROGATE} AS surrogate")
     return _surrogate_rows(write_table(records, f"{output_folder(spark, output_dir)}/surrogate_explanations"))
 
 
 def surrogate_sentences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Say in a sentence each how a request's five strongest surrogate features moved its prediction."""
-    requests, _, form = _explain(spark, data_dir, model_dir, "surrogate")
-    sentence = explanations.surrogate_sentence(form.captions)
-    return _surrogate_rows(requests).selectExpr("* EXCEPT (bin_no, weight)", f"{sentence} AS sentence")
+    requests = _Requests(spark, data_dir, model_dir)
+    rows = _surrogate_rows(requests.explained(requests.surrogate()))
+    sentence = explanations.surrogate_sentence(requests.form.captions)
+    return rows.selectExpr("* EXCEPT (bin_no, weight)", f"{sentence} AS sentence")
 
 
 def explainer_agreement(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Check for each request whether the Shapley and the surrogate explanation really name the same answers."""
-    requests = _explain(spark, data_dir, model_dir, "shapley", "surrogate").requests
-    return explanations.with_agreement(requests, ANSWERS).selectExpr(
+    requests = _Requests(spark, data_dir, model_dir)
+    explained = requests.explained(requests.shapley(), requests.surrogate())
+    return explanations.with_agreement(explained, ANSWERS).selectExpr(
         "request_id", "risk_level", "shapley_features", "surrogate_features", "n_shared", "same_top"
     )
 
@@ -106,10 +129,11 @@ def investor_assessment(
     Writes a JSON record per valid request to ``assessments/``, and the others to ``refused_requests/``.
     """
     folder = output_folder(spark, output_dir)
-    requests, _, form = _explain(spark, data_dir, model_dir, "shapley", "surrogate", refused_to=folder)
+    requests = _Requests(spark, data_dir, model_dir, refused_to=folder)
+    explained = requests.explained(requests.shapley(), requests.surrogate())
     rules, sectors = (read_table(spark, data_dir, name) for name in ("profile_rules", "sector_stocks"))
-    advised = portfolios.with_portfolios(explanations.with_top_impacts(requests, ANSWERS), rules, sectors)
-    records = explanations.with_summary(advised, form.captions).selectExpr(
+    advised = portfolios.with_portfolios(explanations.with_top_impacts(explained, ANSWERS), rules, sectors)
+    records = explanations.with_summary(advised, requests.form.captions).selectExpr(
         "request_id",
         "struct(risk_level, confidence) AS prediction",
         f"struct({', '.join(portfolios.PORTFOLIO_COLUMNS)}, stocks_pct) AS portfolio",
@@ -127,28 +151,6 @@ def investor_assessment(
     )
 
 
-def _explain(
-    spark: SparkSession, data_dir: str, model_dir: str | None, *methods: str, refused_to: str | None = None
-) -> _Explained:
-    """Score the valid requests and explain them by the named methods, all in one pass."""
-
-    def prepare_model() -> tuple:
-        classifier, form = load_investor_classifier(spark, data_dir, model_dir)
-        makers = {
-            "values": lambda: shapley.FEATURE_VALUES,
-            "shapley": lambda: shapley.shapley_explainer(classifier.forest),
-            "surrogate": lambda: surrogate.surrogate_explainer(classifier, _background_rows(spark, data_dir)),
-        }
-        return classifier, form, tuple(makers[method]() for method in methods)
-
-    def prepare_answers() -> DataFrame:
-        checked = screen_requests(spark, data_dir, refused_to) if refused_to else checked_requests(spark, data_dir)
-        return questionnaires.valid_answers(checked)
-
-    (classifier, form, explainers), answers = concurrently(spark, prepare_model, prepare_answers)
-    return _Explained(score(classifier, answers, "objective", "avenue", explainers=explainers), classifier, form)
-
-
 def _background_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.dated_investors(spark, data_dir).where(IS_TRAIN)
 

@@ -8,6 +8,9 @@ from riskloom.frames import no_rows
 from riskloom.sources import storage
 from riskloom.sources.sinks import write_table
 
+# After this many batches, their changes are folded into a new snapshot.
+SNAPSHOT_EVERY = 64
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -29,9 +32,8 @@ class UpsertTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda versions: versions,
-        snapshot_every: int = 64,
     ):
-        self._spark, self._path, self._merge, self._snapshot_every = spark, path, merge, snapshot_every
+        self._spark, self._path, self._merge = spark, path, merge
         self._schema = f"{schema}, batch_no BIGINT"
         self._live: list[str] = []
         for name in reversed(storage.list_names(spark, path)):
@@ -50,7 +52,7 @@ class UpsertTable:
         batch_no = self.last_batch_no + 1 if batch_no is None else batch_no
         name = _folder_name(batch_no, _CHANGES)
         if batch_no > self.last_batch_no:
-            if len(self._live) > self._snapshot_every:
+            if sum(folder.endswith(_CHANGES) for folder in self._live) >= SNAPSHOT_EVERY:
                 self._take_snapshot()
             rows.selectExpr("*", f"{batch_no}L AS batch_no").write.mode("overwrite").parquet(f"{self._path}/{name}")
             self._live.append(name)

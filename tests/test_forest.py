@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from riskloom.errors import MissingInputError, TooLargeError
-from riskloom.forest import blocks, growth, training
+from riskloom.forest import blocks, growth, levels, training
 from riskloom.forest.classifier import Classifier
 from riskloom.forest.growth import Layout, Settings
 from riskloom.forest.shapley import shapley_explainer
@@ -132,8 +132,8 @@ def test_nodes_hold_the_sampled_rows_that_reach_them_and_obey_the_limits(trees,
 
 
 def test_dividing_the_work_by_rows_grows_the_same_trees(rows, trees, monkeypatch):
-    monkeypatch.setattr(training, "BLOCKS_PER_SUM", 2)
-    monkeypatch.setattr(training, "NODES_PER_PART", 3)
+    monkeypatch.setattr(levels, "SOURCES_PER_SUM", 2)
+    monkeypatch.setattr(levels, "NODES_PER_PART", 3)
     monkeypatch.setattr(training, "MAX_GROWING_NODES", 256)
     by_rows = training_set(rows.repartition(3, "noise"), max_copy_bytes=0)
     assert not by_rows.fits_a_task

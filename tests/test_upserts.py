@@ -18,24 +18,30 @@ from tests.samples import NOON, bar, download, history, prediction, price_file,
 from tests.support import as_arrow, assert_same_rows, read_input, run_sql, write_tables
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr("riskloom.sources.upsert_table.SNAPSHOT_EVERY", 1)
+
+
 def counters(spark, path):
     def add_up(versions):
         return aggregate(versions, ["name"], "sum(n) AS n", "max(batch_no) AS batch_no")
 
-    return UpsertTable(spark, str(path), "name STRING, n BIGINT", add_up, snapshot_every=2)
+    return UpsertTable(spark, str(path), "name STRING, n BIGINT", add_up)
 
 
 def frame(spark, table, rows):
     return spark.createDataFrame(as_arrow(table, rows))
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_a_batch_counts_once_across_repeats_snapshots_and_reopening(spark, tmp_path):
     assert counters(spark, tmp_path).read().collect() == []
     for batch_no in (0, 1, 1, 2, 3, 3, 4):
         counters(spark, tmp_path).upsert(local_table(spark, [("a", 10**batch_no)], "name STRING, n BIGINT"), batch_no)
     table = counters(spark, tmp_path)
     assert table.read().collect() == [("a", 11111)]
-    assert table.versions().count() == 3 and len(table.superseded_folders()) == 3
+    assert table.versions().count() == 2 and len(table.superseded_folders()) == 7
 
 
 def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
@@ -51,6 +57,7 @@ def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     assert counters(spark, tmp_path).read().collect() == [("a", 3)]
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_the_newest_download_wins_in_any_order_and_any_number_of_times(spark, tmp_path):
     older = download("A", price_file("2025-07-01,2,2,2,2,2,2", "2025-07-03,2,2,2,2,2,2"))
     newer = download("A", price_file("2025-07-01,3,3,3,3,3,3"), hours=1) | {"download_id": 1}
@@ -61,6 +68,7 @@ def test_the_newest_download_wins_in_any_order_and_any_number_of_times(spark, tm
     assert [row.adj_close for row in sorted(PriceHistory(spark, str(tmp_path)).read().collect())] == [3, 1, 2]
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_a_load_rewrites_only_what_it_affects_and_a_repeat_nothing(spark, tmp_path):
     first = history("CALM", walk(60, 1)) + history("FIXED", walk(60, 2)) + history("SHRUNK", walk(50, 3))
     second = [bar("CALM", 55, 7.0), bar("FIXED", 57, 7.0, bar_id=1), bar("SHRUNK", 4, -1.0, bar_id=2)]
@@ -71,10 +79,11 @@ def test_a_load_rewrites_only_what_it_affects_and_a_repeat_nothing(spark, tmp_pa
     rebuilt = run_sql(str(tmp_path), prices_sql.PRICE_FEATURES, price_bars=as_arrow("price_bars", first + second))
     assert_same_rows(stored.drop("refreshed"), rebuilt.select(stored.columns[:-1]))
     assert [row.stock for row in stored.where("refreshed").collect()] == ["FIXED"] * 3
-    _, after_second, after_repeat = (pq.read_table(path) for path in sorted((tmp_path / "features").iterdir()))
+    _, after_second, after_repeat = map(pq.read_table, sorted((tmp_path / "features").glob("*-changes")))
     assert set(after_second["stock"].to_pylist()) == {"FIXED", "SHRUNK"} and after_repeat.num_rows == 0
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_a_stock_whose_only_price_is_revoked_disappears(spark, tmp_path):
     features = prices.LatestFeatures(spark, str(tmp_path))
     features.consume(frame(spark, "price_bars", [bar("A", 0, 5.0), bar("B", 0, 6.0)]), 0)
@@ -82,6 +91,7 @@ def test_a_stock_whose_only_price_is_revoked_disappears(spark, tmp_path):
     assert features.latest.read().select("stock", "n_bars", "adj_close").collect() == [("B", 1, 6.0)]
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_a_late_older_prediction_moves_only_the_first_time(spark, tmp_path):
     profiles = predictions.InvestorProfiles(spark, str(tmp_path))
     arrivals = [prediction("Moderate"), prediction("Aggressive", predicted_at=NOON - timedelta(9))]
@@ -91,6 +101,7 @@ def test_a_late_older_prediction_moves_only_the_first_time(spark, tmp_path):
     assert (profile.risk_level, profile.predicted_at - profile.first_predicted_at) == ("Moderate", timedelta(9))
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_a_late_earlier_upload_takes_its_records_back(spark, tmp_path):
     files = [upload(record(), record(age="1"), hours=5), upload(record(), record()), upload(header="a,b")]
     intake = surveys.SurveyIntake(spark, str(tmp_path))
@@ -100,6 +111,7 @@ def test_a_late_earlier_upload_takes_its_records_back(spark, tmp_path):
     assert [row.body for row in intake.quarantine.read().collect()] == ["a,b"]
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
 @pytest.mark.parametrize(
     ("job", "table", "statement", "fails_at"),
     [
