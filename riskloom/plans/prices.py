@@ -9,7 +9,7 @@ from riskloom.operators import bars, profiling
 from riskloom.operators.quality import CHECK_SCHEMA, count_rows, gate, is_missing, require_columns, require_numeric
 from riskloom.operators.timeseries import INDICATORS, PRICE_FEATURES
 from riskloom.plans import inputs
-from riskloom.runtime import concurrently, materialize, output_folder, spread
+from riskloom.runtime import concurrently, materialize, output_folder, spread, spread_by_range
 from riskloom.sources import price_files, stock_folders
 from riskloom.sources.sinks import write_in_order, write_json, write_json_note, write_table
 from riskloom.sources.tables import read_table
@@ -32,7 +32,7 @@ def price_files_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder, downloads = output_folder(spark, output_dir), read_table(spark, data_dir, "price_downloads")
     # Ranges keep a ticker's downloads together, yet share out those of one that is fetched all the time.
-    by_stock = price_files.downloaded_bars(downloads.repartitionByRange("ticker", "download_id"))
+    by_stock = price_files.downloaded_bars(spread_by_range(downloads, "ticker", "download_id"))
     prices = write_table(by_stock.sortWithinPartitions(*BAR_KEY), f"{folder}/file_prices")
     n_files, n_succeeded = concurrently(spark, downloads.count, prices.select("download_id").distinct().count)
     write_json_note(spark, f"{folder}/file_prices.json", {"succeeded": n_succeeded, "failed": n_files - n_succeeded})

@@ -67,9 +67,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     Call it ahead of costly per-row work, with ``keys`` that are unique. A large table is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return df.repartition(cores, *keys) if estimated_bytes < cores * SPLIT_BYTES else df
+    return df.repartition(_cores(df), *keys) if _is_small(df) else df
+
+
+def spread_by_range(df: DataFrame, *keys: str) -> DataFrame:
+    """Divide a table into equal ranges of unique ``keys``, with a range for every core even if it is small."""
+    return df.repartitionByRange(_cores(df), *keys) if _is_small(df) else df.repartitionByRange(*keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -77,3 +80,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(df: DataFrame) -> bool:
+    estimated_bytes = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return estimated_bytes < _cores(df) * SPLIT_BYTES

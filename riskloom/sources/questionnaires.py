@@ -73,7 +73,7 @@ def refused(validated: DataFrame) -> DataFrame:
 
 
 def valid_answers(validated: DataFrame, tidy: bool = False) -> DataFrame:
-    """The valid requests as request_id, investor_id and a column per answer.
+    """The valid requests, with a column per answer in place of the payload.
 
     With ``tidy``, categories are trimmed and title-cased as the training answers were.
     """
@@ -81,7 +81,8 @@ def valid_answers(validated: DataFrame, tidy: bool = False) -> DataFrame:
     cells = {name: f"numbers[{i}]" for i, name in enumerate(NUMERIC_ANSWERS)}
     cells |= {name: f"categories[{i}]" for i, name in enumerate(CATEGORICAL_ANSWERS)}
     return with_columns(validated.where(IS_VALID), categories=texts).selectExpr(
-        "request_id", "investor_id", *(f"{cells[name]} AS {name}" for name in ANSWERS)
+        "* EXCEPT (payload, verdict, offending_keys, numbers, texts, categories)",
+        *(f"{cells[name]} AS {name}" for name in ANSWERS),
     )
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.frames import no_rows
 from riskloom.sources import storage
@@ -69,13 +70,15 @@ class UpsertTable:
             versions = versions.join(matching, matching.columns, "left_semi")
         return self._merge(versions).drop("batch_no")
 
-    def unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
+    def unseen(self, rows: DataFrame, key: str, event_time: str, batch_no: int) -> DataFrame:
         """The different rows whose key no batch before ``batch_no`` stored.
 
-        Copies are folded first, so a key that is sent over and over cannot skew the join. The
-        table is narrowed to the batch's keys before it is compared, so a small batch never shuffles it.
+        Copies of a row share its ``event_time``, so the scan skips all that is older than the batch's
+        oldest row. The rest is narrowed to the batch's keys, so a small batch never shuffles the table.
+        Copies within the batch are folded first, so a key that is sent over and over causes no skew.
         """
-        once, earlier = rows.distinct(), self.versions().where(f"batch_no < {batch_no}").select(key)
+        once, oldest = rows.distinct(), rows.selectExpr(f"min({event_time})").scalar()
+        earlier = self.versions().where(f"batch_no < {batch_no}").where(F.col(event_time) >= oldest).select(key)
         return once.join(earlier.join(once, key, "left_semi"), key, "left_anti")
 
     def superseded_folders(self) -> list[str]:

@@ -92,7 +92,8 @@ class PredictionMonitor:
             *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in ("level", "confidence")),
             "actual_level",
         )
-        counted = self._counted.upsert(self._counted.unseen(judged, "prediction_id", batch_no), batch_no)
+        fresh = self._counted.unseen(judged, "prediction_id", "prediction_day", batch_no)
+        counted = self._counted.upsert(fresh, batch_no)
         counts = (f"{count} AS {name}" for name, count in _DAY_COUNTS.items())
         self._days.upsert(aggregate(counted, _DAY_KEY, *counts, "sum(confidence) AS confidence_sum"), batch_no)
 

@@ -9,10 +9,12 @@ from riskloom.operators import portfolios
 from riskloom.plans.scoring import score
 from riskloom.runtime import concurrently, materialize, output_folder, spread
 from riskloom.sources import questionnaires
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import SCHEMAS, read_table
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming.runner import catch_up
 
+TABLE = "scoring_requests"
+
 
 def scoring_requests_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
@@ -21,8 +23,8 @@ def scoring_requests_stream(
     folder = f"{output_folder(spark, output_dir)}/scoring_desk"
     classifier, _ = load_investor_classifier(spark, data_dir, model_dir)
     desk = ScoringDesk(spark, folder, classifier, read_table(spark, data_dir, "profile_rules"))
-    catch_up(spark, data_dir, "scoring_requests", desk.consume, folder)
-    return desk.answers.read()
+    catch_up(spark, data_dir, TABLE, desk.consume, folder)
+    return desk.answers.read().drop("requested_at")
 
 
 class ScoringDesk:
@@ -33,25 +35,23 @@ class ScoringDesk:
         self.answers = UpsertTable(
             spark,
             f"{folder}/answers",
-            "request_id BIGINT, investor_id BIGINT, accepted BOOLEAN, "
+            "request_id BIGINT, investor_id BIGINT, requested_at TIMESTAMP, accepted BOOLEAN, "
             "risk_level STRING, confidence DOUBLE, investment_horizon STRING",
         )
         self.quarantine = UpsertTable(
-            spark,
-            f"{folder}/quarantine",
-            "request_id BIGINT, investor_id BIGINT, payload STRING, verdict STRING, offending_keys ARRAY<STRING>",
+            spark, f"{folder}/quarantine", f"{SCHEMAS[TABLE]}, verdict STRING, offending_keys ARRAY<STRING>"
         )
 
     def consume(self, requests: DataFrame, batch_no: int) -> None:
         """Answer the requests of one micro-batch that have no answer yet."""
-        fresh = self.answers.unseen(requests.drop("requested_at"), "request_id", batch_no)
+        fresh = self.answers.unseen(requests, "request_id", "requested_at", batch_no)
         checked = materialize(questionnaires.validate(spread(fresh, "request_id")))
         refused = questionnaires.refused(checked)
 
         def answer() -> None:
-            scored = score(self._classifier, questionnaires.valid_answers(checked), "investor_id")
+            scored = score(self._classifier, questionnaires.valid_answers(checked), "investor_id", "requested_at")
             accepted = with_columns(scored, accepted="true", investment_horizon=f"string({self._horizon})")
-            declined = refused.selectExpr("request_id", "investor_id", "false AS accepted")
+            declined = refused.selectExpr("request_id", "investor_id", "requested_at", "false AS accepted")
             self.answers.upsert(accepted.unionByName(declined, allowMissingColumns=True), batch_no)
 
         concurrently(requests.sparkSession, answer, lambda: self.quarantine.upsert(refused, batch_no))

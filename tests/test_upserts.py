@@ -15,7 +15,7 @@ from riskloom.plans.price_history import FeatureStore, PriceHistory
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming import predictions, prices, results_sql, scoring, surveys
 from tests.samples import NOON, bar, download, history, prediction, price_file, record, upload, walk
-from tests.support import as_arrow, assert_same_rows, read_input, run_sql, write_tables
+from tests.support import as_arrow, assert_same_rows, plan_of, read_input, run_sql, write_tables
 
 
 @pytest.fixture
@@ -57,6 +57,17 @@ def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     assert counters(spark, tmp_path).read().collect() == [("a", 3)]
 
 
+def test_looking_for_repeats_skips_what_is_older_than_the_batch(spark, tmp_path):
+    def numbered(start, stop):
+        return spark.range(start, stop).selectExpr("id", "id DIV 10 AS day")
+
+    table = UpsertTable(spark, str(tmp_path), "id BIGINT, day BIGINT")
+    table.upsert(numbered(0, 95))
+    fresh = table.unseen(numbered(90, 97).union(numbered(96, 97)), "id", "day", batch_no=1)
+    assert sorted(fresh.collect()) == [(95, 9), (96, 9)]
+    assert any("PushedFilters" in line and "GreaterThanOrEqual(day," in line for line in plan_of(fresh).splitlines())
+
+
 @pytest.mark.usefixtures("frequent_snapshots")
 def test_the_newest_download_wins_in_any_order_and_any_number_of_times(spark, tmp_path):
     older = download("A", price_file("2025-07-01,2,2,2,2,2,2", "2025-07-03,2,2,2,2,2,2"))
