@@ -79,6 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     name = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = build_session(f"riskloom {name}")
     try:
         if name == "import":

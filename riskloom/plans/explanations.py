@@ -48,9 +48,10 @@ class _Requests:
 def shapley_top_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Explain every prediction by the five answers that raised its probability most and the five that lowered it most.
+    """Say why a request got its level: its five most supportive and five most adverse answers.
 
-    Writes one record per request to ``shapley_explanations/``.
+    Impacts are exact Shapley values of the predicted level's probability. A record per request goes to
+    ``shapley_explanations/``.
     """
     requests = _Requests(spark, data_dir, model_dir)
     ranked = explanations.with_top_impacts(requests.explained(requests.shapley()), ANSWERS)
@@ -65,7 +66,11 @@ def shapley_top_features(
 
 
 def shapley_waterfall(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Give every prediction's full attribution, from the base value step by step to the predicted probability."""
+    """Account for a predicted probability in full, with a row per answer for a waterfall chart.
+
+    The steps start at what the forest says when it knows nothing, and run from the largest impact to
+    the smallest.
+    """
     requests = _Requests(spark, data_dir, model_dir)
     bases = dict(zip(requests.classifier.classes, base_values(requests.classifier.forest)))
     return explanations.waterfall(requests.explained(requests.shapley(), FEATURE_VALUES), ANSWERS, bases)
@@ -78,7 +83,10 @@ def shapley_global_importance(spark: SparkSession, data_dir: str, *, model_dir:
 
 
 def explanation_sentences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Put each prediction's three main reasons for and against it into words."""
+    """Word the leading Shapley values for an investor, using the form's captions.
+
+    Up to three answers are named in support of the level and three in opposition.
+    """
     requests = _Requests(spark, data_dir, model_dir)
     ranked = explanations.with_top_impacts(requests.explained(requests.shapley()), ANSWERS)
     worded = explanations.with_reasons(ranked, requests.form.captions)
@@ -86,7 +94,11 @@ def explanation_sentences(spark: SparkSession, data_dir: str, *, model_dir: str
 
 
 def surrogate_background_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the encoded training investors into the quartile bins that local surrogates sample from."""
+    """Show what a typical questionnaire looks like to the local surrogates.
+
+    Each answer of the earlier investors is cut at its quartiles; a bin has its share of the rows, its
+    mean and its deviation.
+    """
     encoded = load_form(spark, data_dir).codes.apply(_background_rows(spark, data_dir))
     return background(encoded, ANSWERS).bins
 
@@ -113,7 +125,10 @@ def surrogate_sentences(spark: SparkSession, data_dir: str, *, model_dir: str |
 
 
 def explainer_agreement(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Check for each request whether the Shapley and the surrogate explanation really name the same answers."""
+    """Set each request's five leading Shapley features against its five leading surrogate features.
+
+    An explanation on which two unrelated methods agree deserves more trust.
+    """
     requests = _Requests(spark, data_dir, model_dir)
     explained = requests.explained(requests.shapley(), requests.surrogate())
     return explanations.with_agreement(explained, ANSWERS).selectExpr(
@@ -124,9 +139,10 @@ def explainer_agreement(spark: SparkSession, data_dir: str, *, model_dir: str |
 def investor_assessment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Take each questionnaire through prediction, portfolio and both explanations to a summary in plain words.
+    """Produce all that an adviser shows an investor: level, portfolio, reasons and a short summary.
 
-    Writes a JSON record per valid request to ``assessments/``, and the others to ``refused_requests/``.
+    Each valid request becomes a JSON record in ``assessments/``. The others go to ``refused_requests/``
+    with their error.
     """
     folder = output_folder(spark, output_dir)
     requests = _Requests(spark, data_dir, model_dir, refused_to=folder)

@@ -14,7 +14,7 @@ from riskloom.sources.tables import read_table
 # Investors surveyed from this day on are held out from the models that learn from the past.
 HOLDOUT_FROM = "2025-01-01"
 
-log = logging.getLogger("riskloom")
+log = logging.getLogger(__name__)
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:

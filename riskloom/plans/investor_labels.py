@@ -20,23 +20,38 @@ LABEL = "investor_risk_level"
 
 
 def survey_text_classes(spark: SparkSession, data_dir: str, *, range_aware: bool = False) -> DataFrame:
-    """Read the horizon, the objective and the expected return out of each response's free text."""
+    """Show how the rules understand the three answers that they must read as text.
+
+    A duration is short, medium or long, an objective aims at growth or income, and an expectation is
+    the mean of its numbers.
+    """
     classed = risk_rules.with_text_classes(read_table(spark, data_dir, "survey_responses"), range_aware)
     return classed.selectExpr("response_id", "duration_class", "objective_class", "expected_return")
 
 
 def investor_rule_scores(spark: SparkSession, data_dir: str, *, range_aware: bool = False) -> DataFrame:
-    """Show what each of the eight rules adds to an investor's risk score, and how well the rules agree."""
+    """Break every investor's risk score down by rule, so that a label can be audited.
+
+    The rules' sum is shrunk where they pull in different directions, and ``advisor_confidence`` grades
+    their agreement.
+    """
     return inputs.rule_scores(spark, data_dir, range_aware).selectExpr("response_id", *RULES, *SCORE_COLUMNS)
 
 
 def rule_contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each rule's mean contribution and the mean agreement, overall and by advisor confidence."""
+    """Average each rule's points, to see which rules dominate the score.
+
+    There is a row for each tier of advisor confidence and one for everyone.
+    """
     return risk_rules.contribution_summary(inputs.rule_scores(spark, data_dir))
 
 
 def investor_tercile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label investors by exact thirds of the noise-free rule score: the auditable baseline for the noisy labels."""
+    """Cut the rule score, without noise, into a Conservative, a Moderate and an Aggressive third.
+
+    The cuts are exact quantiles and come with every row. Equal scores share a label, so the thirds may
+    be uneven.
+    """
     return _label_rule_scores(spark, data_dir, risk_rules.tercile_cuts)
 
 
@@ -46,12 +61,12 @@ def approx_tercile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the rule score and count the investors, overall and for each noise-free label."""
+    """Give size, extremes, quartiles, mean and deviation of the rule score in each noise-free third and in all."""
     return risk_rules.score_distribution(investor_tercile_labels(spark, data_dir), "rule_score")
 
 
 def risk_score_histogram(spark: SparkSession, data_dir: str, *, bins: int = SCORE_BINS) -> DataFrame:
-    """Bin the rule score into a histogram for each noise-free label."""
+    """Chart the shape of the rule score within each noise-free third, over that third's own range."""
     labelled = investor_tercile_labels(spark, data_dir)
     histogram = distributions.histogram_of_large_groups(labelled, LABEL, "rule_score", bins)
     return histogram.withColumnRenamed("n", "n_investors")
@@ -83,9 +98,10 @@ def investor_risk_labels(
     noise: float = NOISE_DEVIATION,
     seed: int = SEED,
 ) -> DataFrame:
-    """Score investors by the rules, add behavioural noise, and label the thirds of the result.
+    """Make the labels that classifiers learn: thirds of the rule score after random noise is added.
 
-    Writes features, scores and labels to ``labelled_investors/``, and a report of cuts and counts beside it.
+    The noise stands for behaviour that the form does not capture. Features, scores and labels go to
+    ``labelled_investors/``, with a report of cuts and counts beside it.
     """
     features = materialize(survey.investor_features(read_table(spark, data_dir, "survey_responses")))
     labelled = publish_labels(features, f"{output_folder(spark, output_dir)}/labelled_investors", noise, seed)

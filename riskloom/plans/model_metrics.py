@@ -17,14 +17,14 @@ BY_MODEL = ("model_name",)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each model's test predictions by actual and predicted class."""
+    """Show which classes each model mistakes for which on its test rows, as a full three-by-three table."""
     return _confusion(spark, data_dir).matrix()
 
 
 def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report each model's precision, recall and F1 per class, with their averages and the accuracy.
+    """Grade each model class by class on its test rows: precision, recall and F1, then their averages.
 
-    Writes the report to ``classification_report/``, as JSON and as text.
+    The report also goes to ``classification_report/``, as JSON and as text.
     """
     folder = f"{output_folder(spark, output_dir)}/classification_report"
     confusion = _confusion(spark, data_dir).materialized()
@@ -38,7 +38,7 @@ def classification_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def agreement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each model's agreement beyond chance, by Cohen's kappa and the Matthews coefficient."""
+    """Rate each model on scales where guessing scores 0: Cohen's kappa and the Matthews coefficient."""
     return _confusion(spark, data_dir).summary().selectExpr(*BY_MODEL, "n_predictions", "cohen_kappa", "matthews_corr")
 
 
@@ -49,7 +49,11 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each model's exact one-against-rest ROC-AUC per class, and their macro average."""
+    """Measure how well each model's probabilities put a class's members above everyone else.
+
+    The ROC-AUC is exact, with ties counting half. It is null for a class without members or without
+    others.
+    """
     by_class = evaluation.roc_auc(_test_scores(spark, data_dir), INVESTOR_CLASSES, "actual_level", BY_MODEL)
     return with_columns(by_class, macro_auc=evaluation.macro_auc("OVER (PARTITION BY model_name)"))
 

@@ -11,9 +11,10 @@ from riskloom.sources.tables import read_table
 
 
 def rule_based_portfolios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each valid prediction the portfolio of its level: horizon, asset mix, sectors, stocks and advice.
+    """Look up the advice for every valid prediction in the rules of its risk level.
 
-    Writes them as JSON records to ``portfolios/``, and the invalid predictions to ``refused_predictions/``.
+    The portfolios go to ``portfolios/`` as JSON records, and invalid predictions to
+    ``refused_predictions/``.
     """
     folder = output_folder(spark, output_dir)
     log, rules, sectors = _tables(spark, data_dir, "prediction_log", "profile_rules", "sector_stocks")
@@ -34,7 +35,7 @@ def rule_based_portfolios(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def portfolio_input_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the predictions that the portfolio rules must refuse, each with the reason."""
+    """Explain why a prediction gets no portfolio: its level is blank or unknown, or its confidence unusable."""
     return portfolios.refused_predictions(read_table(spark, data_dir, "prediction_log"))
 
 
@@ -46,7 +47,11 @@ def investor_stock_allocation(spark: SparkSession, data_dir: str, *, amount: flo
 
 
 def profile_pick_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the stocks that the rules suggest beside their measured return, volatility and risk level."""
+    """Check the hand-picked stocks of the portfolio rules against what their prices really did.
+
+    Each pick comes with its reviewed level, return, volatility and score, and with the number of
+    portfolios that hold it.
+    """
     log, rules, sectors = _tables(spark, data_dir, "prediction_log", "profile_rules", "sector_stocks")
     return portfolios.pick_performance(rules, sectors, inputs.reviewed_metrics(spark, data_dir), log)
 

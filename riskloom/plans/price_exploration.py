@@ -17,9 +17,9 @@ def stock_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_price_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Align all stocks' adjusted closes into a row per date.
+    """Lay the adjusted closes out wide, with a row per date and an array position per stock.
 
-    Writes ``price_matrix/``, and beside it ``price_matrix_slots/`` with the stock of each position.
+    The matrix goes to ``price_matrix/``, and the stock of each position to ``price_matrix_slots/``.
     """
     folder = output_folder(spark, output_dir)
     prices = materialize(inputs.clean_bars(spark, data_dir).selectExpr(*BAR_KEY, "adj_close"))
@@ -28,17 +28,24 @@ def aligned_price_matrix(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def aligned_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute daily returns on the common trading calendar, with gaps left open and with prices carried forward."""
+    """Make returns comparable across stocks by giving each a row for every trading date since it listed.
+
+    ``daily_return`` is null around a missing bar, whereas ``filled_return`` assumes that the last price
+    still held.
+    """
     return alignment.aligned_returns(inputs.priced_bars(spark, data_dir))
 
 
 def aligned_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each stock's 30-day volatility on the common trading calendar, where a missed day blanks the next 30."""
+    """Chart how risky each stock has lately been, from its returns on the last 30 trading dates.
+
+    A figure needs all 30 returns, so a pause in trading leaves a gap.
+    """
     return alignment.aligned_volatility(inputs.priced_bars(spark, data_dir))
 
 
 def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track what one unit, invested in each stock on its first day, has grown to."""
+    """Express every bar as a multiple of its stock's first price, so that growth curves start level."""
     return timeseries.cumulative_returns(inputs.priced_bars(spark, data_dir))
 
 
@@ -48,12 +55,16 @@ def price_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str, *, peers: int = 5, min_dates: int = 30) -> DataFrame:
-    """Find each stock's most correlated peers without ever building the correlation matrix."""
+    """Name the stocks whose prices move most like each stock's own.
+
+    Peers must share at least ``min_dates`` dates. The lists are exact, yet the full matrix is never
+    stored or shuffled.
+    """
     return correlation.correlated_peers(inputs.clean_bars(spark, data_dir), peers, min_dates)
 
 
 def return_histogram(spark: SparkSession, data_dir: str, *, bins: int = RETURN_BINS) -> DataFrame:
-    """Bin each stock's daily returns into a histogram, empty bins included."""
+    """Chart the shape of each stock's daily returns, in equal bins from its worst day to its best."""
     return _histogram(inputs.returns(spark, data_dir), bins)
 
 
@@ -63,12 +74,12 @@ def return_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which a stock's return lies beyond its own box-plot fences."""
+    """Pick out each stock's unusual days: returns over 1.5 interquartile ranges outside its quartiles."""
     return _outliers(inputs.returns(spark, data_dir))
 
 
 def risk_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every stock on the plane of annualised risk and return, from its whole history."""
+    """Give the points of a risk-return chart: each stock's yearly mean return and volatility over all its bars."""
     return stock_metrics.risk_return_points(inputs.returns(spark, data_dir))
 
 

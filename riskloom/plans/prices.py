@@ -40,7 +40,7 @@ def price_files_clean(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def price_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each downloaded price file whether cleaning accepts it, why not, and how many lines it loses."""
+    """Audit the cleaning of the downloads, with a status and the counts of kept and dropped lines per file."""
     parsed = price_files.parse_price_files(spread(read_table(spark, data_dir, "price_downloads"), "download_id"))
     return parsed.drop("fetched_at", "bars")
 
@@ -60,24 +60,25 @@ def price_bars_checks(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def price_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per stock how many rows came in, how many cleaning removes, and which dates remain."""
+    """Account for each stock's rows in the feed as incomplete, repeated or kept, with the span of the kept ones."""
     return bars.history_coverage(read_table(spark, data_dir, "price_bars"))
 
 
 def price_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder_per_stock: bool = False
 ) -> DataFrame:
-    """Build return, trend, volatility and calendar features for each stock's bars from its 50th on.
+    """Derive what the stock models learn from: returns, moving averages, volatility and calendar fields.
 
-    Writes them by stock to ``price_features/``, replacing those of an earlier run: each stock's rows
-    lie together in one file, in date order. Stocks share files, unless there is a ``folder_per_stock``.
+    A stock's rows start at its 50th bar, when all windows are full. They are written by stock to
+    ``price_features/``, replacing those of an earlier run: each stock's rows lie together in one file,
+    in date order. Stocks share files, unless there is a ``folder_per_stock``.
     """
     path = f"{output_folder(spark, output_dir)}/price_features"
     return write_table(inputs.feature_rows(spark, data_dir), path, *(["stock"] if folder_per_stock else []))
 
 
 def price_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify the feature table by exact summary statistics of each numeric column."""
+    """Give counts, mean, deviation, extremes and exact quartiles of each price feature, to catch absurd values."""
     return profiling.describe(materialize(inputs.feature_rows(spark, data_dir).drop(*BAR_KEY)), PRICE_FEATURES)
 
 

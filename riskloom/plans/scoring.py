@@ -44,7 +44,7 @@ def investor_risk_predict(
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find answers in valid requests that the classifier does not know, and silently codes as -1.
+    """Count the answers that pass validation but match no choice of the form, and so mean nothing to the model.
 
     ``near_choice`` is the choice that an answer would be but for its case and padding.
     """

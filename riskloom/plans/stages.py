@@ -1,5 +1,6 @@
 """Running a chain of stages that hand their results on through storage, so that it can resume after a stop."""
 
+import logging
 from collections.abc import Callable, Mapping
 from itertools import takewhile
 
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 from riskloom.errors import MissingInputError
 from riskloom.sources import storage
 
+log = logging.getLogger(__name__)
+
 
 def run_stages(
     spark: SparkSession, folder: str, stages: Mapping[str, Callable[[], object]], only: str | None, resume: bool
@@ -25,10 +28,12 @@ def run_stages(
 
     for name in [only] if only else names:
         if resume and name in finished:
+            log.info("stage %s is already finished", name)
             continue
         earlier = names[: names.index(name)]
         if len(finished) < len(earlier):
             raise MissingInputError(f"the stage {name!r} needs the stage {names[len(finished)]!r} to finish first")
+        log.info("running stage %s", name)
         storage.write_note(spark, progress, "\n".join(earlier))
         stages[name]()
         finished = [*earlier, name]

@@ -14,7 +14,7 @@ from riskloom.vocabulary import BAR_KEY, STOCK_LEVELS
 
 
 def stock_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each stock's whole-period return and annual volatility, and standardise both across stocks."""
+    """Give the two figures that stocks are clustered by, total return and yearly volatility, with their z-scores."""
     metrics = stock_metrics.stock_metrics(inputs.training_returns(spark, data_dir))
     return clustering.standardised_metrics(
         metrics.selectExpr("stock", "n_rows", "total_return_pct", "annual_volatility_pct")
@@ -26,9 +26,10 @@ def stock_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     schema="stock STRING, total_return_pct DOUBLE, annual_volatility_pct DOUBLE, risk_level STRING",
 )
 def stock_risk_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label every stock Low, Medium or High Risk by k-means on its return and volatility.
+    """Sort the stocks into three k-means clusters, and call the calmest Low Risk and the wildest High Risk.
 
-    Writes the feature rows with their labels to ``labelled_stocks/``, and the size of each level.
+    The feature rows go to ``labelled_stocks/`` with their labels, and the size of each level to a CSV
+    file beside it.
     """
     features = materialize(inputs.feature_rows(spark, data_dir))
     levels = publish_cluster_labels(features, f"{output_folder(spark, output_dir)}/labelled_stocks")
@@ -36,7 +37,7 @@ def stock_risk_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stock_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all stocks within their reviewed risk level by mean return per volatility, with their latest prices."""
+    """Give the league table behind the buy lists: every stock's score and its place within its reviewed level."""
     metrics = inputs.reviewed_metrics(spark, data_dir).selectExpr(
         "stock",
         "risk_level",
@@ -71,25 +72,25 @@ def stock_recommendations(
 def allocation_totals(
     spark: SparkSession, data_dir: str, *, amount: float = DEFAULT_AMOUNT, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Compare the risk levels by what their buy lists invest, leave in cash and are expected to be worth."""
+    """Sum up the buy list of every risk level: the amount spent, the cash left and the value expected in a year."""
     return allocation.list_totals(inputs.reviewed_metrics(spark, data_dir), amount, length)
 
 
 def labeled_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach each stock's reviewed risk level to all its training rows, without multiplying or losing any."""
+    """Give prices and returns after the warm-up with the level from each stock's first review, if it has one."""
     panel = inputs.training_returns(spark, data_dir).selectExpr(*BAR_KEY, "adj_close", "daily_return")
     return stock_metrics.with_levels(panel, read_table(spark, data_dir, "stock_labels"))
 
 
 def stock_label_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the reviewed labels are complete, consistent and use all three levels."""
+    """Count what would spoil training on the reviews: blank, conflicting, repeated and absent labels."""
     return stock_metrics.label_checks(
         read_table(spark, data_dir, "stock_labels"), read_table(spark, data_dir, "price_bars")
     )
 
 
 def stocks_per_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the training rows and list the stocks of each reviewed risk level, and of stocks without one."""
+    """Show how the training data divides among the reviewed levels, and which stocks are still unlabelled."""
     stocks = aggregate(inputs.training_returns(spark, data_dir), ["stock"], "count(*) AS n_rows")
     labels = read_table(spark, data_dir, "stock_labels")
     return stock_metrics.stocks_per_level(stock_metrics.with_levels(stocks, labels))

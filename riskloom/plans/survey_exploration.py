@@ -21,22 +21,22 @@ def survey_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeated questionnaires, and how many more appear once padding and case are ignored."""
+    """Measure how many responses are copies, comparing answers exactly, trimmed, and trimmed in lower case."""
     return survey.repeat_report(spread(_responses(spark, data_dir), "response_id"))
 
 
 def survey_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every value of every categorical answer exactly as it was typed."""
+    """Tally the categorical answers before any cleaning, so that odd spellings and gaps stand out."""
     return _value_counts(_responses(spark, data_dir))
 
 
 def survey_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the investment objective against gender and against the preferred avenue."""
+    """Show how investors' objectives differ by gender and by favourite avenue, empty combinations included."""
     return _crosstabs(_responses(spark, data_dir))
 
 
 def survey_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe age and the seven ratings by count, mean, spread and exact quartiles."""
+    """Give mean, deviation, extremes and exact quartiles of the numeric answers that can be read as numbers."""
     return profiling.describe(_numbers(spark, data_dir), NUMERIC_ANSWERS).drop("n_missing")
 
 
@@ -46,17 +46,20 @@ def survey_numeric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_histograms(spark: SparkSession, data_dir: str, *, bins: int = ANSWER_BINS) -> DataFrame:
-    """Bin age and each rating into a histogram, empty bins included."""
+    """Chart the shape of each numeric answer, in equal bins from its lowest value to its highest."""
     return _histograms(_numbers(spark, data_dir), bins)
 
 
 def survey_age_density(spark: SparkSession, data_dir: str, *, points: int = DENSITY_POINTS) -> DataFrame:
-    """Estimate the smooth density curve of the investors' ages."""
+    """Give the curve to draw over the age histogram: a Gaussian kernel density at evenly spaced ages."""
     return distributions.density_curve(survey.read_numbers(_responses(spark, data_dir), ["age"]), "age", points)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many values each raw price and survey column has, and which text columns are categories."""
+    """Size up every column of the raw feed and the raw answers with a distinct-count sketch.
+
+    A text column counts as a category if it has at most half as many different values as rows.
+    """
     prices, answers = (
         profiling.approx_distinct_profile(read_table(spark, data_dir, name)).selectExpr(
             f"{literal(name)} AS table_name", "*"

@@ -18,10 +18,10 @@ NUMERIC_COLUMNS = (*NUMERIC_ANSWERS, *(name for name in PREFERENCE_FEATURES if n
 
 @inputs.no_rows_if_failing("not_empty", schema=TEXT_ANSWER_COLUMNS)
 def survey_files_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read survey exports with uneven headers into one standard table, ``clean_survey/``.
+    """Combine all questionnaire exports, whatever their column order and spelling, into ``clean_survey/``.
 
-    Repeated records are dropped before cells are trimmed, so records that differ only in padding
-    stay. ``survey_files/`` reports on each file, and ``clean_survey.json`` on rows and missing cells.
+    Repeated records are dropped before cells are trimmed, so records that differ only in padding stay.
+    ``survey_files/`` reports on each file, and ``clean_survey.json`` on rows and missing cells.
     """
     folder, files = output_folder(spark, output_dir), _split_files(spark, data_dir)
     report = write_table(_file_report(files), f"{folder}/survey_files")
@@ -46,7 +46,11 @@ def survey_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
     "preferred_market_assets DOUBLE, investment_diversification_score INT, age_group STRING",
 )
 def investor_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Standardise the survey answers, derive the five preference features, and write ``investor_features/``."""
+    """Make typed answers fit for rules and models, and add rating sums, a diversification count and an age group.
+
+    Responses that are equal once cleaned count once. The table goes to ``investor_features/``, with a
+    report of missing cells.
+    """
     responses = read_table(spark, data_dir, "survey_responses")
     return publish_features(responses, f"{output_folder(spark, output_dir)}/investor_features")
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -13,10 +14,13 @@ from riskloom.runtime import concurrently
 from riskloom.sources import storage
 from riskloom.vocabulary import BAR_KEY
 
+log = logging.getLogger(__name__)
+
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Parquet and return the table as stored, so that nothing is computed twice."""
     df.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+    log.info("wrote %s", path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.selectExpr(*df.columns) if partition_by else stored
 
@@ -29,6 +33,7 @@ def write_in_order(prices: DataFrame, path: str) -> DataFrame:
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per row, null fields included, and return the records as stored."""
     df.write.mode("overwrite").json(path, ignoreNullFields=False)
+    log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -120,6 +121,11 @@ def test_the_command_line_offers_each_job_with_its_parameters():
     assert (options.resume, options.stage, options.grid) == (True, None, [Settings(10, 5), Settings(20, 0, 2, 8)])
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_the_command_line_runs_a_job_and_reports_bad_input(spark, small_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     command = ["stock_recommendations", "--output", str(tmp_path), "--length", "1", "--data"]
