@@ -15,6 +15,10 @@ class SchemaError(RiskloomError):
     """An input lacks a column, repeats one or has one of the wrong type."""
 
 
+class OccupiedError(RiskloomError):
+    """Writing would destroy something that is not an earlier result of the job."""
+
+
 class TooLargeError(RiskloomError):
     """Something that must fit one process, such as a model, exceeds its size bound."""
 

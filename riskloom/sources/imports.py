@@ -1,8 +1,11 @@
-"""Building input tables from loose CSV and JSON files, for teams whose data does not live in tables yet."""
+"""Building input tables from loose CSV and JSON files, for teams whose data does not live in tables yet.
+
+An import only ever creates tables. It refuses to replace one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.errors import MissingInputError, SchemaError
+from riskloom.errors import MissingInputError, OccupiedError, SchemaError
 from riskloom.functions.sql import each, literal, one_of
 from riskloom.functions.text import snake_case
 from riskloom.runtime import materialize
@@ -16,6 +19,7 @@ from riskloom.vocabulary import ANSWERS, BAR_KEY, PRICE_VALUES
 def import_price_files(spark: SparkSession, folder: str, data_dir: str) -> None:
     """Write ``price_downloads`` and ``price_bars`` from a folder of raw price files, each named after its stock."""
     _require(spark, folder)
+    downloads_path, bars_path = (_free_path(spark, data_dir, table) for table in ("price_downloads", "price_bars"))
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv")
     downloads = files.selectExpr(
         "xxhash64(path, modificationTime) AS download_id",
@@ -23,16 +27,16 @@ def import_price_files(spark: SparkSession, folder: str, data_dir: str) -> None:
         "modificationTime AS fetched_at",
         "string(content) AS body",
     )
-    bars = price_files.downloaded_bars(write_table(downloads, f"{data_dir}/price_downloads.parquet"), "fetched_at")
+    bars = price_files.downloaded_bars(write_table(downloads, downloads_path), "fetched_at")
     feed = bars.selectExpr(
         "xxhash64(stock, trade_date) AS bar_id", *BAR_KEY, *PRICE_VALUES, "fetched_at AS received_at"
     )
-    write_table(feed, f"{data_dir}/price_bars.parquet")
+    write_table(feed, bars_path)
 
 
 def import_survey_csv(spark: SparkSession, path: str, data_dir: str, multi_line: bool = False) -> None:
     """Write ``survey_responses`` from a CSV file, or a folder of them with one header."""
-    write_table(read_survey_csv(spark, path, multi_line), f"{data_dir}/survey_responses.parquet")
+    write_table(read_survey_csv(spark, path, multi_line), _free_path(spark, data_dir, "survey_responses"))
 
 
 def import_json(spark: SparkSession, path: str, data_dir: str, table: str) -> None:
@@ -41,7 +45,7 @@ def import_json(spark: SparkSession, path: str, data_dir: str, table: str) -> No
         raise ValueError(f"there is no input table {table!r}; the tables are {list(SCHEMAS)}")
     _require(spark, path)
     rows = spark.read.json(path, SCHEMAS[table], multiLine=True, mode="FAILFAST")
-    write_table(materialize(rows), f"{data_dir}/{table}.parquet")
+    write_table(materialize(rows), _free_path(spark, data_dir, table))
 
 
 def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -63,3 +67,10 @@ def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
 def _require(spark: SparkSession, path: str) -> None:
     if not storage.exists(spark, path):
         raise MissingInputError(f"there is nothing to import at {path}")
+
+
+def _free_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    path = f"{data_dir}/{table}.parquet"
+    if storage.exists(spark, path):
+        raise OccupiedError(f"{path} exists already: import into another folder")
+    return path

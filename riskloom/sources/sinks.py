@@ -7,19 +7,23 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from riskloom.errors import OccupiedError
 from riskloom.functions.sql import literal
 from riskloom.runtime import concurrently
 from riskloom.sources import storage
 from riskloom.vocabulary import BAR_KEY
 
+# The names that Spark's writers give to data files, partitions, markers and checksums.
+_WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 log = logging.getLogger(__name__)
 
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Parquet and return the table as stored, so that nothing is computed twice."""
-    df.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+    _replacing(df, path).parquet(path, partitionBy=list(partition_by) or None)
     log.info("wrote %s", path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.selectExpr(*df.columns) if partition_by else stored
@@ -32,7 +36,7 @@ def write_in_order(prices: DataFrame, path: str) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per row, null fields included, and return the records as stored."""
-    df.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(df, path).json(path, ignoreNullFields=False)
     log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
@@ -40,12 +44,12 @@ def write_json(df: DataFrame, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header and standard quoting. Lists and structs become JSON text."""
     cells = (f"to_json({name}) AS {name}" if "<" in kind else name for name, kind in df.dtypes)
-    df.selectExpr(*cells).write.mode("overwrite").csv(path, header=True, escape='"')
+    _replacing(df.selectExpr(*cells), path).csv(path, header=True, escape='"')
 
 
 def write_text(df: DataFrame, path: str) -> None:
     """Write the only column as plain text."""
-    df.write.mode("overwrite").text(path)
+    _replacing(df, path).text(path)
 
 
 def write_json_note(spark: SparkSession, path: str, figures: Mapping) -> None:
@@ -68,3 +72,13 @@ def write_sections(spark: SparkSession, sections: Mapping[str, Callable[[], Data
         return stored.selectExpr(f"{literal(name)} AS section", "count(*) AS n_rows")
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(write, name) for name in sections)))
+
+
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at the path, but refuses a path that holds anything else."""
+    spark = df.sparkSession
+    if not storage.exists(spark, path):
+        return df.write
+    if storage.count_entries(spark, path, "*") > storage.count_entries(spark, path, _WRITTEN_BY_SPARK):
+        raise OccupiedError(f"{path} holds files that are not a job's result: choose another output folder")
+    return df.write.mode("overwrite")

@@ -21,10 +21,10 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def count_data_files(spark: SparkSession, path: str) -> int:
-    """How many entries of a table's folder Spark would read; 1 if the table is a single file."""
+def count_entries(spark: SparkSession, path: str, pattern: str) -> int:
+    """How many names in a folder fit a glob pattern. A file counts as its own only entry."""
     file_system, location = _locate(spark, path)
-    return len(file_system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")("[!_.]*")))
+    return len(file_system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

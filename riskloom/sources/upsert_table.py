@@ -55,7 +55,7 @@ class UpsertTable:
         if batch_no > self.last_batch_no:
             if sum(folder.endswith(_CHANGES) for folder in self._live) >= SNAPSHOT_EVERY:
                 self._take_snapshot()
-            rows.selectExpr("*", f"{batch_no}L AS batch_no").write.mode("overwrite").parquet(f"{self._path}/{name}")
+            write_table(rows.selectExpr("*", f"{batch_no}L AS batch_no"), f"{self._path}/{name}")
             self._live.append(name)
         return self._scan([name]).drop("batch_no")
 

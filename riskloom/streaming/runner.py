@@ -39,6 +39,7 @@ def catch_up(spark: SparkSession, data_dir: str, table: str, consume: Consumer,
         source = f"{folder}/arrivals"
         if not storage.exists(spark, f"{source}/_SUCCESS"):
             write_table(read_table(spark, data_dir, table).repartition(PIECES_OF_A_SINGLE_FILE), source)
-    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(storage.count_data_files(spark, source) / BATCHES)))
+    n_files = storage.count_entries(spark, source, "[!_.]*")
+    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(n_files / BATCHES)))
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     start(stream, consume, folder).awaitTermination()

@@ -146,6 +146,7 @@ def test_loose_csv_files_become_input_tables(spark, tmp_path, monkeypatch):
 
     sources = ["--prices", str(raw), "--answers", str(answers), "--multi-line"]
     assert cli.main(["import", "--data", data_dir, *sources]) == 0
+    assert cli.main(["import", "--data", data_dir, *sources]) == 1
     responses = read_table(spark, data_dir, "survey_responses").orderBy("response_id")
     assert responses.select("age", "source").collect() == [("31", 'a "b",\nc'), (None, "Internet")]
     assert cli.main(["aligned_price_matrix", "--data", data_dir, "--csv", str(tmp_path)]) == 0

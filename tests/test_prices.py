@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.errors import MissingInputError, QualityError, SchemaError
+from riskloom.errors import MissingInputError, OccupiedError, QualityError, SchemaError
 from riskloom.frames import local_table
 from riskloom.operators import allocation, clustering, correlation, timeseries
 from riskloom.plans import inputs, inputs_sql, price_exploration, price_exploration_sql, prices, stock_risk
@@ -167,6 +167,14 @@ def test_features_are_stored_by_stock_and_replace_an_earlier_run(spark, tmp_path
     assert pq.read_table(tmp_path / "price_features" / "stock=E").num_rows == 6
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(OccupiedError):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "years of work"
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="price_bars"):
         prices.price_features(spark, str(tmp_path))
