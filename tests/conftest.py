@@ -17,6 +17,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        # Tiny queries end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Results must depend neither on the session's time zone nor on where Arrow batches end.
         "spark.sql.session.timeZone": "Asia/Kolkata",
