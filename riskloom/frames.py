@@ -45,7 +45,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame with the given columns."""
-    return spark.range(0, numPartitions=1).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+    return spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").where("false")
 
 
 def collect_at_most(df: DataFrame, limit: int, subject: str) -> list[Row]:

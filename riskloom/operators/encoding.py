@@ -25,7 +25,8 @@ class CategoryCodes:
 
     ``categories`` lists each feature's values in the order of their codes, so that encoding is a
     plain projection. A feature with too many, such as free text, has None there and is joined
-    with ``table`` instead. A null answer is read as ``null_as``, or is unseen if that is None.
+    with ``table`` instead; adaptive execution broadcasts that table if it proves small, and otherwise
+    splits the partitions of common answers. A null answer is read as ``null_as``, or is unseen without one.
     """
 
     categories: Mapping[str, Sequence[str] | None]

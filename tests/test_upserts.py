@@ -12,8 +12,9 @@ from riskloom.frames import aggregate, local_table
 from riskloom.operators import bars
 from riskloom.plans import prices_sql
 from riskloom.plans.price_history import FeatureStore, PriceHistory
+from riskloom.sources.tables import SCHEMAS
 from riskloom.sources.upsert_table import UpsertTable
-from riskloom.streaming import predictions, prices, results_sql, scoring, surveys
+from riskloom.streaming import predictions, prices, results_sql, runner, scoring, surveys
 from tests.samples import NOON, bar, download, history, prediction, price_file, record, upload, walk
 from tests.support import as_arrow, assert_same_rows, plan_of, read_input, run_sql, write_tables
 
@@ -122,6 +123,24 @@ def test_a_late_earlier_upload_takes_its_records_back(spark, tmp_path):
     assert [row.body for row in intake.quarantine.read().collect()] == ["a,b"]
 
 
+def test_a_running_stream_keeps_its_table_current_after_every_file(spark, tmp_path):
+    source, folder = tmp_path / "feed", str(tmp_path / "live")
+    source.mkdir()
+    stream = spark.readStream.schema(SCHEMAS["price_bars"]).parquet(str(source))
+    query = runner.start(stream, prices.LivePrices(spark, folder).consume, folder, interval="100 milliseconds")
+    try:
+        for rows, price in (([bar("A", 0, 5.0), bar("A", None, 1.0)], 5.0), ([bar("A", 0, 4.0, bar_id=1)], 4.0)):
+            frame(spark, "price_bars", rows).coalesce(1).write.mode("append").parquet(str(source))
+            # The first wait may end on a trigger that listed the folder just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            reader = prices.LivePrices(spark, folder)
+            assert [row.adj_close for row in reader.bars.read().collect()] == [price]
+            assert reader.quarantine.read().count() == 1
+    finally:
+        query.stop()
+
+
 @pytest.mark.usefixtures("frequent_snapshots")
 @pytest.mark.parametrize(
     ("job", "table", "statement", "fails_at"),
