@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import RiskloomError
+from riskloom.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPLIT_BYTES = 128 * 2**20
 
 SESSION_DEFAULTS = {
@@ -62,6 +65,40 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stores a DataFrame as Parquet in the shared folder and returns it as stored.
+
+    Unlike a checkpoint, such a table is read column by column and has a known size. The tables lie in
+    a new folder that is removed when the block ends, so whatever leaves the block must be materialized.
+    """
+    folder = output_folder(spark, None)
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path, compression="zstd")
+        return spark.read.schema(df.schema).parquet(path)
+
+    with storage.temporary_folder(spark, folder):
+        yield store
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete an action's shuffle files when the action ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session's shuffles divide their rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that is too small to have an input split for each.
 

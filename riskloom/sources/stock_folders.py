@@ -6,43 +6,21 @@ returns the list of its files as a table and a reader follows such a table, so t
 process has to list them all, and a file left by an earlier run is never picked up.
 """
 
-import re
-import uuid
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.sources import storage
-
-
-class _Folder:
-    """A folder on shared storage, as a task sees it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._file_system, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", storage.full_uri(spark, path)))
-
-    def write(self, name: str, content: pa.Buffer) -> None:
-        """A file gets its name only once it is whole, so a lost or repeated task does no harm."""
-        self._file_system.create_dir(self._root)
-        draft = f"{self._root}/.{uuid.uuid4().hex}"
-        with self._file_system.open_output_stream(draft) as stream:
-            stream.write(content)
-        self._file_system.move(draft, f"{self._root}/{name}")
-
-    def read(self, name: str) -> bytes:
-        with self._file_system.open_input_stream(f"{self._root}/{name}") as stream:
-            return stream.read()
+from riskloom.sources.storage import TaskFolder
 
 
 def save_raw_files(files: DataFrame, path: str) -> DataFrame:
     """The rows without ``body``. Computing them saves each non-null body, unchanged, under its ``file_name``."""
-    folder = _Folder(files.sparkSession, path)
+    folder = TaskFolder(files.sparkSession, path)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +34,7 @@ def save_raw_files(files: DataFrame, path: str) -> DataFrame:
 
 def load_raw_files(listing: DataFrame, path: str) -> DataFrame:
     """(stock, body) of the raw files that the listing names in ``file_name``."""
-    folder = _Folder(listing.sparkSession, path)
+    folder = TaskFolder(listing.sparkSession, path)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in _file_names(batches):
@@ -68,7 +46,7 @@ def load_raw_files(listing: DataFrame, path: str) -> DataFrame:
 
 def save_stock_files(prices: DataFrame, path: str) -> DataFrame:
     """A ``file_name`` per stock. Computing it saves the stock's other columns there as Parquet, in date order."""
-    folder = _Folder(prices.sparkSession, path)
+    folder = TaskFolder(prices.sparkSession, path)
 
     def save(rows: pa.Table) -> pa.Table:
         name, content = f"{quote(rows['stock'][0].as_py(), safe='&')}.parquet", pa.BufferOutputStream()
@@ -85,7 +63,7 @@ def load_stock_files(listing: DataFrame, path: str, schema: StructType) -> DataF
     A file that cannot be read as ``schema`` gives a single row, which says why in ``read_error``;
     none of its data is used. In all other rows ``read_error`` is null.
     """
-    folder, names = _Folder(listing.sparkSession, path), schema.names
+    folder, names = TaskFolder(listing.sparkSession, path), schema.names
     output = StructType([*StructType.fromDDL("stock STRING, read_error STRING"), *schema.toNullable()])
     arrow_output = to_arrow_schema(output)
 

@@ -1,7 +1,49 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark is set up for."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.errors import OccupiedError
+
+
+class TaskFolder:
+    """A folder on shared storage, as a task sees it through Arrow."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", full_uri(spark, path)))
+
+    def write(self, name: str, content: pa.Buffer | bytes) -> None:
+        """A file gets its name only once it is whole, so a lost or repeated task does no harm."""
+        self._file_system.create_dir(self._root)
+        draft = f"{self._root}/.{uuid.uuid4().hex}"
+        with self._file_system.open_output_stream(draft) as stream:
+            stream.write(content)
+        self._file_system.move(draft, f"{self._root}/{name}")
+
+    def read(self, name: str) -> bytes:
+        """The content of a file."""
+        with self._file_system.open_input_stream(f"{self._root}/{name}") as stream:
+            return stream.read()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make a folder for the length of a block. A path that is taken is refused, so nothing older is ever removed."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise OccupiedError(f"{path} exists already")
+    file_system.mkdirs(location)
+    try:
+        yield
+    finally:
+        file_system.delete(location, True)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
