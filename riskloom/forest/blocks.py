@@ -5,7 +5,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -14,10 +13,10 @@ from riskloom.forest.trees import as_matrix
 from riskloom.frames import with_columns
 from riskloom.functions.draws import random_bits
 from riskloom.functions.sql import each
+from riskloom.operators.quantiles import Distributions
 
 MAX_BINS = 64
 BLOCK_ROWS = 2**19
-NO_FOLD = -1
 
 
 class Block(NamedTuple):
@@ -34,9 +33,6 @@ class Block(NamedTuple):
     def fold(self, fold_no: int) -> "Block":
         return Block(*(column[self.folds == fold_no] for column in self))
 
-    def without_fold(self, fold_no: int | None) -> "Block":
-        return self if fold_no is None else Block(*(column[self.folds != fold_no] for column in self))
-
 
 def feature_array(features: Sequence[str]) -> str:
     """The features as one array of doubles, the form in which they reach Python."""
@@ -48,14 +44,30 @@ def bootstrap_key(key: Sequence[str], seed: int) -> str:
     return random_bits(key, seed, "bootstrap")
 
 
-def bin_edges(buckets: pd.DataFrame, has_gaps: bool) -> np.ndarray:
-    """Thresholds that cut a feature into bins of about equal size; a last bin takes its missing values."""
-    gaps = np.arange(len(buckets) - 1)
-    if len(buckets) > MAX_BINS:
-        ends = buckets.n.to_numpy().cumsum()
-        gaps = np.unique(np.searchsorted(ends, ends[-1] * np.arange(1, MAX_BINS) / MAX_BINS).clip(max=gaps[-1]))
-    edges = buckets.high.to_numpy()[gaps] / 2 + buckets.low.to_numpy()[gaps + 1] / 2
-    return np.unique(np.append(edges, sys.float_info.max)) if has_gaps else edges
+def bin_edges(values: Distributions, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
+    """For each feature, the thresholds of up to ``max_bins`` bins of about equal size. One more takes missing values.
+
+    The thresholds are exact quantiles, so shifting or scaling a feature, or an outlier, moves no row to another bin.
+    """
+    few_values = {name: _few_values(values, name, max_bins) for name in features}
+    ranks = {
+        name: [(values.size(name) - 1) * step // max_bins for step in range(1, max_bins)]
+        for name in features
+        if few_values[name] is None
+    }
+    found = values.at_ranks(ranks)
+
+    def edges_of(name: str) -> np.ndarray:
+        if name in ranks:
+            quantiles, counts = np.unique([found[name, rank] for rank in ranks[name]], return_counts=True)
+            # A value that fills several bins gets one to itself.
+            edges = np.union1d(quantiles, np.nextafter(quantiles[counts > 1], -np.inf))
+            edges = edges[(edges >= values.buckets(name).low.iloc[0]) & (edges < values.buckets(name).high.iloc[-1])]
+        else:
+            edges = few_values[name][:-1] / 2 + few_values[name][1:] / 2
+        return np.union1d(edges, [sys.float_info.max]) if values.missing(name) else edges
+
+    return [edges_of(name) for name in features]
 
 
 def pack(rows: DataFrame, edges: Sequence[np.ndarray], layout: Layout) -> DataFrame:
@@ -96,3 +108,9 @@ def one_row(**cells: int | np.ndarray) -> pa.RecordBatch:
 def from_bytes(cell: pa.Scalar, dtype: np.dtype) -> np.ndarray:
     """The array whose bytes a binary cell holds."""
     return np.frombuffer(cell.as_py(), dtype)
+
+
+def _few_values(values: Distributions, name: str, most: int) -> np.ndarray | None:
+    """The feature's sorted values, if the first pass has shown that each can have a bin of its own."""
+    buckets = values.buckets(name)
+    return buckets.low.to_numpy() if len(buckets) <= most and (buckets.low == buckets.high).all() else None

@@ -1,19 +1,20 @@
 """A forest together with the names and codes that it needs to score a table.
 
-A forest of checked size travels to the rows, which are then scored without a shuffle. A larger one
-stays a table: its trees meet the rows tile by tile, and each row's votes are added up afterwards.
+The rows stay where they are. The forest comes to them in bundles of bounded size, one pass for each,
+since votes and Shapley values both add up over trees.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from riskloom.errors import MissingInputError, TooLargeError
+from riskloom.errors import MissingInputError
 from riskloom.forest.blocks import bootstrap_key, feature_array
 from riskloom.forest.growth import bootstrap_counts
 from riskloom.forest.trees import Forest, as_lists, as_matrix
@@ -24,49 +25,45 @@ from riskloom.operators.quality import require_columns
 from riskloom.runtime import materialize
 from riskloom.vocabulary import SEED
 
-# What one task is given at most: about 100 MB of nodes, and this many rows for each tile of a larger forest.
-NODES_PER_TASK = 2**21
-ROWS_PER_TILE = 2**19
+# A bundle ends with the tree that takes it past this many nodes, about 30 MB.
+NODES_PER_BUNDLE = 2**19
 
 # Probabilities closer than this differ only by floating-point error, and count as tied.
 _TIE = 1e-13
 
-
-class Explainer(NamedTuple):
-    """One more column for predictions: its SQL definition, and how to get it from feature values and classes."""
-
-    column: str
-    explain: Callable[[np.ndarray, np.ndarray], pa.Array]
+# Adds a column to rows that have their feature ``values`` and their predicted ``class_no``.
+Explainer = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A table of ``trees`` in ``n_bundles`` task-sized bundles. If that is one, it is ``fetched`` as well."""
+    """A table of ``n_trees`` ``trees``, also broadcast in ``bundles``.
+
+    ``base_values`` are the classes' probabilities when no feature is known.
+    """
 
     features: Sequence[str]
     classes: Sequence[str]
     codes: CategoryCodes
     trees: DataFrame
-    n_bundles: int
-    fetched: Forest | None
+    n_trees: int
+    bundles: Sequence[Broadcast]
+    base_values: Sequence[float]
 
     @classmethod
-    def of_trees(
-        cls, trees: DataFrame, features: Sequence[str], classes: Sequence[str], nodes_per_task: int = NODES_PER_TASK
-    ) -> "Classifier":
+    def of_trees(cls, trees: DataFrame, features: Sequence[str], classes: Sequence[str]) -> "Classifier":
         """A classifier of numeric features from a stored table of trees."""
-        (n_nodes,) = trees.selectExpr("sum(size(nodes.left_child))").first()
-        if not n_nodes:
+        listed = sorted(trees.selectExpr("tree_id", "size(nodes.class_counts)", "nodes[0].class_counts").collect())
+        if not listed:
             raise MissingInputError("the saved forest has no trees")
-        fetched = Forest.from_arrow(trees.toArrow(), features) if n_nodes <= nodes_per_task else None
-        return cls(features, classes, CategoryCodes({}), trees, math.ceil(n_nodes / nodes_per_task), fetched)
-
-    @property
-    def forest(self) -> Forest:
-        """The whole forest in memory, which explanations need."""
-        if self.fetched is None:
-            raise TooLargeError("the forest is too large to explain: limit its depth or raise its leaf size")
-        return self.fetched
+        tree_ids, sizes, root_counts = zip(*listed)
+        bundles = []
+        for _, members in groupby(zip(accumulate(sizes, initial=0), tree_ids), lambda tree: tree[0] // NODES_PER_BUNDLE):
+            own = [tree_id for _, tree_id in members]
+            forest = Forest.from_arrow(trees.where(trees["tree_id"].between(own[0], own[-1])).toArrow(), features)
+            bundles.append(trees.sparkSession.sparkContext.broadcast(vars(forest)))
+        base_values = np.mean(root_counts / np.sum(root_counts, axis=1, keepdims=True), axis=0).tolist()
+        return cls(features, classes, CategoryCodes({}), trees, len(listed), bundles, base_values)
 
     def predict(self, rows: DataFrame, keep: Sequence[str], explainers: Sequence[Explainer] = ()) -> DataFrame:
         """The ``keep`` columns, class ``probabilities``, any explanations, ``predicted_level`` and ``confidence``.
@@ -89,19 +86,34 @@ class Classifier:
         """(feature, importance, rank): each feature's mean share of a tree's decrease in Gini impurity."""
         features = self.features
 
-        def of_bundle(trees: pa.Table) -> pa.Table:
-            shares = Forest.from_arrow(trees, features).impurity_shares(len(features))
-            return pa.table({"feature": list(features), "share": shares})
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for trees in batches:
+                shares = Forest.from_arrow(pa.table(trees), features).impurity_shares(len(features))
+                yield pa.record_batch({"feature": list(features), "share": shares})
 
-        if self.fetched is None:
-            bundles = self._bundled().groupBy("bundle").applyInArrow(of_bundle, "feature STRING, share DOUBLE")
-            sums = dict(aggregate(bundles, ["feature"], "sum(share)").collect())
-        else:
-            sums = dict(zip(features, self.fetched.impurity_shares(len(features)).tolist()))
+        measured = self.trees.mapInArrow(measure, "feature STRING, share DOUBLE")
+        sums = dict(aggregate(measured, ["feature"], "sum(share)").collect())
         whole = sum(sums.values())
         ranked = enumerate(sorted(features, key=lambda name: (-sums[name], name)), start=1)
         return [(name, sums[name] / whole if whole else 1 / len(features), rank) for rank, name in ranked]
 
+    def sum_over_trees(self, rows: DataFrame, name: str, terms: Callable[[Forest, pa.RecordBatch], np.ndarray]):
+        """Add the array ``name``: the sum of the ``terms`` that each bundle gives for a batch, a matrix row for each row.
+
+        The rows are stored between bundles, so a task never holds more than one of them.
+        """
+
+        def add(rows: DataFrame, bundle: Broadcast) -> DataFrame:
+            def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                forest = Forest(**bundle.value)
+                for batch in batches:
+                    yield batch.drop_columns(name).append_column(name, as_lists(as_matrix(batch[name]) + terms(forest, batch)))
+
+            return rows.mapInArrow(add_terms, rows.schema.toNullable())
+
+        first = add(with_columns(rows, **{name: "array(0D)"}), self.bundles[0])
+        return reduce(lambda so_far, bundle: add(materialize(so_far), bundle), self.bundles[1:], first)
+
     def _score(
         self, rows: DataFrame, keep: Sequence[str], sample_key: str | None, explainers: Sequence[Explainer]
     ) -> DataFrame:
@@ -109,66 +121,24 @@ class Classifier:
         carried = [f"struct({', '.join(keep)}) AS kept", *([f"{sample_key} AS sample_key"] if sample_key else [])]
         encoded = self.codes.apply(rows.selectExpr(*carried, *self.features))
         inputs = with_columns(encoded, values=feature_array(self.features)).drop(*self.features)
-        schema = [
-            f"kept {inputs.schema['kept'].dataType.simpleString()}",
-            "class_no BIGINT",
-            "n_trees INT",
-            "probabilities ARRAY<DOUBLE>",
-            *(explainer.column for explainer in explainers),
-        ]
-        names, forest = [column.split()[0] for column in schema], self.fetched
-
-        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tally = as_matrix(batch["tally"]) if forest is None else _tally(forest, batch)
-                n_trees = tally[:, -1].astype(np.int32)
-                probabilities = tally[:, :-1] / np.maximum(n_trees, 1)[:, None]
-                class_no = (probabilities >= probabilities.max(axis=1, keepdims=True) - _TIE).argmax(axis=1)
-                verdict = [pa.array(class_no, mask=n_trees == 0), n_trees, as_lists(probabilities)]
-                explanations = [explainer.explain(as_matrix(batch["values"]), class_no) for explainer in explainers]
-                yield pa.record_batch([batch["kept"], *verdict, *explanations], names)
-
-        decided = (self._with_tallies(inputs) if forest is None else inputs).mapInArrow(decide, ", ".join(schema))
-        return decided.selectExpr(
+        n_classes = len(self.classes)
+        voted = with_columns(
+            self.sum_over_trees(inputs, "tally", _tally),
+            n_trees=f"int(tally[{n_classes}])",
+            probabilities=each(f"tally[{i}] / greatest(tally[{n_classes}], 1)" for i in range(n_classes)),
+        )
+        leading = " ".join(f"WHEN probabilities[{i}] >= array_max(probabilities) - {_TIE} THEN {i}" for i in range(n_classes))
+        decided = with_columns(voted.drop("tally"), class_no=f"CASE WHEN n_trees = 0 THEN NULL {leading} END")
+        explained = reduce(lambda rows, explain: explain(rows), explainers, decided)
+        return explained.selectExpr(
             "kept.*",
-            *names[2:],
+            "n_trees",
+            "probabilities",
+            *explained.columns[len(decided.columns) :],
             f"get({array_of(self.classes)}, class_no) AS predicted_level",
             "get(probabilities, class_no) AS confidence",
         )
 
-    def _with_tallies(self, inputs: DataFrame) -> DataFrame:
-        """Add each row's ``tally``. A tile is one bundle of trees with one stripe of the rows."""
-        features, n_bundles = self.features, self.n_bundles
-        rows = materialize(with_columns(inputs, row_no="monotonically_increasing_id()"))
-        n_stripes = max(1, math.ceil(rows.count() / ROWS_PER_TILE))
-        row_copies = with_columns(
-            rows.drop("kept"),
-            bundle=f"explode(sequence(0L, {n_bundles - 1}))",
-            stripe=f"pmod(xxhash64(row_no), {n_stripes})",
-        )
-        tree_copies = with_columns(self._bundled(), stripe=f"explode(sequence(0L, {n_stripes - 1}))")
-
-        def vote(stripe: pa.Table, trees: pa.Table) -> pa.Table:
-            result = pa.schema({"row_no": pa.int64(), "tally": pa.list_(pa.float64())})
-            if not len(trees):
-                return result.empty_table()
-            forest, batches = Forest.from_arrow(trees, features), filter(len, stripe.combine_chunks().to_batches())
-            tallies = [pa.record_batch([batch["row_no"], as_lists(_tally(forest, batch))], result) for batch in batches]
-            return pa.Table.from_batches(tallies, result)
-
-        row_tiles, tree_tiles = (
-            with_columns(copies, tile=f"int(bundle * {n_stripes} + stripe)")
-            .repartitionById(n_bundles * n_stripes, "tile")
-            .groupBy("tile")
-            for copies in (row_copies, tree_copies)
-        )
-        partial = row_tiles.cogroup(tree_tiles).applyInArrow(vote, "row_no BIGINT, tally ARRAY<DOUBLE>")
-        sums = each(f"sum(tally[{i}])" for i in range(len(self.classes) + 1))
-        return rows.join(aggregate(partial, ["row_no"], f"{sums} AS tally"), "row_no")
-
-    def _bundled(self) -> DataFrame:
-        return with_columns(self.trees, bundle=f"pmod(xxhash64(tree_id), {self.n_bundles})")
-
 
 def _tally(forest: Forest, rows: pa.RecordBatch) -> np.ndarray:
     """Per row the class shares summed over the trees that vote, and last their number.

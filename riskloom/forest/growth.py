@@ -7,6 +7,7 @@ and cutting a deep tree back gives exactly the tree that stricter limits would h
 """
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ from riskloom.forest.trees import LEAF, Forest
 # The depth that stands in for "unlimited".
 DEEPEST = 30
 
+# The fold that a tree holds out if it learns from all rows.
+NO_FOLD = -1
+
 # A split must gain more than floating-point error could.
 _LEAST_GAIN = 1e-12
 
@@ -40,6 +44,14 @@ class Settings(NamedTuple):
         return self.max_depth or DEEPEST
 
 
+class Bundle(NamedTuple):
+    """Trees with the same limits that learn from the same rows: all but those of the fold ``held_out``."""
+
+    tree_ids: range
+    settings: Settings
+    held_out: int = NO_FOLD
+
+
 class Layout:
     """What all trees of a training set share: the features' numbers of bins, the classes and the seed."""
 
@@ -66,6 +78,14 @@ class Splits(NamedTuple):
     counts: np.ndarray
 
 
+class Step(NamedTuple):
+    """The way from one level's open nodes to the next: per node and side, the child's place among those, or -1."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    places: np.ndarray
+
+
 def bootstrap_counts(keys: np.ndarray, tree_ids: np.ndarray) -> np.ndarray:
     """How often each tree's sample holds each row: Poisson draws with mean 1, by tree and row."""
     return _POISSON_QUANTILES.take(_top_bits(_mix(keys.view(np.uint64) + _mix(tree_ids)[:, None])))
@@ -84,8 +104,12 @@ def count_codes(
     return np.concatenate(histograms)
 
 
-def best_splits(histogram: np.ndarray, candidates: np.ndarray, layout: Layout, settings: Settings) -> Splits:
-    """For each node, the allowed split that lowers its Gini impurity most, if any does. Of equals, the first wins."""
+def best_splits(histogram: np.ndarray, candidates: np.ndarray, layout: Layout, least_rows: np.ndarray) -> Splits:
+    """For each node, the allowed split that lowers its Gini impurity most, if any does. Of equals, the first wins.
+
+    ``least_rows`` has a column per node: the rows that a leaf needs, and those that a split needs.
+    """
+    min_leaf_rows, min_split_rows = least_rows
     n_nodes, n_classes = candidates.shape[1], layout.n_classes
     n_bins = layout.n_bins.take(candidates.ravel())
 
@@ -98,8 +122,8 @@ def best_splits(histogram: np.ndarray, candidates: np.ndarray, layout: Layout, s
     whole = wholes[:, :n_nodes]
 
     (n_left, left_purity), (n_right, right_purity), (n_rows, purity_now) = map(_size_and_purity, (left, right, whole))
-    purity = np.where(np.minimum(n_left, n_right) >= settings.min_leaf_rows, left_purity + right_purity, -1)
-    best = np.where(n_rows >= settings.min_split_rows, purity_now * (1 + _LEAST_GAIN), np.inf)
+    purity = np.where(np.minimum(n_left, n_right) >= min_leaf_rows.take(node), left_purity + right_purity, -1)
+    best = np.where(n_rows >= min_split_rows, purity_now * (1 + _LEAST_GAIN), np.inf)
     np.maximum.at(best, node, purity)
     winners = np.flatnonzero(purity == best.take(node))
     forks, first = np.unique(node[winners], return_index=True)
@@ -115,34 +139,42 @@ def best_splits(histogram: np.ndarray, candidates: np.ndarray, layout: Layout, s
 
 
 class Growth:
-    """Trees that are being grown together. ``open_nodes`` await their splits, ordered by tree."""
-
-    def __init__(self, tree_ids: np.ndarray, layout: Layout, settings: Settings):
-        self._tree_ids, self.layout, self.settings = tree_ids, layout, settings
-        self.open_nodes, self.n_nodes = np.arange(len(tree_ids)), len(tree_ids)
-        self._paths = _mix(_mix(tree_ids))
+    """Trees that are being grown together. ``open_nodes`` await their splits, in the order of ``open_trees``."""
+
+    def __init__(self, bundles: Sequence[Bundle], layout: Layout):
+        trees = [
+            (tree_id, held_out, settings.depth_limit, settings.min_leaf_rows, settings.min_split_rows)
+            for tree_ids, settings, held_out in bundles
+            for tree_id in tree_ids
+        ]
+        self.tree_ids, self.held_out, self._depth_limits, *least_rows = np.array(trees).T
+        self.layout, self.least_rows = layout, np.array(least_rows, np.int32)
+        self.open_nodes, self.open_trees, self.n_nodes = np.arange(len(trees)), np.arange(len(trees)), len(trees)
+        self._paths = _mix(_mix(self.tree_ids))
         self._levels: list[tuple[np.ndarray, Splits, np.ndarray]] = []
 
-    def candidates(self) -> np.ndarray:
-        """The features that each open node may split on, a column per node."""
-        return self.layout.feature_draws.take(_top_bits(self._paths), axis=1)
+    def draws(self) -> np.ndarray:
+        """Which of the layout's sets of features each open node may split on."""
+        return _top_bits(self._paths).astype(np.int16)
 
-    def extend(self, splits: Splits) -> np.ndarray:
-        """Split the open nodes. Returns, per node and side, the child's place among the new open nodes, or -1."""
+    def extend(self, splits: Splits) -> Step:
+        """Split the open nodes, and say how rows get from them to the new open nodes."""
         forked = splits.feature != LEAF
         counts = splits.counts[forked].reshape(-1, self.layout.n_classes).T.copy()
         children = self.n_nodes + np.arange(counts.shape[1])
         self._levels.append((self.open_nodes, splits, children.reshape(-1, 2)))
 
-        sizes, limits = counts.sum(axis=0), self.settings
-        stays_open = (sizes >= max(limits.min_split_rows, 2 * limits.min_leaf_rows)) & (counts.max(axis=0) < sizes)
-        stays_open &= len(self._levels) < limits.depth_limit
-        self.open_nodes, self.n_nodes = children[stays_open], self.n_nodes + len(children)
+        sizes, trees = counts.sum(axis=0), self.open_trees[forked].repeat(2)
+        min_leaf_rows, min_split_rows = self.least_rows
+        stays_open = (sizes >= np.maximum(min_split_rows, 2 * min_leaf_rows)[trees]) & (counts.max(axis=0) < sizes)
+        stays_open &= len(self._levels) < self._depth_limits[trees]
+        self.open_nodes, self.open_trees = children[stays_open], trees[stays_open]
+        self.n_nodes += len(children)
         self._paths = _mix((self._paths[forked, None] + np.uint64([0, 1])).ravel()[stays_open])
 
-        places = np.full((len(forked), 2), -1)
+        places = np.full((len(forked), 2), -1, np.int32)
         places[forked] = np.where(stays_open, stays_open.cumsum() - 1, -1).reshape(-1, 2)
-        return places
+        return Step(splits.feature.astype(np.int16), splits.threshold, places)
 
     def forest(self) -> Forest:
         """The trees so far, with thresholds that are codes."""
@@ -155,27 +187,7 @@ class Growth:
             children[nodes[forked]], counts[born] = born, splits.counts[forked]
         for roots, splits, _ in self._levels[:1]:
             counts[roots] = splits.counts.sum(axis=1)
-        return Forest(self._tree_ids, np.arange(len(self._tree_ids)), feature, threshold, children, counts)
-
-
-def grow(codes: np.ndarray, keys: np.ndarray, tree_ids: np.ndarray, layout: Layout, settings: Settings) -> Forest:
-    """Grow trees on one block of rows, following each sampled row down as the levels are added."""
-    growth = Growth(tree_ids, layout, settings)
-    drawn = bootstrap_counts(keys, tree_ids)
-    sampled = np.flatnonzero(drawn > 0)
-    node = sampled // len(keys)
-    row, weight = sampled - node * len(keys), drawn.take(sampled).astype(float)
-    while len(growth.open_nodes):
-        candidates = growth.candidates()
-        splits = best_splits(count_codes(codes, row, node, weight, candidates, layout), candidates, layout, settings)
-        places = growth.extend(splits)
-        if len(growth.open_nodes):
-            goes_right = codes.take(row * codes.shape[1] + splits.feature.take(node)) > splits.threshold.take(node)
-            node = places.take(node + node + goes_right)
-            moving = np.flatnonzero(node >= 0)
-            if len(moving) < len(node):
-                node, row, weight = node.take(moving), row.take(moving), weight.take(moving)
-    return growth.forest()
+        return Forest(self.tree_ids, np.arange(len(self.tree_ids)), feature, threshold, children, counts)
 
 
 def keep_freed_memory() -> None:

@@ -16,17 +16,18 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from riskloom.forest.classifier import Explainer
-from riskloom.forest.trees import LEAF, Forest, as_lists
+from riskloom.forest.classifier import Classifier, Explainer
+from riskloom.forest.trees import LEAF, Forest, as_matrix
+from riskloom.frames import with_columns, with_costly_columns
 
 # Impacts smaller than this are floating-point error, and are given as 0.
 NEGLIGIBLE = 1e-12
 
 _ROWS_AT_ONCE = 2048
 
-FEATURE_VALUES = Explainer("feature_values ARRAY<DOUBLE>", lambda values, _: as_lists(values))
-
 
 class _Condition(NamedTuple):
     """What the path so far says about one feature. ``credit`` is ``(follows - cover) / factor``."""
@@ -37,22 +38,34 @@ class _Condition(NamedTuple):
     credit: np.ndarray | float = 0.0
 
 
-def shapley_explainer(forest: Forest) -> Explainer:
-    """Adds ``impacts`` to predictions: every feature's Shapley value for the predicted class."""
-    return Explainer("impacts ARRAY<DOUBLE>", lambda values, classes: as_lists(shapley_values(forest, values, classes)))
+def shapley_explainer(classifier: Classifier) -> Explainer:
+    """Adds ``impacts`` to predictions: every feature's Shapley value for the predicted class.
+
+    They lead from the class's base value to its predicted probability.
+    """
+    n_trees = classifier.n_trees
+
+    def of_bundle(forest: Forest, rows: pa.RecordBatch) -> np.ndarray:
+        impacts = shapley_values(forest, as_matrix(rows["values"]), rows["class_no"].to_numpy())
+        return impacts * (len(forest.roots) / n_trees)
+
+    def explain(rows: DataFrame) -> DataFrame:
+        tidied = f"transform(sums, x -> IF(abs(x) < {NEGLIGIBLE}, 0D, x))"
+        return with_costly_columns(classifier.sum_over_trees(rows, "sums", of_bundle), impacts=tidied).drop("sums")
+
+    return explain
 
 
-def base_values(forest: Forest) -> list[float]:
-    """Each class's probability when no feature is known. A row's impacts lead from it to the prediction."""
-    return forest.shares[forest.roots].mean(axis=0).tolist()
+def with_feature_values(rows: DataFrame) -> DataFrame:
+    """An explainer that adds the numbers and codes that the forest saw, as ``feature_values``."""
+    return with_columns(rows, feature_values="values")
 
 
 def shapley_values(forest: Forest, values: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The impact, by row and feature, on the probability of each row's class."""
     pieces = math.ceil(len(values) / _ROWS_AT_ONCE)
     chunks = zip(np.array_split(values, pieces), np.array_split(classes, pieces))
-    impacts = np.vstack([_impacts(forest, *chunk) for chunk in chunks])
-    return np.where(np.abs(impacts) < NEGLIGIBLE, 0.0, impacts)
+    return np.vstack([_impacts(forest, *chunk) for chunk in chunks])
 
 
 def _impacts(forest: Forest, values: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -2,23 +2,26 @@
 
 Random questionnaires are drawn from the quartile bins of the training rows and scored by the
 forest. A request is explained by regressing those scores on whether each answer lies in the same
-bin as the request's. The draws do not depend on the request, so a task scores them once, and each
-request then costs one small weighted regression.
+bin as the request's. The draws do not depend on the request, so they are scored once, and requests
+with the same bins and class share one small weighted regression.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from riskloom.forest.blocks import feature_array
 from riskloom.forest.classifier import Classifier, Explainer
-from riskloom.forest.trees import Forest, as_lists
+from riskloom.forest.trees import as_lists, as_matrix
 from riskloom.frames import aggregate
 from riskloom.functions.sql import array_of, each, literal, total
+from riskloom.operators.encoding import CategoryCodes
 from riskloom.operators.quality import gate, require_columns
 from riskloom.operators.quantiles import QUARTILES, Distributions
 from riskloom.vocabulary import SEED
@@ -31,6 +34,12 @@ RIDGE_PENALTY = 1.0
 # The width of the Gaussian kernel over differing answers is this times the root of the number of features.
 KERNEL_WIDTH = 0.75
 
+_REGRESSIONS_AT_ONCE = 4
+_SURROGATE = (
+    "surrogate ARRAY<STRUCT<feature: STRING, bin_no: INT, weight: DOUBLE, bin_condition: STRING, "
+    "bin_above: DOUBLE, bin_up_to: DOUBLE>>"
+)
+
 
 class Background(NamedTuple):
     """Each feature's distinct quartiles, and the table of the non-empty bins between them."""
@@ -71,62 +80,82 @@ def background(encoded: DataFrame, features: Sequence[str]) -> Background:
 
 
 def surrogate_explainer(
-    classifier: Classifier, training_rows: DataFrame, samples: int = SAMPLES, seed: int = SEED
+    classifier: Classifier, training_rows: DataFrame, listed: int = FEATURES_LISTED, samples: int = SAMPLES, seed: int = SEED
 ) -> Explainer:
-    """Adds ``surrogate`` to predictions: the strongest features, each with the request's bin and its weight."""
+    """Adds ``surrogate`` to predictions: the ``listed`` strongest features, each with its weight and the request's bin."""
     features = classifier.features
     require_columns(training_rows, features, "the background rows")
     cuts, table = background(classifier.codes.apply(training_rows), features)
     collected = table.toArrow().to_pandas().sort_values("bin_no")
     bins = [collected[collected.feature == name].drop(columns="feature").to_records(index=False) for name in features]
     gate("the background rows", every_feature_has_values=sum(len(of_feature) == 0 for of_feature in bins))
-    return Explainer(
-        "surrogate ARRAY<STRUCT<feature: STRING, bin_no: INT, weight: DOUBLE>>",
-        _Surrogate(classifier.forest, features, cuts, bins, samples, seed).explain,
-    )
+
+    random = np.random.default_rng(seed)
+    picks = [own[random.choice(len(own), samples, p=own.row_share)] for own in bins]
+    drawn = pa.table([np.arange(samples), *(_truncated_normal(pick, random) for pick in picks)], ["sample_no", *features])
+    scored = replace(classifier, codes=CategoryCodes({})).predict(table.sparkSession.createDataFrame(drawn), ["sample_no"])
+    probabilities = as_matrix(scored.toArrow().sort_by("sample_no")["probabilities"].combine_chunks())
+    surrogate = _Surrogate(features, cuts, np.array([pick.bin_no for pick in picks], np.int8), probabilities, listed)
+
+    def explain(rows: DataFrame) -> DataFrame:
+        schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(_SURROGATE)])
+        return rows.mapInArrow(lambda batches: surrogate.explain(batches), schema)
+
+    return explain
 
 
-class _Surrogate:
-    def __init__(
-        self, forest: Forest, features: Sequence[str], cuts: list, bins: list[np.recarray], samples: int, seed: int
-    ):
-        self._forest, self._features, self._cuts, self._bins = forest, features, cuts, bins
-        self._samples, self._seed = samples, seed
-
-    def explain(self, values: np.ndarray, classes: np.ndarray) -> pa.Array:
-        own_bins = np.column_stack([np.searchsorted(*pair) for pair in zip(self._cuts, values.T)])
-        moments = np.array([self._moments(*request) for request in zip(own_bins, classes)])
-        everything = np.tile(np.arange(len(self._features)), (len(values), 1))
-        shortlist, _ = _strongest(moments, everything, FEATURES_REFITTED)
-        listed, weights = _strongest(moments, shortlist, FEATURES_LISTED)
-        fields = {
-            "feature": pa.array(self._features).take(listed.ravel()),
-            "bin_no": np.take_along_axis(own_bins, listed, axis=1).astype(np.int32).ravel(),
-            "weight": weights.ravel(),
-        }
-        return as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), listed.shape[1])
-
-    @cached_property
-    def _drawn(self) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each sample is in each bin, by feature and bin; and its centred probabilities, by class."""
-        random = np.random.default_rng(self._seed)
-        picks = [bins[random.choice(len(bins), self._samples, p=bins.row_share)] for bins in self._bins]
-        values = np.column_stack([_truncated_normal(pick, random) for pick in picks])
-        probabilities = self._forest.votes(values) / len(self._forest.roots)
-        in_bin = np.array([pick.bin_no == np.arange(len(QUARTILES) + 1)[:, None] for pick in picks], np.float32)
-        return in_bin, (probabilities - probabilities.mean(axis=0)).T.astype(np.float32, order="C")
-
-    def _moments(self, own_bins: np.ndarray, class_no: int) -> np.ndarray:
-        """The weighted, centred cross-products of the same-bin indicators and, last, the probability."""
-        in_bin, probabilities = self._drawn
-        n_features = len(own_bins)
-        same = in_bin[np.arange(n_features), own_bins]
-        root_weight = np.exp((same.sum(axis=0) - n_features) / (4 * KERNEL_WIDTH**2 * n_features))
-        terms = np.vstack([same, probabilities[class_no], np.ones_like(root_weight)])
-        terms *= root_weight
-        products = (terms @ terms.T).astype(float)
-        sums, weight = products[-1, :-1], products[-1, -1]
-        return products[:-1, :-1] - np.outer(sums, sums) / weight
+def bin_conditions(feature: str, cuts: Sequence[float]) -> list[str]:
+    """What it means to be in each of a feature's bins, such as ``25.00 < age <= 34.00``."""
+    between = (f"{low:z.2f} < {feature} <= {high:z.2f}" for low, high in pairwise(cuts))
+    return [f"{feature} <= {cuts[0]:z.2f}", *between, f"{feature} > {cuts[-1]:z.2f}"]
+
+
+class _Surrogate(NamedTuple):
+    """The drawn questionnaires: their bins by feature, and their probabilities."""
+
+    features: Sequence[str]
+    cuts: list[list[float]]
+    drawn_bins: np.ndarray
+    probabilities: np.ndarray
+    listed: int
+
+    def explain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conditions = pa.array(map(bin_conditions, self.features, self.cuts))
+        above, up_to = np.array([ends for cuts in self.cuts for ends in pairwise([-np.inf, *cuts, np.inf])]).T
+        for batch in batches:
+            own_bins = [np.searchsorted(*pair) for pair in zip(self.cuts, as_matrix(batch["values"]).T)]
+            cases, case_of_row = np.unique(np.column_stack([*own_bins, batch["class_no"]]), axis=0, return_inverse=True)
+            moments = self._moments(cases[:, :-1], cases[:, -1])
+            shortlist, _ = _strongest(moments, np.tile(np.arange(len(self.features)), (len(cases), 1)), FEATURES_REFITTED)
+            listed, weights = _strongest(moments, shortlist, self.listed)
+            bin_no = np.take_along_axis(cases, listed, axis=1).astype(np.int32).ravel()
+            any_bin = conditions.offsets.to_numpy()[listed.ravel()] + bin_no
+            fields = {
+                "feature": pa.array(self.features).take(listed.ravel()),
+                "bin_no": bin_no,
+                "weight": weights.ravel(),
+                "bin_condition": conditions.flatten().take(any_bin),
+                "bin_above": above[any_bin],
+                "bin_up_to": up_to[any_bin],
+            }
+            by_case = as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), listed.shape[1])
+            yield batch.append_column("surrogate", by_case.take(case_of_row.ravel()))
+
+    def _moments(self, own_bins: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """For each case, the weighted, centred cross-products of the same-bin indicators and, last, the probability."""
+        (n_features, n_samples), n_bins = self.drawn_bins.shape, len(QUARTILES) + 1
+        in_bin = (self.drawn_bins[:, None] == np.arange(n_bins)[:, None]).reshape(-1, n_samples)
+        centred = (self.probabilities - self.probabilities.mean(axis=0)).T
+        all_terms = np.vstack([in_bin, centred, np.ones(n_samples)]).astype(np.float32, order="C")
+        wanted = np.column_stack([own_bins + n_bins * np.arange(n_features), len(in_bin) + classes, np.full(len(classes), -1)])
+        products = np.empty((len(wanted), n_features + 2, n_features + 2))
+        for first in range(0, len(wanted), _REGRESSIONS_AT_ONCE):
+            terms = all_terms.take(wanted[first : first + _REGRESSIONS_AT_ONCE], axis=0)
+            differing = n_features - terms[:, :n_features].sum(axis=1, keepdims=True)
+            terms *= np.exp(-differing / (4 * KERNEL_WIDTH**2 * n_features))
+            products[first : first + len(terms)] = terms @ terms.mT
+        sums, weights = products[:, -1:, :-1], products[:, -1:, -1:]
+        return products[:, :-1, :-1] - sums.mT * sums / weights
 
 
 def _strongest(moments: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

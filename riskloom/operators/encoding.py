@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import local_table, melt, with_columns
 from riskloom.functions.sql import array_of, literal
+from riskloom.operators.groups import look_up
 from riskloom.operators.ranking import number_rows
 from riskloom.runtime import materialize
 
@@ -24,9 +25,9 @@ class CategoryCodes:
     """The codes of some categorical features.
 
     ``categories`` lists each feature's values in the order of their codes, so that encoding is a
-    plain projection. A feature with too many, such as free text, has None there and is joined
-    with ``table`` instead; adaptive execution broadcasts that table if it proves small, and otherwise
-    splits the partitions of common answers. A null answer is read as ``null_as``, or is unseen without one.
+    plain projection. A feature with too many, such as free text, has None there and is looked up
+    in ``table`` by a salted join, so that a common answer is shared among many tasks. A null answer
+    is read as ``null_as``, or is unseen without one.
     """
 
     categories: Mapping[str, Sequence[str] | None]
@@ -56,6 +57,14 @@ class CategoryCodes:
         rows = [(name, value, code) for name, values in self.categories.items() for code, value in enumerate(values)]
         return local_table(spark, rows, CODES_SCHEMA)
 
+    def restricted_to(self, other: "CategoryCodes", spark: SparkSession) -> dict[str, dict[str, int]]:
+        """By feature, the codes that these give to the short lists of categories of ``other``, in their order."""
+        asked = other.to_table(spark).drop("code")
+        known = {(name, value): code for name, value, code in asked.join(self.to_table(spark), asked.columns).collect()}
+        return {
+            name: {value: known.get((name, value), UNSEEN) for value in values} for name, values in other.categories.items()
+        }
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each categorical feature by its code, and leave all other columns as they are."""
         columns = {name: name for name in rows.columns}
@@ -64,7 +73,8 @@ class CategoryCodes:
             if values is None:
                 entries = self.table.where(f"feature = {literal(name)}")
                 dictionary = entries.selectExpr(f"category AS _{name}_text", f"code AS _{name}_code")
-                rows = with_columns(rows, **{f"_{name}_text": answer}).join(dictionary, f"_{name}_text", "left")
+                asking = materialize(with_columns(rows, **{f"_{name}_text": answer}, _row="monotonically_increasing_id()"))
+                rows = look_up(asking, dictionary, f"_{name}_text", "_row").drop("_row")
                 code = f"_{name}_code"
             else:
                 code = f"int(array_position({array_of(values)}, {answer})) - 1" if values else "NULL"

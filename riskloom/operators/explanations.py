@@ -17,7 +17,9 @@ REASONS = 3
 DECIMALS = 4
 EVERY_REQUEST = "All"
 
-ROUNDED_SURROGATE = f"transform(surrogate, s -> struct(s.feature, s.bin_no, round(s.weight, {DECIMALS}) AS weight))"
+ROUNDED_SURROGATE = (
+    f"transform(surrogate, s -> struct(s.feature, s.bin_no, round(s.weight, {DECIMALS}) AS weight, s.bin_condition))"
+)
 
 
 def with_top_impacts(explained: DataFrame, features: Sequence[str], count: int = TOP_FEATURES) -> DataFrame:

@@ -24,6 +24,7 @@ QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 FIRST_PASS_BITS = 8
 MAX_PARTS = 2**14
+PARTS_PER_PASS = 2**20
 # A bucket of few rows has few non-empty parts however finely it is divided.
 FINEST_PARTS = 2**50
 
@@ -142,10 +143,11 @@ class Distributions:
     def _divide(self, spans: list[_Span]) -> pd.DataFrame:
         """Count the rows in equal parts of each span. There is at most one span per wanted rank."""
         value_type = self._numbered.schema["value"].dataType.simpleString()
+        parts = min(MAX_PARTS, max(PARTS_PER_PASS // len(spans), 2))
         limits = local_table(
             self._numbered.sparkSession,
             [
-                (span_no, span.group_no, span.low, span.high, MAX_PARTS if span.n > MAX_PARTS else FINEST_PARTS)
+                (span_no, span.group_no, span.low, span.high, parts if span.n > parts else FINEST_PARTS)
                 for span_no, span in enumerate(spans)
             ],
             f"span_no INT, group_no INT, start {value_type}, stop {value_type}, parts BIGINT",

@@ -6,15 +6,18 @@ The jobs use the published classifier, or with ``model_dir`` one that a training
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.forest.classifier import Explainer
-from riskloom.forest.shapley import FEATURE_VALUES, base_values, shapley_explainer
-from riskloom.forest.store import load_form, load_investor_classifier
-from riskloom.forest.surrogate import background, surrogate_explainer
+from riskloom.forest.growth import Settings
+from riskloom.forest.shapley import shapley_explainer, with_feature_values
+from riskloom.forest.store import load_classifier, load_form, load_investor_classifier
+from riskloom.forest.surrogate import FEATURES_LISTED, FEATURES_REFITTED, background, surrogate_explainer
+from riskloom.functions.sql import array_of, each, lookup
 from riskloom.operators import explanations, portfolios
 from riskloom.operators.explanations import ROUNDED_SURROGATE
 from riskloom.operators.sampling import IS_TRAIN
 from riskloom.plans import inputs
+from riskloom.plans.investor_models import INVESTOR_FOREST, fit_on_the_past
 from riskloom.plans.scoring import checked_requests, score, screen_requests
-from riskloom.runtime import concurrently, output_folder
+from riskloom.runtime import concurrently, materialize, output_folder
 from riskloom.sources import questionnaires
 from riskloom.sources.sinks import write_json, write_table
 from riskloom.sources.tables import read_table
@@ -30,19 +33,19 @@ class _Requests:
             return questionnaires.valid_answers(checked)
 
         self._spark, self._data_dir = spark, data_dir
-        (self.classifier, self.form), self._answers = concurrently(
+        (self.classifier, self.form), self.answers = concurrently(
             spark, lambda: load_investor_classifier(spark, data_dir, model_dir), valid_answers
         )
 
     def shapley(self) -> Explainer:
-        return shapley_explainer(self.classifier.forest)
+        return shapley_explainer(self.classifier)
 
-    def surrogate(self) -> Explainer:
-        return surrogate_explainer(self.classifier, _background_rows(self._spark, self._data_dir))
+    def surrogate(self, listed: int = FEATURES_LISTED) -> Explainer:
+        return surrogate_explainer(self.classifier, _background_rows(self._spark, self._data_dir), listed)
 
     def explained(self, *explainers: Explainer) -> DataFrame:
         """The predictions with the given explanations, all from one pass."""
-        return score(self.classifier, self._answers, "objective", "avenue", explainers=explainers)
+        return score(self.classifier, self.answers, "objective", "avenue", explainers=explainers)
 
 
 def shapley_top_features(
@@ -72,8 +75,8 @@ def shapley_waterfall(spark: SparkSession, data_dir: str, *, model_dir: str | No
     the smallest.
     """
     requests = _Requests(spark, data_dir, model_dir)
-    bases = dict(zip(requests.classifier.classes, base_values(requests.classifier.forest)))
-    return explanations.waterfall(requests.explained(requests.shapley(), FEATURE_VALUES), ANSWERS, bases)
+    bases = dict(zip(requests.classifier.classes, requests.classifier.base_values))
+    return explanations.waterfall(requests.explained(requests.shapley(), with_feature_values), ANSWERS, bases)
 
 
 def shapley_global_importance(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -116,6 +119,37 @@ def surrogate_top_features(
     return _surrogate_rows(write_table(records, f"{output_folder(spark, output_dir)}/surrogate_explanations"))
 
 
+def surrogate_conditions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Give every prediction a surrogate report that reads on its own: ten weights, each with answer and condition.
+
+    A condition such as ``age <= 25.00`` names the request's bin, and ``bin_choices`` are the form's
+    choices whose codes meet it. The five strongest go to ``surrogate_conditions/`` as a JSON record.
+    """
+    requests = _Requests(spark, data_dir, model_dir)
+    explained = materialize(requests.explained(requests.surrogate(FEATURES_REFITTED), with_feature_values))
+    strongest = f"transform(slice({ROUNDED_SURROGATE}, 1, {FEATURES_LISTED}), s -> struct(s.bin_condition, s.weight))"
+    records = explained.selectExpr("request_id", "risk_level", "confidence", f"{strongest} AS conditions")
+    write_json(records, f"{output_folder(spark, output_dir)}/surrogate_conditions")
+
+    coded = requests.classifier.codes.restricted_to(requests.form.codes, spark)
+    choices, codes = (each(array_of(part(coded.get(name, {}))) for name in ANSWERS) for part in (dict.keys, dict.values))
+    entries = explained.selectExpr("*", "posexplode(surrogate) AS (place, entry)")
+    in_bin = f"{codes}[i][n] > entry.bin_above AND {codes}[i][n] <= entry.bin_up_to"
+    return entries.selectExpr("*", f"int(array_position({array_of(ANSWERS)}, entry.feature)) - 1 AS i").selectExpr(
+        "request_id",
+        "risk_level",
+        "confidence",
+        "place + 1 AS feature_rank",
+        "entry.feature",
+        "feature_values[i] AS feature_value",
+        "entry.bin_condition",
+        f"filter({choices}[i], (choice, n) -> {in_bin}) AS bin_choices",
+        f"round(entry.weight, {explanations.DECIMALS}) AS weight",
+    )
+
+
 def surrogate_sentences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Say in a sentence each how a request's five strongest surrogate features moved its prediction."""
     requests = _Requests(spark, data_dir, model_dir)
@@ -167,13 +201,52 @@ def investor_assessment(
     )
 
 
+@inputs.no_rows_if_failing(
+    "not_empty",
+    schema="request_id BIGINT, previous_level STRING, risk_level STRING, confidence DOUBLE, changed BOOLEAN, "
+    "base_value DOUBLE, impacts ARRAY<DOUBLE>",
+)
+def investor_retrain_rescore(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = INVESTOR_FOREST,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score and explain every request with a retrained forest, and show whose level differs from the published one's.
+
+    The new model is saved in ``investor_model/``, unless ``model_dir`` names one to use without refitting.
+    The records go to ``rescored_requests/``, and invalid requests to ``refused_requests/``.
+    """
+    folder = output_folder(spark, output_dir)
+    requests, retrained = concurrently(
+        spark,
+        lambda: _Requests(spark, data_dir, None, refused_to=folder),
+        lambda: load_classifier(spark, model_dir) if model_dir else fit_on_the_past(spark, data_dir, folder, settings)[1],
+    )
+    earlier = score(requests.classifier, requests.answers, *ANSWERS).withColumnRenamed("risk_level", "previous_level")
+    rescored = retrained.predict(earlier, ("request_id", "previous_level"), [shapley_explainer(retrained)])
+    records = rescored.selectExpr(
+        "request_id",
+        "previous_level",
+        "predicted_level AS risk_level",
+        "confidence",
+        "predicted_level != previous_level AS changed",
+        f"{lookup('predicted_level', dict(zip(retrained.classes, retrained.base_values)))} AS base_value",
+        "impacts",
+    )
+    return write_table(records, f"{folder}/rescored_requests")
+
+
 def _background_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.dated_investors(spark, data_dir).where(IS_TRAIN)
 
 
 def _surrogate_rows(records: DataFrame) -> DataFrame:
     listed = records.selectExpr("request_id", "risk_level", "posexplode(surrogate) AS (place, entry)")
-    return listed.selectExpr("request_id", "risk_level", "place + 1 AS feature_rank", "entry.*")
+    fields = (f"entry.{name}" for name in ("feature", "bin_no", "weight"))
+    return listed.selectExpr("request_id", "risk_level", "place + 1 AS feature_rank", *fields)
 
 
 JOBS = (
@@ -183,7 +256,9 @@ JOBS = (
     explanation_sentences,
     surrogate_background_bins,
     surrogate_top_features,
+    surrogate_conditions,
     surrogate_sentences,
     explainer_agreement,
     investor_assessment,
+    investor_retrain_rescore,
 )

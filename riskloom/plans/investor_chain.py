@@ -11,7 +11,7 @@ from riskloom.operators import survey
 from riskloom.operators.sampling import FOLDS, IS_TRAIN, stratify
 from riskloom.plans import inputs
 from riskloom.plans.investor_labels import LABEL, publish_labels
-from riskloom.plans.investor_models import INVESTOR_FOREST, fit_and_save
+from riskloom.plans.investor_models import INVESTOR_FOREST, TUNING_ROWS, fit_and_save
 from riskloom.plans.model_reports import write_evaluation
 from riskloom.plans.stages import run_stages
 from riskloom.plans.surveys import publish_features, publish_training_table
@@ -34,11 +34,13 @@ def investor_end_to_end(
     stage: str | None = None,
     resume: bool = False,
     grid: Sequence[Settings] = (INVESTOR_FOREST,),
+    tuning_rows: int = TUNING_ROWS,
 ) -> DataFrame:
     """Run the investor chain: cleaned, features, training, labelled, split, model and evaluation.
 
     Each stage writes a layer of ``investor_chain/``. ``stage`` runs just one of them, and ``resume``
-    skips those that an earlier run finished. A ``grid`` of several settings is tuned on the train rows.
+    skips those that an earlier run finished. A ``grid`` of several settings is tuned on the train rows,
+    with forests that learn from about ``tuning_rows`` of them, or with 0 from all.
     Returns every investor's score, label, split and prediction, or no rows while stages are outstanding.
     """
     folder = f"{output_folder(spark, output_dir)}/investor_chain"
@@ -54,6 +56,9 @@ def investor_end_to_end(
         labelled = layer("labelled").selectExpr(*KEY, *ANSWERS, "rule_score", LABEL)
         write_table(stratify(labelled, LABEL, INVESTOR_CLASSES, KEY, folds=FOLDS), f"{folder}/split")
 
+    def fit() -> None:
+        fit_and_save(layer("split").where(IS_TRAIN), KEY, grid, f"{folder}/model", tuning_rows=tuning_rows)
+
     def evaluate() -> None:
         classifier = load_classifier(spark, f"{folder}/model")
         predictions = classifier.predict(layer("split"), (*KEY, "rule_score", LABEL, "data_split"))
@@ -65,7 +70,7 @@ def investor_end_to_end(
         "training": lambda: publish_training_table(layer("features"), f"{folder}/training"),
         "labelled": lambda: publish_labels(layer("training"), f"{folder}/labelled"),
         "split": split,
-        "model": lambda: fit_and_save(layer("split").where(IS_TRAIN), KEY, grid, f"{folder}/model"),
+        "model": fit,
         "evaluation": evaluate,
     }
     finished = run_stages(spark, folder, stages, stage, resume)

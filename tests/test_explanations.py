@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from itertools import combinations
 from statistics import NormalDist
 
@@ -12,6 +13,7 @@ import pytest
 
 from riskloom.errors import MissingInputError
 from riskloom.forest import shapley
+from riskloom.forest.growth import Settings
 from riskloom.forest.trees import Forest
 from riskloom.plans import explanations, explanations_sql, scoring, scoring_sql
 from riskloom.sources import questionnaires
@@ -180,7 +182,7 @@ def test_impacts_add_up_in_a_real_forest_whatever_rows_share_a_batch(small_dir):
     random = np.random.default_rng(8)
     values, classes = random.integers(-1, 8, (50, 24)).astype(float), random.integers(0, 3, 50)
     impacts = shapley.shapley_values(forest, values, classes)
-    gains = forest.votes(values) / len(forest.roots) - shapley.base_values(forest)
+    gains = forest.votes(values) / len(forest.roots) - forest.shares[forest.roots].mean(axis=0)
     np.testing.assert_allclose(impacts.sum(axis=1), gains[np.arange(50), classes], atol=1e-12)
     assert np.array_equal(impacts[17:18], shapley.shapley_values(forest, values[17:18], classes[17:18]))
 
@@ -279,3 +281,28 @@ def test_an_assessment_brings_everything_together(spark, data_dir, top_features,
     records = read_json_records(tmp_path / "assessments")
     assert len(records) + pq.read_table(tmp_path / "refused_requests").num_rows == len(payloads)
     assert records[0].keys() == {"request_id", "prediction", "portfolio", "shapley", "surrogate", "summary"}
+    assert all(entry["feature"] in entry["bin_condition"] for entry in records[0]["surrogate"])
+
+
+def test_conditions_hold_for_the_answer_and_for_just_the_listed_choices(spark, data_dir, surrogates, requests, tmp_path):
+    def holds(condition, value):
+        above, up_to, beyond = re.fullmatch(r"(?:(\S+\.\d\d) < )?\w+ (?:<= (\S+\.\d\d)|> (\S+\.\d\d))", condition).groups()
+        return float(above or beyond or "-inf") < value <= float(up_to or "inf")
+
+    found = explanations.surrogate_conditions(spark, data_dir, str(tmp_path)).toPandas()
+    choices = {field["feature"]: sorted(field["choices"]) for field in read_input(data_dir, "form_fields").to_pylist()}
+    assert len(found) == 10 * len(requests) and len(found.merge(surrogates)) == len(surrogates)
+    for row in found.itertuples():
+        assert row.feature_value == requests[row.request_id][row.feature] and holds(row.bin_condition, row.feature_value)
+        assert list(row.bin_choices) == [text for code, text in enumerate(choices[row.feature]) if holds(row.bin_condition, code)]
+    assert [len(record["conditions"]) for record in read_json_records(tmp_path / "surrogate_conditions")] == [5] * len(requests)
+
+
+def test_a_retrained_forest_is_explained_in_full_and_reused_without_refitting(spark, data_dir, tmp_path):
+    rescored = explanations.investor_retrain_rescore(spark, data_dir, str(tmp_path), settings=Settings(8, 0)).toArrow()
+    earlier = {row["request_id"]: row["risk_level"] for row in run_sql(data_dir, scoring_sql.INVESTOR_RISK_PREDICT).to_pylist()}
+    assert {row["request_id"]: row["previous_level"] for row in rescored.to_pylist()} == earlier
+    for row in rescored.to_pylist():
+        assert row["changed"] == (row["risk_level"] != row["previous_level"]) and len(row["impacts"]) == len(ANSWERS)
+        assert row["base_value"] + sum(row["impacts"]) == pytest.approx(row["confidence"], abs=1e-9)
+    assert_same_rows(explanations.investor_retrain_rescore(spark, data_dir, model_dir=f"{tmp_path}/investor_model"), rescored)

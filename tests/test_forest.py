@@ -8,12 +8,13 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from riskloom.errors import MissingInputError, TooLargeError
+from riskloom.errors import MissingInputError
 from riskloom.forest import blocks, growth, levels, training
 from riskloom.forest.classifier import Classifier
-from riskloom.forest.growth import Layout, Settings
+from riskloom.forest.growth import Bundle, Layout, Settings
 from riskloom.forest.shapley import shapley_explainer
 from riskloom.forest.store import load_classifier, load_codes, save_classifier, save_codes
+from riskloom.forest.surrogate import surrogate_explainer
 from riskloom.forest.training import TrainingSet
 from riskloom.forest.trees import LEAF, Forest
 from riskloom.forest.tuning import cross_validate, settings_grid
@@ -86,12 +87,12 @@ def sampled(rows):
 @pytest.mark.parametrize("seed", range(5))
 def test_the_chosen_split_is_the_best_of_all(seed):
     random = np.random.default_rng(seed)
-    layout, settings = Layout(np.array([1, 2, 9, 30]), 3, seed), Settings(min_leaf_rows=4, min_split_rows=15)
+    layout, least_rows = Layout(np.array([1, 2, 9, 30]), 3, seed), np.array([[4] * 9, [15] * 9])
     bins, labels = random.integers(0, layout.n_bins, (80, 4)), random.integers(0, 3, 80)
     node, weight = random.integers(0, 8, 80), random.integers(1, 3, 80)
     codes, candidates = (bins * 3 + labels[:, None]).astype(layout.code_type), layout.feature_draws[:, :9]
     histogram = growth.count_codes(codes, np.arange(80), node, weight.astype(float), candidates, layout)
-    splits = growth.best_splits(histogram, candidates, layout, settings)
+    splits = growth.best_splits(histogram, candidates, layout, least_rows)
 
     def counts(members):
         return np.bincount(labels[members], weight[members], 3)
@@ -131,13 +132,29 @@ def test_nodes_hold_the_sampled_rows_that_reach_them_and_obey_the_limits(trees,
             assert sum(node["class_counts"]) >= (SETTINGS.min_split_rows if node["feature"] else SETTINGS.min_leaf_rows)
 
 
-def test_dividing_the_work_by_rows_grows_the_same_trees(rows, trees, monkeypatch):
+def test_any_division_of_rows_nodes_and_trees_grows_the_same_trees(rows, trees, monkeypatch):
     monkeypatch.setattr(levels, "SOURCES_PER_SUM", 2)
     monkeypatch.setattr(levels, "NODES_PER_PART", 3)
-    monkeypatch.setattr(training, "MAX_GROWING_NODES", 256)
-    by_rows = training_set(rows.repartition(3, "noise"), max_copy_bytes=0)
-    assert not by_rows.fits_a_task
-    assert_same_rows(by_rows.grow(SETTINGS), trees)
+    monkeypatch.setattr(levels, "SWEEP_SIZE", 500)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(training, "GROUP_NODES", 256)
+    assert_same_rows(training_set(rows.repartition(3, "noise")).grow(SETTINGS), trees)
+
+
+def test_a_tree_larger_than_a_group_grows_on_its_own(prepared, trees, monkeypatch):
+    monkeypatch.setattr(training, "GROUP_NODES", 3)
+    assert_same_rows(prepared.grow(SETTINGS._replace(n_trees=2)), trees.where("tree_id < 2"))
+
+
+@pytest.mark.parametrize("smooth", ["smooth + 100000", "smooth * 1e-9", "IF(smooth = max(smooth) OVER (), 1e300, smooth)"])
+def test_shifting_scaling_or_an_outlier_changes_no_prediction(rows, classifier, smooth):
+    moved = materialize(rows.selectExpr("* EXCEPT (smooth, rating)", f"{smooth} AS smooth", "rating + 1e6 AS rating"))
+    model = Classifier.of_trees(training_set(moved).grow(SETTINGS), FEATURES, CLASSES)
+    assert_same_rows(model.predict(moved, ["id"]), classifier.predict(rows, ["id"]))
+
+
+def test_the_number_of_bins_is_a_setting(rows):
+    assert training_set(rows, max_bins=16).layout.n_bins.tolist() == [16, 7, 17, 16, 1]
 
 
 def test_a_grid_search_scores_as_separate_fits_would(prepared):
@@ -145,10 +162,12 @@ def test_a_grid_search_scores_as_separate_fits_would(prepared):
     scores = cross_validate(prepared, grid, folds=2)
     packed = blocks.unpack(prepared.blocks.toArrow().to_batches(), prepared.layout)
     everything = blocks.Block.joined(block for _, block in packed)
-    for settings, fold_no in product(grid, range(2)):
-        known, unknown = everything.without_fold(fold_no), everything.fold(fold_no)
-        forest = growth.grow(known.codes, known.keys, np.arange(settings.n_trees), prepared.layout, settings)
-        votes = forest.votes(unknown.codes)
+    bundles = [Bundle(range(settings.n_trees), settings, fold_no) for settings, fold_no in product(grid, range(2))]
+    [(_, forest)] = prepared.forests(bundles)
+    roots = np.split(forest.roots, np.cumsum([len(bundle.tree_ids) for bundle in bundles]))
+    for (_, settings, fold_no), own in zip(bundles, roots):
+        unknown = everything.fold(fold_no)
+        votes = sum(forest.shares[leaves] for leaves in forest.leaves(unknown.codes, own))
         leading = votes > votes.max(axis=1, keepdims=True) - 1e-4
         is_right = leading[np.arange(450), unknown.codes[:, 0] % 3]
         n_rows, accuracy = scores[settings][fold_no]
@@ -156,9 +175,12 @@ def test_a_grid_search_scores_as_separate_fits_would(prepared):
         assert np.mean(is_right & (leading.sum(axis=1) == 1)) <= accuracy <= np.mean(is_right)
 
 
-def test_dividing_the_work_by_rows_validates_the_same(rows, prepared):
+def test_validation_does_not_depend_on_the_groups_and_always_scores_whole_folds(prepared, monkeypatch):
     grid = settings_grid(n_trees=(5,), max_depth=(1, 2), min_leaf_rows=(1,), min_split_rows=(2, 250))
-    assert cross_validate(training_set(rows, max_copy_bytes=0), grid, 2) == cross_validate(prepared, grid, 2)
+    together, sampled = cross_validate(prepared, grid, 2), cross_validate(prepared, grid, 2, fit_rows=200)
+    assert sampled != together and {score.n_rows for scores in sampled.values() for score in scores} == {450}
+    monkeypatch.setattr(training, "GROUP_NODES", 32)
+    assert cross_validate(prepared, grid, 2) == together
 
 
 def test_probabilities_are_the_mean_of_the_leaves(spark, trees, classifier):
@@ -181,15 +203,19 @@ def test_out_of_bag_votes_come_from_the_trees_that_never_saw_the_row(rows, trees
     assert any(predicted.n_trees == 0 for predicted in predictions)
 
 
-def test_a_forest_too_large_for_a_task_scores_the_same_by_tiles(rows, trees, classifier, monkeypatch):
-    monkeypatch.setattr("riskloom.forest.classifier.ROWS_PER_TILE", 400)
-    tiled = Classifier.of_trees(trees, FEATURES, CLASSES, nodes_per_task=30)
-    assert_same_rows(tiled.predict(rows, ["id"]), classifier.predict(rows, ["id"]))
-    assert_same_rows(*(model.predict_out_of_bag(rows, ["id"], ["id"]) for model in (tiled, classifier)))
-    for found, expected in zip(tiled.importances(), classifier.importances()):
-        assert found == pytest.approx(expected)
-    with pytest.raises(TooLargeError):
-        shapley_explainer(tiled.forest)
+def test_a_forest_of_several_bundles_scores_and_explains_the_same(rows, trees, classifier, monkeypatch):
+    monkeypatch.setattr("riskloom.forest.classifier.NODES_PER_BUNDLE", 110)
+    bundled = Classifier.of_trees(trees, FEATURES, CLASSES)
+    assert len(bundled.bundles) > 2
+    assert_same_rows(*(model.predict_out_of_bag(rows, ["id"], ["id"]) for model in (bundled, classifier)))
+    found, expected = (
+        model.predict(rows, ["id"], [shapley_explainer(model), surrogate_explainer(model, rows, samples=500)]).toArrow()
+        for model in (bundled, classifier)
+    )
+    assert_same_rows(found, expected)
+    for row in found.to_pylist():
+        base_value = bundled.base_values[CLASSES.index(row["predicted_level"])]
+        assert base_value + sum(row["impacts"]) == pytest.approx(row["confidence"], abs=1e-11)
 
 
 def test_accuracy_and_importances_match_spark_ml(spark, rows):
