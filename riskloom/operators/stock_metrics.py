@@ -13,6 +13,7 @@ UNLABELED = "Unlabeled"
 
 # Stands in for a volatility of 0 when scoring.
 LEAST_VOLATILITY = 1e-9
+SCORE = f"annual_return_pct / IF(annual_volatility_pct = 0, {literal(LEAST_VOLATILITY)}, annual_volatility_pct)"
 
 _ANNUAL_RETURN = f"avg(daily_return) * {TRADING_DAYS_PER_YEAR}"
 _ANNUAL_VOLATILITY = f"stddev_samp(daily_return) * sqrt({TRADING_DAYS_PER_YEAR})"
@@ -35,8 +36,7 @@ def stock_metrics(returns: DataFrame, *attributes: str) -> DataFrame:
         "max_by(close_price, trade_date) AS latest_close",
         "max_by(adj_close, trade_date) AS latest_adj_close",
     )
-    risk = f"IF(annual_volatility_pct = 0, {literal(LEAST_VOLATILITY)}, annual_volatility_pct)"
-    return with_columns(metrics.where("n_rows >= 2"), score=f"annual_return_pct / {risk}")
+    return with_columns(metrics.where("n_rows >= 2"), score=SCORE)
 
 
 def risk_return_points(returns: DataFrame) -> DataFrame:
@@ -50,10 +50,13 @@ def risk_return_points(returns: DataFrame) -> DataFrame:
     )
 
 
-def first_levels(labels: DataFrame) -> DataFrame:
-    """Each labelled stock's earliest ``risk_level``; of one day's reviews, the alphabetically first."""
+def first_levels(labels: DataFrame, *measures: str) -> DataFrame:
+    """Each labelled stock's earliest ``risk_level``; of one day's reviews, the alphabetically first.
+
+    Any ``measures`` are taken over the stock's reviews that gave a level.
+    """
     reviews = labels.where("risk_level IS NOT NULL")
-    return aggregate(reviews, ["stock"], "min(struct(labeled_on, risk_level)).risk_level AS risk_level")
+    return aggregate(reviews, ["stock"], "min(struct(labeled_on, risk_level)).risk_level AS risk_level", *measures)
 
 
 def with_levels(df: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate, local_table
-from riskloom.operators import allocation, clustering, stock_metrics
+from riskloom.operators import allocation, backtest, clustering, stock_metrics
 from riskloom.operators.allocation import DEFAULT_AMOUNT, DEFAULT_LEVEL, LIST_LENGTH
 from riskloom.operators.quality import gate
 from riskloom.plans import inputs
-from riskloom.runtime import materialize, output_folder
-from riskloom.sources.sinks import write_csv_note, write_table
+from riskloom.runtime import concurrently, materialize, materialize_as_table, output_folder
+from riskloom.sources.sinks import write_csv_note, write_json, write_table
 from riskloom.sources.tables import read_table
 from riskloom.vocabulary import BAR_KEY, STOCK_LEVELS
 
@@ -76,6 +76,15 @@ def allocation_totals(
     return allocation.list_totals(inputs.reviewed_metrics(spark, data_dir), amount, length)
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, *, length: int = LIST_LENGTH) -> DataFrame:
+    """Replay every level's buy list at each month end, and set what it then earned beside the level's average.
+
+    A list uses only the bars and reviews known on its ``buy_date``, and is held until the next month end.
+    """
+    allocation.check_order(length=length)
+    return backtest.monthly_lists(inputs.returns(spark, data_dir), read_table(spark, data_dir, "stock_labels"), length)
+
+
 def labeled_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give prices and returns after the warm-up with the level from each stock's first review, if it has one."""
     panel = inputs.training_returns(spark, data_dir).selectExpr(*BAR_KEY, "adj_close", "daily_return")
@@ -113,11 +122,18 @@ def stocks_due_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_cluster_labels(features: DataFrame, path: str) -> DataFrame:
     """Cluster the stocks, and write their feature rows with the label if all checks pass.
 
-    Returns the per-stock metrics with their level. A stock with a single row has no volatility,
-    so it cannot be placed and is left out.
+    Returns the per-stock metrics with their level. A stock with a single row has no volatility, so it
+    cannot be placed: it is set aside and listed in ``<path>_unplaced``. Every other row must get a label.
     """
-    levels = clustering.with_cluster_levels(stock_metrics.stock_metrics(features))
-    labelled = features.join(levels.selectExpr("stock", "risk_level"), "stock")
+    sizes = aggregate(features, ["stock"], "count(*) AS n_rows")
+    levels, unplaced, n_features = concurrently(
+        features.sparkSession,
+        lambda: clustering.with_cluster_levels(stock_metrics.stock_metrics(features)),
+        lambda: materialize_as_table(sizes.where("n_rows = 1")),
+        features.count,
+    )
+    placeable = features.join(unplaced, "stock", "left_anti")
+    labelled = materialize(placeable.join(levels.selectExpr("stock", "risk_level"), "stock", "left"))
     stocks = aggregate(
         labelled,
         ["stock"],
@@ -135,10 +151,12 @@ def publish_cluster_labels(features: DataFrame, path: str) -> DataFrame:
         one_label_per_stock=sum(level.n_mixed for level in found),
         three_labels=len(set(STOCK_LEVELS) - {level.risk_level for level in found}),
         no_duplicate_keys=sum(level.n_repeats for level in found),
+        same_row_count=abs(n_features - unplaced.count() - sum(level.n_rows for level in found)),
     )
     write_table(labelled, path)
-    sizes = sorted((level.risk_level, level.n_rows, level.n_stocks) for level in found)
-    write_csv_note(features.sparkSession, f"{path}_per_level.csv", ("risk_level", "n_rows", "n_stocks"), sizes)
+    write_json(unplaced, f"{path}_unplaced")
+    totals = sorted((level.risk_level, level.n_rows, level.n_stocks) for level in found)
+    write_csv_note(features.sparkSession, f"{path}_per_level.csv", ("risk_level", "n_rows", "n_stocks"), totals)
     return levels
 
 
@@ -156,6 +174,7 @@ JOBS = (
     stock_ranking_metrics,
     stock_recommendations,
     allocation_totals,
+    recommendation_backtest,
     labeled_price_panel,
     stock_label_checks,
     stocks_per_risk_level,

@@ -65,3 +65,31 @@ SELECT name AS risk_level, count(stock) AS n_rows, count(DISTINCT stock) AS n_st
 FROM unnest(['Low Risk', 'Medium Risk', 'High Risk', 'Unlabeled']) AS levels(name)
      LEFT JOIN ({LABELED_PRICE_PANEL}) ON name = coalesce(risk_level, 'Unlabeled')
 GROUP BY name"""
+
+RECOMMENDATION_BACKTEST = f"""
+WITH bars AS ({RETURNS}),
+periods AS (
+    SELECT max(trade_date) AS buy_date, lead(max(trade_date)) OVER (ORDER BY max(trade_date)) AS sell_date
+    FROM bars GROUP BY last_day(trade_date) QUALIFY sell_date IS NOT NULL),
+known AS (
+    SELECT buy_date, sell_date, stock, avg(daily_return) * 252 * 100 AS annual_return_pct,
+           stddev_samp(daily_return) * sqrt(252) * 100 AS volatility, arg_max(adj_close, trade_date) AS bought_at
+    FROM periods JOIN bars ON trade_date <= buy_date WHERE bar_no >= 50
+    GROUP BY buy_date, sell_date, stock HAVING count(*) >= 2 AND max(trade_date) = buy_date),
+levels AS (
+    SELECT buy_date, stock, first(risk_level ORDER BY labeled_on, risk_level) AS risk_level
+    FROM periods JOIN stock_labels ON labeled_on <= buy_date WHERE risk_level IS NOT NULL GROUP BY buy_date, stock),
+sales AS (
+    SELECT buy_date, stock, arg_max(adj_close, trade_date) AS sold_at
+    FROM periods JOIN bars ON trade_date <= sell_date GROUP BY buy_date, stock),
+competitors AS (
+    SELECT *, annual_return_pct / IF(volatility = 0, 1e-9, volatility) AS score,
+           (sold_at / bought_at - 1) * 100 AS realised_return_pct
+    FROM known JOIN levels USING (buy_date, stock) JOIN sales USING (buy_date, stock)),
+ranked AS (
+    SELECT *, (row_number() OVER (PARTITION BY buy_date, risk_level ORDER BY score DESC, stock))::INT AS stock_rank,
+           avg(realised_return_pct) OVER (PARTITION BY buy_date, risk_level) AS level_return_pct
+    FROM competitors)
+SELECT buy_date, sell_date, risk_level, stock_rank, stock, score, annual_return_pct, realised_return_pct,
+       avg(realised_return_pct) OVER (PARTITION BY buy_date, risk_level) AS list_return_pct, level_return_pct
+FROM ranked WHERE stock_rank <= 5"""
