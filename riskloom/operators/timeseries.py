@@ -11,8 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, with_columns
-from riskloom.functions.sql import literal
+from riskloom.frames import with_columns
 from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
 
 # Window lengths in bars.
@@ -27,6 +26,7 @@ INDICATORS = (
     *(f"ema_{span}" for span in EMA_SPANS),
     "rolling_volatility",
 )
+WINDOWED = (*(f"sma_{window}" for window in SMA_WINDOWS), "rolling_volatility")
 CALENDAR_FEATURES = {
     "trade_month": "month(trade_date)",
     "trade_quarter": "quarter(trade_date)",
@@ -34,8 +34,12 @@ CALENDAR_FEATURES = {
 }
 PRICE_FEATURES = (*PRICE_VALUES, *INDICATORS, *CALENDAR_FEATURES)
 
-# True from the first bar at which every window is full.
-IS_WARMED_UP = f"bar_no >= {max(*SMA_WINDOWS, VOLATILITY_WINDOW + 1)}"
+# The first bar at which every window is full.
+WARM_UP_BARS = max(*SMA_WINDOWS, VOLATILITY_WINDOW + 1)
+IS_WARMED_UP = f"bar_no >= {WARM_UP_BARS}"
+
+# All that a bar hands on to later ones, beyond the prices within their windows.
+STATE = ("bar_no", *(f"ema_{span}" for span in EMA_SPANS))
 
 BY_DATE = "PARTITION BY stock ORDER BY trade_date"
 
@@ -67,13 +71,17 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     The exponential averages are recursive, which no window function is, so the sorted bars pass
     through Arrow. The other indicators ride along, since a sliding frame would add up its whole
     window again for every row. Each stock's rows come out together and in date order.
+
+    A stock's bars may begin in mid-history if they have ``resumed``, a struct of the ``STATE`` at the first
+    of them. Numbers and exponential averages then go on from there, while the windows fill anew.
     """
 
     def add_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stocks in _whole_stocks(batches):
             bar_no = _bar_numbers(stocks["stock"])
-            values = _indicators(stocks["adj_close"].to_numpy(), bar_no)
-            columns = [*stocks.columns, bar_no, *(pa.array(column, from_pandas=True) for column in values)]
+            first_no, *first_averages = _resumed_state(stocks)
+            values = _indicators(stocks["adj_close"].to_numpy(), bar_no, first_averages)
+            columns = [*stocks.columns, bar_no + first_no - 1, *(pa.array(column, from_pandas=True) for column in values)]
             yield pa.record_batch(columns, [*stocks.schema.names, "bar_no", *INDICATORS])
 
     schema = ", ".join([bars.schema.toDDL(), "bar_no BIGINT", *(f"{name} DOUBLE" for name in INDICATORS)])
@@ -87,34 +95,12 @@ def price_features(bars: DataFrame) -> DataFrame:
     return warm.selectExpr("* EXCEPT (bar_no)", *calendar)
 
 
-def latest_indicators(bars: DataFrame) -> DataFrame:
-    """Per stock its number of bars, and the price, return, trends and volatility of its last bar.
-
-    Only one row per stock is wanted, so plain aggregates over each bar's age do all the work.
-    """
-    backwards = "(PARTITION BY stock ORDER BY trade_date DESC)"
-    aged = with_columns(bars, age=f"row_number() OVER {backwards} - 1", previous=f"lead(adj_close) OVER {backwards}")
-    daily_return = "try_divide(adj_close, previous) - 1"
-
-    def recent(function: str, value: str, window: int) -> str:
-        values = f"IF(age < {window}, {value}, NULL)"
-        return f"IF(count({values}) = {window}, {function}({values}), NULL)"
-
-    def exponential(span: int) -> str:
-        share = _smoothing(span)
-        return f"sum(IF(previous IS NULL, 1, {literal(share)}) * pow({literal(1 - share)}, age) * adj_close)"
-
-    return aggregate(
-        aged,
-        ["stock"],
-        "count(*) AS n_bars",
-        "max(trade_date) AS trade_date",
-        "min_by(adj_close, age) AS adj_close",
-        f"min_by({daily_return}, age) AS daily_return",
-        *(f"{recent('avg', 'adj_close', window)} AS sma_{window}" for window in SMA_WINDOWS),
-        *(f"{exponential(span)} AS ema_{span}" for span in EMA_SPANS),
-        f"{recent('stddev_samp', daily_return, VOLATILITY_WINDOW)} AS rolling_volatility",
-    )
+def _resumed_state(stocks: pa.RecordBatch) -> list[np.ndarray]:
+    """The ``STATE`` at a stock's first bar: the given one, or else bar 1 with its own price as the averages."""
+    state = [pa.repeat(1, len(stocks)), *[stocks["adj_close"]] * len(EMA_SPANS)]
+    if "resumed" in stocks.schema.names:
+        state = [pc.coalesce(pc.struct_field(stocks["resumed"], name), fresh) for name, fresh in zip(STATE, state)]
+    return [column.to_numpy() for column in state]
 
 
 def _smoothing(span: int) -> float:
@@ -139,7 +125,7 @@ def _bar_numbers(stocks: pa.Array) -> np.ndarray:
     return np.arange(1, len(stocks) + 1) - (ends - lengths).repeat(lengths)
 
 
-def _indicators(prices: np.ndarray, bar_no: np.ndarray) -> list[np.ndarray]:
+def _indicators(prices: np.ndarray, bar_no: np.ndarray, first_averages: list[np.ndarray]) -> list[np.ndarray]:
     """The ``INDICATORS`` of several stocks laid end to end; NaN where one would reach into the stock before."""
 
     def mean_of_last(window: int, values: np.ndarray) -> np.ndarray:
@@ -153,14 +139,14 @@ def _indicators(prices: np.ndarray, bar_no: np.ndarray) -> list[np.ndarray]:
         returns,
         np.log(growth),
         *(mean_of_last(window, prices) for window in SMA_WINDOWS),
-        *(_exponential_average(prices, bar_no, _smoothing(span)) for span in EMA_SPANS),
+        *(_exponential_average(prices, bar_no, *pair) for pair in zip(map(_smoothing, EMA_SPANS), first_averages)),
         np.sqrt(squares / (VOLATILITY_WINDOW - 1)),
     ]
 
 
-def _exponential_average(prices: np.ndarray, bar_no: np.ndarray, share: float) -> np.ndarray:
-    """``e = share * p + (1 - share) * e`` from each stock's first price. Every step doubles the bars covered."""
-    average, covered = np.where(bar_no == 1, prices, share * prices), 1
+def _exponential_average(prices: np.ndarray, bar_no: np.ndarray, share: float, first: np.ndarray) -> np.ndarray:
+    """``e = share * p + (1 - share) * e`` from each stock's ``first``. Every step doubles the bars covered."""
+    average, covered = np.where(bar_no == 1, first, share * prices), 1
     while covered < bar_no.max():
         average[covered:] += np.where(bar_no[covered:] > covered, (1 - share) ** covered * average[:-covered], 0)
         covered *= 2

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import aggregate, with_columns
+from riskloom.frames import aggregate
 from riskloom.operators import bars, timeseries
-from riskloom.operators.timeseries import BY_DATE, INDICATORS
+from riskloom.operators.timeseries import INDICATORS
 from riskloom.plans import inputs
-from riskloom.runtime import materialize_as_table, output_folder, spread
+from riskloom.runtime import materialize, output_folder, spread
+from riskloom.sources.close_history import CloseHistory, as_stretches, latest_stretches
 from riskloom.sources.price_files import downloaded_bars
 from riskloom.sources.tables import PRICE_COLUMNS, read_table
 from riskloom.sources.upsert_table import UpsertTable
@@ -15,6 +16,8 @@ from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
 # The first load of the feature store takes the bars that were received before this instant.
 FIRST_LOAD_UNTIL = "2025-12-01 00:00:00Z"
 
+_VALUES = f"struct({', '.join(PRICE_VALUES)})"
+
 
 def price_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean feed in ``price_history/``, then merge all downloads into it, newer ones winning.
@@ -22,17 +25,17 @@ def price_history_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     ``outcome`` compares each merged bar with the feed's: inserted, updated, unchanged or kept.
     """
     history = PriceHistory(spark, f"{output_folder(spark, output_dir)}/price_history")
-    stored = history.add_bars(inputs.clean_bars(spark, data_dir))
+    stored = materialize(inputs.clean_bars(spark, data_dir))
+    history.add_bars(stored)
     history.merge_downloads(read_table(spark, data_dir, "price_downloads"))
 
-    values = f"struct({', '.join(PRICE_VALUES)})"
-    compared = history.read().join(stored.selectExpr(*BAR_KEY, f"{values} AS stored"), list(BAR_KEY), "left")
+    compared = history.read().join(stored.selectExpr(*BAR_KEY, f"{_VALUES} AS stored"), list(BAR_KEY), "left")
     return compared.selectExpr(
         *BAR_KEY,
         *PRICE_VALUES,
         "download_id",
         f"""CASE WHEN download_id IS NULL THEN 'kept' WHEN stored IS NULL THEN 'inserted'
-            WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END AS outcome""",
+            WHEN stored = {_VALUES} THEN 'unchanged' ELSE 'updated' END AS outcome""",
     )
 
 
@@ -56,49 +59,48 @@ class PriceHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"stock STRING, trade_date DATE, {PRICE_COLUMNS}, download_id BIGINT, fetched_at TIMESTAMP"
-        self._table = UpsertTable(spark, path, schema, _newest_download)
+        self._table = UpsertTable(spark, path, schema, _newest_download, dated_by="trade_date")
 
-    def add_bars(self, clean_bars: DataFrame) -> DataFrame:
-        """Store bars of the feed, and return them as stored."""
-        return self._table.upsert(clean_bars.selectExpr(*BAR_KEY, *PRICE_VALUES))
+    def add_bars(self, clean_bars: DataFrame) -> None:
+        """Store the bars of the feed that are new, or that differ from the feed's stored bar."""
+        wins = f"known.download_id IS NULL AND known.values != {_VALUES}"
+        self._store(clean_bars.selectExpr(*BAR_KEY, *PRICE_VALUES), wins)
 
     def merge_downloads(self, downloads: DataFrame) -> None:
-        """Clean raw downloads and upsert their bars. Merging the same ones again changes nothing."""
-        self._table.upsert(_newest_download(downloaded_bars(spread(downloads, "download_id"), "fetched_at")))
+        """Clean raw downloads and store the bars that win. Merging the same ones again stores nothing."""
+        offered = materialize(_newest_download(downloaded_bars(spread(downloads, "download_id"), "fetched_at")))
+        self._store(offered, "struct(fetched_at, download_id) > struct(known.fetched_at, known.download_id)")
 
     def read(self) -> DataFrame:
         """The current bars. Those from the feed have no ``download_id``."""
         return self._table.read()
 
+    def _store(self, offered: DataFrame, wins: str) -> None:
+        known = f"struct(fetched_at, download_id, {_VALUES} AS values)"
+        self._table.upsert(_news(offered, self._table, known, wins))
+
 
 class FeatureStore:
     """The price indicators of a feed that arrives in loads, with bars of any age in each.
 
     A bar affects its own stock from its own date on. So a load rewrites just that stretch of
-    each stock that it changes, and touches no other stock.
+    each stock that it changes, reads at most a hundred bars before it, and touches no other stock.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._bars = UpsertTable(
-            spark,
-            f"{path}/bars",
-            "stock STRING, trade_date DATE, bar_id BIGINT, adj_close DOUBLE",
-            lambda versions: bars.first_sent(versions, "max(batch_no) AS batch_no"),
-        )
+        self._history = CloseHistory(spark, path)
         indicators = ", ".join(f"{name} DOUBLE" for name in INDICATORS)
         self._features = UpsertTable(
             spark,
             f"{path}/features",
             f"stock STRING, trade_date DATE, {indicators}, refreshed BOOLEAN, is_marker BOOLEAN",
-            _latest_stretches,
+            latest_stretches,
         )
 
     def load(self, feed: DataFrame) -> None:
         """Take in rows of the feed. Rows that were loaded before change nothing."""
-        known = self._bars.read(matching=feed.select("stock").distinct()).selectExpr(*BAR_KEY, "bar_id AS known_id")
-        offered = bars.clean_bars(feed).join(known, list(BAR_KEY), "left")
-        changes = offered.where("known_id IS NULL OR bar_id < known_id")
-        self._bars.upsert(changes.selectExpr(*BAR_KEY, "bar_id", "adj_close"))
+        offered, closes = materialize(bars.clean_bars(feed).select(*BAR_KEY, "bar_id", "adj_close")), self._history.closes
+        closes.upsert(_news(offered, closes, "bar_id", "bar_id < known"))
         self._refresh()
 
     def read(self) -> DataFrame:
@@ -107,15 +109,19 @@ class FeatureStore:
 
     def _refresh(self) -> None:
         """Catch up with every stored change of bars, including those of a load that stopped halfway."""
-        changed = self._bars.versions().where(f"batch_no > {self._features.last_batch_no}")
-        starts = materialize_as_table(aggregate(changed, ["stock"], "min(trade_date) AS change_date"))
-        histories = bars.priced(self._bars.read(matching=starts.select("stock")))
-        rebuilt = timeseries.with_indicators(histories).where(timeseries.IS_WARMED_UP).join(starts, "stock")
-        rows = rebuilt.where("trade_date >= change_date").selectExpr(
-            *BAR_KEY, *INDICATORS, f"{self._features.last_batch_no >= 0} AS refreshed", "false AS is_marker"
-        )
-        markers = starts.selectExpr("stock", "change_date AS trade_date", "true AS is_marker")
-        self._features.upsert(rows.unionByName(markers, allowMissingColumns=True), self._bars.last_batch_no)
+        closes, caught_up_to = self._history.closes, self._features.last_batch_no
+        changes, rebuilt = self._history.recompute(closes.versions(after_batch=caught_up_to), closes.last_batch_no)
+        affected = rebuilt.where(timeseries.IS_WARMED_UP).where("trade_date >= change_date")
+        rows = affected.selectExpr(*BAR_KEY, *INDICATORS, f"{caught_up_to >= 0} AS refreshed")
+        self._features.upsert(as_stretches(rows, changes), closes.last_batch_no)
+
+
+def _news(offered: DataFrame, table: UpsertTable, known: str, wins: str) -> DataFrame:
+    """The offered bars that the table lacks, or that win against what is ``known`` of its bar. No older date is read."""
+    (since,) = offered.selectExpr("coalesce(min(trade_date), DATE'9999-12-31')").first()
+    stored = table.read(matching=offered.select("stock").distinct(), since=since)
+    compared = offered.join(stored.selectExpr(*BAR_KEY, f"{known} AS known"), list(BAR_KEY), "left")
+    return compared.where(f"known IS NULL OR {wins}").drop("known")
 
 
 def _newest_download(versions: DataFrame) -> DataFrame:
@@ -125,10 +131,4 @@ def _newest_download(versions: DataFrame) -> DataFrame:
     return newest.selectExpr(*BAR_KEY, "bar.*")
 
 
-def _latest_stretches(versions: DataFrame) -> DataFrame:
-    """A load's marker voids the stock's older rows from the marker's date on, whether or not new rows replace them."""
-    dated = with_columns(versions, current_batch=f"max(batch_no) OVER ({BY_DATE})")
-    return dated.where("batch_no = current_batch AND NOT is_marker").drop("current_batch")
-
-
 JOBS = (price_history_merge, price_features_incremental)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import OccupiedError
@@ -26,6 +26,10 @@ class TaskFolder:
             stream.write(content)
         self._file_system.move(draft, f"{self._root}/{name}")
 
+    def file_names(self) -> list[str]:
+        """The sorted names of the folder's files, empty and hidden ones included."""
+        return sorted(info.base_name for info in self._file_system.get_file_info(FileSelector(self._root)) if info.is_file)
+
     def read(self, name: str) -> bytes:
         """The content of a file."""
         with self._file_system.open_input_stream(f"{self._root}/{name}") as stream:
@@ -57,6 +61,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the file does: its size and its time of writing."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -1,11 +1,12 @@
 """A Parquet table that takes batches of upserts without being rewritten each time."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.frames import no_rows
+from riskloom.frames import no_rows, with_columns
 from riskloom.sources import storage
 from riskloom.sources.sinks import write_table
 
@@ -25,6 +26,10 @@ class UpsertTable:
     ``merge`` reduces the stored versions of each key to the current row. It gets and returns the
     columns of ``schema`` plus ``batch_no``, and must treat its own output like any other version.
     Without it, rows are only ever added. One writer at a time may use a table.
+
+    ``dated_by`` names a date that is part of the key. Such a table is partitioned by its year: a read
+    from some date on opens no earlier year, and a snapshot rewrites only the years that have changed.
+    Its ``merge`` must keep a row for every key.
     """
 
     def __init__(
@@ -33,39 +38,40 @@ class UpsertTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+        dated_by: str | None = None,
     ):
-        self._spark, self._path, self._merge = spark, path, merge
+        self._spark, self._path, self._merge, self._dated_by = spark, path, merge, dated_by
         self._schema = f"{schema}, batch_no BIGINT"
-        self._live: list[str] = []
-        for name in reversed(storage.list_names(spark, path)):
+        self.last_batch_no, self._batches_since_snapshot = -1, 0
+        # For each partition, the folders that count: its latest snapshot and the changes since.
+        self._live: dict[str, list[str]] = {}
+        for name in storage.list_names(spark, path):
             if storage.exists(spark, f"{path}/{name}/_SUCCESS"):
-                self._live.insert(0, name)
-                if name.endswith(_SNAPSHOT):
-                    break
-
-    @property
-    def last_batch_no(self) -> int:
-        """The number of the last stored batch, -1 for a new table."""
-        return int(self._live[-1].partition("-")[0]) if self._live else -1
+                self._admit(name)
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
-        """Store a batch, by default under the next number, and return it as stored."""
+        """Store a batch, by default under the number after ``last_batch_no``, and return it as stored."""
         batch_no = self.last_batch_no + 1 if batch_no is None else batch_no
         name = _folder_name(batch_no, _CHANGES)
         if batch_no > self.last_batch_no:
-            if sum(folder.endswith(_CHANGES) for folder in self._live) >= SNAPSHOT_EVERY:
+            if self._batches_since_snapshot >= SNAPSHOT_EVERY:
                 self._take_snapshot()
-            write_table(rows.selectExpr("*", f"{batch_no}L AS batch_no"), f"{self._path}/{name}")
-            self._live.append(name)
-        return self._scan([name]).drop("batch_no")
-
-    def versions(self) -> DataFrame:
-        """Every stored version of every key, with its ``batch_no``."""
-        return self._scan(self._live) if self._live else no_rows(self._spark, self._schema)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a table of key columns, only those that it lists."""
-        versions = self.versions()
+            self._write(rows.selectExpr("*", f"{batch_no}L AS batch_no"), name)
+        return self._scan({partition: [name] for partition in self._partitions_of(name)}).drop("batch_no")
+
+    def versions(self, since: date | None = None, after_batch: int = -1) -> DataFrame:
+        """The stored versions with their ``batch_no``: all, or those dated from ``since`` on, or those of later batches."""
+        wanted = {
+            partition: [name for name in names if _batch_no(name) > after_batch]
+            for partition, names in self._live.items()
+            if not since or int(partition.removeprefix("year=")) >= since.year
+        }
+        versions = self._scan(wanted).where(f"batch_no > {after_batch}")
+        return versions.where(F.col(self._dated_by) >= since) if since else versions
+
+    def read(self, matching: DataFrame | None = None, since: date | None = None) -> DataFrame:
+        """The current rows: all, or those that the key columns in ``matching`` list, or those dated from ``since`` on."""
+        versions = self.versions(since)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
         return self._merge(versions).drop("batch_no")
@@ -83,16 +89,37 @@ class UpsertTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced. They are kept for readers that may still use them."""
-        names = storage.list_names(self._spark, self._path)
-        return [f"{self._path}/{name}" for name in names if self._live and name < self._live[0]]
+        live, names = set().union(*self._live.values()), storage.list_names(self._spark, self._path)
+        return [f"{self._path}/{name}" for name in names if name not in live and _batch_no(name) < self.last_batch_no]
 
     def _take_snapshot(self) -> None:
-        name = _folder_name(self.last_batch_no, _SNAPSHOT)
-        write_table(self._merge(self.versions()), f"{self._path}/{name}")
-        self._live = [name]
+        changed = {partition: names for partition, names in self._live.items() if names[-1].endswith(_CHANGES)}
+        self._write(self._merge(self._scan(changed)), _folder_name(self.last_batch_no, _SNAPSHOT))
+
+    def _write(self, versions: DataFrame, name: str) -> None:
+        years = {"year": f"year({self._dated_by})"} if self._dated_by else {}
+        write_table(with_columns(versions, **years), f"{self._path}/{name}", *years)
+        self._admit(name)
+
+    def _admit(self, name: str) -> None:
+        is_snapshot = name.endswith(_SNAPSHOT)
+        self.last_batch_no = _batch_no(name)
+        self._batches_since_snapshot = 0 if is_snapshot else self._batches_since_snapshot + 1
+        for partition in self._partitions_of(name):
+            self._live[partition] = [name] if is_snapshot else [*self._live.get(partition, []), name]
+
+    def _partitions_of(self, name: str) -> list[str]:
+        if not self._dated_by:
+            return [""]
+        return [entry for entry in storage.list_names(self._spark, f"{self._path}/{name}") if entry.startswith("year=")]
+
+    def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self._path}/{name}/{partition}" for partition, names in folders.items() for name in names]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{name}" for name in names))
+def _batch_no(name: str) -> int:
+    return int(name.partition("-")[0])
 
 
 def _folder_name(batch_no: int, kind: str) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.frames import aggregate, with_columns
 from riskloom.operators import bars, timeseries
 from riskloom.runtime import concurrently, output_folder
+from riskloom.sources.close_history import CloseHistory
 from riskloom.sources.tables import PRICE_COLUMNS, SCHEMAS
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming.runner import catch_up
@@ -58,27 +59,23 @@ class LatestFeatures:
     """``latest`` holds a row per stock.
 
     A late bar can change every figure after it, so the closes are kept too, and a batch
-    recomputes the stocks that it touches from their own histories.
+    recomputes the stocks that it touches, from shortly before its earliest bar for each.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._closes = UpsertTable(
-            spark,
-            f"{folder}/closes",
-            "stock STRING, trade_date DATE, bar_id BIGINT, adj_close DOUBLE",
-            lambda versions: bars.first_sent(versions, _LAST_BATCH),
-        )
+        self._history = CloseHistory(spark, folder)
         values = ", ".join(f"{name} DOUBLE" for name in _LATEST_VALUES)
         schema = f"stock STRING, n_bars BIGINT, trade_date DATE, {values}"
         self.latest = UpsertTable(spark, f"{folder}/latest", schema, _newest_with_bars)
 
     def consume(self, feed: DataFrame, batch_no: int) -> None:
         """Take in one micro-batch of the feed."""
-        closes = self._closes.upsert(bars.clean_bars(feed).selectExpr(*BAR_KEY, "bar_id", "adj_close"), batch_no)
-        touched = closes.select("stock").distinct()
-        current = timeseries.latest_indicators(bars.priced(self._closes.read(matching=touched)))
+        offered = bars.clean_bars(feed).selectExpr(*BAR_KEY, "bar_id", "adj_close")
+        touched, rows = self._history.recompute(self._history.closes.upsert(offered, batch_no), batch_no)
+        last_bar = f"max(struct(bar_no AS n_bars, trade_date, {', '.join(_LATEST_VALUES)})) AS bar"
+        current = aggregate(rows, ["stock"], last_bar).selectExpr("stock", "bar.*")
         # A correction can take a stock's only priced bar away. Its row without bars then replaces the old one.
-        without_bars = with_columns(touched, n_bars="0L")
+        without_bars = touched.selectExpr("stock", "0L AS n_bars")
         self.latest.upsert(current.unionByName(without_bars, allowMissingColumns=True), batch_no)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources import storage
-from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import SCHEMAS, read_table, table_path
 
 # A backlog is worked off in about this many micro-batches, unless they would exceed the file limit.
@@ -32,14 +31,25 @@ def catch_up(spark: SparkSession, data_dir: str, table: str, consume: Consumer,
     """Feed ``consume`` every file of an input table that earlier runs with this folder have not seen.
 
     A table that keeps growing is a folder to which files are added. Spark's file stream advances
-    by whole files, so a table that is a single file is cut into pieces when it is first seen.
+    by whole files, so the rows of a table that is a single file are passed on in pieces: all of them
+    at first, and the added ones whenever the file has changed.
     """
     source = table_path(spark, data_dir, table)
     if storage.is_file(spark, source):
-        source = f"{folder}/arrivals"
-        if not storage.exists(spark, f"{source}/_SUCCESS"):
-            write_table(read_table(spark, data_dir, table).repartition(PIECES_OF_A_SINGLE_FILE), source)
+        source = _pass_on_new_rows(read_table(spark, data_dir, table), source, f"{folder}/arrivals")
     n_files = storage.count_entries(spark, source, "[!_.]*")
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(n_files / BATCHES)))
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     start(stream, consume, folder).awaitTermination()
+
+
+def _pass_on_new_rows(rows: DataFrame, file: str, arrivals: str) -> str:
+    """Add to ``arrivals`` the rows of the file that it lacks. That also mends an attempt that stopped halfway."""
+    spark = rows.sparkSession
+    note, version = f"{arrivals}/_source", f"{file}: {storage.version_of(spark, file)}"
+    if storage.read_note(spark, note) != version:
+        if storage.exists(spark, arrivals):
+            rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(arrivals))
+        rows.repartition(PIECES_OF_A_SINGLE_FILE).write.mode("append").parquet(arrivals)
+        storage.write_note(spark, note, version)
+    return arrivals

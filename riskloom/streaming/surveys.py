@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate, with_columns
-from riskloom.runtime import concurrently, output_folder, spread
+from riskloom.runtime import concurrently, materialize, output_folder, spread
 from riskloom.sources import survey_files
 from riskloom.sources.tables import TEXT_ANSWER_COLUMNS
 from riskloom.sources.upsert_table import UpsertTable
@@ -36,10 +36,9 @@ class SurveyIntake:
 
     def consume(self, uploads: DataFrame, batch_no: int) -> None:
         """Merge one micro-batch of uploads."""
-        files = survey_files.split_survey_files(with_columns(uploads, text="body"))
+        files = materialize(survey_files.split_survey_files(with_columns(spread(uploads, "file_id"), text="body")))
         skipped = files.where("NOT accepted").selectExpr("file_id", "missing_answers", "text AS body")
-        shared_out = survey_files.split_survey_files(spread(uploads, "file_id"))
-        records = _first_uploads(survey_files.records_of(shared_out, "uploaded_at", "file_id"))
+        records = _first_uploads(survey_files.records_of(files, "uploaded_at", "file_id"))
         concurrently(
             uploads.sparkSession,
             lambda: self.records.upsert(records, batch_no),

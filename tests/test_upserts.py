@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from riskloom.frames import aggregate, local_table
 from riskloom.operators import bars
 from riskloom.plans import prices_sql
-from riskloom.plans.price_history import FeatureStore, PriceHistory
+from riskloom.plans.price_history import FeatureStore, PriceHistory, price_history_merge
 from riskloom.sources.tables import SCHEMAS
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming import predictions, prices, results_sql, runner, scoring, surveys
@@ -146,32 +146,68 @@ def test_a_running_stream_keeps_its_table_current_after_every_file(spark, tmp_pa
     ("job", "table", "statement", "fails_at"),
     [
         (prices.price_bars_stream, "price_bars", results_sql.LIVE_PRICES, "received_at"),
+        (prices.latest_features_stream, "price_bars", results_sql.LATEST_FEATURES, "n_bars"),
+        (surveys.survey_files_stream, "survey_files", results_sql.NEW_RECORDS_PER_FILE, "n_records"),
         (scoring.scoring_requests_stream, "scoring_requests", results_sql.ANSWERED_REQUESTS, "verdict"),
+        (predictions.investor_profile_upsert, "prediction_log", results_sql.INVESTOR_PROFILES, "investor_id"),
         (predictions.prediction_monitor_stream, "prediction_log", results_sql.DAILY_MODEL_FIGURES, "n_invalid"),
     ],
-    ids=["prices", "scoring", "monitor"],
+    ids=["prices", "features", "surveys", "scoring", "profiles", "monitor"],
 )
-def test_a_stream_that_stops_within_a_batch_resumes_exactly(
+def test_a_stream_that_stops_within_a_batch_resumes_exactly_on_a_grown_file(
     spark, small_dir, tmp_path, monkeypatch, job, table, statement, fails_at
 ):
     fixed = {name: read_input(small_dir, name) for name in ("forest_trees", "form_fields", "profile_rules")}
-    data_dir, output = write_tables(tmp_path / "in", **fixed), str(tmp_path / "out")
     rows = read_input(small_dir, table)
     rows = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
-    source, third = tmp_path / "in" / f"{table}.parquet", len(rows) // 3
-    source.mkdir()
-    pq.write_table(rows[: 2 * third], source / "first.parquet")
-
-    upsert = UpsertTable.upsert
+    data_dir, output = write_tables(tmp_path / "in", **fixed, **{table: rows[: len(rows) // 2]}), str(tmp_path / "out")
+    upsert, stored = UpsertTable.upsert, set()
 
-    def fail_for_one_table(self, batch, batch_no=None):
-        if fails_at in batch.columns:
+    def fail_in_the_second_batch(self, batch, batch_no=None):
+        if batch_no == 1 and fails_at in batch.columns:
             raise OSError("the storage went away")
+        stored.add(batch_no)
         return upsert(self, batch, batch_no)
 
+    monkeypatch.setattr(runner, "BATCHES", 2)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="storage went away"):
-        patched.setattr(UpsertTable, "upsert", fail_for_one_table)
+        patched.setattr(UpsertTable, "upsert", fail_in_the_second_batch)
         job(spark, data_dir, output)
 
-    pq.write_table(rows[third:], source / "overlapping.parquet")
+    write_tables(tmp_path / "in", **{table: rows})
+    assert 0 in stored
     assert_same_rows(job(spark, data_dir, output), run_sql(small_dir, statement))
+
+
+def test_a_backlog_of_files_comes_in_several_batches_and_none_comes_twice(spark, tmp_path):
+    (source := tmp_path / "price_bars.parquet").mkdir()
+    sizes = []
+    for days in (range(6), range(6, 7)):
+        for day in days:
+            pq.write_table(as_arrow("price_bars", [bar("A", day, 1.0)]), source / f"{day}.parquet")
+        runner.catch_up(spark, str(tmp_path), "price_bars", lambda rows, _: sizes.append(rows.count()), f"{tmp_path}/out")
+    assert sizes == [2, 2, 2, 1]
+
+
+def test_a_repeated_merge_stores_no_rows(spark, small_dir, tmp_path):
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    first, n_stored = price_history_merge(spark, small_dir, str(tmp_path)).toArrow(), stored_rows()
+    assert_same_rows(price_history_merge(spark, small_dir, str(tmp_path)), first)
+    assert stored_rows() == n_stored
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
+def test_a_day_of_bars_neither_reads_nor_rewrites_old_years(spark, tmp_path):
+    old = history("A", walk(900, 1), first_day=-900) + history("B", walk(700, 2), first_day=-700)
+    late, days = [bar("A", -600, 9.0, bar_id=1), bar("B", -701, 9.0)], [[bar(s, n, 99.0) for s in "ABC"] for n in range(3)]
+    for rows in (old, late, days[0]):
+        FeatureStore(spark, str(tmp_path)).load(frame(spark, "price_bars", rows))
+    # The closes of earlier years are corrupted on purpose, so that any look at them would fail.
+    assert [path.write_bytes(b"gone") for path in tmp_path.glob("closes/*/year=202[34]/*.parquet")]
+    for rows in days[1:]:
+        FeatureStore(spark, str(tmp_path)).load(frame(spark, "price_bars", rows))
+    stored = FeatureStore(spark, str(tmp_path)).read().drop("refreshed")
+    everything = as_arrow("price_bars", sum(days, old + late))
+    assert_same_rows(stored, run_sql(str(tmp_path), prices_sql.PRICE_FEATURES, price_bars=everything).select(stored.columns))
