@@ -18,12 +18,13 @@ from riskloom.functions.sql import array_of, quoted, rows_of
 from riskloom.runtime import materialize
 
 BLOCK_STOCKS = 512
+PAIRS_SCHEMA = "stock STRING, peer STRING, n_dates BIGINT, correlation DOUBLE"
 
 # A variance that is less than this share of its sum of squares has lost too many digits.
 _RELIABLE_VARIANCE = 1e-5
 
 
-class _Tile(NamedTuple):
+class Tile(NamedTuple):
     """Shared dates and correlations of ``left`` stocks (rows) with ``right`` stocks (columns); NaN if undefined."""
 
     left: pa.ChunkedArray
@@ -32,9 +33,6 @@ class _Tile(NamedTuple):
     correlation: np.ndarray
     on_diagonal: bool
 
-    def mirrored(self) -> "_Tile":
-        return _Tile(self.right, self.left, self.n_dates.T, self.correlation.T, self.on_diagonal)
-
     def pairs(self, wanted: np.ndarray) -> pa.Table:
         rows, columns = np.nonzero(wanted)
         return pa.table(
@@ -50,7 +48,7 @@ class _Tile(NamedTuple):
 def price_correlations(bars: DataFrame, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
     """The correlation of ``adj_close`` for every two stocks that share a date; null if either is constant then."""
 
-    def shared(tile: _Tile) -> pa.Table:
+    def shared(tile: Tile) -> pa.Table:
         overlapping = tile.n_dates > 0
         return tile.pairs(np.triu(overlapping, 1) if tile.on_diagonal else overlapping)
 
@@ -59,32 +57,6 @@ def price_correlations(bars: DataFrame, block_stocks: int = BLOCK_STOCKS) -> Dat
     )
 
 
-def correlated_peers(
-    bars: DataFrame, peers: int = 5, min_dates: int = 30, block_stocks: int = BLOCK_STOCKS
-) -> DataFrame:
-    """Each stock's most correlated peers among those that share ``min_dates`` dates with it.
-
-    The matrix never exists: a tile hands on only each stock's best peers within it, and the
-    best overall are necessarily among those.
-    """
-
-    def best_per_row(tile: _Tile) -> pa.Table:
-        comparable = (tile.n_dates >= min_dates) & ~np.isnan(tile.correlation)
-        if tile.on_diagonal:
-            np.fill_diagonal(comparable, False)
-        order = np.argsort(np.where(comparable, -tile.correlation, np.inf), axis=1, kind="stable")
-        leading = np.zeros_like(comparable)
-        np.put_along_axis(leading, order[:, :peers], True, axis=1)
-        return tile.pairs(leading & comparable)
-
-    def candidates(tile: _Tile) -> pa.Table:
-        return pa.concat_tables(map(best_per_row, [tile] if tile.on_diagonal else [tile, tile.mirrored()]))
-
-    rank = "row_number() OVER (PARTITION BY stock ORDER BY correlation DESC, peer) AS peer_rank"
-    ranked = _map_tiles(bars, candidates, block_stocks).selectExpr("stock", "peer", rank, "n_dates", "correlation")
-    return ranked.where(f"peer_rank <= {peers}")
-
-
 def column_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full correlation matrix of numeric columns in long form; null where a column is constant."""
     pairs = list(combinations_with_replacement(columns, 2))
@@ -92,21 +64,27 @@ def column_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         rows_of({"pair_no": str(pair_no), "a": quoted(a), "b": quoted(b)} for pair_no, (a, b) in enumerate(pairs))
     )
     every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
-    pearson = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
+    coefficient = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
     measured = aggregate(
         cells.where("a IS NOT NULL AND b IS NOT NULL").union(every_pair),
         ["pair_no"],
         "count(a) AS n_pairs",
-        f"IF(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS correlation",
+        f"IF(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL) AS correlation",
     )
     a, b = (f"{array_of(names)}[pair_no]" for names in zip(*pairs))
     both_ways = f"array(named_struct('column_a', {a}, 'column_b', {b}), named_struct('column_a', {b}, 'column_b', {a}))"
     return measured.selectExpr(f"inline(array_distinct({both_ways}))", "n_pairs", "correlation")
 
 
-def _map_tiles(bars: DataFrame, select: Callable[[_Tile], pa.Table], block_stocks: int) -> DataFrame:
-    histories = aggregate(bars, ["stock"], "collect_list(struct(unix_date(trade_date) AS day, adj_close)) AS bars")
-    series = materialize(histories.selectExpr("stock", "bars.day AS days", "bars.adj_close AS prices"))
+def price_series(bars: DataFrame) -> DataFrame:
+    """A stored row per stock, with its ``days`` and its ``prices`` in date order."""
+    in_order = "sort_array(collect_list(struct(unix_date(trade_date) AS day, adj_close))) AS bars"
+    histories = aggregate(bars, ["stock"], in_order)
+    return materialize(histories.selectExpr("stock", "bars.day AS days", "bars.adj_close AS prices"))
+
+
+def _map_tiles(bars: DataFrame, select: Callable[[Tile], pa.Table], block_stocks: int) -> DataFrame:
+    series = price_series(bars)
     n_blocks = max(2, math.ceil(series.count() / block_stocks))
     copies = with_columns(
         series, block=f"pmod(xxhash64(stock), {n_blocks})", other=f"explode(sequence(0L, {n_blocks - 1}))"
@@ -117,20 +95,20 @@ def _map_tiles(bars: DataFrame, select: Callable[[_Tile], pa.Table], block_stock
     def correlate(stocks: pa.Table) -> pa.Table:
         stocks = stocks.sort_by("stock")
         left, right = (stocks["block"].to_numpy() == stocks[side].to_numpy() for side in tile_key)
-        prices, names = _price_grid(stocks), stocks["stock"]
-        n_dates, correlation = _pearson(prices[left], prices[right])
-        return select(_Tile(names.filter(left), names.filter(right), n_dates, correlation, bool((left & right).any())))
+        prices, names = price_grid(stocks), stocks["stock"]
+        n_dates, correlation = pearson(prices[left], prices[right])
+        return select(Tile(names.filter(left), names.filter(right), n_dates, correlation, bool((left & right).any())))
 
     n_tiles = n_blocks * (n_blocks + 1) // 2
     tasks = min(n_tiles, 4 * bars.sparkSession.sparkContext.defaultParallelism)
     return (
         tiled.repartition(tasks, *tile_key)
         .groupBy(*tile_key)
-        .applyInArrow(correlate, "stock STRING, peer STRING, n_dates BIGINT, correlation DOUBLE")
+        .applyInArrow(correlate, PAIRS_SCHEMA)
     )
 
 
-def _price_grid(stocks: pa.Table) -> np.ndarray:
+def price_grid(stocks: pa.Table) -> np.ndarray:
     """Prices by stock and date, NaN where a stock has no bar. A date that no two stocks share takes no room."""
     days, prices = stocks["days"].combine_chunks(), stocks["prices"].combine_chunks().flatten().to_numpy()
     _, date_no, n_priced = np.unique(days.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -140,7 +118,7 @@ def _price_grid(stocks: pa.Table) -> np.ndarray:
     return grid
 
 
-def _pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shared dates and correlation of each left row with each right row, from six matrix products."""
     has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)
     x, y = _centred(left), _centred(right)

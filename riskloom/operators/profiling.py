@@ -110,6 +110,12 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("share", counts["n"] / df.selectExpr("count(*)").scalar())
 
 
+def cell_counts(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
+    """The non-empty cells of each column's cross-table with ``against``, in long form. Nulls are left out."""
+    pairs = melt(df, columns, against).where(f"value IS NOT NULL AND {against} IS NOT NULL")
+    return aggregate(pairs, ["column_name", "value", against], "count(*) AS n")
+
+
 def crosstabs(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
     """Each column's cross-table with ``against``, in long form, empty cells included. Nulls are left out.
 
@@ -117,8 +123,7 @@ def crosstabs(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
     the grid of two free-text columns is shared among many tasks.
     """
     cell = ["column_name", "value", against]
-    pairs = melt(df, columns, against).where(f"value IS NOT NULL AND {against} IS NOT NULL")
-    counts = materialize_as_table(aggregate(pairs, cell, "count(*) AS n"))
+    counts = materialize_as_table(cell_counts(df, columns, against))
     stripe = f"pmod(hash(value), {CROSSTAB_STRIPES})"
     row_heads = with_columns(counts.selectExpr("column_name", "value").distinct(), stripe=stripe)
     column_heads = with_columns(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import alignment, bars, correlation, distributions, profiling, stock_metrics, timeseries
+from riskloom.operators.peers import BLOCK_STOCKS, correlated_peers
 from riskloom.plans import inputs
 from riskloom.runtime import materialize, output_folder
 from riskloom.sources.sinks import write_sections, write_table
@@ -54,13 +55,15 @@ def price_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.price_correlations(inputs.clean_bars(spark, data_dir))
 
 
-def approx_correlated_peers(spark: SparkSession, data_dir: str, *, peers: int = 5, min_dates: int = 30) -> DataFrame:
+def approx_correlated_peers(
+    spark: SparkSession, data_dir: str, *, peers: int = 5, min_dates: int = 30, block_stocks: int = BLOCK_STOCKS
+) -> DataFrame:
     """Name the stocks whose prices move most like each stock's own.
 
-    Peers must share at least ``min_dates`` dates. The lists are exact, yet the full matrix is never
-    stored or shuffled.
+    Peers must share at least ``min_dates`` dates. A stock is compared with a fixed number of blocks of
+    ``block_stocks`` look-alikes, so a list may miss a peer, but its figures are exact.
     """
-    return correlation.correlated_peers(inputs.clean_bars(spark, data_dir), peers, min_dates)
+    return correlated_peers(inputs.clean_bars(spark, data_dir), peers, min_dates, block_stocks)
 
 
 def return_histogram(spark: SparkSession, data_dir: str, *, bins: int = RETURN_BINS) -> DataFrame:
@@ -97,7 +100,7 @@ def stock_exploration_report(spark: SparkSession, data_dir: str, output_dir: str
         "daily_returns": lambda: alignment.aligned_returns(priced),
         "cumulative_returns": lambda: timeseries.cumulative_returns(priced),
         "rolling_volatility": lambda: alignment.aligned_volatility(priced),
-        "price_correlations": lambda: correlation.price_correlations(clean),
+        "correlated_peers": lambda: correlated_peers(clean),
         "return_histograms": lambda: _histogram(returns, RETURN_BINS),
         "return_box_statistics": lambda: _box_statistics(returns),
         "return_outliers": lambda: _outliers(returns),

@@ -1,5 +1,7 @@
 """Exploring investors' answers as they were typed: gaps, repeats, distributions and associations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import melt
@@ -32,7 +34,7 @@ def survey_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how investors' objectives differ by gender and by favourite avenue, empty combinations included."""
-    return _crosstabs(_responses(spark, data_dir))
+    return _crosstabs(_responses(spark, data_dir), profiling.crosstabs)
 
 
 def survey_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def survey_exploration_report(spark: SparkSession, data_dir: str, output_dir: st
         "age_histogram": lambda: _histograms(numbers.select("age"), AGE_BINS),
         "age_density": lambda: distributions.density_curve(numbers, "age", DENSITY_POINTS),
         "correlations": lambda: correlation.column_correlations(numbers, NUMERIC_ANSWERS),
-        "crosstabs": lambda: _crosstabs(responses),
+        "crosstabs": lambda: _crosstabs(responses, profiling.cell_counts),
     }
     return write_sections(spark, sections, f"{output_folder(spark, output_dir)}/survey_exploration")
 
@@ -103,8 +105,8 @@ def _value_counts(responses: DataFrame) -> DataFrame:
     return counts.toDF("column_name", "answer", "n_responses", "response_share")
 
 
-def _crosstabs(responses: DataFrame) -> DataFrame:
-    tables = profiling.crosstabs(responses, ("gender", "avenue"), "objective")
+def _crosstabs(responses: DataFrame, tabulate: Callable[..., DataFrame]) -> DataFrame:
+    tables = tabulate(responses, ("gender", "avenue"), "objective")
     return tables.toDF("column_name", "answer", "objective", "n_responses")
 
 

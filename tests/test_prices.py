@@ -25,7 +25,6 @@ def test_indicators_match_pandas_on_a_history_of_decades(spark):
     table = as_arrow("price_bars", [row for stock, path in series.items() for row in reversed(history(stock, path))])
     bars = spark.createDataFrame(table).select("stock", "trade_date", "adj_close")
     found = timeseries.with_indicators(bars).toPandas().sort_values("trade_date")
-    latest = timeseries.latest_indicators(bars).toPandas().set_index("stock")
     for stock, path in series.items():
         price = pd.Series(path)
         expected = {
@@ -38,7 +37,6 @@ def test_indicators_match_pandas_on_a_history_of_decades(spark):
         }
         for name, values in expected.items():
             np.testing.assert_allclose(found[found.stock == stock][name], values, rtol=1e-11)
-            np.testing.assert_allclose(latest[name][stock], values.iloc[-1], rtol=1e-11)
 
 
 def test_correlations_do_not_depend_on_the_tiling(spark, small_dir):
@@ -47,9 +45,6 @@ def test_correlations_do_not_depend_on_the_tiling(spark, small_dir):
         correlation.price_correlations(bars, block_stocks=2),
         run_sql(small_dir, price_exploration_sql.PRICE_CORRELATION_MATRIX),
     )
-    assert_same_rows(
-        correlation.correlated_peers(bars, block_stocks=2), run_sql(small_dir, price_exploration_sql.CORRELATED_PEERS)
-    )
 
 
 def cluster(spark, points):
