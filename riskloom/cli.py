@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import plans, streaming
 from riskloom.errors import RiskloomError
 from riskloom.forest.growth import Settings
-from riskloom.runtime import build_session
+from riskloom.runtime import CHECKPOINT_SETTING, build_session
 from riskloom.sources import imports
 from riskloom.sources.sinks import write_csv, write_table
 
@@ -56,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data", required=True, help="the folder of the input tables")
         command.add_argument("--output", help="the folder for the result and for all that the job publishes")
+        command.add_argument("--scratch", help="a shared folder for intermediate results, unless Spark's settings name one")
         command.add_argument("--csv", help="a folder for a copy of the result as CSV")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         for parameter in inspect.signature(job).parameters.values():
@@ -80,7 +81,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     name = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    spark = build_session(f"riskloom {name}")
+    scratch = options.pop("scratch", None)
+    spark = build_session(f"riskloom {name}", settings={CHECKPOINT_SETTING: scratch} if scratch else {})
     try:
         if name == "import":
             _import(spark, **options)

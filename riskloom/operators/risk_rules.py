@@ -5,6 +5,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, local_table, with_columns
 from riskloom.functions import answers
@@ -12,6 +13,7 @@ from riskloom.functions.draws import standard_normal
 from riskloom.functions.sql import array_of, literal, lookup, total
 from riskloom.operators.profiling import QUANTILE_ACCURACY, statistics_table
 from riskloom.operators.quantiles import Distributions
+from riskloom.operators.survey import AVENUE_RATINGS, SAFE_RATINGS
 from riskloom.vocabulary import INVESTOR_LEVELS, SEED
 
 RULES = (
@@ -27,6 +29,11 @@ RULES = (
 SCORE_COLUMNS = ("raw_score", "signal_agreement", "advisor_confidence", "rule_score")
 EVERYONE = "All"
 
+# The columns that the rules read, and another name under which a table may have one of them.
+NUMERIC_INPUTS = (*AVENUE_RATINGS, "preferred_market_assets", "preferred_safe_assets", "investment_diversification_score")
+TEXT_INPUTS = ("duration", "objective", "expect", "age_group")
+OTHER_NAMES = {"investment_diversification_score": "diversification_score"}
+
 # The least agreement among the rules for each tier of advisor confidence.
 CONFIDENCE_TIERS = {"High": 0.75, "Medium": 0.40, "Low": 0.0}
 AGREEMENT_EPSILON = 1e-9
@@ -43,12 +50,8 @@ Cuts = tuple[float | None, float | None]
 class RuleWeights(NamedTuple):
     """What each rule adds to the score. Positive points mean more appetite for risk."""
 
-    preference: Mapping[str, float] = {
-        "equity_market": 2.0,
-        "mutual_funds": 1.5,
-        "gold": 0.25,
-        "preferred_safe_assets": -0.5,
-    }
+    preference: Mapping[str, float] = {"equity_market": 2.0, "mutual_funds": 1.5, "gold": 0.25}
+    safe_preference: float = -0.5
     market: float = 1.5
     safe: float = -1.0
     diversification: float = 0.5
@@ -72,6 +75,14 @@ def with_text_classes(responses: DataFrame, range_aware: bool = False) -> DataFr
     )
 
 
+def with_all_rule_inputs(features: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The features with nulls, which score 0, for the columns that the rules need and they lack; and those names."""
+    types = dict.fromkeys(NUMERIC_INPUTS, "DOUBLE") | dict.fromkeys(TEXT_INPUTS, "STRING")
+    sources = {name: next((own for own in (name, OTHER_NAMES.get(name)) if own in features.columns), None) for name in types}
+    typed = {name: F.expr(f"try_cast({source or 'NULL'} AS {types[name]})") for name, source in sources.items()}
+    return features.withColumns(typed), sorted(name for name, source in sources.items() if not source)
+
+
 def with_rule_scores(features: DataFrame, weights: RuleWeights = RuleWeights(), range_aware: bool = False) -> DataFrame:
     """Add the eight ``RULES`` and the ``SCORE_COLUMNS`` to investor features.
 
@@ -82,9 +93,11 @@ def with_rule_scores(features: DataFrame, weights: RuleWeights = RuleWeights(),
     def times(weight: float, column: str) -> str:
         return f"IF({column} != 0, {literal(float(weight))} * {column}, 0D)"
 
+    safe_ratings = total(f"coalesce({rating}, 0)" for rating in SAFE_RATINGS)
+    preferences = {**weights.preference, safe_ratings: weights.safe_preference}
     contributions = with_columns(
         with_text_classes(features, range_aware),
-        rule_preference=total(times(weight, column) for column, weight in weights.preference.items()),
+        rule_preference=total(times(weight, column) for column, weight in preferences.items()),
         rule_market=times(weights.market, "preferred_market_assets"),
         rule_safe=times(weights.safe, "preferred_safe_assets"),
         rule_diversification=times(weights.diversification, "investment_diversification_score"),

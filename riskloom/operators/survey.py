@@ -53,17 +53,20 @@ def standardise(responses: DataFrame) -> DataFrame:
     Blank text and unreadable numbers become null. ``Y``, ``true`` and the like become Yes and No,
     but only in columns that hold nothing else.
     """
-    parsed = with_columns(
-        spread(responses, "response_id"),
-        numbers=each(NUMERIC_ANSWERS, *_NUMBER_STEPS),
-        texts=each(CATEGORICAL_ANSWERS, strip("x"), f"IF(x = '', NULL, {title_case('x')})"),
-    )
-    cells = {name: f"numbers[{i}]" for i, name in enumerate(NUMERIC_ANSWERS)}
-    cells |= {name: f"texts[{i}]" for i, name in enumerate(CATEGORICAL_ANSWERS)}
+    parsed, cells = _typed_cells(spread(responses, "response_id"))
     cells |= {name: lookup(cells[name], YES_NO) for name in yes_no_answers(responses)}
     return drop_repeats(parsed.selectExpr("response_id", *(f"{cells[name]} AS {name}" for name in ANSWERS)))
 
 
+def standardise_each(records: DataFrame, survey: str) -> DataFrame:
+    """Like ``standardise`` for many small surveys, each of which has its own yes/no columns. Repeats stay."""
+    parsed, cells = _typed_cells(records)
+    for name in CATEGORICAL_ANSWERS:
+        only_yes_no = f"bool_and({is_word(name, ['', *YES_NO])}) OVER (PARTITION BY {survey})"
+        cells[name] = f"IF({only_yes_no}, {lookup(cells[name], YES_NO)}, {cells[name]})"
+    return parsed.selectExpr(*(f"{cells.get(name, name)} AS {name}" for name in records.columns))
+
+
 def with_preference_features(standard: DataFrame) -> DataFrame:
     """Add the five preference features to standard answers. A missing rating counts as 0 in the sums."""
     return with_columns(
@@ -127,3 +130,14 @@ def repeat_report(responses: DataFrame) -> DataFrame:
 
     groups = aggregate(versions, ["comparison", "questionnaire"], "count(*) AS n")
     return summary_rows(groups, map(figures, comparisons))
+
+
+def _typed_cells(responses: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The responses with their parsed cells added, and the expression that gives each answer from those."""
+    parsed = with_columns(
+        responses,
+        numbers=each(NUMERIC_ANSWERS, *_NUMBER_STEPS),
+        texts=each(CATEGORICAL_ANSWERS, strip("x"), f"IF(x = '', NULL, {title_case('x')})"),
+    )
+    numbers = {name: f"numbers[{i}]" for i, name in enumerate(NUMERIC_ANSWERS)}
+    return parsed, numbers | {name: f"texts[{i}]" for i, name in enumerate(CATEGORICAL_ANSWERS)}

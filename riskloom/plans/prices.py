@@ -3,18 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from riskloom.frames import aggregate, local_table
+from riskloom.frames import aggregate, local_table, with_columns
 from riskloom.operators import bars, profiling
 from riskloom.operators.quality import CHECK_SCHEMA, count_rows, gate, is_missing, require_columns, require_numeric
-from riskloom.operators.timeseries import INDICATORS, PRICE_FEATURES
+from riskloom.operators.timeseries import CALENDAR_FEATURES, INDICATORS, PRICE_FEATURES, WINDOWED
 from riskloom.plans import inputs
-from riskloom.runtime import concurrently, materialize, output_folder, spread, spread_by_range
+from riskloom.runtime import concurrently, materialize, output_folder, spread
 from riskloom.sources import price_files, stock_folders
 from riskloom.sources.sinks import write_in_order, write_json, write_json_note, write_table
 from riskloom.sources.tables import read_table
 from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
 
+_IS_WARM = " AND ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in WINDOWED)
+
 
 def price_download_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each ticker's newest usable download, unchanged, as a file in ``raw/``.
@@ -31,9 +34,8 @@ def price_files_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``file_prices/`` by stock in date order, and counts the files that succeeded and failed.
     """
     folder, downloads = output_folder(spark, output_dir), read_table(spark, data_dir, "price_downloads")
-    # Ranges keep a ticker's downloads together, yet share out those of one that is fetched all the time.
-    by_stock = price_files.downloaded_bars(spread_by_range(downloads, "ticker", "download_id"))
-    prices = write_table(by_stock.sortWithinPartitions(*BAR_KEY), f"{folder}/file_prices")
+    parsed = materialize(price_files.downloaded_bars(spread(downloads, "download_id")))
+    prices = write_table(parsed.orderBy(*BAR_KEY, "download_id"), f"{folder}/file_prices")
     n_files, n_succeeded = concurrently(spark, downloads.count, prices.select("download_id").distinct().count)
     write_json_note(spark, f"{folder}/file_prices.json", {"succeeded": n_succeeded, "failed": n_files - n_succeeded})
     return prices
@@ -93,23 +95,27 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     "table_stocks BIGINT, table_rows BIGINT",
 )
 def stock_training_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, drop_columns: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    drop_columns: Sequence[str] = (),
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Write a feature file per stock, merge the files into one checked training table, and summarise it by stock.
 
-    Files that cannot be read are skipped and listed in ``unreadable_feature_files/``.
+    With ``features_dir``, the Parquet files in that folder are merged instead. Files that cannot be
+    read are skipped and listed in ``unreadable_feature_files/``.
     """
-    folder, features = output_folder(spark, output_dir), inputs.feature_rows(spark, data_dir)
-    files, schema = f"{folder}/feature_files", features.drop("stock").schema
-    listing = write_table(stock_folders.save_stock_files(features, files), f"{folder}/feature_file_list")
-    rows = materialize(stock_folders.load_stock_files(spread(listing, "file_name"), files, schema))
-    readable = rows.where("read_error IS NULL").drop("read_error", *drop_columns)
-    unreadable = rows.where("read_error IS NOT NULL").selectExpr("stock", "read_error")
-    table, _ = concurrently(
-        spark,
-        lambda: publish_training_table(readable, f"{folder}/stock_training"),
-        lambda: write_json(unreadable, f"{folder}/unreadable_feature_files"),
-    )
+    folder = output_folder(spark, output_dir)
+    if features_dir:
+        listing = stock_folders.list_stock_files(spark, features_dir, ".parquet")
+    else:
+        features_dir = f"{folder}/feature_files"
+        saved = stock_folders.save_stock_files(inputs.feature_rows(spark, data_dir), features_dir)
+        listing = spread(write_table(saved, f"{folder}/feature_file_list"), "file_name")
+    readable = _feature_file_rows(listing, features_dir, folder).where("read_error IS NULL")
+    table = publish_training_table(readable.drop("read_error", *drop_columns), f"{folder}/stock_training")
 
     gaps = " + ".join(f"int({name} IS NULL)" for name in table.columns)
     summary = aggregate(
@@ -124,6 +130,36 @@ def stock_training_table(
     return summary.withColumn("totals", totals).selectExpr(*summary.columns, "totals.*")
 
 
+def feature_files_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge a folder of per-stock feature CSV files into a checked training table, and account for every file.
+
+    Here ``data_dir`` is that folder; its files stay as they are. A malformed file is skipped and listed
+    in ``unreadable_feature_files/``. The account goes to ``feature_file_report/``, and the rows after the
+    warm-up go to ``stock_training/`` if there are any and all checks pass.
+    """
+    folder, listing = output_folder(spark, output_dir), stock_folders.list_stock_files(spark, data_dir, ".csv")
+    rows = with_columns(_feature_file_rows(listing, data_dir, folder), is_warm=_IS_WARM)
+    files = listing.selectExpr("left(file_name, length(file_name) - length('.csv')) AS stock")
+    figures = {
+        "rows_in": "count(is_warm)",
+        "warmup_dropped": "count_if(NOT is_warm)",
+        "rows_out": "count_if(is_warm)",
+        "first_date": "min(trade_date) FILTER (WHERE is_warm)",
+        "last_date": "max(trade_date) FILTER (WHERE is_warm)",
+        "mean_volatility": "avg(rolling_volatility) FILTER (WHERE is_warm)",
+    }
+    accounts = aggregate(
+        rows.unionByName(files, allowMissingColumns=True),
+        ["stock"],
+        "count(read_error) = 0 AS accepted",
+        *(f"IF(count(read_error) = 0, {figure}, NULL) AS {name}" for name, figure in figures.items()),
+    )
+    report = write_table(accounts, f"{folder}/feature_file_report")
+    if not report.where("rows_out > 0").isEmpty():
+        publish_training_table(rows.where("is_warm").drop("read_error", "is_warm"), f"{folder}/stock_training")
+    return report
+
+
 def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     """Save each ticker's newest usable download in ``folder/raw`` and list all tickers in ``folder/landed``."""
     newest = price_files.newest_usable_downloads(downloads)
@@ -136,7 +172,7 @@ def publish_training_table(features: DataFrame, path: str) -> DataFrame:
     require_columns(features, BAR_KEY, subject)
     measures = [name for name in features.columns if name not in BAR_KEY]
     require_numeric(features, measures, subject)
-    rows = features.dropna(subset=[name for name in INDICATORS if name in measures])
+    rows = features.dropna(subset=[name for name in WINDOWED if name in measures])
     has_gaps = " OR ".join(is_missing(rows, name) for name in ("stock", *measures))
     counts = count_rows(rows, {"gaps": has_gaps, "undated": "trade_date IS NULL"}, BAR_KEY)
     gate(
@@ -149,6 +185,15 @@ def publish_training_table(features: DataFrame, path: str) -> DataFrame:
     return write_in_order(rows, path)
 
 
+def _feature_file_rows(listing: DataFrame, files: str, folder: str) -> DataFrame:
+    """The rows of the listed feature files, after reporting in ``folder`` those that have a ``read_error``."""
+    features = (f"{name} {'INT' if name in CALENDAR_FEATURES else 'DOUBLE'}" for name in PRICE_FEATURES)
+    schema = StructType.fromDDL(", ".join(["trade_date DATE", *features]))
+    rows = materialize(stock_folders.load_stock_files(listing, files, schema))
+    write_json(rows.where("read_error IS NOT NULL").select("stock", "read_error"), f"{folder}/unreadable_feature_files")
+    return rows
+
+
 JOBS = (
     price_download_landing,
     price_files_clean,
@@ -160,4 +205,5 @@ JOBS = (
     price_feature_profile,
     approx_feature_quartiles,
     stock_training_table,
+    feature_files_merge,
 )

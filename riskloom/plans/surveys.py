@@ -1,12 +1,14 @@
 """From survey exports and answers as typed to the checked investor feature and training tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.functions.sql import one_of
-from riskloom.operators import profiling, survey
+from riskloom.frames import with_columns
+from riskloom.functions.sql import array_of, one_of, quoted
+from riskloom.operators import profiling, risk_rules, survey
 from riskloom.operators.quality import count_rows, gate, require_columns, require_numeric
 from riskloom.plans import inputs
-from riskloom.runtime import concurrently, materialize, output_folder, spread
+from riskloom.runtime import materialize, output_folder, spread
 from riskloom.sources import survey_files
 from riskloom.sources.sinks import write_json_note, write_table
 from riskloom.sources.tables import TEXT_ANSWER_COLUMNS, TYPED_ANSWER_COLUMNS, read_table
@@ -15,6 +17,9 @@ from riskloom.vocabulary import ANSWERS, NUMERIC_ANSWERS, PREFERENCE_FEATURES
 FEATURE_COLUMNS = (*ANSWERS, *PREFERENCE_FEATURES)
 NUMERIC_COLUMNS = (*NUMERIC_ANSWERS, *(name for name in PREFERENCE_FEATURES if name != "age_group"))
 
+# The answers that the risk rules rest on.
+RULE_ANSWERS = ("age", "stock_market", "duration", "objective", "expect", *survey.AVENUE_RATINGS)
+
 
 @inputs.no_rows_if_failing("not_empty", schema=TEXT_ANSWER_COLUMNS)
 def survey_files_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,7 +28,7 @@ def survey_files_clean(spark: SparkSession, data_dir: str, output_dir: str | Non
     Repeated records are dropped before cells are trimmed, so records that differ only in padding stay.
     ``survey_files/`` reports on each file, and ``clean_survey.json`` on rows and missing cells.
     """
-    folder, files = output_folder(spark, output_dir), _split_files(spark, data_dir)
+    folder, files = output_folder(spark, output_dir), materialize(_split_files(spark, data_dir))
     report = write_table(_file_report(files), f"{folder}/survey_files")
     (rows_before,) = report.selectExpr("coalesce(sum(n_records), 0)").first()
     gate("the survey exports", not_empty=rows_before == 0)
@@ -73,13 +78,39 @@ def investor_training_table(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def partial_survey_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features_path: str | None = None
+) -> DataFrame:
+    """Score survey exports by the eight rules even where a column is absent, and say which columns each score lacks.
+
+    Each export is a survey of its own, and an absent answer adds 0. ``partial_survey_files/`` says what
+    each file lacks and which were skipped. With ``features_path``, that Parquet table of features is
+    scored instead, keeping its own columns. The scores go to ``partial_survey_scores/``.
+    """
+    folder = output_folder(spark, output_dir)
+    if features_path:
+        given = spark.read.parquet(features_path).drop("absent_columns", *risk_rules.RULES, *risk_rules.SCORE_COLUMNS)
+        features, absent = risk_rules.with_all_rule_inputs(given)
+        kept = [*map(quoted, given.columns), f"CAST({array_of(absent)} AS ARRAY<STRING>) AS absent_columns"]
+    else:
+        absent = f"sort_array(array_intersect(missing_answers, {array_of(RULE_ANSWERS)}))"
+        files = materialize(with_columns(_split_files(spark, data_dir, partial=True), absent_columns=absent))
+        write_table(files.select("file_id", "accepted", "absent_columns", "n_records"), f"{folder}/partial_survey_files")
+        kept = ["file_id", "record_no", "absent_columns"]
+        standard = survey.standardise_each(survey_files.records_of(files, *kept), "file_id")
+        features = survey.with_preference_features(standard)
+    scores = risk_rules.with_rule_scores(features).selectExpr(*kept, *risk_rules.SCORE_COLUMNS)
+    return write_table(scores, f"{folder}/partial_survey_scores")
+
+
 def publish_features(responses: DataFrame, path: str) -> DataFrame:
     """Derive the investor features and, if the checks pass, write them with a report of their missing cells."""
     require_columns(responses, ("response_id", *ANSWERS), "the survey responses")
-    standard = materialize(survey.standardise(responses))
-    features = survey.with_preference_features(standard)
-    n_before, (n_rows, gaps) = concurrently(responses.sparkSession, standard.count, lambda: _count_gaps(features))
-    gate("the investor features", not_empty=n_rows == 0, same_row_count=abs(n_rows - n_before))
+    before = Observation()
+    standard = survey.standardise(responses).observe(before, F.expr("count(*) AS n_rows"))
+    features = materialize(survey.with_preference_features(standard))
+    n_rows, gaps = _count_gaps(features)
+    gate("the investor features", not_empty=n_rows == 0, same_row_count=n_rows and abs(n_rows - before.get["n_rows"]))
     table = write_table(features, path)
     write_json_note(responses.sparkSession, f"{path}.json", {"n_rows": n_rows, "missing_cells": gaps})
     return table
@@ -95,19 +126,20 @@ def publish_training_table(features: DataFrame, path: str) -> DataFrame:
     table = features.selectExpr("response_id", *FEATURE_COLUMNS)
     require_numeric(table, NUMERIC_COLUMNS, subject)
     present = {name: f"{name} IS NOT NULL" for name in FEATURE_COLUMNS}
-    n_before, counts = concurrently(features.sparkSession, features.count, lambda: count_rows(table, present, ANSWERS))
+    counts = count_rows(table, present, ANSWERS)
     gate(
         subject,
         not_empty=counts["n_rows"] == 0,
-        same_row_count=abs(counts["n_rows"] - n_before),
         no_duplicate_rows=counts["n_repeats"],
         no_empty_columns=sum(counts[name] == 0 for name in FEATURE_COLUMNS),
     )
-    return write_table(table, path)
+    stored = write_table(table, path)
+    gate(subject, same_row_count=abs(stored.count() - counts["n_rows"]))
+    return stored
 
 
-def _split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey_files.split_survey_files(spread(read_table(spark, data_dir, "survey_files"), "file_id"))
+def _split_files(spark: SparkSession, data_dir: str, partial: bool = False) -> DataFrame:
+    return survey_files.split_survey_files(spread(read_table(spark, data_dir, "survey_files"), "file_id"), partial)
 
 
 def _file_report(files: DataFrame) -> DataFrame:
@@ -119,4 +151,4 @@ def _count_gaps(table: DataFrame) -> tuple[int, dict[str, int]]:
     return counts.pop("n_rows"), counts
 
 
-JOBS = (survey_files_clean, survey_files_report, investor_features, investor_training_table)
+JOBS = (survey_files_clean, survey_files_report, investor_features, investor_training_table, partial_survey_scores)

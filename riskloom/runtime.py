@@ -107,11 +107,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(_cores(df), *keys) if _is_small(df) else df
 
 
-def spread_by_range(df: DataFrame, *keys: str) -> DataFrame:
-    """Divide a table into equal ranges of unique ``keys``, with a range for every core even if it is small."""
-    return df.repartitionByRange(_cores(df), *keys) if _is_small(df) else df.repartitionByRange(*keys)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

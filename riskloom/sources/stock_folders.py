@@ -11,12 +11,24 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyarrow import csv
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.errors import MissingInputError
+from riskloom.frames import local_table
+from riskloom.runtime import shuffle_partitions
+from riskloom.sources import storage
 from riskloom.sources.storage import TaskFolder
 
+DATE_HEADING = "Date"
+
+# Headings of other tools' feature files, in lower case, that stand for a column with a longer name.
+_SHORT_HEADINGS = {name: f"{name}_price" for name in ("open", "high", "low", "close")} | {
+    name: f"trade_{name}" for name in ("date", "month", "quarter")
+}
+
 
 def save_raw_files(files: DataFrame, path: str) -> DataFrame:
     """The rows without ``body``. Computing them saves each non-null body, unchanged, under its ``file_name``."""
@@ -57,30 +69,64 @@ def save_stock_files(prices: DataFrame, path: str) -> DataFrame:
     return prices.groupBy("stock").applyInArrow(save, "file_name STRING")
 
 
+def list_stock_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The ``file_name`` of every file with the suffix in a folder that comes without a list, shared among the cores."""
+    if not storage.exists(spark, path):
+        raise MissingInputError(f"the folder {path} is missing")
+    names = [(name,) for name in TaskFolder(spark, path).file_names() if name.endswith(suffix)]
+    return local_table(spark, names, "file_name STRING").repartition(shuffle_partitions(spark), "file_name")
+
+
 def load_stock_files(listing: DataFrame, path: str, schema: StructType) -> DataFrame:
-    """The rows of the per-stock files that the listing names, with ``stock`` taken from each file's path.
+    """The rows of the Parquet and CSV files that the listing names, with ``stock`` taken from each file's path.
 
-    A file that cannot be read as ``schema`` gives a single row, which says why in ``read_error``;
-    none of its data is used. In all other rows ``read_error`` is null.
+    A file that is absent or cannot be read as ``schema`` gives a single row, which says why in
+    ``read_error``; none of its data is used. In all other rows ``read_error`` is null. Any other
+    trouble with the storage fails the task, so that Spark tries again.
     """
-    folder, names = TaskFolder(listing.sparkSession, path), schema.names
+    folder, columns = TaskFolder(listing.sparkSession, path), to_arrow_schema(schema.toNullable())
     output = StructType([*StructType.fromDDL("stock STRING, read_error STRING"), *schema.toNullable()])
     arrow_output = to_arrow_schema(output)
 
+    def load_one(name: str) -> pa.Table:
+        stem, _, suffix = name.rpartition(".")
+        stock, parse = (stem, _parse_csv) if suffix == "csv" else (unquote(stem), _parse_parquet)
+
+        def refused(error: Exception) -> pa.Table:
+            return pa.Table.from_pylist([{"stock": stock, "read_error": f"{name}: {error}"}], arrow_output)
+
+        try:
+            content = folder.read(name)
+        except FileNotFoundError as error:
+            return refused(error)
+        try:
+            rows = parse(content, columns)
+            return pa.table([pa.repeat(stock, len(rows)), pa.nulls(len(rows), pa.string()), *rows.columns], arrow_output)
+        except (pa.ArrowException, OSError, KeyError, ValueError) as error:
+            return refused(error)
+
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in _file_names(batches):
-            stock = unquote(name.removesuffix(".parquet"))
-            try:
-                rows = pq.ParquetFile(pa.BufferReader(folder.read(name))).read(use_threads=False).select(names)
-                columns = [pa.repeat(stock, len(rows)), pa.nulls(len(rows), pa.string()), *rows.columns]
-                table = pa.table(columns, schema=arrow_output)
-            except (pa.ArrowException, OSError, KeyError) as error:
-                table = pa.Table.from_pylist([{"stock": stock, "read_error": f"{name}: {error}"}], arrow_output)
-            yield from table.to_batches()
+            yield from load_one(name).to_batches()
 
     return listing.select("file_name").mapInArrow(load, output)
 
 
+def _parse_parquet(content: bytes, columns: pa.Schema) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False).select(columns.names)
+
+
+def _parse_csv(content: bytes, columns: pa.Schema) -> pa.Table:
+    """Read a file by its own header. ``Date`` must head the dates; any other column that it lacks is null."""
+    table = csv.read_csv(pa.BufferReader(content + b"\n"), csv.ReadOptions(use_threads=False))
+    if DATE_HEADING not in table.column_names:
+        raise ValueError(f"the first line lacks {DATE_HEADING}")
+    names = (heading.strip().lower().replace(" ", "_") for heading in table.column_names)
+    found = dict(zip((_SHORT_HEADINGS.get(name, name) for name in names), table.columns))
+    absent = pa.nulls(len(table))
+    return pa.table([found.get(field.name, absent).cast(field.type) for field in columns], columns)
+
+
 def _file_names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     for batch in batches:
         yield from batch["file_name"].to_pylist()

@@ -16,29 +16,33 @@ _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _CELL = r'((?:"[^"]*+"|[^",]++)*+),'
 
 
-def split_survey_files(files: DataFrame) -> DataFrame:
+def split_survey_files(files: DataFrame, partial: bool = False) -> DataFrame:
     """Replace each file's ``body`` by what its header says and by its unparsed ``records``.
 
-    A file is ``accepted`` unless its header has ``missing_answers``; ``places`` are the answers'
-    positions in a record. A skipped file has no records, and ``n_records`` is 0.
+    A file is ``accepted`` unless its header has ``missing_answers``, or with ``partial`` unless it lacks them
+    all. ``places`` are the answers' positions in a record. A skipped file has no records, and ``n_records`` is 0.
     """
+    accepted = f"size(missing_answers) < {len(ANSWERS) if partial else 1}"
     others = [name for name in files.columns if name != "body"]
     split = with_costly_columns(files, lines=f"regexp_extract_all(coalesce(body, ''), {literal(_RECORD)}, 0)")
     header = f"transform({_cells('get(lines, 0)')}, heading -> {snake_case('heading')})"
     headed = with_costly_columns(split, header=f"coalesce({header}, array())")
     return with_columns(headed, missing_answers=f"array_except({array_of(ANSWERS)}, header)").selectExpr(
         *others,
-        "size(missing_answers) = 0 AS accepted",
+        f"{accepted} AS accepted",
         "missing_answers",
-        "bigint(IF(size(missing_answers) = 0, size(lines) - 1, 0)) AS n_records",
+        f"bigint(IF({accepted}, size(lines) - 1, 0)) AS n_records",
         f"transform({array_of(ANSWERS)}, answer -> int(array_position(header, answer)) - 1) AS places",
-        "IF(size(missing_answers) = 0, slice(lines, 2, size(lines)), array()) AS records",
+        f"IF({accepted}, slice(lines, 2, size(lines)), array()) AS records",
     )
 
 
 def records_of(split_files: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: the ``keep`` columns and the answers, unquoted but not yet trimmed."""
-    records = split_files.selectExpr(*keep, "places", "explode(records) AS record")
+    """One row per record: the ``keep`` columns and the answers, unquoted but not yet trimmed.
+
+    ``keep`` may name ``record_no``, the record's place in its file from 1. An answer that the file lacks is null.
+    """
+    records = with_columns(split_files.selectExpr("*", "posexplode(records) AS (line, record)"), record_no="line + 1L")
     picked = "transform(places, place -> get(cells, place))"
     unquoted = f"""transform({picked}, cell ->
         IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell))"""
