@@ -50,9 +50,10 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
     with scratch_tables(spark) as store, releasing_shuffles(spark):
         join = _SelfJoin(docs, shingle_words, threshold, store)
         to_centres = store(join.links_to_centres())
-        labelled = join.sets.join(to_centres.select("row", "partner_row"), "row", "left")
-        others = join.links_between(store(with_columns(labelled, label="coalesce(partner_row, row)")))
-        edges = join.copies().union(to_centres.select("doc_id", "partner_id")).union(others.select("doc_id", "partner_id"))
+        attached = join.sets.join(to_centres.select("row", "partner_row"), "row", "left")
+        labelled = with_columns(attached, label="coalesce(partner_row, row)")
+        others = store(join.links_between(store(with_group_totals(labelled, "label", "block", label_size=("sum", "1")))))
+        edges = join.copies().union(to_centres.union(others.select(*_LINKS)).select("doc_id", "partner_id"))
         roots = connected_components(edges.toDF("node", "neighbour"), join.profiles.count())
         joined = join.profiles.join(roots, F.expr("doc_id = node"), "left")
         return materialize(joined.selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"))
@@ -68,7 +69,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     spark = docs.sparkSession
     with scratch_tables(spark) as store, releasing_shuffles(spark):
         join = _SelfJoin(docs, shingle_words, threshold, store)
-        links = join.links_between(with_columns(join.sets, label="row"))
+        links = join.links_between(with_columns(join.sets, label="row", label_size="1"))
         ends = ["least(doc_id, partner_id) AS doc_id", "greatest(doc_id, partner_id) AS partner_id"]
         pairs = aggregate(links.where("doc_id != partner_id"), ends, "max(shared / united) AS jaccard")
         return materialize(pairs), materialize(join.copies().distinct())
@@ -113,13 +114,13 @@ class _SelfJoin:
     def links_between(self, sets: DataFrame) -> DataFrame:
         """A link from a set to another ``label`` for every two linked sets whose labels differ.
 
-        On each list, the sets of the prevailing label stay at home, and the others come to them.
+        On each list, the label with the largest ``label_size`` prevails: its sets stay, and the others come to them.
         """
         postings = _postings(sets)
         in_blocks = aggregate(
             postings,
             ["shingle", "block"],
-            "struct(count(*) AS n, min(label) AS label) AS vote",
+            "max(struct(label_size, label)) AS vote",
             "IF(min(label) = max(label), min(label), -1) AS only_label",
             "min(n_shingles) AS least_size",
             "max(reach) AS most_reach",
