@@ -65,13 +65,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     thinned = with_columns(agreed, draw=f"pmod(xxhash64(doc_id, {seed}), {2**52}) / {2**52}").where(f"draw < {share}")
     drawn = thinned.orderBy("draw", "doc_id").limit(max_rows).select("doc_id", "label")
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    families = annotate(_first_of(texts, "doc_id"), "family BIGINT", lambda: _families)
-    return materialize(_first_of(families, "family, label").select("text", "label", "family"))
-
-
-def _first_of(texts: DataFrame, keys: str) -> DataFrame:
-    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY xxhash64(text))"
-    return with_columns(texts, place=place).where("place = 1").drop("place")
+    numbered = with_columns(texts, place="row_number() OVER (PARTITION BY doc_id ORDER BY text)")
+    sample = materialize(annotate(numbered.where("place = 1"), "family BIGINT", lambda: _families))
+    chosen = aggregate(sample, ["family", "label"], "min(doc_id) AS chosen_id").select("chosen_id")
+    return sample.join(F.broadcast(materialize(chosen)), F.expr("doc_id = chosen_id")).select("text", "label", "family")
 
 
 def _families(texts: pa.Array) -> dict:
