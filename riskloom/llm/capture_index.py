@@ -24,7 +24,10 @@ from riskloom.runtime import materialize
 CAPTURES_PER_RANGE = 100_000
 
 _ADDED = ("url_key", "position", "capture_no", "changed", "sort_key", "key_range")
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(:\d+)?(?=[/?#]|\z)([^?#]*)\??([^#]*)"
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)\.?(:\d+)?(?=[/?#]|\z)([^?#]*)\??([^#]*)"
+)
 
 
 def capture_histories(captures: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE) -> DataFrame:

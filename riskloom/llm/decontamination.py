@@ -101,7 +101,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in at least one block. A block exceeds ``block_bytes`` by less than one item."""
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
     placed = with_running_total(items, ["item_id", "text"], _ITEM_BYTES, "filled")
-    numbered = materialize(placed.selectExpr("item_id", "text", f"(filled - ({_ITEM_BYTES})) DIV {block_bytes} AS block"))
+    number = f"(filled - ({_ITEM_BYTES})) DIV {block_bytes}"
+    numbered = materialize(placed.selectExpr("item_id", "text", f"{number} AS block"))
     for block in sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]:
         yield numbered.where(f"block = {block}").toArrow()
 
@@ -117,7 +118,8 @@ def _search_for(items: pa.Table, docs: DataFrame, window: int) -> DataFrame:
             words = Words(texts, ALPHANUMERIC, fold_case=True)
             firsts, stops, item_ids = phrases.occurrences(words)
             origins = np.repeat(words.texts.starts, earlier_hits.value_lengths().to_numpy())
-            earlier = [np.searchsorted(words.starts, origins + ends.to_numpy()) for ends in earlier_hits.flatten().flatten()]
+            ends = (origins + field.to_numpy() for field in earlier_hits.flatten().flatten())
+            earlier = [np.searchsorted(words.starts, positions) for positions in ends]
             firsts, stops = merge_spans(np.append(firsts, earlier[0]), np.append(stops, earlier[1]), words.offsets)
             spans = words.removal_spans(firsts, stops)
             n_hit = words.texts.totals(spans[0], stops - firsts)

@@ -52,7 +52,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
         to_centres = store(join.links_to_centres())
         attached = join.sets.join(to_centres.select("row", "partner_row"), "row", "left")
         labelled = with_columns(attached, label="coalesce(partner_row, row)")
-        others = store(join.links_between(store(with_group_totals(labelled, "label", "block", label_size=("sum", "1")))))
+        sized = store(with_group_totals(labelled, "label", "block", label_size=("sum", "1")))
+        others = store(join.links_between(sized))
         edges = join.copies().union(to_centres.union(others.select(*_LINKS)).select("doc_id", "partner_id"))
         roots = connected_components(edges.toDF("node", "neighbour"), join.profiles.count())
         joined = join.profiles.join(roots, F.expr("doc_id = node"), "left")
@@ -142,7 +143,8 @@ class _SelfJoin:
 
     def _in_blocks(self) -> DataFrame:
         first = "row_number() OVER (PARTITION BY digest ORDER BY doc_id, row)"
-        sets = with_columns(self._candidates.drop("text"), copy_no=first).where("copy_no = 1").orderBy("min_hash", "row")
+        numbered = with_columns(self._candidates.drop("text"), copy_no=first)
+        sets = numbered.where("copy_no = 1").orderBy("min_hash", "row")
         weight = f"shiftleft(1L, int(ceil(log2(ceil(n_shingles / {SET_UNIT})))))"
         placed = with_columns(sets, weight=weight, place="monotonically_increasing_id()")
         block = f"xxhash64(weight, place DIV greatest({BLOCK_SETS} DIV weight, 1)) AS block"

@@ -60,7 +60,8 @@ _MOZILLA_NOTICE = "This Source Code Form is subject to the terms of the Mozilla
 
 _GNU_WORDINGS = (
     "Licensed under the GNU {kind} General Public License, version {version}.",
-    """is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License
+    """is free software: you can redistribute it and/or modify it
+    under the terms of the GNU {kind} General Public License
     as published by the Free Software Foundation, either version {version} of the License""",
 )
 

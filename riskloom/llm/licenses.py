@@ -88,7 +88,7 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
 
 
 def _anchors(left: Sequence, right: Sequence, on_left: range, on_right: range) -> list[Pair]:
-    """The anchors of a gap. Without unique words, equal words beside an earlier anchor serve, or else the first match."""
+    """The anchors of a gap. Without unique words, equal words beside an anchor serve, or else the first match."""
     left_words, right_words = left[on_left.start : on_left.stop], right[on_right.start : on_right.stop]
     left_counts, right_counts = Counter(left_words), Counter(right_words)
     first_places = dict(zip(reversed(right_words), reversed(on_right)))
@@ -120,9 +120,10 @@ class _Pattern:
         hashes, length = words.hashes().tolist(), words.counts[0]
         self._template, self._words, self._key_words = template, hashes[:length], set(hashes[length:])
         if not length or template.terms not in TERMS or not self._key_words <= set(self._words):
-            raise ValueError(f"the template of {template.license} needs words, its key words among them, and known terms")
+            raise ValueError(f"the template of {template.license} needs known terms and a text with its key words")
         self._needed = math.ceil(round(min_coverage * length, 9))
-        longest_first = [self._words[place] for place in np.argsort((words.starts - words.stops)[:length], kind="stable")]
+        by_length = np.argsort((words.starts - words.stops)[:length], kind="stable")
+        longest_first = [self._words[place] for place in by_length]
         chosen = [word for word in longest_first if word in self._key_words][:1]
         chosen = chosen or longest_first[: length - self._needed + 1]
         self.triggers = {word: [place for place, own in enumerate(self._words) if own == word] for word in chosen}

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, local_table, with_columns
+from riskloom.frames import aggregate, local_table
 from riskloom.functions.sql import array_of, literal, quoted
 from riskloom.operators.groups import look_up, with_running_total
 from riskloom.operators.quality import require_columns
@@ -38,7 +38,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix in training order: a document's columns for each copy, its ``size``, ``epoch`` and ``words_before``."""
+        """The mix in training order: each copy's document with its ``size``, ``epoch`` and ``words_before``."""
         added = ("size", "epoch", "words_before")
         document = F.struct(*(quoted(name) for name in self.docs.columns if name.lower() not in added))
         keyed = self.docs.select(F.expr(f"{_draw(self.seed)} AS draw"), document.alias("document"))
@@ -85,7 +85,8 @@ def mix_sources(
         "row", "draw", "source", "size", "epoch", "(epoch * source_size + queued_words) / target AS finish"
     )
     served = with_running_total(finishing, ["finish", "source", "epoch", "draw", "row"], "size", "served")
-    schedule = served.where(f"served <= {budget}").selectExpr("row", "draw", "size", "epoch", "served - size AS words_before")
+    within_budget = served.where(f"served <= {budget}")
+    schedule = within_budget.selectExpr("row", "draw", "size", "epoch", "served - size AS words_before")
     return Mix(docs, seed, queued, schedule)
 
 

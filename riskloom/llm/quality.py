@@ -37,7 +37,7 @@ class QualityModel:
     calibration: Logistic
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
-        """Add ``score``, the probability that the text is good, ``size_difference``, and ``predicted``: 1 from the threshold on.
+        """Add ``size_difference``, ``score``, the chance of being good, and ``predicted``: 1 from the threshold on.
 
         Only ``text`` is read, whole whatever its length; a null text scores as an empty one. Every row
         stays, repeated or not. Columns of the same names are replaced.
@@ -109,8 +109,8 @@ def _train_dictionary(chunks: list[bytes], size: int) -> bytes:
 def _measurer(dictionaries: tuple[bytes, bytes]) -> Callable[[pa.Array], np.ndarray]:
     """A function that gives the ``_FEATURES`` of texts."""
     compressors = [
-        zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_content_size=False, write_dict_id=False)
-        for content in dictionaries
+        zstandard.ZstdCompressor(LEVEL, dictionary, write_content_size=False, write_dict_id=False)
+        for dictionary in map(zstandard.ZstdCompressionDict, dictionaries)
     ]
 
     def sizes(text: bytes) -> list[int]:

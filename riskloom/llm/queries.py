@@ -24,13 +24,13 @@ _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
+    """Say how many words a mix as large as the corpus takes from each document; sources weigh 5, 2, 1 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), max_epochs=3).usage()
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every document's toxicity and point out its toxic passages, learning from the labels that are not held out."""
+    """Rate every document's toxicity and point out its toxic passages, learning from labels that are not held out."""
     docs = _texts(spark, data_dir)
     scored = fit_toxicity(docs, training_labels(spark, data_dir, "toxic")).score(docs, threshold=0.5)
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted", "passages")

@@ -3,10 +3,12 @@
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE split AS (
   SELECT doc_id, regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x20\x09-\x0D]+') AS words
   FROM documents),
 shingles AS (
-  SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+  SELECT DISTINCT doc_id,
+    unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
   FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
@@ -36,7 +38,8 @@ WITH split AS (
   SELECT is_item, id, regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-  FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+  FROM (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
 widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM split WHERE is_item AND len(words) > 0),
 phrases AS (
   SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS start,
@@ -48,7 +51,8 @@ hits AS (
 found AS (
   SELECT id, count(DISTINCT place) AS hit, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY id)
 SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
-  sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, coalesce(20 * hit >= len(words), false) AS contaminated
+  sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+  coalesce(20 * hit >= len(words), false) AS contaminated
 FROM split LEFT JOIN found USING (id) WHERE NOT is_item
 """
 

@@ -35,7 +35,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     minimiser = max(window // 3, 1)
-    search = RepeatSearch(partial(_words_of, minimiser), window, minimiser, window - minimiser + 1, within_document=False)
+    read, stride = partial(_words_of, minimiser), window - minimiser + 1
+    search = RepeatSearch(read, window, minimiser, stride, within_document=False)
 
     def cut(rows: pa.Table, marks: pa.Table) -> Columns:
         words = Words(rows["text"], BLANK_SEPARATED, fold_case=False)

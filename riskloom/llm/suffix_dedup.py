@@ -64,7 +64,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, *, keep_first:
 
 
 def sort_suffixes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of rows of bytes, equal ones in their given order, and the common prefix of each two neighbours."""
+    """The suffix array of rows of bytes, equal ones in their given order, and the common prefixes of neighbours."""
     order = pc.sort_indices(rows_as_strings(suffixes)).to_numpy().astype(np.int64)
     in_order = suffixes[order]
     differs = in_order[1:] != in_order[:-1]
@@ -73,7 +73,7 @@ def sort_suffixes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def longest_previous_factors(order: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each position, the length of its longest match with an earlier position, and that position if there is one."""
+    """For each position, the length of its longest match with an earlier position, and that position if any."""
     left, left_lengths = _previous_smaller(order, common)
     right, right_lengths = (values[::-1] for values in _previous_smaller(order[::-1], common[::-1]))
     lengths, sources = np.empty_like(order), np.empty_like(order)

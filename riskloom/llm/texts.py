@@ -82,7 +82,7 @@ class Words:
         return hashes
 
     def shingle_sets(self, length: int) -> list[np.ndarray]:
-        """Each text's distinct runs of ``length`` words, as sorted hashes. A shorter text is one run, if it has words."""
+        """Each text's distinct runs of ``length`` words, as sorted hashes. Fewer words, but not none, are one run."""
         hashes = self.hashes()
         shingles, sets = gram_hashes(hashes, length), []
         for first, stop in pairwise(self.offsets.tolist()):
@@ -119,7 +119,7 @@ def byte_grams(data: bytes) -> np.ndarray:
 
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> list[slice]:
-    """Divide a column into runs of whole texts of about ``size`` bytes, which bounds the memory that work on it takes."""
+    """Divide a column into runs of whole texts of about ``size`` bytes, which bounds the memory of work on it."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     return [slice(*ends) for ends in pairwise([*np.flatnonzero(changes(before // size)).tolist(), len(texts)])]
 

@@ -30,6 +30,7 @@ MIN_LOG_ODDS = 1.5
 MIN_DEVIANCE = 16.0
 MIN_PENALTY = 0.01
 SIGNIFICANCE = 0.05
+BEYOND_DOUBT = 20.0
 
 _PASSAGES = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT, log_odds: DOUBLE, e_value: DOUBLE>>"
 _FEATURES = ("best_surprise", "total_surprise", "log_words")
@@ -44,7 +45,7 @@ class Lexicon(NamedTuple):
 
 
 class ExtremeValueLaw(NamedTuple):
-    """Clean text of ``n`` words is expected to have ``rate * n * exp(-decay * x)`` passages that score ``x`` or more."""
+    """``n`` clean words are expected to have ``rate * n * exp(-decay * x)`` passages that score ``x`` or more."""
 
     decay: float
     rate: float
@@ -86,7 +87,8 @@ class Passages:
         surprise = law.surprise(self.scores, n_words[self.owners])
         kept = surprise >= -np.log(SIGNIFICANCE)
         total = np.bincount(self.owners[kept], surprise[kept], len(n_words))
-        features = np.column_stack([np.minimum(law.surprise(self.best(), n_words), 20), np.log1p(total), np.log1p(n_words)])
+        best = np.minimum(law.surprise(self.best(), n_words), BEYOND_DOUBT)
+        features = np.column_stack([best, np.log1p(total), np.log1p(n_words)])
         starts, stops = self.words.starts[self.firsts[kept]], self.words.stops[self.stops[kept] - 1]
         listed = self.words.texts.span_lists(starts, stops, log_odds=self.scores[kept], e_value=np.exp(-surprise[kept]))
         return features, listed
@@ -101,7 +103,7 @@ class ToxicityModel:
     calibration: Logistic
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add ``score``, the probability of being toxic, the significant ``passages``, and ``predicted``: 1 from the threshold on.
+        """Add the toxic ``passages``, ``score``, the chance of being toxic, and ``predicted``: 1 from the threshold on.
 
         Only ``text`` is read, whole whatever its length; a null text scores as an empty one and has no
         passages. Every row stays, repeated or not. Columns of the same names are replaced.
@@ -147,7 +149,8 @@ def fit_toxicity(
         def read(texts: pa.Array) -> dict:
             return dict(zip(_FEATURES, Passages(texts, without_own[label]).weigh(law)[0].T))
 
-        return annotate(sample.where(f"label = {label}"), ", ".join(f"{name} DOUBLE" for name in _FEATURES), lambda: read)
+        columns = ", ".join(f"{name} DOUBLE" for name in _FEATURES)
+        return annotate(sample.where(f"label = {label}"), columns, lambda: read)
 
     measured = features_of(0).union(features_of(1)).drop("text").toArrow()
     features = np.column_stack([measured[name].to_numpy() for name in _FEATURES])

@@ -41,7 +41,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:\s*(\d+)")
 
 
-def write_archives(pages: DataFrame, path: str, *, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> int:
+def write_archives(
+    pages: DataFrame, path: str, *, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES
+) -> int:
     """Write a record for each row (page_id, url, html) into a new folder, and return the number of records.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest ``page_id``
@@ -71,7 +73,7 @@ def write_archives(pages: DataFrame, path: str, *, min_revisit_bytes: int = 0, a
     planned = grouped.selectExpr("page", "digest", "payload", f"IF({revisits}, stored, NULL) AS original")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for first in range(0, len(batch), 256) for row in batch.slice(first, 256).to_pylist())
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         records = (_record(row, repeat) for _, equal in groupby(rows) for repeat, row in enumerate(equal))
         members = (gzip.compress(record, GZIP_LEVEL, mtime=0) for record in records)
         for number, archive in enumerate(_bundles(((member, len(member)) for member in members), archive_bytes)):
@@ -168,7 +170,7 @@ def _captures(archive: str, content: memoryview) -> Iterator[tuple[dict, int]]:
         for offset, length, member in _gzip_members(content) if zipped else [(0, len(content), bytes(content))]:
             for start, stop, fields, block in _records(member):
                 if fields["warc-type"] in ("response", "revisit"):
-                    place = {"offset": offset, "length": length} if zipped else {"offset": start, "length": stop - start}
+                    place = dict(zip(("offset", "length"), (offset, length) if zipped else (start, stop - start)))
                     yield {"archive": archive, **place, **_capture(fields, block)}, stop - start
     except (ValueError, KeyError, zlib.error) as error:
         raise ValueError(f"{archive} is damaged: {error!r}") from error

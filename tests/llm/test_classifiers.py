@@ -61,7 +61,8 @@ def test_every_toxic_passage_of_a_long_text_is_found_and_length_is_no_evidence(s
 
 def test_quality_covers_the_whole_text(spark, quality):
     texts = [prose(1, 50_000), prose(1, 1000) + "### ".join(prose(2, 50_000).split())]
-    assert [row.predicted for row in quality.score(table(spark, enumerate(texts))).orderBy("doc_id").collect()] == [1, 0]
+    found = by_id(quality.score(table(spark, enumerate(texts))))
+    assert (found[0]["predicted"], found[1]["predicted"]) == (1, 0)
     assert b"".join(chunks_of(texts[0].encode())) == texts[0].encode()
 
 

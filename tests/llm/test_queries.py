@@ -71,5 +71,6 @@ def test_licence_lines_are_found_and_nothing_else(spark):
 def test_every_page_is_archived_and_indexed(spark, tmp_path):
     pages = read_input(SMALL, "pages").to_pylist()
     found = queries.archived_pages(spark, SMALL, str(tmp_path)).collect()
-    assert {row.page_id: row.payload_bytes for row in found} == {page["page_id"]: len(page["html"].encode()) for page in pages}
+    sizes = {page["page_id"]: len(page["html"].encode()) for page in pages}
+    assert {row.page_id: row.payload_bytes for row in found} == sizes
     assert list(tmp_path.glob("archives/*.warc.gz")) and (tmp_path / "capture_index/_SUCCESS").exists()

@@ -29,7 +29,8 @@ FOREIGN = (
 
 @pytest.mark.parametrize("min_bytes", [0, 4])
 def test_pages_come_back_and_repeats_revisit_the_largest_id(spark, tmp_path, min_bytes):
-    written = write_archives(table(spark, PAGES, SCHEMA), str(tmp_path), min_revisit_bytes=min_bytes, archive_bytes=3000)
+    pages = table(spark, PAGES, SCHEMA)
+    written = write_archives(pages, str(tmp_path), min_revisit_bytes=min_bytes, archive_bytes=3000)
     found = {row.page_id: row for row in read_archives(spark, str(tmp_path)).collect()}
     assert written == len(found) == len(PAGES) and len({row.archive for row in found.values()}) > 3
     stored = {html or "": n for n, _, html in PAGES}
