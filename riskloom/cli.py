@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data", required=True, help="the folder of the input tables")
         command.add_argument("--output", help="the folder for the result and for all that the job publishes")
-        command.add_argument("--scratch", help="a shared folder for intermediate results, unless Spark's settings name one")
+        command.add_argument("--scratch", help=f"a shared folder for intermediate results ({CHECKPOINT_SETTING})")
         command.add_argument("--csv", help="a folder for a copy of the result as CSV")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         for parameter in inspect.signature(job).parameters.values():

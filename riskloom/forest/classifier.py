@@ -58,7 +58,8 @@ class Classifier:
             raise MissingInputError("the saved forest has no trees")
         tree_ids, sizes, root_counts = zip(*listed)
         bundles = []
-        for _, members in groupby(zip(accumulate(sizes, initial=0), tree_ids), lambda tree: tree[0] // NODES_PER_BUNDLE):
+        bundle_numbers = (before // NODES_PER_BUNDLE for before in accumulate(sizes, initial=0))
+        for _, members in groupby(zip(bundle_numbers, tree_ids), lambda tree: tree[0]):
             own = [tree_id for _, tree_id in members]
             forest = Forest.from_arrow(trees.where(trees["tree_id"].between(own[0], own[-1])).toArrow(), features)
             bundles.append(trees.sparkSession.sparkContext.broadcast(vars(forest)))
@@ -98,7 +99,7 @@ class Classifier:
         return [(name, sums[name] / whole if whole else 1 / len(features), rank) for rank, name in ranked]
 
     def sum_over_trees(self, rows: DataFrame, name: str, terms: Callable[[Forest, pa.RecordBatch], np.ndarray]):
-        """Add the array ``name``: the sum of the ``terms`` that each bundle gives for a batch, a matrix row for each row.
+        """Add the array ``name``: the sum of the ``terms`` that each bundle gives for a batch, as a matrix.
 
         The rows are stored between bundles, so a task never holds more than one of them.
         """
@@ -107,7 +108,8 @@ class Classifier:
             def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 forest = Forest(**bundle.value)
                 for batch in batches:
-                    yield batch.drop_columns(name).append_column(name, as_lists(as_matrix(batch[name]) + terms(forest, batch)))
+                    sums = as_matrix(batch[name]) + terms(forest, batch)
+                    yield batch.drop_columns(name).append_column(name, as_lists(sums))
 
             return rows.mapInArrow(add_terms, rows.schema.toNullable())
 
@@ -127,7 +129,8 @@ class Classifier:
             n_trees=f"int(tally[{n_classes}])",
             probabilities=each(f"tally[{i}] / greatest(tally[{n_classes}], 1)" for i in range(n_classes)),
         )
-        leading = " ".join(f"WHEN probabilities[{i}] >= array_max(probabilities) - {_TIE} THEN {i}" for i in range(n_classes))
+        best = f"array_max(probabilities) - {_TIE}"
+        leading = " ".join(f"WHEN probabilities[{i}] >= {best} THEN {i}" for i in range(n_classes))
         decided = with_columns(voted.drop("tally"), class_no=f"CASE WHEN n_trees = 0 THEN NULL {leading} END")
         explained = reduce(lambda rows, explain: explain(rows), explainers, decided)
         return explained.selectExpr(

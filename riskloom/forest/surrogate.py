@@ -80,9 +80,13 @@ def background(encoded: DataFrame, features: Sequence[str]) -> Background:
 
 
 def surrogate_explainer(
-    classifier: Classifier, training_rows: DataFrame, listed: int = FEATURES_LISTED, samples: int = SAMPLES, seed: int = SEED
+    classifier: Classifier,
+    training_rows: DataFrame,
+    listed: int = FEATURES_LISTED,
+    samples: int = SAMPLES,
+    seed: int = SEED,
 ) -> Explainer:
-    """Adds ``surrogate`` to predictions: the ``listed`` strongest features, each with its weight and the request's bin."""
+    """Adds ``surrogate`` to predictions: the ``listed`` strongest features, with weights and the request's bins."""
     features = classifier.features
     require_columns(training_rows, features, "the background rows")
     cuts, table = background(classifier.codes.apply(training_rows), features)
@@ -92,8 +96,9 @@ def surrogate_explainer(
 
     random = np.random.default_rng(seed)
     picks = [own[random.choice(len(own), samples, p=own.row_share)] for own in bins]
-    drawn = pa.table([np.arange(samples), *(_truncated_normal(pick, random) for pick in picks)], ["sample_no", *features])
-    scored = replace(classifier, codes=CategoryCodes({})).predict(table.sparkSession.createDataFrame(drawn), ["sample_no"])
+    values = [_truncated_normal(pick, random) for pick in picks]
+    drawn = table.sparkSession.createDataFrame(pa.table([np.arange(samples), *values], ["sample_no", *features]))
+    scored = replace(classifier, codes=CategoryCodes({})).predict(drawn, ["sample_no"])
     probabilities = as_matrix(scored.toArrow().sort_by("sample_no")["probabilities"].combine_chunks())
     surrogate = _Surrogate(features, cuts, np.array([pick.bin_no for pick in picks], np.int8), probabilities, listed)
 
@@ -126,7 +131,8 @@ class _Surrogate(NamedTuple):
             own_bins = [np.searchsorted(*pair) for pair in zip(self.cuts, as_matrix(batch["values"]).T)]
             cases, case_of_row = np.unique(np.column_stack([*own_bins, batch["class_no"]]), axis=0, return_inverse=True)
             moments = self._moments(cases[:, :-1], cases[:, -1])
-            shortlist, _ = _strongest(moments, np.tile(np.arange(len(self.features)), (len(cases), 1)), FEATURES_REFITTED)
+            everything = np.tile(np.arange(len(self.features)), (len(cases), 1))
+            shortlist, _ = _strongest(moments, everything, FEATURES_REFITTED)
             listed, weights = _strongest(moments, shortlist, self.listed)
             bin_no = np.take_along_axis(cases, listed, axis=1).astype(np.int32).ravel()
             any_bin = conditions.offsets.to_numpy()[listed.ravel()] + bin_no
@@ -147,7 +153,8 @@ class _Surrogate(NamedTuple):
         in_bin = (self.drawn_bins[:, None] == np.arange(n_bins)[:, None]).reshape(-1, n_samples)
         centred = (self.probabilities - self.probabilities.mean(axis=0)).T
         all_terms = np.vstack([in_bin, centred, np.ones(n_samples)]).astype(np.float32, order="C")
-        wanted = np.column_stack([own_bins + n_bins * np.arange(n_features), len(in_bin) + classes, np.full(len(classes), -1)])
+        indicators = own_bins + n_bins * np.arange(n_features)
+        wanted = np.column_stack([indicators, len(in_bin) + classes, np.full(len(classes), -1)])
         products = np.empty((len(wanted), n_features + 2, n_features + 2))
         for first in range(0, len(wanted), _REGRESSIONS_AT_ONCE):
             terms = all_terms.take(wanted[first : first + _REGRESSIONS_AT_ONCE], axis=0)

@@ -22,7 +22,8 @@ def monthly_lists(returns: DataFrame, labels: DataFrame, length: int) -> DataFra
     ends = aggregate(months, ["trunc(trade_date, 'MM')"], "max(trade_date) AS buy_date")
     # One row for each month, however many stocks there are.
     periods = ends.selectExpr("buy_date", "lead(buy_date) OVER (ORDER BY buy_date) AS sell_date").dropna()
-    bought = months.where("annual_volatility_pct IS NOT NULL").join(F.broadcast(periods), F.expr("trade_date = buy_date"))
+    scored = months.where("annual_volatility_pct IS NOT NULL")
+    bought = scored.join(F.broadcast(periods), F.expr("trade_date = buy_date"))
     competitors = with_columns(
         bought.join(first_levels(labels, "min(labeled_on) AS known_from"), "stock").where("known_from <= buy_date"),
         score=SCORE,
@@ -57,4 +58,5 @@ def _last_bars_of_months(returns: DataFrame) -> DataFrame:
         f"stddev_samp{so_far} * sqrt({TRADING_DAYS_PER_YEAR}) * 100 AS annual_volatility_pct",
         f"lead(trade_date) OVER ({BY_DATE}) <= last_day(trade_date) AS month_goes_on",
     )
-    return with_columns(running.where("month_goes_on IS NOT TRUE"), next=f"lead(struct(trade_date, adj_close)) OVER ({BY_DATE})")
+    following = f"lead(struct(trade_date, adj_close)) OVER ({BY_DATE})"
+    return with_columns(running.where("month_goes_on IS NOT TRUE"), next=following)

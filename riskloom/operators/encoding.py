@@ -62,7 +62,8 @@ class CategoryCodes:
         asked = other.to_table(spark).drop("code")
         known = {(name, value): code for name, value, code in asked.join(self.to_table(spark), asked.columns).collect()}
         return {
-            name: {value: known.get((name, value), UNSEEN) for value in values} for name, values in other.categories.items()
+            name: {value: known.get((name, value), UNSEEN) for value in values}
+            for name, values in other.categories.items()
         }
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ class CategoryCodes:
             if values is None:
                 entries = self.table.where(f"feature = {literal(name)}")
                 dictionary = entries.selectExpr(f"category AS _{name}_text", f"code AS _{name}_code")
-                asking = materialize(with_columns(rows, **{f"_{name}_text": answer}, _row="monotonically_increasing_id()"))
+                numbered = with_columns(rows, _row="monotonically_increasing_id()")
+                asking = materialize(with_columns(numbered, **{f"_{name}_text": answer}))
                 rows = look_up(asking, dictionary, f"_{name}_text", "_row").drop("_row")
                 code = f"_{name}_code"
             else:

@@ -23,7 +23,9 @@ WHOLE_VIEWS = 6
 SKETCH_BITS = 40
 
 
-def correlated_peers(bars: DataFrame, peers: int = 5, min_dates: int = 30, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
+def correlated_peers(
+    bars: DataFrame, peers: int = 5, min_dates: int = 30, block_stocks: int = BLOCK_STOCKS
+) -> DataFrame:
     """For each stock, the best ``peers`` that it meets and shares ``min_dates`` dates with. Their figures are exact.
 
     Larger blocks find more of the truly best peers, and cost more.
@@ -50,7 +52,7 @@ def correlated_peers(bars: DataFrame, peers: int = 5, min_dates: int = 30, block
 def meetings(series: DataFrame, min_dates: int, block_stocks: int) -> DataFrame:
     """(stock, view, block) for the stocks of a ``price_series`` that have enough dates."""
     long_enough = series.where(f"size(days) >= {min_dates}")
-    first_day, last_day = long_enough.selectExpr("min(days[0])", "max(element_at(days, -1))").first()
+    first_day, span = long_enough.selectExpr("min(days[0])", "max(element_at(days, -1)) - min(days[0]) + 1").first()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions = lru_cache(_directions)
@@ -58,7 +60,7 @@ def meetings(series: DataFrame, min_dates: int, block_stocks: int) -> DataFrame:
             entries = [
                 (stock, view, _signs(prices.values.to_numpy()[inside], directions(view, length)[places]))
                 for stock, days, prices in zip(batch["stock"].to_pylist(), batch["days"], batch["prices"])
-                for view, length, inside, places in _views(days.values.to_numpy() - first_day, last_day - first_day + 1, min_dates)
+                for view, length, inside, places in _views(days.values.to_numpy() - first_day, span, min_dates)
             ]
             yield pa.record_batch(list(map(list, zip(*entries))), ["stock", "view", "sketch"])
 

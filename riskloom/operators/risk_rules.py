@@ -30,7 +30,12 @@ SCORE_COLUMNS = ("raw_score", "signal_agreement", "advisor_confidence", "rule_sc
 EVERYONE = "All"
 
 # The columns that the rules read, and another name under which a table may have one of them.
-NUMERIC_INPUTS = (*AVENUE_RATINGS, "preferred_market_assets", "preferred_safe_assets", "investment_diversification_score")
+NUMERIC_INPUTS = (
+    *AVENUE_RATINGS,
+    "preferred_market_assets",
+    "preferred_safe_assets",
+    "investment_diversification_score",
+)
 TEXT_INPUTS = ("duration", "objective", "expect", "age_group")
 OTHER_NAMES = {"investment_diversification_score": "diversification_score"}
 
@@ -78,7 +83,8 @@ def with_text_classes(responses: DataFrame, range_aware: bool = False) -> DataFr
 def with_all_rule_inputs(features: DataFrame) -> tuple[DataFrame, list[str]]:
     """The features with nulls, which score 0, for the columns that the rules need and they lack; and those names."""
     types = dict.fromkeys(NUMERIC_INPUTS, "DOUBLE") | dict.fromkeys(TEXT_INPUTS, "STRING")
-    sources = {name: next((own for own in (name, OTHER_NAMES.get(name)) if own in features.columns), None) for name in types}
+    sources = {name: name if name in features.columns else OTHER_NAMES.get(name) for name in types}
+    sources = {name: source if source in features.columns else None for name, source in sources.items()}
     typed = {name: F.expr(f"try_cast({source or 'NULL'} AS {types[name]})") for name, source in sources.items()}
     return features.withColumns(typed), sorted(name for name, source in sources.items() if not source)
 

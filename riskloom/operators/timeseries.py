@@ -81,7 +81,7 @@ def with_indicators(bars: DataFrame) -> DataFrame:
             bar_no = _bar_numbers(stocks["stock"])
             first_no, *first_averages = _resumed_state(stocks)
             values = _indicators(stocks["adj_close"].to_numpy(), bar_no, first_averages)
-            columns = [*stocks.columns, bar_no + first_no - 1, *(pa.array(column, from_pandas=True) for column in values)]
+            columns = [*stocks.columns, bar_no + first_no - 1, *(pa.array(own, from_pandas=True) for own in values)]
             yield pa.record_batch(columns, [*stocks.schema.names, "bar_no", *INDICATORS])
 
     schema = ", ".join([bars.schema.toDDL(), "bar_no BIGINT", *(f"{name} DOUBLE" for name in INDICATORS)])

@@ -5,7 +5,7 @@ The jobs use the published classifier, or with ``model_dir`` one that a training
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.forest.classifier import Explainer
+from riskloom.forest.classifier import Classifier, Explainer
 from riskloom.forest.growth import Settings
 from riskloom.forest.shapley import shapley_explainer, with_feature_values
 from riskloom.forest.store import load_classifier, load_form, load_investor_classifier
@@ -134,7 +134,8 @@ def surrogate_conditions(
     write_json(records, f"{output_folder(spark, output_dir)}/surrogate_conditions")
 
     coded = requests.classifier.codes.restricted_to(requests.form.codes, spark)
-    choices, codes = (each(array_of(part(coded.get(name, {}))) for name in ANSWERS) for part in (dict.keys, dict.values))
+    choices = each(array_of(coded.get(name, {})) for name in ANSWERS)
+    codes = each(array_of(coded.get(name, {}).values()) for name in ANSWERS)
     entries = explained.selectExpr("*", "posexplode(surrogate) AS (place, entry)")
     in_bin = f"{codes}[i][n] > entry.bin_above AND {codes}[i][n] <= entry.bin_up_to"
     return entries.selectExpr("*", f"int(array_position({array_of(ANSWERS)}, entry.feature)) - 1 AS i").selectExpr(
@@ -220,11 +221,11 @@ def investor_retrain_rescore(
     The records go to ``rescored_requests/``, and invalid requests to ``refused_requests/``.
     """
     folder = output_folder(spark, output_dir)
-    requests, retrained = concurrently(
-        spark,
-        lambda: _Requests(spark, data_dir, None, refused_to=folder),
-        lambda: load_classifier(spark, model_dir) if model_dir else fit_on_the_past(spark, data_dir, folder, settings)[1],
-    )
+
+    def model() -> Classifier:
+        return load_classifier(spark, model_dir) if model_dir else fit_on_the_past(spark, data_dir, folder, settings)[1]
+
+    requests, retrained = concurrently(spark, lambda: _Requests(spark, data_dir, None, refused_to=folder), model)
     earlier = score(requests.classifier, requests.answers, *ANSWERS).withColumnRenamed("risk_level", "previous_level")
     rescored = retrained.predict(earlier, ("request_id", "previous_level"), [shapley_explainer(retrained)])
     records = rescored.selectExpr(

@@ -99,7 +99,8 @@ class FeatureStore:
 
     def load(self, feed: DataFrame) -> None:
         """Take in rows of the feed. Rows that were loaded before change nothing."""
-        offered, closes = materialize(bars.clean_bars(feed).select(*BAR_KEY, "bar_id", "adj_close")), self._history.closes
+        closes = self._history.closes
+        offered = materialize(bars.clean_bars(feed).select(*BAR_KEY, "bar_id", "adj_close"))
         closes.upsert(_news(offered, closes, "bar_id", "bar_id < known"))
         self._refresh()
 
@@ -117,7 +118,7 @@ class FeatureStore:
 
 
 def _news(offered: DataFrame, table: UpsertTable, known: str, wins: str) -> DataFrame:
-    """The offered bars that the table lacks, or that win against what is ``known`` of its bar. No older date is read."""
+    """The offered bars that the table lacks, or that win against what is ``known`` of them. No older date is read."""
     (since,) = offered.selectExpr("coalesce(min(trade_date), DATE'9999-12-31')").first()
     stored = table.read(matching=offered.select("stock").distinct(), since=since)
     compared = offered.join(stored.selectExpr(*BAR_KEY, f"{known} AS known"), list(BAR_KEY), "left")

@@ -95,7 +95,8 @@ def partial_survey_scores(
     else:
         absent = f"sort_array(array_intersect(missing_answers, {array_of(RULE_ANSWERS)}))"
         files = materialize(with_columns(_split_files(spark, data_dir, partial=True), absent_columns=absent))
-        write_table(files.select("file_id", "accepted", "absent_columns", "n_records"), f"{folder}/partial_survey_files")
+        report = files.select("file_id", "accepted", "absent_columns", "n_records")
+        write_table(report, f"{folder}/partial_survey_files")
         kept = ["file_id", "record_no", "absent_columns"]
         standard = survey.standardise_each(survey_files.records_of(files, *kept), "file_id")
         features = survey.with_preference_features(standard)

@@ -101,7 +101,8 @@ def load_stock_files(listing: DataFrame, path: str, schema: StructType) -> DataF
             return refused(error)
         try:
             rows = parse(content, columns)
-            return pa.table([pa.repeat(stock, len(rows)), pa.nulls(len(rows), pa.string()), *rows.columns], arrow_output)
+            leading = [pa.repeat(stock, len(rows)), pa.nulls(len(rows), pa.string())]
+            return pa.table([*leading, *rows.columns], arrow_output)
         except (pa.ArrowException, OSError, KeyError, ValueError) as error:
             return refused(error)
 

@@ -28,7 +28,8 @@ class TaskFolder:
 
     def file_names(self) -> list[str]:
         """The sorted names of the folder's files, empty and hidden ones included."""
-        return sorted(info.base_name for info in self._file_system.get_file_info(FileSelector(self._root)) if info.is_file)
+        entries = self._file_system.get_file_info(FileSelector(self._root))
+        return sorted(entry.base_name for entry in entries if entry.is_file)
 
     def read(self, name: str) -> bytes:
         """The content of a file."""

@@ -60,7 +60,7 @@ class UpsertTable:
         return self._scan({partition: [name] for partition in self._partitions_of(name)}).drop("batch_no")
 
     def versions(self, since: date | None = None, after_batch: int = -1) -> DataFrame:
-        """The stored versions with their ``batch_no``: all, or those dated from ``since`` on, or those of later batches."""
+        """The stored versions with their ``batch_no``: all, those dated from ``since`` on or those of later batches."""
         wanted = {
             partition: [name for name in names if _batch_no(name) > after_batch]
             for partition, names in self._live.items()
@@ -70,7 +70,7 @@ class UpsertTable:
         return versions.where(F.col(self._dated_by) >= since) if since else versions
 
     def read(self, matching: DataFrame | None = None, since: date | None = None) -> DataFrame:
-        """The current rows: all, or those that the key columns in ``matching`` list, or those dated from ``since`` on."""
+        """The current rows: all, those that the key columns in ``matching`` list, or those dated from ``since`` on."""
         versions = self.versions(since)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")

@@ -127,7 +127,7 @@ def test_the_readme_lists_every_job():
 
 
 def test_the_command_line_runs_a_job_and_reports_bad_input(spark, small_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     command = ["stock_recommendations", "--output", str(tmp_path), "--length", "1", "--data"]
     assert cli.main([*command, small_dir]) == 0
     assert pq.read_table(tmp_path / "results" / "stock_recommendations")["allocated"].to_pylist() == [100_000]
@@ -136,7 +136,7 @@ def test_the_command_line_runs_a_job_and_reports_bad_input(spark, small_dir, tmp
 
 
 def test_loose_csv_files_become_input_tables(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     raw, answers, data_dir = tmp_path / "raw", tmp_path / "answers.csv", str(tmp_path / "tables")
     raw.mkdir()
     (raw / "M&M 1_NS.csv").write_text(price_file("2025-01-02,1,2,3,4,5,6"))

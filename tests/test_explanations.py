@@ -284,25 +284,31 @@ def test_an_assessment_brings_everything_together(spark, data_dir, top_features,
     assert all(entry["feature"] in entry["bin_condition"] for entry in records[0]["surrogate"])
 
 
-def test_conditions_hold_for_the_answer_and_for_just_the_listed_choices(spark, data_dir, surrogates, requests, tmp_path):
+def test_conditions_hold_for_the_answer_and_just_the_listed_choices(spark, data_dir, surrogates, requests, tmp_path):
     def holds(condition, value):
-        above, up_to, beyond = re.fullmatch(r"(?:(\S+\.\d\d) < )?\w+ (?:<= (\S+\.\d\d)|> (\S+\.\d\d))", condition).groups()
+        cut = r"(-?\d+\.\d\d)"
+        above, up_to, beyond = re.fullmatch(rf"(?:{cut} < )?\w+ (?:<= {cut}|> {cut})", condition).groups()
         return float(above or beyond or "-inf") < value <= float(up_to or "inf")
 
     found = explanations.surrogate_conditions(spark, data_dir, str(tmp_path)).toPandas()
     choices = {field["feature"]: sorted(field["choices"]) for field in read_input(data_dir, "form_fields").to_pylist()}
     assert len(found) == 10 * len(requests) and len(found.merge(surrogates)) == len(surrogates)
     for row in found.itertuples():
-        assert row.feature_value == requests[row.request_id][row.feature] and holds(row.bin_condition, row.feature_value)
-        assert list(row.bin_choices) == [text for code, text in enumerate(choices[row.feature]) if holds(row.bin_condition, code)]
-    assert [len(record["conditions"]) for record in read_json_records(tmp_path / "surrogate_conditions")] == [5] * len(requests)
+        assert row.feature_value == requests[row.request_id][row.feature]
+        assert holds(row.bin_condition, row.feature_value)
+        coded = enumerate(choices[row.feature])
+        assert list(row.bin_choices) == [text for code, text in coded if holds(row.bin_condition, code)]
+    records = read_json_records(tmp_path / "surrogate_conditions")
+    assert [len(record["conditions"]) for record in records] == [5] * len(requests)
 
 
 def test_a_retrained_forest_is_explained_in_full_and_reused_without_refitting(spark, data_dir, tmp_path):
     rescored = explanations.investor_retrain_rescore(spark, data_dir, str(tmp_path), settings=Settings(8, 0)).toArrow()
-    earlier = {row["request_id"]: row["risk_level"] for row in run_sql(data_dir, scoring_sql.INVESTOR_RISK_PREDICT).to_pylist()}
+    published = run_sql(data_dir, scoring_sql.INVESTOR_RISK_PREDICT)
+    earlier = {row["request_id"]: row["risk_level"] for row in published.to_pylist()}
     assert {row["request_id"]: row["previous_level"] for row in rescored.to_pylist()} == earlier
     for row in rescored.to_pylist():
         assert row["changed"] == (row["risk_level"] != row["previous_level"]) and len(row["impacts"]) == len(ANSWERS)
         assert row["base_value"] + sum(row["impacts"]) == pytest.approx(row["confidence"], abs=1e-9)
-    assert_same_rows(explanations.investor_retrain_rescore(spark, data_dir, model_dir=f"{tmp_path}/investor_model"), rescored)
+    again = explanations.investor_retrain_rescore(spark, data_dir, model_dir=f"{tmp_path}/investor_model")
+    assert_same_rows(again, rescored)

@@ -59,7 +59,7 @@ def test_an_existing_folder_of_feature_files_is_merged_without_its_corrupt_file(
 
 
 def test_every_handed_over_csv_file_is_accounted_for(spark, tmp_path):
-    good = [feature_line("2025-01-03"), feature_line("2025-01-01", sma_50=""), feature_line("2025-01-02", volatility="1.5")]
+    good = [feature_line("2025-01-03"), feature_line("2025-01-01", ""), feature_line("2025-01-02", volatility="1.5")]
     # The last four files are corrupted on purpose.
     files = {
         "GOOD.csv": "\r\n".join([FEATURE_HEADER, *good]),
@@ -120,13 +120,15 @@ def test_downloads_are_scored_on_their_last_bar_and_the_others_reported(spark, s
     unscored = {entry["stock"]: entry["reason"] for entry in read_json_records(tmp_path / "stock_scoring/unscored")}
     assert unscored == {"SHORT": "too_few_bars", "BAD": "bad_file"}
     write_tables(tmp_path / "in", price_bars=[])
-    assert_same_rows(stock_models.stock_risk_predict(spark, data_dir, model_dir=f"{tmp_path}/stock_scoring/model"), scored)
+    saved = f"{tmp_path}/stock_scoring/model"
+    assert_same_rows(stock_models.stock_risk_predict(spark, data_dir, model_dir=saved), scored)
     assert stock_models.stock_risk_predict(spark, data_dir).count() == 0
 
 
 def test_absent_answers_add_nothing_and_each_file_has_its_own_yes_and_no(spark, tmp_path):
     header = "Equity Market,remark,STOCK_MARKET"
-    files = [upload("4,x,y", "", "4,x,y", header=header), upload("4,,y", "NA,,maybe", header=header), upload("1", header="a")]
+    files = [upload("4,x,y", "", "4,x,y", header=header), upload("4,,y", "NA,,maybe", header=header)]
+    files.append(upload("1", header="unrelated"))
     scores = surveys.partial_survey_scores(spark, write_tables(tmp_path / "in", survey_files=files), str(tmp_path))
     # Equity of 4 gives 8 for preference, 0.5 for diversification, and 6 for the market, or 7.5 with a yes.
     rows = sorted(scores.collect())
@@ -137,11 +139,13 @@ def test_absent_answers_add_nothing_and_each_file_has_its_own_yes_and_no(spark,
         (2, 0, "Low"),
     ]
     assert len(rows[0].absent_columns) == 9 and rows[0].absent_columns[:3] == ["age", "duration", "expect"]
-    assert pq.read_table(tmp_path / "partial_survey_files").sort_by("file_id")["accepted"].to_pylist() == [True, True, False]
+    report = pq.read_table(tmp_path / "partial_survey_files").sort_by("file_id")
+    assert report["accepted"].to_pylist() == [True, True, False]
 
 
 def test_a_given_feature_table_may_lack_columns_or_use_the_other_name(spark, tmp_path):
     write_tables(tmp_path, features=pa.table({"person": ["p"], "ppf": [6], "diversification_score": [2]}))
     row = surveys.partial_survey_scores(spark, "", features_path=f"{tmp_path}/features.parquet").first()
     assert (row.person, row.raw_score, row.rule_score) == ("p", -2, pytest.approx(-1.5))
-    assert "preferred_safe_assets" in row.absent_columns and "investment_diversification_score" not in row.absent_columns
+    assert "preferred_safe_assets" in row.absent_columns
+    assert "investment_diversification_score" not in row.absent_columns

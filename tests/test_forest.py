@@ -146,7 +146,7 @@ def test_a_tree_larger_than_a_group_grows_on_its_own(prepared, trees, monkeypatc
     assert_same_rows(prepared.grow(SETTINGS._replace(n_trees=2)), trees.where("tree_id < 2"))
 
 
-@pytest.mark.parametrize("smooth", ["smooth + 100000", "smooth * 1e-9", "IF(smooth = max(smooth) OVER (), 1e300, smooth)"])
+@pytest.mark.parametrize("smooth", ["smooth + 1e5", "smooth * 1e-9", "IF(smooth = max(smooth) OVER (), 1e300, smooth)"])
 def test_shifting_scaling_or_an_outlier_changes_no_prediction(rows, classifier, smooth):
     moved = materialize(rows.selectExpr("* EXCEPT (smooth, rating)", f"{smooth} AS smooth", "rating + 1e6 AS rating"))
     model = Classifier.of_trees(training_set(moved).grow(SETTINGS), FEATURES, CLASSES)

@@ -185,7 +185,7 @@ def test_a_backlog_of_files_comes_in_several_batches_and_none_comes_twice(spark,
     for days in (range(6), range(6, 7)):
         for day in days:
             pq.write_table(as_arrow("price_bars", [bar("A", day, 1.0)]), source / f"{day}.parquet")
-        runner.catch_up(spark, str(tmp_path), "price_bars", lambda rows, _: sizes.append(rows.count()), f"{tmp_path}/out")
+        runner.catch_up(spark, str(tmp_path), "price_bars", lambda df, _: sizes.append(df.count()), f"{tmp_path}/out")
     assert sizes == [2, 2, 2, 1]
 
 
@@ -201,7 +201,8 @@ def test_a_repeated_merge_stores_no_rows(spark, small_dir, tmp_path):
 @pytest.mark.usefixtures("frequent_snapshots")
 def test_a_day_of_bars_neither_reads_nor_rewrites_old_years(spark, tmp_path):
     old = history("A", walk(900, 1), first_day=-900) + history("B", walk(700, 2), first_day=-700)
-    late, days = [bar("A", -600, 9.0, bar_id=1), bar("B", -701, 9.0)], [[bar(s, n, 99.0) for s in "ABC"] for n in range(3)]
+    late = [bar("A", -600, 9.0, bar_id=1), bar("B", -701, 9.0)]
+    days = [[bar(stock, day, 99.0) for stock in "ABC"] for day in range(3)]
     for rows in (old, late, days[0]):
         FeatureStore(spark, str(tmp_path)).load(frame(spark, "price_bars", rows))
     # The closes of earlier years are corrupted on purpose, so that any look at them would fail.
@@ -210,4 +211,5 @@ def test_a_day_of_bars_neither_reads_nor_rewrites_old_years(spark, tmp_path):
         FeatureStore(spark, str(tmp_path)).load(frame(spark, "price_bars", rows))
     stored = FeatureStore(spark, str(tmp_path)).read().drop("refreshed")
     everything = as_arrow("price_bars", sum(days, old + late))
-    assert_same_rows(stored, run_sql(str(tmp_path), prices_sql.PRICE_FEATURES, price_bars=everything).select(stored.columns))
+    rebuilt = run_sql(str(tmp_path), prices_sql.PRICE_FEATURES, price_bars=everything)
+    assert_same_rows(stored, rebuilt.select(stored.columns))
