@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import portfolios
 from riskloom.operators.allocation import DEFAULT_AMOUNT
 from riskloom.plans import inputs
-from riskloom.runtime import concurrently, output_folder
+from riskloom.runtime import concurrently, materialize, output_folder
 from riskloom.sources.sinks import write_json, write_table
 from riskloom.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def rule_based_portfolios(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir)
     log, rules, sectors = _tables(spark, data_dir, "prediction_log", "profile_rules", "sector_stocks")
-    valid = portfolios.valid_predictions(log, "investor_id", "confidence").distinct()
+    valid = materialize(portfolios.valid_predictions(log, "investor_id", "confidence").distinct())
     advice = portfolios.with_portfolios(valid, rules, sectors).selectExpr(
         "prediction_id",
         "investor_id",

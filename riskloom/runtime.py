@@ -1,12 +1,14 @@
 """How jobs use the cluster: sessions, shared scratch space, checkpoints and concurrent actions."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,10 +61,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: slower to write, yet Spark learns its true size for planning joins."""
-    path = output_folder(df.sparkSession, None)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Like ``materialize``, but as one of the ``scratch_tables``, which is kept until the program ends."""
+    until_exit = ExitStack()
+    # If Spark's process is gone by then, the table is left to the folder's expiry rule.
+    until_exit.enter_context(suppress(Py4JError, ConnectionError))
+    atexit.register(until_exit.close)
+    return until_exit.enter_context(scratch_tables(df.sparkSession))(df)
 
 
 @contextmanager

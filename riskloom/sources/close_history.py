@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.frames import aggregate, with_columns
 from riskloom.operators import bars
 from riskloom.operators.timeseries import BY_DATE, STATE, WARM_UP_BARS, with_indicators
-from riskloom.runtime import materialize, materialize_as_table
+from riskloom.runtime import materialize
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.vocabulary import BAR_KEY
 
@@ -45,7 +45,7 @@ class CloseHistory:
             "min(trade_date) AS first_date",
         )
         start = "coalesce(resumed.trade_date, least(first_date, change_date)) AS start_date"
-        starts = materialize_as_table(found.selectExpr("stock", "change_date", "resumed", start))
+        starts = materialize(found.selectExpr("stock", "change_date", "resumed", start))
         (since,) = starts.selectExpr("coalesce(min(start_date), DATE'9999-12-31')").first()
         recent = bars.priced(self.closes.read(matching=starts.select("stock"), since=since))
         rows = materialize(with_indicators(recent.join(starts, "stock").where("trade_date >= start_date")))
