@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the in
 the last return the columns of ``documents``; further input columns are dropped. No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from riskloom.llm.quality import fit_quality
 from riskloom.llm.queries import SOURCE_WEIGHTS
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.tables import COLUMNS, read_corpus_table, training_labels
-from riskloom.runtime import output_folder
+from riskloom.runtime import build_session, output_folder
 from riskloom.sources.sinks import write_table
 
 DOCUMENT = COLUMNS["documents"]
@@ -84,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/corpus/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--output", required=True, help="the folder for the stages and the mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
