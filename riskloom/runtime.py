@@ -76,14 +76,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     Unlike a checkpoint, such a table is read column by column and has a known size. The tables lie in
     a new folder that is removed when the block ends, so whatever leaves the block must be materialized.
     """
-    folder = output_folder(spark, None)
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
 
-    def store(df: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        df.write.parquet(path, compression="zstd")
-        return spark.read.schema(df.schema).parquet(path)
+        def store(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            df.write.parquet(path, compression="zstd")
+            return spark.read.schema(df.schema).parquet(path)
 
-    with storage.temporary_folder(spark, folder):
         yield store
 
 

@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.errors import OccupiedError
-
 
 class TaskFolder:
     """A folder on shared storage, as a task sees it through Arrow."""
@@ -38,14 +36,13 @@ class TaskFolder:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
-    """Make a folder for the length of a block. A path that is taken is refused, so nothing older is ever removed."""
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and remove just that folder when the block ends."""
+    path = f"{parent}/riskloom-scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise OccupiedError(f"{path} exists already")
     file_system.mkdirs(location)
     try:
-        yield
+        yield path
     finally:
         file_system.delete(location, True)
 

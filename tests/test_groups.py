@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.errors import OccupiedError
 from riskloom.operators.groups import look_up, with_group_totals, with_running_total
 from riskloom.runtime import materialize, scratch_tables
 from riskloom.sources import storage
@@ -45,7 +44,8 @@ def test_scratch_tables_go_when_their_block_ends(spark):
     assert result.count() == 5 and not any(file.exists() for file in files)
 
 
-def test_a_folder_that_exists_is_never_taken_for_scratch(spark, tmp_path):
-    with pytest.raises(OccupiedError), storage.temporary_folder(spark, str(tmp_path)):
-        pass
-    assert tmp_path.exists()
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    with storage.temporary_folder(spark, str(tmp_path)) as folder:
+        storage.write_note(spark, f"{folder}/draft", "")
+    assert [path.name for path in tmp_path.iterdir()] == ["thesis.txt"]
