@@ -1,8 +1,10 @@
 """Jobs that apply each corpus operator to a whole table and report on every row."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import literal
+from riskloom.frames import with_costly_columns
 from riskloom.llm.capture_index import capture_histories
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.jaccard import near_duplicate_components
@@ -20,7 +22,7 @@ from riskloom.sources.sinks import write_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
-_ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_OTHER_WHITE_SPACE = range(0x09, 0x0E)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +97,12 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what is left of each document without the 50-word passages that an earlier document has."""
-    single_spaced = f"trim(regexp_replace(coalesce(text, ''), {literal(_ODD_SPACING)}, ' '))"
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window=50)
-    return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256")
+    blanks_only = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", _OTHER_WHITE_SPACE, "text")
+    single_spaced = "IF(contains(kept, '  '), regexp_replace(kept, '  +', ' '), kept)"
+    return with_costly_columns(cleaned, kept=f"coalesce(trim({blanks_only}), '')").selectExpr(
+        "doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256"
+    )
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ import os
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import queries, queries_sql
 from riskloom.llm.tables import COLUMNS
-from tests.llm.support import by_id, kept_bytes
+from tests.llm.support import ODD_TEXTS, by_id, kept_bytes
 from tests.support import assert_same_rows, read_input, run_sql, write_tables
 
 SMALL, MEDIUM = (os.path.join(os.environ["TEST_DATA_DIR"], sample) for sample in ("sf0.001", "sf0.01"))
@@ -25,9 +26,11 @@ SMALL, MEDIUM = (os.path.join(os.environ["TEST_DATA_DIR"], sample) for sample in
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_a_job_equals_its_statement(spark, job, statement):
+def test_a_job_equals_its_statement(spark, tmp_path, job, statement):
     tables = {name: read_input(SMALL, name) for name in COLUMNS}
-    assert_same_rows(job(spark, SMALL), run_sql(SMALL, statement, **tables))
+    odd = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(ODD_TEXTS, 10**9)]
+    tables["documents"] = pa.Table.from_pylist(tables["documents"].to_pylist() + odd)
+    assert_same_rows(job(spark, write_tables(tmp_path, **tables)), run_sql(SMALL, statement, **tables))
 
 
 def test_repeated_bytes_equal_brute_force(spark):
