@@ -2,14 +2,14 @@
 
 One dictionary is trained on good texts and one on bad texts. A dictionary's effect fades over a
 long input, so a text is compressed in chunks, all of them. The difference of the two sizes per
-byte of text is the evidence. It becomes a probability by logistic calibration on labelled texts
-that neither dictionary has seen. The calibration also knows how compressible and how short a text
-is, since the difference says less where both sizes are small.
+byte of text is the evidence. Each half of the labelled texts trains a pair of dictionaries and
+measures the other half, which gives a logistic calibration from unseen texts. The calibration also
+knows how compressible and how short a text is, since the difference says less where both sizes are small.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +20,23 @@ from pyspark.sql import functions as F
 from riskloom.llm.learning import Logistic, fit_logistic, labelled_sample
 from riskloom.llm.texts import TextReader, annotate, as_bytes
 
-CHUNK_BYTES = 1024
+CHUNK_BYTES = 256
 LEVEL = 3
 SEGMENT_BYTES = 1000
-MIN_TRAINING_BYTES = 16 * CHUNK_BYTES
+MIN_TRAINING_BYTES = 2**14
 SMOOTHING_BYTES = 16
 
 _FEATURES = ("difference", "ratio", "shortness")
 
+# A dictionary of bad text and one of good text.
+Pair = tuple[bytes, bytes]
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and of good text, and the calibration of their difference."""
+    """Pairs of dictionaries, and the calibration of their mean difference."""
 
-    dictionaries: tuple[bytes, bytes]
+    dictionaries: list[Pair]
     calibration: Logistic
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -62,26 +65,14 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from at most ``max_rows`` of the ``labels`` (doc_id, label), where 1 is good and 0 is bad.
 
-    Half of the sample calibrates. From the other half, each dictionary is trained on randomly drawn
-    chunks of about four times ``dictionary_bytes``. Unusable labels are left out as ``labelled_sample``
-    says. With one class only, all texts lean to that class, and with no labels all score 0.5.
+    Each dictionary is trained on randomly drawn chunks of about four times ``dictionary_bytes``.
+    Unusable labels are left out as ``labelled_sample`` says. With one class only, all texts lean to
+    that class, and with no labels all score 0.5.
     """
     sample = labelled_sample(docs, labels, max_rows, seed)
-    chunks = sample.where("pmod(family, 2) = 0").mapInArrow(_labelled_chunks, "label INT, chunk BINARY")
-    n_chunks = 4 * dictionary_bytes // CHUNK_BYTES + 1
-    drawn = (chunks.where(f"label = {label}").orderBy(F.xxhash64("chunk")).limit(n_chunks) for label in (0, 1))
-    by_label = [as_bytes(own.toArrow()["chunk"]) for own in drawn]
-    # Dictionaries of one size keep the difference from merely telling which class had more text.
-    size = min(dictionary_bytes, max(min(sum(map(len, own)) for own in by_label) // 2, MIN_TRAINING_BYTES // 2))
-    dictionaries = tuple(_train_dictionary(own, size) for own in by_label)
-    shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
-
-    def make_reader() -> TextReader:
-        measure = _measurer(shared.value)
-        return lambda texts: dict(zip(_FEATURES, measure(texts).T))
-
-    columns = ", ".join(f"{name} DOUBLE" for name in _FEATURES)
-    unseen = annotate(sample.where("pmod(family, 2) = 1"), columns, make_reader).drop("text").toArrow()
+    halves = [sample.where(f"pmod(family, 2) = {half}") for half in (0, 1)]
+    dictionaries = [_train_pair(half, dictionary_bytes) for half in halves]
+    unseen = pa.concat_tables(map(_measure, halves, reversed(dictionaries)))
     features = np.column_stack([unseen[name].to_numpy() for name in _FEATURES])
     return QualityModel(dictionaries, fit_logistic(features, unseen["label"].to_numpy()))
 
@@ -98,6 +89,26 @@ def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"label": batch["label"].take(chunks.value_parent_indices()), "chunk": chunks.flatten()})
 
 
+def _train_pair(texts: DataFrame, dictionary_bytes: int) -> Pair:
+    chunks = texts.mapInArrow(_labelled_chunks, "label INT, chunk BINARY")
+    n_chunks = 4 * dictionary_bytes // CHUNK_BYTES + 1
+    drawn = (chunks.where(f"label = {label}").orderBy(F.xxhash64("chunk")).limit(n_chunks) for label in (0, 1))
+    by_label = [as_bytes(own.toArrow()["chunk"]) for own in drawn]
+    # Dictionaries of one size keep the difference from merely telling which class had more text.
+    size = min(dictionary_bytes, max(min(sum(map(len, own)) for own in by_label) // 2, MIN_TRAINING_BYTES // 2))
+    return tuple(_train_dictionary(own, size) for own in by_label)
+
+
+def _measure(texts: DataFrame, pair: Pair) -> pa.Table:
+    shared = texts.sparkSession.sparkContext.broadcast([pair])
+
+    def make_reader() -> TextReader:
+        measure = _measurer(shared.value)
+        return lambda column: dict(zip(_FEATURES, measure(column).T))
+
+    return annotate(texts, ", ".join(f"{name} DOUBLE" for name in _FEATURES), make_reader).drop("text").toArrow()
+
+
 def _train_dictionary(chunks: list[bytes], size: int) -> bytes:
     """Text that is too little to train on serves as the dictionary itself."""
     if sum(map(len, chunks)) < MIN_TRAINING_BYTES:
@@ -106,11 +117,11 @@ def _train_dictionary(chunks: list[bytes], size: int) -> bytes:
     return zstandard.train_dictionary(size, samples, k=SEGMENT_BYTES, d=6, split_point=1.0, level=LEVEL).as_bytes()
 
 
-def _measurer(dictionaries: tuple[bytes, bytes]) -> Callable[[pa.Array], np.ndarray]:
-    """A function that gives the ``_FEATURES`` of texts."""
+def _measurer(pairs: list[Pair]) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the ``_FEATURES`` of texts, from their mean sizes under the pairs."""
     compressors = [
         zstandard.ZstdCompressor(LEVEL, dictionary, write_content_size=False, write_dict_id=False)
-        for dictionary in map(zstandard.ZstdCompressionDict, dictionaries)
+        for dictionary in map(zstandard.ZstdCompressionDict, chain(*pairs))
     ]
 
     def sizes(text: bytes) -> list[int]:
@@ -118,8 +129,8 @@ def _measurer(dictionaries: tuple[bytes, bytes]) -> Callable[[pa.Array], np.ndar
         return [len(text), *(sum(map(len, map(compressor.compress, chunks))) for compressor in compressors)]
 
     def measure(texts: pa.Array) -> np.ndarray:
-        plain, as_bad, as_good = np.array(list(map(sizes, as_bytes(texts))), float).T
-        plain += SMOOTHING_BYTES
+        found = np.array(list(map(sizes, as_bytes(texts))), float).T
+        plain, as_bad, as_good = found[0] + SMOOTHING_BYTES, found[1::2].mean(axis=0), found[2::2].mean(axis=0)
         return np.column_stack([(as_bad - as_good) / plain, as_good / plain, 1 / np.sqrt(plain)])
 
     return measure
