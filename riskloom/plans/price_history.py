@@ -1,5 +1,7 @@
 """Stored prices and features that are kept current by upserts instead of rebuilds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate
@@ -85,6 +87,7 @@ class FeatureStore:
 
     A bar affects its own stock from its own date on. So a load rewrites just that stretch of
     each stock that it changes, reads at most a hundred bars before it, and touches no other stock.
+    The features are stored by year, so that neither a compaction nor a read of recent years opens the others.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -95,6 +98,7 @@ class FeatureStore:
             f"{path}/features",
             f"stock STRING, trade_date DATE, {indicators}, refreshed BOOLEAN, is_marker BOOLEAN",
             latest_stretches,
+            dated_by="trade_date",
         )
 
     def load(self, feed: DataFrame) -> None:
@@ -104,9 +108,9 @@ class FeatureStore:
         closes.upsert(_news(offered, closes, "bar_id", "bar_id < known"))
         self._refresh()
 
-    def read(self) -> DataFrame:
-        """The current feature rows."""
-        return self._features.read().drop("is_marker")
+    def read(self, from_year: int | None = None) -> DataFrame:
+        """The current feature rows: all, or those from the start of a year on."""
+        return self._features.read(since=date(from_year, 1, 1) if from_year else None).drop("is_marker")
 
     def _refresh(self) -> None:
         """Catch up with every stored change of bars, including those of a load that stopped halfway."""
@@ -114,7 +118,7 @@ class FeatureStore:
         changes, rebuilt = self._history.recompute(closes.versions(after_batch=caught_up_to), closes.last_batch_no)
         affected = rebuilt.where(timeseries.IS_WARMED_UP).where("trade_date >= change_date")
         rows = affected.selectExpr(*BAR_KEY, *INDICATORS, f"{caught_up_to >= 0} AS refreshed")
-        self._features.upsert(as_stretches(rows, changes), closes.last_batch_no)
+        self._features.upsert(as_stretches(rows, changes, self._features.years()), closes.last_batch_no)
 
 
 def _news(offered: DataFrame, table: UpsertTable, known: str, wins: str) -> DataFrame:

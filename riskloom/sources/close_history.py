@@ -1,8 +1,11 @@
 """Stored closing prices, with the state that lets indicators be recomputed from any date without the years before."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import aggregate, with_columns
+from riskloom.functions.sql import each
 from riskloom.operators import bars
 from riskloom.operators.timeseries import BY_DATE, STATE, WARM_UP_BARS, with_indicators
 from riskloom.runtime import materialize
@@ -54,9 +57,13 @@ class CloseHistory:
         return starts.select("stock", "change_date"), rows
 
 
-def as_stretches(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows, and for each changed stock a marker that voids its older rows from its ``change_date`` on."""
-    markers = changes.selectExpr("stock", "change_date AS trade_date", "true AS is_marker")
+def as_stretches(rows: DataFrame, changes: DataFrame, years: Sequence[int] = ()) -> DataFrame:
+    """The rows, and for each changed stock a marker that voids its older rows from its ``change_date`` on.
+
+    The marker is repeated at the start of each later one of ``years``, which can then be read and compacted alone.
+    """
+    dates = each(["change_date", *(f"greatest(change_date, make_date({year}, 1, 1))" for year in years)])
+    markers = changes.selectExpr("stock", f"explode(array_distinct({dates})) AS trade_date", "true AS is_marker")
     return with_columns(rows, is_marker="false").unionByName(markers, allowMissingColumns=True)
 
 

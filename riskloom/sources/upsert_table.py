@@ -29,7 +29,7 @@ class UpsertTable:
 
     ``dated_by`` names a date that is part of the key. Such a table is partitioned by its year: a read
     from some date on opens no earlier year, and a snapshot rewrites only the years that have changed.
-    Its ``merge`` must keep a row for every key.
+    Its ``merge`` must find a year's current rows from that year's versions alone.
     """
 
     def __init__(
@@ -64,7 +64,7 @@ class UpsertTable:
         wanted = {
             partition: [name for name in names if _batch_no(name) > after_batch]
             for partition, names in self._live.items()
-            if not since or int(partition.removeprefix("year=")) >= since.year
+            if not since or _year(partition) >= since.year
         }
         versions = self._scan(wanted).where(f"batch_no > {after_batch}")
         return versions.where(F.col(self._dated_by) >= since) if since else versions
@@ -87,6 +87,10 @@ class UpsertTable:
         earlier = self.versions().where(f"batch_no < {batch_no}").where(F.col(event_time) >= oldest).select(key)
         return once.join(earlier.join(once, key, "left_semi"), key, "left_anti")
 
+    def years(self) -> list[int]:
+        """The years for which a table that is ``dated_by`` a column has versions."""
+        return sorted(map(_year, self._live))
+
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced. They are kept for readers that may still use them."""
         live, names = set().union(*self._live.values()), storage.list_names(self._spark, self._path)
@@ -122,5 +126,9 @@ def _batch_no(name: str) -> int:
     return int(name.partition("-")[0])
 
 
+def _year(partition: str) -> int:
+    return int(partition.removeprefix("year="))
+
+
 def _folder_name(batch_no: int, kind: str) -> str:
     return f"{batch_no:012d}-{kind}"

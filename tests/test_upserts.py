@@ -213,3 +213,21 @@ def test_a_day_of_bars_neither_reads_nor_rewrites_old_years(spark, tmp_path):
     everything = as_arrow("price_bars", sum(days, old + late))
     rebuilt = run_sql(str(tmp_path), prices_sql.PRICE_FEATURES, price_bars=everything)
     assert_same_rows(stored, rebuilt.select(stored.columns))
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
+def test_a_year_of_features_is_voided_read_and_compacted_without_the_years_before(spark, tmp_path):
+    new_year = 1 - bar("A", 0, 1.0)["trade_date"].timetuple().tm_yday
+    old = history("LONG", walk(90, 1), first_day=new_year - 80) + history("SHORT", walk(50, 2), first_day=new_year - 40)
+    # A revoked bar of December takes away SHORT's only feature row, which lies in January.
+    loads = [old, [bar("SHORT", new_year - 5, -1.0, bar_id=1)], [bar("LONG", 0, 99.0)], [bar("LONG", 1, 98.0)]]
+
+    def load(number):
+        store = FeatureStore(spark, str(tmp_path))
+        store.load(frame(spark, "price_bars", loads[number]))
+        return dict(store.read(from_year=2025).groupBy("stock").count().collect())
+
+    assert [load(number) for number in range(3)] == [{"LONG": 10, "SHORT": 1}, {"LONG": 10}, {"LONG": 11}]
+    # The features of the year before are corrupted on purpose, so that any look at them would fail.
+    assert [path.write_bytes(b"gone") for path in tmp_path.glob("features/*/year=2024/*.parquet")]
+    assert load(3) == {"LONG": 12}
