@@ -4,15 +4,14 @@ Each record is a gzip member of its own, so an index entry's offset and length s
 """
 
 import base64
-import gzip
 import hashlib
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import groupby
-from urllib.parse import quote
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import OccupiedError
 from riskloom.frames import with_columns
+from riskloom.functions.sql import literal
 from riskloom.operators.groups import with_group_totals
 from riskloom.operators.quality import require_columns
 from riskloom.sources import storage
@@ -73,14 +73,12 @@ def write_archives(
     planned = grouped.selectExpr("page", "digest", "payload", f"IF({revisits}, stored, NULL) AS original")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        records = (_record(row, repeat) for _, equal in groupby(rows) for repeat, row in enumerate(equal))
-        members = (gzip.compress(record, GZIP_LEVEL, mtime=0) for record in records)
+        members = (zlib.compress(record, GZIP_LEVEL, wbits=31) for record in _with_unique_ids(batches))
         for number, archive in enumerate(_bundles(((member, len(member)) for member in members), archive_bytes)):
             folder.write(f"part-{TaskContext.get().partitionId():05}-{number:04}.warc.gz", b"".join(archive))
             yield pa.record_batch({"n_records": [len(archive)]})
 
-    written = planned.sortWithinPartitions("digest", "page").mapInArrow(write, "n_records BIGINT")
+    written = _formatted(planned.sortWithinPartitions("digest", "page")).mapInArrow(write, "n_records BIGINT")
     n_records = written.selectExpr("coalesce(sum(n_records), 0)").first()[0]
     storage.write_note(spark, f"{path}/_SUCCESS", "")
     return n_records
@@ -119,44 +117,69 @@ def _bundles(sized: Iterable[tuple[object, int]], limit: int) -> Iterator[list]:
         yield bundle
 
 
-def _record(row: dict, repeat: int) -> bytes:
-    page, original, payload = row["page"], row["original"], row["payload"]
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode()
-    block, digest = head + _BLANK_LINE + (b"" if original else payload), _sha1(payload)
+def _formatted(planned: DataFrame) -> DataFrame:
+    """Each page's ``record_id``, and the ``rest`` of its record after that field. A null field is left out."""
+    line_end, blank_line = "chr(13) || chr(10)", f"X'{_BLANK_LINE.hex()}'"
+    http = "'HTTP/1.1 200 OK', 'Content-Type: text/html; charset=utf-8', 'Content-Length: ' || length(payload)"
+    parts = with_columns(
+        planned,
+        sha1="sha1(payload)",
+        head=f"binary(concat_ws({line_end}, {http})) || {blank_line}",
+        body="IF(original IS NULL, payload, X'')",
+    )
+    of_revisit = {
+        "WARC-Profile": literal(REVISIT_PROFILE),
+        "WARC-Refers-To": f"'<urn:uuid:' || {_record_id('original')} || '>'",
+        "WARC-Refers-To-Target-URI": _uri("original"),
+        "WARC-Refers-To-Date": _date("original"),
+        "Refers-To-Page-ID": "original.id",
+    }
     fields = {
-        "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page, digest, repeat),
-        "WARC-Date": _date(page),
-        "WARC-Target-URI": _uri(page),
-        "WARC-Payload-Digest": f"sha1:{digest}",
-        "Page-ID": page["id"],
-        "Content-Type": "application/http;msgtype=response",
-        "Content-Length": len(block),
+        "WARC-Type": "IF(original IS NULL, 'response', 'revisit')",
+        "WARC-Date": _date("page"),
+        "WARC-Target-URI": _uri("page"),
+        "WARC-Payload-Digest": f"'sha1:' || {_base32('sha1')}",
+        "Page-ID": "page.id",
+        "Content-Type": "'application/http;msgtype=response'",
+        "Content-Length": "length(head) + length(body)",
+        **{name: f"IF(original IS NULL, NULL, {value})" for name, value in of_revisit.items()},
     }
-    if original:
-        fields |= {
-            "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, digest, 0),
-            "WARC-Refers-To-Target-URI": _uri(original),
-            "WARC-Refers-To-Date": _date(original),
-            "Refers-To-Page-ID": original["id"],
-        }
-    header = "".join(f"\r\n{name}: {value}" for name, value in fields.items() if value is not None)
-    return b"".join([b"WARC/1.1", header.encode(), _BLANK_LINE, block, _BLANK_LINE])
+    lines = ", ".join(f"'{name}: ' || string({value})" for name, value in fields.items())
+    rest = f"concat(binary(concat_ws({line_end}, {lines})), {blank_line}, head, body, {blank_line})"
+    return parts.selectExpr(f"{_record_id('page')} AS record_id", f"{rest} AS rest")
+
 
+def _with_unique_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """The whole records. Repeated rows are neighbours, and all but the first get an id derived from the first's."""
+    rows = (row for batch in batches for row in zip(batch["record_id"].to_pylist(), batch["rest"]))
+    for first_id, equal in groupby(rows, itemgetter(0)):
+        for repeat, (_, rest) in enumerate(equal):
+            record_id = uuid.uuid5(uuid.UUID(first_id), str(repeat)) if repeat else first_id
+            yield f"WARC/1.1\r\nWARC-Record-ID: <urn:uuid:{record_id}>\r\n".encode() + rest.as_py()
 
-def _record_id(page: dict, digest: str, repeat: int) -> str:
-    name = f"{page['url']} {_date(page)} {page['id']} {digest} {repeat}"
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
+def _record_id(page: str) -> str:
+    """A UUID of version 8 from a hash of the page and its payload."""
+    name = f"concat_ws(' ', hex(digest), unix_micros({page}.fetched_at), coalesce(string({page}.id), ''), {page}.url)"
+    return f"regexp_replace(md5({name}), '^(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})', '$1-$2-8$3-8$4-')"
 
-def _date(page: dict) -> str:
-    return page["fetched_at"].astimezone(UTC).isoformat().replace("+00:00", "Z")
 
+def _date(page: str) -> str:
+    in_utc = f"timestampadd(MICROSECOND, unix_micros({page}.fetched_at), TIMESTAMP_NTZ'1970-01-01')"
+    return f"replace(string({in_utc}), ' ', 'T') || 'Z'"
 
-def _uri(page: dict) -> str:
+
+def _uri(page: str) -> str:
     """Blanks and control characters would break the header, so they are percent-encoded."""
-    return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), page["url"])
+    url, unsafe = f"{page}.url", literal(r"[\x00-\x20\x7f]")
+    encoded = f"array_join(transform(split({url}, ''), c -> IF(c RLIKE {unsafe}, '%' || hex(c), c)), '')"
+    return f"IF({url} RLIKE {unsafe}, {encoded}, {url})"
+
+
+def _base32(sha1: str) -> str:
+    """A hexadecimal SHA-1 in the alphabet of RFC 4648. Every ten digits make eight."""
+    groups = ", ".join(f"lpad(conv(substr({sha1}, {start}, 10), 16, 32), 8, '0')" for start in range(1, 40, 10))
+    return f"translate(concat({groups}), '0123456789ABCDEFGHIJKLMNOPQRSTUV', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567')"
 
 
 def _sha1(payload: bytes) -> str:
@@ -194,7 +217,8 @@ def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
     start = 0
     while start < len(data):
         header_stop = data.index(_BLANK_LINE, start)
-        version, *lines = re.split(r"\r\n(?![ \t])", data[start:header_stop].decode(errors="replace"))
+        header = data[start:header_stop].decode(errors="replace")
+        version, *lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
         fields = {name.lower(): value.strip(" \t\r\n") for name, _, value in (line.partition(":") for line in lines)}
         block_start = header_stop + len(_BLANK_LINE)
         block_stop = block_start + int(fields["content-length"])

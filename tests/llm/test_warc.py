@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import uuid
 from itertools import groupby
 from pathlib import Path
 
@@ -58,6 +59,22 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
     assert len({row.record_id for row in found}) == 4 and {row.tail for row in found} == {"t"}
 
 
+def test_headers_hold_valid_ids_exact_times_and_the_digests_of_revisits(spark, tmp_path):
+    pages = spark.range(400).selectExpr(
+        "id AS page_id",
+        "'http://a/😀 ' || chr(id % 32) AS url",
+        "string(id DIV 2) AS html",
+        "timestamp_micros((id - 200) * 1234567890120) AS fetched_at",
+    )
+    write_archives(pages, str(tmp_path))
+    found = read_archives(spark, str(tmp_path)).selectExpr("*", "unix_micros(fetched_at) AS micros").collect()
+    assert len({row.record_id for row in found}) == 400
+    for row in found:
+        assert uuid.UUID(row.record_id.strip("<>")).version == 8
+        assert (row.url, row.micros) == (f"http://a/😀%20%{row.page_id % 32:02X}", (row.page_id - 200) * 1234567890120)
+        assert base64.b32decode(row.payload_digest) == hashlib.sha1(str(row.page_id // 2).encode()).digest()
+
+
 def test_no_rows_give_no_archives_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_archives(table(spark, [], SCHEMA), str(tmp_path)) == 0
     assert capture_histories(read_archives(spark, str(tmp_path))).count() == 0
