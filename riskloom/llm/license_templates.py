@@ -19,6 +19,8 @@ class Template(NamedTuple):
 _GNU = (
     ("GPL-2.0", "", "2"),
     ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library", "2"),
+    ("LGPL-2.0", "Lesser", "2"),
     ("LGPL-2.1", "Lesser", "2.1"),
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
@@ -33,6 +35,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non_commercial"),
 )
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # The published grants and standard notices.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -65,7 +68,14 @@ _GNU_WORDINGS = (
     as published by the Free Software Foundation, either version {version} of the License""",
 )
 
-TEMPLATES = (
+
+def _creative_commons_titles(code: str, name: str) -> list[str]:
+    """The short and the long title of a licence. Before version 4.0, NoDerivatives was spelt NoDerivs."""
+    title = f"Creative Commons {name}"
+    return list(dict.fromkeys([f"CC {code}", title, title.replace("NoDerivatives", "NoDerivs")]))
+
+
+_OPEN_LICENSES = (
     Template("Unlicense", "public_domain", "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", "public_domain", "CC0 1.0 Universal", "CC0"),
     Template("MIT", "permissive", "Released under the MIT License.", "under MIT License"),
@@ -82,10 +92,18 @@ TEMPLATES = (
         for wording in _GNU_WORDINGS
     ),
     *(
-        Template(f"CC-{code}-{version}.0", terms, f"Licensed under {title} {version}.0", f"{title} {version}")
+        Template(f"CC-{code}-{version}", terms, f"Licensed under {title} {version}", f"{title} {float(version):g}")
         for code, name, terms in _CREATIVE_COMMONS
-        for title in (f"CC {code}", f"Creative Commons {name}")
-        for version in (3, 4)
+        for title in _creative_commons_titles(code, name)
+        for version in _CREATIVE_COMMONS_VERSIONS
+    ),
+)
+
+TEMPLATES = (
+    *_OPEN_LICENSES,
+    *(
+        Template(name, terms, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+        for name, terms in {template.license: template.terms for template in _OPEN_LICENSES}.items()
     ),
     Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
 )

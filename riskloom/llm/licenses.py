@@ -31,10 +31,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """Add each text's ``notices``, its distinct ``licenses`` in order, and the ``strictest_terms`` among them.
 
     A notice covers at least ``min_coverage`` of a template and all its key words. Case, punctuation and
-    spacing play no part. Of notices that overlap, the one with the most matched words stands; ties go to
-    the higher coverage and then to the earlier template. Texts are scanned whole. One that is null, empty
-    or without notices has empty lists and null terms. Every row stays, repeated or not, and columns of
-    the same names are replaced.
+    spacing play no part. Of notices that overlap, the one that fits best stands: its matched words count
+    for it, and other words among them twice against it. Ties go to the higher coverage, the shorter span
+    and the earlier template. So an SPDX tag that combines licences yields only one of them.
+
+    Texts are scanned whole. One that is null, empty or without notices has empty lists and null terms.
+    Every row stays, repeated or not, and columns of the same names are replaced.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -107,6 +109,11 @@ class _Notice(NamedTuple):
     coverage: float
     template: Template
 
+    @property
+    def fit(self) -> int:
+        """Unmatched words count against it, so that it gains nothing by borrowing words from the next sentence."""
+        return self.n_matched - 2 * (self.last - self.first + 1 - self.n_matched)
+
 
 class _Pattern:
     """A template as word hashes.
@@ -139,7 +146,8 @@ class _Pattern:
             first = max(place - in_template[-1] - room, words.offsets[owner], resume)
             stop = min(place - in_template[0] + length + room, words.offsets[owner + 1])
             stretch = hashes[first:stop].tolist()
-            if sum(map(set(stretch).__contains__, self._words)) < self._needed:
+            present = set(stretch)
+            if not self._key_words <= present or sum(map(present.__contains__, self._words)) < self._needed:
                 continue
             pairs = patience_align(self._words, stretch)
             if len(pairs) >= self._needed and self._key_words <= {self._words[own] for own, _ in pairs}:
@@ -150,7 +158,7 @@ class _Pattern:
 def _best_apart(notices: list[_Notice]) -> list[_Notice]:
     """The best notices that do not overlap, in text order."""
     taken, kept = set(), []
-    for notice in sorted(notices, key=lambda notice: (-notice.n_matched, -notice.coverage)):
+    for notice in sorted(notices, key=lambda notice: (-notice.fit, -notice.coverage, notice.last - notice.first)):
         if taken.isdisjoint(span := range(notice.first, notice.last + 1)):
             taken.update(span)
             kept.append(notice)

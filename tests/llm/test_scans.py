@@ -1,5 +1,7 @@
 """Benchmark decontamination and licence scans."""
 
+from itertools import product
+
 import pytest
 
 from riskloom.llm.decontamination import find_contamination
@@ -88,6 +90,29 @@ def test_edited_repeated_and_distant_notices(spark):
     assert all((found[n]["licenses"], found[n]["strictest_terms"]) == ([], None) for n in range(3, len(texts)))
 
 
+def test_tags_older_versions_and_numbers_that_follow_a_notice(spark):
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: CC-BY-NC-SA-4.0": ["CC-BY-NC-SA-4.0", "MIT"],
+        "SPDX-License-Identifier: Other-1.0": [],
+        "SPDX-License-Identifier: ISC\nCC0 1.0 Universal": ["CC0-1.0", "ISC"],
+        "Licensed under CC BY-NC 2.0, see page 4": ["CC-BY-NC-2.0"],
+        "Licensed under CC BY-SA 2.5": ["CC-BY-SA-2.5"],
+        "licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License": ["CC-BY-ND-3.0"],
+        "Licensed under the GNU Lesser General Public License, version 2.": ["LGPL-2.0"],
+        "Licensed under the GNU General Public License, version 3. 2 files follow.": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 2. 3 files follow.": ["GPL-2.0"],
+    }
+    assert dict(scan_licenses(table(spark, enumerate(expected))).select("text", "licenses").collect()) == expected
+
+
+def test_notices_that_follow_each_other_are_told_apart(spark):
+    pairs = list(product(TEMPLATES, TEMPLATES))[::13]
+    found = by_id(scan_licenses(table(spark, enumerate(f"{first.text}\n{second.text}" for first, second in pairs))))
+    for n, pair in enumerate(pairs):
+        assert [notice["license"] for notice in found[n]["notices"]] == [template.license for template in pair]
+
+
 def test_own_templates_ties_repeated_rows_and_clashing_columns(spark):
     # These licences are made up for the test.
     templates = [Template(name, "permissive", "take it and be merry") for name in ("Merry-1", "Merry-2")]
