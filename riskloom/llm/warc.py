@@ -22,8 +22,9 @@ from pyspark.sql.types import StructType
 from riskloom.errors import OccupiedError
 from riskloom.frames import with_columns
 from riskloom.functions.sql import literal
-from riskloom.operators.groups import with_group_totals
+from riskloom.operators.groups import look_up, with_group_totals
 from riskloom.operators.quality import require_columns
+from riskloom.runtime import materialize_as_table
 from riskloom.sources import storage
 
 ARCHIVE_BYTES = 32 * 2**20
@@ -105,6 +106,20 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
     return files.select("path", "content").mapInArrow(read, columns)
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """(page_id, url, fetched_at, payload) for each capture at the path, a revisit with the payload that it stands for.
+
+    A revisit finds its response by their digest; if no archive at the path has that, its payload is null.
+    The revisits of one payload are spread over many tasks. No archives give no rows.
+    """
+    page = ("page_id", "url", "fetched_at", "payload")
+    responses = read_archives(spark, path).where("record_type = 'response'")
+    revisits = materialize_as_table(read_archives(spark, path, payloads=False).where("record_type = 'revisit'"))
+    wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
+    stored = wanted.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
+    return responses.select(*page).union(look_up(revisits, stored, "payload_digest", "archive, offset").select(*page))
+
+
 def _bundles(sized: Iterable[tuple[object, int]], limit: int) -> Iterator[list]:
     """Gather items into lists, closing each when its sizes reach the limit."""
     bundle, filled = [], 0
@@ -224,6 +239,9 @@ def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
         block_stop = block_start + int(fields["content-length"])
         if not version.startswith("WARC/") or block_stop < block_start or not data.startswith(_BLANK_LINE, block_stop):
             raise ValueError("a record lacks its version or its end")
+        # The grammar of version 1.0 put the URI in angle brackets, which some writers follow.
+        if version == "WARC/1.0" and (bracketed := re.fullmatch("<(.*)>", fields.get("warc-target-uri", ""))):
+            fields["warc-target-uri"] = bracketed[1]
         yield start, block_stop + len(_BLANK_LINE), fields, data[block_start:block_stop]
         start = block_stop + len(_BLANK_LINE)
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import uuid
+from collections import Counter
 from itertools import groupby
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import OccupiedError
 from riskloom.llm.capture_index import capture_histories, url_key
-from riskloom.llm.warc import read_archives, write_archives
+from riskloom.llm.warc import read_archives, read_pages, write_archives
 from tests.llm.support import ODD_TEXTS, prose, table
 
 SCHEMA = "page_id BIGINT, url STRING, html STRING"
@@ -48,6 +49,20 @@ def test_pages_come_back_and_repeats_revisit_the_largest_id(spark, tmp_path, min
         assert not revisits or f"WARC-Refers-To: {found[row.refers_to].record_id}" in record
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path):
+    pages = [*PAGES, PAGES[0], PAGES[-1], (None, "https://example.org/", "<p>again</p>")]
+    write_archives(table(spark, pages, SCHEMA), str(tmp_path), archive_bytes=3000)
+    found = Counter((row.page_id, row.url, bytes(row.payload)) for row in read_pages(spark, str(tmp_path)).collect())
+    assert found == Counter((n, url, (html or "").encode()) for n, url, html in pages)
+
+
+def test_a_revisit_without_its_response_stays_and_an_old_uri_loses_its_brackets(spark, tmp_path):
+    orphan = FOREIGN.replace(b"response", b"revisit").replace(b"http://example.org/", b"<http://example.org/>")
+    (tmp_path / "old.warc").write_bytes(orphan)
+    [row] = read_pages(spark, str(tmp_path)).collect()
+    assert (row.url, row.payload) == ("http://example.org/", None)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
     rows = [(None, None, "x"), (4, "http://a/ b\r\nc: é", "x"), (4, "http://a/ b\r\nc: é", "x"), (None, "", "y")]
     write_archives(table(spark, rows, SCHEMA).selectExpr("*", "1 AS digest", "2 AS page"), str(tmp_path))
@@ -78,6 +93,7 @@ def test_headers_hold_valid_ids_exact_times_and_the_digests_of_revisits(spark, t
 def test_no_rows_give_no_archives_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_archives(table(spark, [], SCHEMA), str(tmp_path)) == 0
     assert capture_histories(read_archives(spark, str(tmp_path))).count() == 0
+    assert read_pages(spark, str(tmp_path)).count() == 0
     with pytest.raises(OccupiedError):
         write_archives(table(spark, PAGES, SCHEMA), str(tmp_path))
 
