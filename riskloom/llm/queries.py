@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import with_costly_columns
 from riskloom.llm.capture_index import capture_histories
+from riskloom.llm.collocations import mine_collocations
 from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.hard_negatives import mine_hard_negatives
 from riskloom.llm.jaccard import near_duplicate_components
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.mixing import mix_sources, repeating_weights
@@ -14,13 +16,16 @@ from riskloom.llm.quality import fit_quality
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from riskloom.llm.tables import HELD_OUT, read_corpus_table, training_labels
+from riskloom.llm.token_counts import Vocabulary, count_tokens
 from riskloom.llm.top_k import quantize, top_k_inner_products
 from riskloom.llm.toxicity import fit_toxicity
+from riskloom.llm.vector_blocks import VectorBlocks
 from riskloom.llm.warc import read_archives, write_archives
 from riskloom.runtime import output_folder
 from riskloom.sources.sinks import write_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "byte_bpe_50k.json"
 
 _OTHER_WHITE_SPACE = range(0x09, 0x0E)
 
@@ -105,5 +110,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count every document's tokens, and flag those that do not fit a context of 1,024."""
+    counted = count_tokens(_texts(spark, data_dir), Vocabulary.load(TOKENIZER, tokenizer_dir), limit=1024)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "n_whole")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the ``training_triples`` of the stored embeddings."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings", "label"), output_dir)
+
+
+def training_triples(embeddings: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Mine five hard negatives for each of five positives of every embedding whose id is divisible by 100.
+
+    Components count in steps of 1/256. The candidates are stored in ``vector_blocks/``.
+    """
+    vectors = embeddings.select("vec_id", "label", quantize("embedding").alias("vector"))
+    blocks = VectorBlocks.build(vectors, f"{output_folder(vectors.sparkSession, output_dir)}/vector_blocks")
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), blocks, n_positives=5, n_negatives=5, min_percent=80)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most tightly bound phrases of two to five words that occur at least 100 times."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"), min_count=100, max_words=5, top=2000)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

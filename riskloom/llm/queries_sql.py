@@ -72,3 +72,52 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
   sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+  SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+  WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+  SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS alike,
+    list_inner_product(a.vector, c.vector)::BIGINT AS score
+  FROM vectors a JOIN vectors c ON a.vec_id != c.vec_id WHERE a.vec_id % 100 = 0),
+positives AS (
+  FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+  (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+  n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score QUALIFY rank <= 5
+"""
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+  FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+grams AS (
+  SELECT lang,
+    unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+  FROM split, range(1, 6) AS widths(width)),
+counts AS (SELECT lang, phrase, count(*) AS f FROM grams GROUP BY ALL HAVING f >= 100),
+candidates AS (SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE len(words) > 1),
+contained AS (
+  SELECT lang, array_to_string(words[i:j], ' ') AS part, a AS longer
+  FROM candidates, range(1, 6) AS firsts(i), range(1, 6) AS lasts(j)
+  WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)),
+cuts AS (
+  SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+  WHERE NOT EXISTS (FROM contained o WHERE o.lang = c.lang AND part = phrase AND longer >= a)),
+scored AS (
+  SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r, n,
+    (1000::HUGEINT * a * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+  FROM cuts c JOIN totals USING (lang)
+  JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+  JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+  phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

@@ -17,11 +17,11 @@ COLUMNS = {
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of the table at ``<data_dir>/<name>.parquet``."""
-    table = spark.read.parquet(table_path(spark, data_dir, name))
-    require_columns(table, COLUMNS[name], name)
-    return table.select(*COLUMNS[name])
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *further: str) -> DataFrame:
+    """The declared columns of the table at ``<data_dir>/<name>.parquet``, and any ``further`` ones."""
+    table, columns = spark.read.parquet(table_path(spark, data_dir, name)), (*COLUMNS[name], *further)
+    require_columns(table, columns, name)
+    return table.select(*columns)
 
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -50,7 +50,7 @@ class Texts:
         """The bytes of each text outside the spans, which are sorted and do not overlap."""
         resumes, pauses = np.sort(np.append(self.starts, stops)), np.sort(np.append(self.stops, starts))
         kept = b"".join(self.data[resume:pause] for resume, pause in zip(resumes.tolist(), pauses.tolist()))
-        return _binary_array(kept, offsets_of(self.lengths - self.totals(starts, stops - starts)))
+        return binary_array(kept, offsets_of(self.lengths - self.totals(starts, stops - starts)))
 
     def _offsets(self, starts: np.ndarray) -> np.ndarray:
         return np.append(np.searchsorted(starts, self.starts), len(starts))
@@ -69,7 +69,7 @@ class Words:
 
     def strings(self) -> pa.Array:
         """Every word as a byte string."""
-        return _binary_array(self._data, np.append(0, self._edges)).take(np.arange(1, len(self._edges), 2))
+        return binary_array(self._data, np.append(0, self._edges)).take(np.arange(1, len(self._edges), 2))
 
     def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its stem: so many of its leading bytes."""
@@ -151,5 +151,6 @@ def annotate(docs: DataFrame, columns: str, make_reader: Callable[[], TextReader
     return docs.select(*other_columns(docs, *added.names), F.inline(F.array(values)))
 
 
-def _binary_array(data: bytes, offsets: np.ndarray) -> pa.Array:
+def binary_array(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """The stretches of a buffer between the offsets, without a copy."""
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

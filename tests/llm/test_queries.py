@@ -23,6 +23,8 @@ SMALL, MEDIUM = (os.path.join(os.environ["TEST_DATA_DIR"], sample) for sample in
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
+        (queries.hard_negatives, queries_sql.HARD_NEGATIVES),
+        (queries.phrase_collocations, queries_sql.PHRASE_COLLOCATIONS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
