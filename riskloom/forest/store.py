@@ -15,6 +15,7 @@ from riskloom.operators.encoding import CODES_SCHEMA, CategoryCodes
 from riskloom.runtime import concurrently
 from riskloom.sources import storage
 from riskloom.sources.sinks import write_json_note, write_table
+from riskloom.sources.staging import staged
 from riskloom.sources.tables import SCHEMAS, read_layer, read_table
 from riskloom.vocabulary import ANSWERS, CATEGORICAL_ANSWERS, INVESTOR_CLASSES
 
@@ -74,10 +75,14 @@ def load_codes(spark: SparkSession, folder: str) -> CategoryCodes:
 def save_classifier(
     trees: DataFrame, features: Sequence[str], classes: Sequence[str], codes: CategoryCodes, folder: str
 ) -> None:
-    """Save a table of trees with its feature names, class names and category codes."""
+    """Save a table of trees with its feature names, class names and category codes.
+
+    They replace an earlier model together, so new trees never meet old codes.
+    """
     spark = trees.sparkSession
-    concurrently(spark, lambda: write_table(trees, f"{folder}/trees"), lambda: save_codes(spark, codes, folder))
-    write_json_note(spark, f"{folder}/model.json", {"features": list(features), "classes": list(classes)})
+    with staged(spark, folder, "{trees,codes,codes.json,model.json,_*}") as draft:
+        concurrently(spark, lambda: write_table(trees, f"{draft}/trees"), lambda: save_codes(spark, codes, draft))
+        write_json_note(spark, f"{draft}/model.json", {"features": list(features), "classes": list(classes)})
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:

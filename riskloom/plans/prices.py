@@ -16,6 +16,7 @@ from riskloom.sources.sinks import write_in_order, write_json, write_json_note,
 from riskloom.sources.tables import read_table
 from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
 
+_TRAINING_TABLE = "the stock training table"
 _IS_WARM = " AND ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in WINDOWED)
 
 
@@ -109,12 +110,14 @@ def stock_training_table(
     """
     folder = output_folder(spark, output_dir)
     if features_dir:
-        listing = stock_folders.list_stock_files(spark, features_dir, ".parquet")
+        _, files = stock_folders.discover_files(spark, features_dir, ".parquet")
+        rows = stock_folders.parse_stock_files(files, _feature_schema())
     else:
         features_dir = f"{folder}/feature_files"
         saved = stock_folders.save_stock_files(inputs.feature_rows(spark, data_dir), features_dir)
         listing = spread(write_table(saved, f"{folder}/feature_file_list"), "file_name")
-    readable = _feature_file_rows(listing, features_dir, folder).where("read_error IS NULL")
+        rows = stock_folders.load_stock_files(listing, features_dir, _feature_schema())
+    readable = _reported(rows, folder).where("read_error IS NULL")
     table = publish_training_table(readable.drop("read_error", *drop_columns), f"{folder}/stock_training")
 
     gaps = " + ".join(f"int({name} IS NULL)" for name in table.columns)
@@ -137,8 +140,8 @@ def feature_files_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     in ``unreadable_feature_files/``. The account goes to ``feature_file_report/``, and the rows after the
     warm-up go to ``stock_training/`` if there are any and all checks pass.
     """
-    folder, listing = output_folder(spark, output_dir), stock_folders.list_stock_files(spark, data_dir, ".csv")
-    rows = with_columns(_feature_file_rows(listing, data_dir, folder), is_warm=_IS_WARM)
+    folder, (listing, found) = output_folder(spark, output_dir), stock_folders.discover_files(spark, data_dir, ".csv")
+    rows = with_columns(_reported(stock_folders.parse_stock_files(found, _feature_schema()), folder), is_warm=_IS_WARM)
     files = listing.selectExpr("left(file_name, length(file_name) - length('.csv')) AS stock")
     figures = {
         "rows_in": "count(is_warm)",
@@ -168,28 +171,35 @@ def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
 
 def publish_training_table(features: DataFrame, path: str) -> DataFrame:
     """Drop rows that are still warming up, check the rest, and write it by stock and date if all checks pass."""
-    subject = "the stock training table"
-    require_columns(features, BAR_KEY, subject)
-    measures = [name for name in features.columns if name not in BAR_KEY]
-    require_numeric(features, measures, subject)
-    rows = features.dropna(subset=[name for name in WINDOWED if name in measures])
+    require_columns(features, BAR_KEY, _TRAINING_TABLE)
+    rows = features.dropna(subset=[name for name in WINDOWED if name in features.columns])
+    check_training_table(rows)
+    return write_in_order(rows, path)
+
+
+def check_training_table(rows: DataFrame) -> None:
+    """Raise unless there are rows, all numeric, complete and dated, and no stock and date comes twice."""
+    measures = [name for name in rows.columns if name not in BAR_KEY]
+    require_numeric(rows, measures, _TRAINING_TABLE)
     has_gaps = " OR ".join(is_missing(rows, name) for name in ("stock", *measures))
     counts = count_rows(rows, {"gaps": has_gaps, "undated": "trade_date IS NULL"}, BAR_KEY)
     gate(
-        subject,
+        _TRAINING_TABLE,
         not_empty=counts["n_rows"] == 0,
         no_missing_values=counts["gaps"],
         valid_dates=counts["undated"],
         no_duplicate_keys=counts["n_repeats"],
     )
-    return write_in_order(rows, path)
 
 
-def _feature_file_rows(listing: DataFrame, files: str, folder: str) -> DataFrame:
-    """The rows of the listed feature files, after reporting in ``folder`` those that have a ``read_error``."""
+def _feature_schema() -> StructType:
     features = (f"{name} {'INT' if name in CALENDAR_FEATURES else 'DOUBLE'}" for name in PRICE_FEATURES)
-    schema = StructType.fromDDL(", ".join(["trade_date DATE", *features]))
-    rows = materialize(stock_folders.load_stock_files(listing, files, schema))
+    return StructType.fromDDL(", ".join(["trade_date DATE", *features]))
+
+
+def _reported(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows of feature files, after reporting in ``folder`` those that have a ``read_error``."""
+    rows = materialize(rows)
     write_json(rows.where("read_error IS NOT NULL").select("stock", "read_error"), f"{folder}/unreadable_feature_files")
     return rows
 

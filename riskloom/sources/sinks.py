@@ -1,29 +1,28 @@
-"""Where results go. Writing a table or report again replaces it and never doubles it."""
+"""Where results go. Writing a table again replaces it once the new one is whole, and never doubles it."""
 
 import csv
 import io
 import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.errors import OccupiedError
 from riskloom.functions.sql import literal
 from riskloom.runtime import concurrently
 from riskloom.sources import storage
+from riskloom.sources.staging import staged
 from riskloom.vocabulary import BAR_KEY
 
-# The names that Spark's writers give to data files, partitions, markers and checksums.
-_WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
-
 log = logging.getLogger(__name__)
 
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Parquet and return the table as stored, so that nothing is computed twice."""
-    _replacing(df, path).parquet(path, partitionBy=list(partition_by) or None)
+    with _place_for(df, path) as place:
+        df.write.parquet(place, partitionBy=list(partition_by) or None)
     log.info("wrote %s", path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.selectExpr(*df.columns) if partition_by else stored
@@ -36,7 +35,8 @@ def write_in_order(prices: DataFrame, path: str) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per row, null fields included, and return the records as stored."""
-    _replacing(df, path).json(path, ignoreNullFields=False)
+    with _place_for(df, path) as place:
+        df.write.json(place, ignoreNullFields=False)
     log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
@@ -44,12 +44,14 @@ def write_json(df: DataFrame, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header and standard quoting. Lists and structs become JSON text."""
     cells = (f"to_json({name}) AS {name}" if "<" in kind else name for name, kind in df.dtypes)
-    _replacing(df.selectExpr(*cells), path).csv(path, header=True, escape='"')
+    with _place_for(df, path) as place:
+        df.selectExpr(*cells).write.csv(place, header=True, escape='"')
 
 
 def write_text(df: DataFrame, path: str) -> None:
     """Write the only column as plain text."""
-    _replacing(df, path).text(path)
+    with _place_for(df, path) as place:
+        df.write.text(place)
 
 
 def write_json_note(spark: SparkSession, path: str, figures: Mapping) -> None:
@@ -74,11 +76,6 @@ def write_sections(spark: SparkSession, sections: Mapping[str, Callable[[], Data
     return reduce(DataFrame.union, concurrently(spark, *(partial(write, name) for name in sections)))
 
 
-def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result at the path, but refuses a path that holds anything else."""
-    spark = df.sparkSession
-    if not storage.exists(spark, path):
-        return df.write
-    if storage.count_entries(spark, path, "*") > storage.count_entries(spark, path, _WRITTEN_BY_SPARK):
-        raise OccupiedError(f"{path} holds files that are not a job's result: choose another output folder")
-    return df.write.mode("overwrite")
+def _place_for(df: DataFrame, path: str) -> AbstractContextManager[str]:
+    """A draft, if there is an earlier result to protect. Otherwise Spark's own commit hides an unfinished write."""
+    return staged(df.sparkSession, path) if storage.exists(df.sparkSession, path) else nullcontext(path)

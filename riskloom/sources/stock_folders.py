@@ -1,9 +1,8 @@
 """Folders with one file per stock, the layout in which prices and features are exchanged with other tools.
 
-Spark's writers cannot name a file or keep its bytes, and its readers cannot say which files they
-skipped. So tasks handle these files through Arrow, each its own share of the stocks. A writer
-returns the list of its files as a table and a reader follows such a table, so that no single
-process has to list them all, and a file left by an earlier run is never picked up.
+Spark's writers cannot name a file or keep its bytes, so tasks write these files through Arrow, into a
+draft of the folder that appears only when all of them have succeeded. A writer returns the list of
+its files as a table, which a reader can follow. A folder that comes without one is read by Spark itself.
 """
 
 from collections.abc import Iterator
@@ -17,13 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
-from riskloom.frames import local_table
-from riskloom.runtime import shuffle_partitions
+from riskloom.frames import local_table, with_columns
+from riskloom.runtime import materialize, spread
 from riskloom.sources import storage
+from riskloom.sources.staging import staged_files
 from riskloom.sources.storage import TaskFolder
 
 DATE_HEADING = "Date"
 
+# Spark's readers hide a name that starts with an underscore or a dot, and cannot open one with a colon.
+_UNUSUAL_NAME, _UNUSUAL_GLOB = "^[_.]|:", "{[_.]*,*:*}"
+
 # Headings of other tools' feature files, in lower case, that stand for a column with a longer name.
 _SHORT_HEADINGS = {name: f"{name}_price" for name in ("open", "high", "low", "close")} | {
     name: f"trade_{name}" for name in ("date", "month", "quarter")
@@ -31,17 +34,17 @@ _SHORT_HEADINGS = {name: f"{name}_price" for name in ("open", "high", "low", "cl
 
 
 def save_raw_files(files: DataFrame, path: str) -> DataFrame:
-    """The rows without ``body``. Computing them saves each non-null body, unchanged, under its ``file_name``."""
-    folder = TaskFolder(files.sparkSession, path)
+    """Save each non-null ``body``, unchanged, under its ``file_name``, and return the rows without it."""
+    with staged_files(files.sparkSession, path, "*.csv") as folder:
 
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                if body.is_valid:
-                    folder.write(name, body.as_buffer())
-            yield batch.drop_columns("body")
+        def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
+                    if body.is_valid:
+                        folder.write(name, body.as_buffer())
+                yield batch.drop_columns("body")
 
-    return files.mapInArrow(save, files.drop("body").schema)
+        return materialize(files.mapInArrow(save, files.drop("body").schema))
 
 
 def load_raw_files(listing: DataFrame, path: str) -> DataFrame:
@@ -57,60 +60,93 @@ def load_raw_files(listing: DataFrame, path: str) -> DataFrame:
 
 
 def save_stock_files(prices: DataFrame, path: str) -> DataFrame:
-    """A ``file_name`` per stock. Computing it saves the stock's other columns there as Parquet, in date order."""
-    folder = TaskFolder(prices.sparkSession, path)
+    """Save each stock's other columns as a Parquet file in date order, and return every ``file_name``."""
+    with staged_files(prices.sparkSession, path, "*.parquet") as folder:
+
+        def save(rows: pa.Table) -> pa.Table:
+            name, content = f"{quote(rows['stock'][0].as_py(), safe='&')}.parquet", pa.BufferOutputStream()
+            pq.write_table(rows.drop_columns("stock").sort_by("trade_date"), content, use_dictionary=False)
+            folder.write(name, content.getvalue())
+            return pa.table({"file_name": [name]})
 
-    def save(rows: pa.Table) -> pa.Table:
-        name, content = f"{quote(rows['stock'][0].as_py(), safe='&')}.parquet", pa.BufferOutputStream()
-        pq.write_table(rows.drop_columns("stock").sort_by("trade_date"), content, use_dictionary=False)
-        folder.write(name, content.getvalue())
-        return pa.table({"file_name": [name]})
+        return materialize(prices.groupBy("stock").applyInArrow(save, "file_name STRING"))
 
-    return prices.groupBy("stock").applyInArrow(save, "file_name STRING")
 
+def discover_files(spark: SparkSession, path: str, suffix: str) -> tuple[DataFrame, DataFrame]:
+    """The ``file_name`` of every file with the suffix in a folder, and the same with its ``content``.
 
-def list_stock_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """The ``file_name`` of every file with the suffix in a folder that comes without a list, shared among the cores."""
+    Spark's file index lists the folder and its reader shares the files among tasks, so any file system that
+    Spark is set up for will do. Only names that Spark hides or cannot open are fetched through Arrow.
+    """
     if not storage.exists(spark, path):
         raise MissingInputError(f"the folder {path} is missing")
-    names = [(name,) for name in TaskFolder(spark, path).file_names() if name.endswith(suffix)]
-    return local_table(spark, names, "file_name STRING").repartition(shuffle_partitions(spark), "file_name")
+    index = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{suffix}")
+    usual = storage.indexed_names(index).where(f"file_name NOT RLIKE '{_UNUSUAL_NAME}'")
+    opened = index.where(f"_metadata.file_name NOT RLIKE '{_UNUSUAL_NAME}'")
+    files = opened.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    files = files.union(with_columns(usual.join(files.drop("content"), "file_name", "left_anti"), content="X''"))
+    if not (others := [(name,) for name in storage.list_names(spark, path, _UNUSUAL_GLOB) if name.endswith(suffix)]):
+        return usual, files
+    unusual = local_table(spark, others, "file_name STRING")
+    try:
+        fetched = _fetch(spread(unusual, "file_name"), path)
+    except (pa.ArrowException, OSError):
+        # Arrow has no access to this file system, so these files are reported as unreadable.
+        fetched = with_columns(unusual, content="binary(NULL)")
+    return usual.union(unusual), files.union(fetched)
 
 
 def load_stock_files(listing: DataFrame, path: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet and CSV files that the listing names, with ``stock`` taken from each file's path.
+    """Like ``parse_stock_files``, for the files that the listing names.
+
+    An absent file is reported. Any other trouble with the storage fails the task, so that Spark tries again.
+    """
+    return parse_stock_files(_fetch(listing, path), schema)
+
+
+def parse_stock_files(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the ``content`` of Parquet and CSV files, with ``stock`` taken from each ``file_name``.
 
-    A file that is absent or cannot be read as ``schema`` gives a single row, which says why in
-    ``read_error``; none of its data is used. In all other rows ``read_error`` is null. Any other
-    trouble with the storage fails the task, so that Spark tries again.
+    A file that has no content or cannot be read as ``schema`` gives a single row, which says why in
+    ``read_error``; none of its data is used. In all other rows ``read_error`` is null.
     """
-    folder, columns = TaskFolder(listing.sparkSession, path), to_arrow_schema(schema.toNullable())
+    columns = to_arrow_schema(schema.toNullable())
     output = StructType([*StructType.fromDDL("stock STRING, read_error STRING"), *schema.toNullable()])
     arrow_output = to_arrow_schema(output)
 
-    def load_one(name: str) -> pa.Table:
+    def parse_one(name: str, content: bytes | None) -> pa.Table:
         stem, _, suffix = name.rpartition(".")
         stock, parse = (stem, _parse_csv) if suffix == "csv" else (unquote(stem), _parse_parquet)
-
-        def refused(error: Exception) -> pa.Table:
-            return pa.Table.from_pylist([{"stock": stock, "read_error": f"{name}: {error}"}], arrow_output)
-
-        try:
-            content = folder.read(name)
-        except FileNotFoundError as error:
-            return refused(error)
         try:
+            if content is None:
+                raise FileNotFoundError("the file is absent, or cannot be opened under this name")
             rows = parse(content, columns)
             leading = [pa.repeat(stock, len(rows)), pa.nulls(len(rows), pa.string())]
             return pa.table([*leading, *rows.columns], arrow_output)
         except (pa.ArrowException, OSError, KeyError, ValueError) as error:
-            return refused(error)
+            return pa.Table.from_pylist([{"stock": stock, "read_error": f"{name}: {error}"}], arrow_output)
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                yield from parse_one(name, content.as_py()).to_batches()
+
+    return files.mapInArrow(parse_all, output)
+
+
+def _fetch(listing: DataFrame, path: str) -> DataFrame:
+    """(file_name, content) of the listed files, with null for one that is absent."""
+    folder = TaskFolder(listing.sparkSession, path)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in _file_names(batches):
-            yield from load_one(name).to_batches()
+            try:
+                content = folder.read(name)
+            except FileNotFoundError:
+                content = None
+            yield pa.record_batch({"file_name": [name], "content": pa.array([content], pa.binary())})
 
-    return listing.select("file_name").mapInArrow(load, output)
+    return listing.select("file_name").mapInArrow(fetch, "file_name STRING, content BINARY")
 
 
 def _parse_parquet(content: bytes, columns: pa.Schema) -> pa.Table:

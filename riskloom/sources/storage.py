@@ -6,28 +6,23 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
 class TaskFolder:
-    """A folder on shared storage, as a task sees it through Arrow."""
+    """A folder on shared storage, as a task sees it through Arrow. Unfinished files lie in the folder ``attempts``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._file_system, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", full_uri(spark, path)))
+    def __init__(self, spark: SparkSession, path: str, attempts: str | None = None):
+        uris = (re.sub("^s3[an]:", "s3:", full_uri(spark, folder)) for folder in (path, attempts or path))
+        (self._file_system, self._root), (_, self._attempts) = map(FileSystem.from_uri, uris)
 
     def write(self, name: str, content: pa.Buffer | bytes) -> None:
         """A file gets its name only once it is whole, so a lost or repeated task does no harm."""
-        self._file_system.create_dir(self._root)
-        draft = f"{self._root}/.{uuid.uuid4().hex}"
-        with self._file_system.open_output_stream(draft) as stream:
+        attempt = f"{self._attempts}/.{uuid.uuid4().hex}"
+        with self._file_system.open_output_stream(attempt) as stream:
             stream.write(content)
-        self._file_system.move(draft, f"{self._root}/{name}")
-
-    def file_names(self) -> list[str]:
-        """The sorted names of the folder's files, empty and hidden ones included."""
-        entries = self._file_system.get_file_info(FileSelector(self._root))
-        return sorted(entry.base_name for entry in entries if entry.is_file)
+        self._file_system.move(attempt, f"{self._root}/{name}")
 
     def read(self, name: str) -> bytes:
         """The content of a file."""
@@ -35,16 +30,39 @@ class TaskFolder:
             return stream.read()
 
 
+class OwnFolder:
+    """A new folder in ``parent`` whose name nothing else has. Only such a folder is ever removed, and only by this."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "riskloom-scratch-") -> Iterator[str]:
     """Make a folder with a new name in ``parent``, and remove just that folder when the block ends."""
-    path = f"{parent}/riskloom-scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    folder = OwnFolder(spark, parent, prefix)
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path at which there is nothing yet."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -78,12 +96,31 @@ def count_entries(spark: SparkSession, path: str, pattern: str) -> int:
     return len(file_system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that fit a glob pattern, each with its scheme and host."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that fit a glob pattern; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in entries)
+
+
+def indexed_names(files: DataFrame) -> DataFrame:
+    """The ``file_name`` of all that a reader's file index has found, even empty files, which give it no row.
+
+    The names become a table within the JVM, without a copy in Python.
+    """
+    spark = files.sparkSession
+    found = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
+    as_text = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(found, as_text), spark)
+    return uris.selectExpr("url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name")
 
 
 def first_file_has_all_columns(table: DataFrame) -> bool:

@@ -45,7 +45,7 @@ class UpsertTable:
         self.last_batch_no, self._batches_since_snapshot = -1, 0
         # For each partition, the folders that count: its latest snapshot and the changes since.
         self._live: dict[str, list[str]] = {}
-        for name in storage.list_names(spark, path):
+        for name in self._folder_names():
             if storage.exists(spark, f"{path}/{name}/_SUCCESS"):
                 self._admit(name)
 
@@ -93,9 +93,12 @@ class UpsertTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced. They are kept for readers that may still use them."""
-        live, names = set().union(*self._live.values()), storage.list_names(self._spark, self._path)
+        live, names = set().union(*self._live.values()), self._folder_names()
         return [f"{self._path}/{name}" for name in names if name not in live and _batch_no(name) < self.last_batch_no]
 
+    def _folder_names(self) -> list[str]:
+        return [name for name in storage.list_names(self._spark, self._path) if name.endswith((_CHANGES, _SNAPSHOT))]
+
     def _take_snapshot(self) -> None:
         changed = {partition: names for partition, names in self._live.items() if names[-1].endswith(_CHANGES)}
         self._write(self._merge(self._scan(changed)), _folder_name(self.last_batch_no, _SNAPSHOT))
@@ -122,6 +125,14 @@ class UpsertTable:
         return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
 
 
+def superseded_batches(spark: SparkSession, pattern: str) -> list[str]:
+    """The ``superseded_folders`` of every such table whose path fits a glob pattern."""
+    paths = {snapshot.rpartition("/")[0] for snapshot in storage.find_paths(spark, f"{pattern}/[0-9]*-{_SNAPSHOT}")}
+    dates = {path: "date" if storage.find_paths(spark, f"{path}/*/year=*") else None for path in sorted(paths)}
+    tables = (UpsertTable(spark, path, "date DATE", dated_by=dated_by) for path, dated_by in dates.items())
+    return [folder for table in tables for folder in table.superseded_folders()]
+
+
 def _batch_no(name: str) -> int:
     return int(name.partition("-")[0])
 

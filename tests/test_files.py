@@ -89,6 +89,27 @@ def test_every_handed_over_csv_file_is_accounted_for(spark, tmp_path):
     assert not (tmp_path / "again/stock_training").exists()
 
 
+def test_a_folder_that_only_spark_can_open_is_merged_with_its_empty_files(spark, tmp_path):
+    (folder := tmp_path / "in").mkdir()
+    good = f"{FEATURE_HEADER}\n{feature_line('2025-01-03')}"
+    for name, text in {"M&M 1+1%41.csv": good, "B.csv": good, "EMPTY 1+1.csv": "", "_HIDDEN.csv": good}.items():
+        (folder / name).write_text(text)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./handed_over", folder.as_uri())
+    report = prices.feature_files_merge(spark, "viewfs://lake/handed_over", str(tmp_path))
+    found = dict(report.select("stock", "rows_out").collect())
+    assert found == {"M&M 1+1%41": 1, "B": 1, "EMPTY 1+1": None, "_HIDDEN": None}
+
+
+def test_discovery_shares_many_files_among_tasks_and_misses_no_odd_name(spark, tmp_path):
+    contents = {f"{name}.csv": name.encode() * (len(name) % 3) for name in [*map(str, range(150)), "", "A:B", "_a=b"]}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    listing, files = stock_folders.discover_files(spark, str(tmp_path), ".csv")
+    assert sorted(listing.collect()) == [(name,) for name in sorted(contents)]
+    rows = files.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == sorted(contents.items()) and len({row.task for row in rows}) > 3
+
+
 def test_a_one_row_stock_is_reported_and_an_unlabelled_row_trips_the_gate(spark, tmp_path, monkeypatch):
     rows = [bar for n in range(5) for bar in history(f"S{n}", walk(50 if n == 4 else 60, n, swing=0.01 * (n + 1)))]
     data_dir = write_tables(tmp_path / "in", price_bars=rows)
