@@ -30,8 +30,21 @@ class Block(NamedTuple):
     def joined(cls, blocks: Iterable["Block"]) -> "Block":
         return cls(*map(np.concatenate, zip(*blocks)))
 
-    def fold(self, fold_no: int) -> "Block":
-        return Block(*(column[self.folds == fold_no] for column in self))
+    def seats(self) -> np.ndarray:
+        """Each row's place among the rows of its fold."""
+        order, seats = np.argsort(self.folds, kind="stable"), np.empty(len(self.folds), np.int32)
+        seats[order] = np.arange(len(order)) - np.searchsorted(self.folds[order], self.folds[order])
+        return seats
+
+
+class Sample(NamedTuple):
+    """The ``n_rows`` rows that trees learn from: those whose key is at most their class's entry in ``highest_keys``."""
+
+    n_rows: int
+    highest_keys: np.ndarray
+
+    def rows_of(self, block: Block) -> np.ndarray:
+        return np.flatnonzero(block.keys <= self.highest_keys.take(block.codes[:, 0] % len(self.highest_keys)))
 
 
 def feature_array(features: Sequence[str]) -> str:

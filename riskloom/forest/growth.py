@@ -7,16 +7,16 @@ and cutting a deep tree back gives exactly the tree that stricter limits would h
 """
 
 import math
-from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.forest.trees import LEAF, Forest
+from riskloom.forest.trees import LEAF
 
-# The depth that stands in for "unlimited".
+# The depth that stands in for "unlimited", and the greatest one whose nodes can be numbered in 64 bits.
 DEEPEST = 30
+_DEEPEST_ADDRESS = 62
 
 # The fold that a tree holds out if it learns from all rows.
 NO_FOLD = -1
@@ -41,7 +41,7 @@ class Settings(NamedTuple):
 
     @property
     def depth_limit(self) -> int:
-        return self.max_depth or DEEPEST
+        return min(self.max_depth or DEEPEST, _DEEPEST_ADDRESS)
 
 
 class Bundle(NamedTuple):
@@ -69,6 +69,10 @@ class Layout:
         orders = np.random.default_rng(self.seed).permuted(np.tile(varying, (2**_DRAW_BITS, 1)), axis=1)
         return orders[:, : math.ceil(math.sqrt(len(self.n_bins)))].T.copy()
 
+    def candidates(self, paths: np.ndarray) -> np.ndarray:
+        """The features that each node may split on, in a column, from the hash of its path."""
+        return self.feature_draws.take(_top_bits(paths), axis=1)
+
 
 class Splits(NamedTuple):
     """Per node the feature to split on or ``LEAF``, the highest code that goes left, and both sides' class counts."""
@@ -78,17 +82,9 @@ class Splits(NamedTuple):
     counts: np.ndarray
 
 
-class Step(NamedTuple):
-    """The way from one level's open nodes to the next: per node and side, the child's place among those, or -1."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    places: np.ndarray
-
-
 def bootstrap_counts(keys: np.ndarray, tree_ids: np.ndarray) -> np.ndarray:
     """How often each tree's sample holds each row: Poisson draws with mean 1, by tree and row."""
-    return _POISSON_QUANTILES.take(_top_bits(_mix(keys.view(np.uint64) + _mix(tree_ids)[:, None])))
+    return _POISSON_QUANTILES.take(_top_bits(mix(keys.view(np.uint64) + mix(tree_ids)[:, None])))
 
 
 def count_codes(
@@ -138,58 +134,6 @@ def best_splits(histogram: np.ndarray, candidates: np.ndarray, layout: Layout, l
     return splits
 
 
-class Growth:
-    """Trees that are being grown together. ``open_nodes`` await their splits, in the order of ``open_trees``."""
-
-    def __init__(self, bundles: Sequence[Bundle], layout: Layout):
-        trees = [
-            (tree_id, held_out, settings.depth_limit, settings.min_leaf_rows, settings.min_split_rows)
-            for tree_ids, settings, held_out in bundles
-            for tree_id in tree_ids
-        ]
-        self.tree_ids, self.held_out, self._depth_limits, *least_rows = np.array(trees).T
-        self.layout, self.least_rows = layout, np.array(least_rows, np.int32)
-        self.open_nodes, self.open_trees, self.n_nodes = np.arange(len(trees)), np.arange(len(trees)), len(trees)
-        self._paths = _mix(_mix(self.tree_ids))
-        self._levels: list[tuple[np.ndarray, Splits, np.ndarray]] = []
-
-    def draws(self) -> np.ndarray:
-        """Which of the layout's sets of features each open node may split on."""
-        return _top_bits(self._paths).astype(np.int16)
-
-    def extend(self, splits: Splits) -> Step:
-        """Split the open nodes, and say how rows get from them to the new open nodes."""
-        forked = splits.feature != LEAF
-        counts = splits.counts[forked].reshape(-1, self.layout.n_classes).T.copy()
-        children = self.n_nodes + np.arange(counts.shape[1])
-        self._levels.append((self.open_nodes, splits, children.reshape(-1, 2)))
-
-        sizes, trees = counts.sum(axis=0), self.open_trees[forked].repeat(2)
-        min_leaf_rows, min_split_rows = self.least_rows
-        stays_open = (sizes >= np.maximum(min_split_rows, 2 * min_leaf_rows)[trees]) & (counts.max(axis=0) < sizes)
-        stays_open &= len(self._levels) < self._depth_limits[trees]
-        self.open_nodes, self.open_trees = children[stays_open], trees[stays_open]
-        self.n_nodes += len(children)
-        self._paths = _mix((self._paths[forked, None] + np.uint64([0, 1])).ravel()[stays_open])
-
-        places = np.full((len(forked), 2), -1, np.int32)
-        places[forked] = np.where(stays_open, stays_open.cumsum() - 1, -1).reshape(-1, 2)
-        return Step(splits.feature.astype(np.int16), splits.threshold, places)
-
-    def forest(self) -> Forest:
-        """The trees so far, with thresholds that are codes."""
-        feature, threshold = np.full(self.n_nodes, LEAF), np.zeros(self.n_nodes, self.layout.code_type)
-        children = np.arange(self.n_nodes).repeat(2).reshape(-1, 2)
-        counts = np.zeros((self.n_nodes, self.layout.n_classes), np.int64)
-        for nodes, splits, born in self._levels:
-            forked = splits.feature != LEAF
-            feature[nodes], threshold[nodes] = splits.feature, splits.threshold
-            children[nodes[forked]], counts[born] = born, splits.counts[forked]
-        for roots, splits, _ in self._levels[:1]:
-            counts[roots] = splits.counts.sum(axis=1)
-        return Forest(self.tree_ids, np.arange(len(self.tree_ids)), feature, threshold, children, counts)
-
-
 def keep_freed_memory() -> None:
     """Freeing one large array makes glibc reuse the memory of numpy's temporaries instead of remapping it."""
     np.empty(2**25 - 2**16, np.uint8)
@@ -210,7 +154,7 @@ def _size_and_purity(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return size, np.einsum("ij,ij->j", counts, counts) / np.maximum(size, 1)
 
 
-def _mix(numbers: np.ndarray) -> np.ndarray:
+def mix(numbers: np.ndarray) -> np.ndarray:
     """One step of the SplitMix64 generator."""
     bits = numbers.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

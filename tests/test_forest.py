@@ -1,5 +1,6 @@
 """Forest training, tuning and scoring, against brute force and against Spark ML."""
 
+from fractions import Fraction
 from itertools import product
 
 import numpy as np
@@ -9,15 +10,16 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from riskloom.errors import MissingInputError
-from riskloom.forest import blocks, growth, levels, training
+from riskloom.forest import blocks, growth, levels, subtrees, training
 from riskloom.forest.classifier import Classifier
 from riskloom.forest.growth import Bundle, Layout, Settings
+from riskloom.forest.nodes import joined, take
 from riskloom.forest.shapley import shapley_explainer
 from riskloom.forest.store import load_classifier, load_codes, save_classifier, save_codes
 from riskloom.forest.surrogate import surrogate_explainer
 from riskloom.forest.training import TrainingSet
 from riskloom.forest.trees import LEAF, Forest
-from riskloom.forest.tuning import cross_validate, settings_grid
+from riskloom.forest.tuning import cross_validate, settings_grid, successive_halving
 from riskloom.frames import local_table
 from riskloom.operators import encoding
 from riskloom.operators.encoding import CategoryCodes
@@ -132,7 +134,12 @@ def test_nodes_hold_the_sampled_rows_that_reach_them_and_obey_the_limits(trees,
             assert sum(node["class_counts"]) >= (SETTINGS.min_split_rows if node["feature"] else SETTINGS.min_leaf_rows)
 
 
-def test_any_division_of_rows_nodes_and_trees_grows_the_same_trees(rows, trees, monkeypatch):
+@pytest.mark.parametrize("bud_rows", [0, 200], ids=["only passes", "passes and subtrees"])
+def test_any_division_of_rows_nodes_and_trees_grows_the_same_trees(rows, trees, monkeypatch, bud_rows):
+    monkeypatch.setattr(levels, "BUD_ROWS", bud_rows)
+    monkeypatch.setattr(subtrees, "PACK_ROWS", 600)
+    monkeypatch.setattr(subtrees, "NODES_AT_ONCE", 2)
+    monkeypatch.setattr(subtrees, "ROWS_AT_ONCE", 100)
     monkeypatch.setattr(levels, "SOURCES_PER_SUM", 2)
     monkeypatch.setattr(levels, "NODES_PER_PART", 3)
     monkeypatch.setattr(levels, "SWEEP_SIZE", 500)
@@ -163,10 +170,13 @@ def test_a_grid_search_scores_as_separate_fits_would(prepared):
     packed = blocks.unpack(prepared.blocks.toArrow().to_batches(), prepared.layout)
     everything = blocks.Block.joined(block for _, block in packed)
     bundles = [Bundle(range(settings.n_trees), settings, fold_no) for settings, fold_no in product(grid, range(2))]
-    [(_, forest)] = prepared.forests(bundles)
+    [(_, tops)] = prepared.tops(bundles, prepared.sample())
+    nodes = subtrees.node_table(prepared.blocks, prepared.n_rows, tops).toArrow().sort_by("tree_no")
+    by_tree = subtrees.equal_runs(nodes["tree_no"].to_numpy())
+    forest = joined(subtrees.nodes_of(nodes[own], prepared.layout) for _, own in by_tree).forest()
     roots = np.split(forest.roots, np.cumsum([len(bundle.tree_ids) for bundle in bundles]))
     for (_, settings, fold_no), own in zip(bundles, roots):
-        unknown = everything.fold(fold_no)
+        unknown = take(everything, everything.folds == fold_no)
         votes = sum(forest.shares[leaves] for leaves in forest.leaves(unknown.codes, own))
         leading = votes > votes.max(axis=1, keepdims=True) - 1e-4
         is_right = leading[np.arange(450), unknown.codes[:, 0] % 3]
@@ -177,12 +187,61 @@ def test_a_grid_search_scores_as_separate_fits_would(prepared):
 
 def test_validation_does_not_depend_on_the_groups_and_always_scores_whole_folds(prepared, monkeypatch):
     grid = settings_grid(n_trees=(5,), max_depth=(1, 2), min_leaf_rows=(1,), min_split_rows=(2, 250))
-    together, sampled = cross_validate(prepared, grid, 2), cross_validate(prepared, grid, 2, fit_rows=200)
+    together, sampled = cross_validate(prepared, grid, 2), cross_validate(prepared, grid, 2, prepared.sample(200))
     assert sampled != together and {score.n_rows for scores in sampled.values() for score in scores} == {450}
     monkeypatch.setattr(training, "GROUP_NODES", 32)
     assert cross_validate(prepared, grid, 2) == together
 
 
+@pytest.mark.parametrize("n_rows", [900, 300])
+def test_votes_in_the_tops_and_in_the_subtrees_add_up_to_the_same(prepared, monkeypatch, n_rows):
+    grid = settings_grid(n_trees=(2, 5), max_depth=(1, 2, 3, 0), min_leaf_rows=(1, 7), min_split_rows=(2, 50, 170))
+    whole = cross_validate(prepared, grid, 2, prepared.sample(n_rows))
+    monkeypatch.setattr(levels, "BUD_ROWS", 200)
+    monkeypatch.setattr(subtrees, "PACK_ROWS", 500)
+    assert cross_validate(prepared, grid, 2, prepared.sample(n_rows)) == whole
+
+
+def test_four_times_the_rows_take_only_a_few_more_passes_at_unlimited_depth(spark, monkeypatch):
+    passes, split_level = [], levels.split_level
+    monkeypatch.setattr(levels, "BUD_ROWS", 500)
+    monkeypatch.setattr(levels, "split_level", lambda *given: passes.append(1) or split_level(*given))
+
+    def passes_and_depth(n_rows):
+        passes.clear()
+        rows = spark.createDataFrame(make_rows(n_rows, 5))
+        grown = TrainingSet(rows, FEATURES[:2], "label", CLASSES, ["id"], max_bins=1000).grow(Settings(4, 0))
+        return len(passes), len(Forest.from_arrow(grown.toArrow(), FEATURES).forks_by_depth)
+
+    (few, _), (more, depth) = passes_and_depth(1000), passes_and_depth(4000)
+    assert 0 < few < more <= few + 3 and more < 4 * few and depth > 3 * more
+
+
+def test_stratified_samples_are_exact_and_nested(prepared):
+    packed = blocks.unpack(prepared.blocks.toArrow().to_batches(), prepared.layout)
+    everything, shares = blocks.Block.joined(block for _, block in packed), [Fraction(1, 27), Fraction(1, 3), 1]
+    labels, earlier = everything.codes[:, 0] % 3, set()
+    for share, sample in zip(shares, prepared.stratified_samples(shares)):
+        chosen = sample.rows_of(everything)
+        assert np.bincount(labels[chosen]).tolist() == [-(-n * share // 1) for n in np.bincount(labels).tolist()]
+        assert sample.n_rows == len(chosen) and earlier < set(chosen)
+        earlier = set(chosen)
+
+
+def test_halving_finds_a_rule_that_needs_a_deep_forest_and_many_rows(spark):
+    random = np.random.default_rng(0)
+    x, y = random.integers(0, 40, (2, 9000))
+    # The half of the square gives a rough rule, from which three in ten of its 1,600 cells depart.
+    labels = np.array(CLASSES)[(x // 20 + (random.random((40, 40)) < 0.3)[x, y]) % 2]
+    table = pa.table({"id": np.arange(9000), "x": x, "y": y, "label": labels, "fold_no": np.arange(9000) % 3})
+    deep, grid = Settings(9, 0), [Settings(9, 1), *(Settings(n, 0, min_split_rows=10**6) for n in range(1, 8))]
+    prepared = TrainingSet(spark.createDataFrame(table), ["x", "y"], "label", CLASSES, ["id"])
+    first, last = successive_halving(prepared, [deep, *grid], folds=3, factor=8)
+    assert [len(first.accuracies), len(last.accuracies), last.n_rows] == [9, 2, 9000]
+    assert list(last.accuracies) == [deep, Settings(9, 1)]
+    assert last.accuracies[deep] > 0.9 > 0.75 > max(last.accuracies[Settings(9, 1)], *first.accuracies.values())
+
+
 def test_probabilities_are_the_mean_of_the_leaves(spark, trees, classifier):
     fresh, stored = make_rows(200, 2), trees.toArrow().to_pylist()
     predictions = sorted(classifier.predict(spark.createDataFrame(fresh), ["id"]).collect())
