@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import local_table, melt, with_columns
-from riskloom.functions.sql import array_of, literal
+from riskloom.functions.sql import array_of, literal, quoted
 from riskloom.operators.groups import look_up
 from riskloom.operators.ranking import number_rows
 from riskloom.runtime import materialize
@@ -37,6 +37,8 @@ class CategoryCodes:
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str], null_as: str = MISSING) -> "CategoryCodes":
         """Number the values that occur in ``rows``, which should be the training rows alone."""
+        if not features:
+            return cls({}, null_as)
         cells = melt(rows, {name: f"coalesce({name}, {literal(null_as)})" for name in features})
         seen = cells.toDF("feature", "category").distinct()
         categories = _short_lists(seen, features)
@@ -68,7 +70,7 @@ class CategoryCodes:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each categorical feature by its code, and leave all other columns as they are."""
-        columns = {name: name for name in rows.columns}
+        columns = {name: quoted(name) for name in rows.columns}
         for name, values in self.categories.items():
             answer = f"coalesce({name}, {literal(self.null_as)})"
             if values is None:
