@@ -16,6 +16,7 @@ from riskloom.errors import RiskloomError
 from riskloom.forest.growth import Settings
 from riskloom.runtime import CHECKPOINT_SETTING, build_session
 from riskloom.sources import imports
+from riskloom.sources.leftovers import find_leftovers
 from riskloom.sources.sinks import write_csv, write_table
 
 
@@ -72,6 +73,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--answers", help="a CSV file of investors' answers")
     command.add_argument("--multi-line", action="store_true", help="answers may hold line breaks")
     command.add_argument("--json", nargs=2, action="append", default=[], metavar=("TABLE", "FILE"), help="any table")
+
+    about = "Print the folders that no reader needs any more, one a line, while no job is writing there."
+    command = commands.add_parser("leftovers", help=about, description=about)
+    command.add_argument("--output", required=True, help="the folder that jobs have published to")
     return parser
 
 
@@ -86,6 +91,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if name == "import":
             _import(spark, **options)
+        elif name == "leftovers":
+            sys.stdout.writelines(f"{folder}\n" for folder in find_leftovers(spark, options["output"]))
         else:
             _run(spark, all_jobs()[name], **options)
     except (RiskloomError, ValueError) as error:

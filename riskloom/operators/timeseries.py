@@ -65,6 +65,12 @@ def cumulative_returns(bars: DataFrame) -> DataFrame:
     return with_returns(bars).selectExpr(*BAR_KEY, "daily_return", f"{growth} AS cumulative_return")
 
 
+def with_deepest_fall(bars: DataFrame) -> DataFrame:
+    """Add the stock's ``max_drawdown_pct``: the most that it ever stood below an earlier one of these prices."""
+    falls = with_columns(bars, fall=f"1 - adj_close / max(adj_close) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)")
+    return with_columns(falls, max_drawdown_pct="max(fall) OVER (PARTITION BY stock) * 100").drop("fall")
+
+
 def with_indicators(bars: DataFrame) -> DataFrame:
     """Add ``bar_no`` and all ``INDICATORS``, which are null while their windows fill.
 
@@ -80,7 +86,7 @@ def with_indicators(bars: DataFrame) -> DataFrame:
         for stocks in _whole_stocks(batches):
             bar_no = _bar_numbers(stocks["stock"])
             first_no, *first_averages = _resumed_state(stocks)
-            values = _indicators(stocks["adj_close"].to_numpy(), bar_no, first_averages)
+            values = indicator_arrays(stocks["adj_close"].to_numpy(), bar_no, first_averages)
             columns = [*stocks.columns, bar_no + first_no - 1, *(pa.array(own, from_pandas=True) for own in values)]
             yield pa.record_batch(columns, [*stocks.schema.names, "bar_no", *INDICATORS])
 
@@ -103,7 +109,8 @@ def _resumed_state(stocks: pa.RecordBatch) -> list[np.ndarray]:
     return [column.to_numpy() for column in state]
 
 
-def _smoothing(span: int) -> float:
+def smoothing(span: int) -> float:
+    """The weight of the newest price in an exponential average."""
     return 2 / (span + 1)
 
 
@@ -125,7 +132,7 @@ def _bar_numbers(stocks: pa.Array) -> np.ndarray:
     return np.arange(1, len(stocks) + 1) - (ends - lengths).repeat(lengths)
 
 
-def _indicators(prices: np.ndarray, bar_no: np.ndarray, first_averages: list[np.ndarray]) -> list[np.ndarray]:
+def indicator_arrays(prices: np.ndarray, bar_no: np.ndarray, first_averages: list[np.ndarray]) -> list[np.ndarray]:
     """The ``INDICATORS`` of several stocks laid end to end; NaN where one would reach into the stock before."""
 
     def mean_of_last(window: int, values: np.ndarray) -> np.ndarray:
@@ -139,7 +146,7 @@ def _indicators(prices: np.ndarray, bar_no: np.ndarray, first_averages: list[np.
         returns,
         np.log(growth),
         *(mean_of_last(window, prices) for window in SMA_WINDOWS),
-        *(_exponential_average(prices, bar_no, *pair) for pair in zip(map(_smoothing, EMA_SPANS), first_averages)),
+        *(_exponential_average(prices, bar_no, *pair) for pair in zip(map(smoothing, EMA_SPANS), first_averages)),
         np.sqrt(squares / (VOLATILITY_WINDOW - 1)),
     ]
 
