@@ -13,6 +13,17 @@ from riskloom.sources.upsert_table import UpsertTable
 from riskloom.vocabulary import BAR_KEY
 
 
+def stored_closes(spark: SparkSession, path: str) -> UpsertTable:
+    """A table of the adjusted close of each day's bar with the lowest id, partitioned by year."""
+    return UpsertTable(
+        spark,
+        path,
+        "stock STRING, trade_date DATE, bar_id BIGINT, adj_close DOUBLE",
+        lambda versions: bars.first_sent(versions, "max(batch_no) AS batch_no"),
+        dated_by="trade_date",
+    )
+
+
 class CloseHistory:
     """``closes`` holds the adjusted close of each day's bar with the lowest id.
 
@@ -21,13 +32,7 @@ class CloseHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.closes = UpsertTable(
-            spark,
-            f"{path}/closes",
-            "stock STRING, trade_date DATE, bar_id BIGINT, adj_close DOUBLE",
-            lambda versions: bars.first_sent(versions, "max(batch_no) AS batch_no"),
-            dated_by="trade_date",
-        )
+        self.closes = stored_closes(spark, f"{path}/closes")
         averages = ", ".join(f"{name} DOUBLE" for name in STATE[1:])
         schema = f"stock STRING, trade_date DATE, bar_no BIGINT, {averages}, is_marker BOOLEAN"
         self._points = UpsertTable(spark, f"{path}/restart_points", schema, latest_stretches)

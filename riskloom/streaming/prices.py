@@ -13,7 +13,7 @@ from riskloom.vocabulary import BAR_KEY
 
 _RECEIPTS = ("min(first_received) AS first_received", "max(last_received) AS last_received")
 _LAST_BATCH = "max(batch_no) AS batch_no"
-_LATEST_VALUES = ("adj_close", *(name for name in timeseries.INDICATORS if name != "log_return"))
+LATEST_VALUES = ("adj_close", *(name for name in timeseries.INDICATORS if name != "log_return"))
 
 
 def price_bars_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ class LatestFeatures:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._history = CloseHistory(spark, folder)
-        values = ", ".join(f"{name} DOUBLE" for name in _LATEST_VALUES)
+        values = ", ".join(f"{name} DOUBLE" for name in LATEST_VALUES)
         schema = f"stock STRING, n_bars BIGINT, trade_date DATE, {values}"
         self.latest = UpsertTable(spark, f"{folder}/latest", schema, _newest_with_bars)
 
@@ -73,7 +73,7 @@ class LatestFeatures:
         """Take in one micro-batch of the feed."""
         offered = bars.clean_bars(feed).selectExpr(*BAR_KEY, "bar_id", "adj_close")
         touched, rows = self._history.recompute(self._history.closes.upsert(offered, batch_no), batch_no)
-        last_bar = f"max(struct(bar_no AS n_bars, trade_date, {', '.join(_LATEST_VALUES)})) AS bar"
+        last_bar = f"max(struct(bar_no AS n_bars, trade_date, {', '.join(LATEST_VALUES)})) AS bar"
         current = aggregate(rows, ["stock"], last_bar).selectExpr("stock", "bar.*")
         # A correction can take a stock's only priced bar away. Its row without bars then replaces the old one.
         without_bars = touched.selectExpr("stock", "0L AS n_bars")
@@ -81,7 +81,7 @@ class LatestFeatures:
 
 
 def _newest_with_bars(versions: DataFrame) -> DataFrame:
-    fields = ", ".join(("n_bars", "trade_date", *_LATEST_VALUES))
+    fields = ", ".join(("n_bars", "trade_date", *LATEST_VALUES))
     newest = aggregate(versions, ["stock"], f"max(struct(batch_no, {fields})) AS newest")
     return newest.selectExpr("stock", "newest.*").where("n_bars > 0")
 

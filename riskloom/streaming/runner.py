@@ -28,7 +28,12 @@ def start(stream: DataFrame, consume: Consumer, folder: str, interval: str | Non
 
 
 def catch_up(spark: SparkSession, data_dir: str, table: str, consume: Consumer, folder: str) -> None:
-    """Feed ``consume`` every file of an input table that earlier runs with this folder have not seen.
+    """Feed ``consume`` every file of an input table that earlier runs with this folder have not seen."""
+    start(read_stream(spark, data_dir, table, folder), consume, folder).awaitTermination()
+
+
+def read_stream(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
+    """An input table as a stream, for a query whose progress is saved in ``folder``.
 
     A table that keeps growing is a folder to which files are added. Spark's file stream advances
     by whole files, so the rows of a table that is a single file are passed on in pieces: all of them
@@ -39,8 +44,7 @@ def catch_up(spark: SparkSession, data_dir: str, table: str, consume: Consumer,
         source = _pass_on_new_rows(read_table(spark, data_dir, table), source, f"{folder}/arrivals")
     n_files = storage.count_entries(spark, source, "[!_.]*")
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(n_files / BATCHES)))
-    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    start(stream, consume, folder).awaitTermination()
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def _pass_on_new_rows(rows: DataFrame, file: str, arrivals: str) -> str:
