@@ -18,6 +18,7 @@ from riskloom.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPLIT_BYTES = 128 * 2**20
+BROADCAST_ROWS = 2**18
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +61,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store a table of narrow rows and count it. Joins then broadcast it if it has at most ``max_rows``."""
+    stored = materialize(df)
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 def materialize_as_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as one of the ``scratch_tables``, which is kept until the program ends."""
     until_exit = ExitStack()

@@ -142,6 +142,27 @@ def test_binned_auc_stays_right_when_all_scores_share_a_bin(spark):
     assert [row.auc for row in evaluation.approx_roc_auc(scores, ["no", "yes"], "truth").collect()] == [1, 1]
 
 
+def test_a_crowded_model_is_refined_and_leaves_the_figures_of_another_alone(spark):
+    random = np.random.default_rng(2)
+    is_yes = random.random(3000) < 0.4
+    spread = random.random(3000) + 0.3 * is_yes
+    # A third of these scores lie within a millionth, and another third within a trillionth.
+    crowded = 0.5 + spread * np.array([1, 1e-6, 1e-12])[np.arange(3000) % 3]
+
+    def estimates(**models):
+        tables = (pa.table({"model": [name] * 3000, "is_yes": is_yes, "p": own}) for name, own in models.items())
+        rows = spark.createDataFrame(pa.concat_tables(tables))
+        scores = rows.selectExpr("model", "IF(is_yes, 'yes', 'no') AS truth", "array(p) AS probabilities")
+        return {row.model: row.auc for row in evaluation.approx_roc_auc(scores, ["yes"], "truth", ["model"]).collect()}
+
+    def exact(scores):
+        return (np.sign(scores[is_yes, None] - scores[~is_yes]).mean() + 1) / 2
+
+    together = estimates(spread=spread, crowded=crowded)
+    assert together == pytest.approx({"spread": exact(spread), "crowded": exact(crowded)}, abs=0.002)
+    assert estimates(spread=spread)["spread"] == together["spread"] != pytest.approx(exact(spread), abs=1e-9)
+
+
 def test_agreement_stays_right_for_trillions_of_rows(spark):
     def summary(scale):
         counts = [[count * scale for count in (40, 10, 20, 30)]]
