@@ -29,7 +29,7 @@ from riskloom.vocabulary import SEED
 NODES_PER_BUNDLE = 2**19
 
 # Probabilities closer than this differ only by floating-point error, and count as tied.
-_TIE = 1e-13
+TIE = 1e-13
 
 # Adds a column to rows that have their feature ``values`` and their predicted ``class_no``.
 Explainer = Callable[[DataFrame], DataFrame]
@@ -129,7 +129,7 @@ class Classifier:
             n_trees=f"int(tally[{n_classes}])",
             probabilities=each(f"tally[{i}] / greatest(tally[{n_classes}], 1)" for i in range(n_classes)),
         )
-        best = f"array_max(probabilities) - {_TIE}"
+        best = f"array_max(probabilities) - {TIE}"
         leading = " ".join(f"WHEN probabilities[{i}] >= {best} THEN {i}" for i in range(n_classes))
         decided = with_columns(voted.drop("tally"), class_no=f"CASE WHEN n_trees = 0 THEN NULL {leading} END")
         explained = reduce(lambda rows, explain: explain(rows), explainers, decided)

@@ -44,12 +44,15 @@ def refused_predictions(predictions: DataFrame) -> DataFrame:
     return refused.selectExpr("prediction_id", "model_name", "risk_level", "reason").distinct()
 
 
+def live_predictions(predictions: DataFrame, *columns: str) -> DataFrame:
+    """The ``valid_predictions`` that were given to a known investor, with investor_id and predicted_at."""
+    live = predictions.where("data_split = 'live' AND investor_id IS NOT NULL")
+    return valid_predictions(live, "investor_id", "predicted_at", *columns)
+
+
 def live_profiles(predictions: DataFrame) -> DataFrame:
     """Each investor's latest valid live prediction, and when the first one was made."""
-    live = predictions.where("data_split = 'live' AND investor_id IS NOT NULL")
-    return latest_profiles(
-        valid_predictions(live, "investor_id", "predicted_at", "confidence", "predicted_at AS first_predicted_at")
-    )
+    return latest_profiles(live_predictions(predictions, "confidence", "predicted_at AS first_predicted_at"))
 
 
 def latest_profiles(profiles: DataFrame, *measures: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import portfolios
 from riskloom.operators.allocation import DEFAULT_AMOUNT
+from riskloom.operators.periods import constant_periods, with_basket_growth
 from riskloom.plans import inputs
 from riskloom.runtime import concurrently, materialize, output_folder
 from riskloom.sources.sinks import write_json, write_table
@@ -56,8 +57,31 @@ def profile_pick_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.pick_performance(rules, sectors, inputs.reviewed_metrics(spark, data_dir), log)
 
 
+def advice_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each investor's live predictions into periods of one risk level, and value that level's picks over each.
+
+    A period runs from its first prediction to the next period's. ``growth`` is what one unit became when split
+    equally over the picks that had a price at the start, at the last closes before the two days.
+    """
+    log, rules, sectors = _tables(spark, data_dir, "prediction_log", "profile_rules", "sector_stocks")
+    advice = portfolios.live_predictions(log).distinct()
+    periods, picks = concurrently(
+        spark,
+        lambda: constant_periods(advice, "investor_id", "predicted_at", "prediction_id", "risk_level"),
+        lambda: dict(portfolios.with_stock_picks(rules, sectors).select("risk_level", "recommended_stocks").collect()),
+    )
+    valued = with_basket_growth(periods, "risk_level", picks, inputs.priced_bars(spark, data_dir))
+    return valued.withColumnRenamed("n_events", "n_predictions")
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-JOBS = (rule_based_portfolios, portfolio_input_rejects, investor_stock_allocation, profile_pick_performance)
+JOBS = (
+    rule_based_portfolios,
+    portfolio_input_rejects,
+    investor_stock_allocation,
+    profile_pick_performance,
+    advice_track_record,
+)

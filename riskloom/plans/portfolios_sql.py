@@ -1,6 +1,6 @@
 """DuckDB statements of what the portfolio jobs return."""
 
-from riskloom.plans.inputs_sql import PREDICTIONS, trimmed
+from riskloom.plans.inputs_sql import PREDICTIONS, RETURNS, trimmed
 from riskloom.plans.stock_risk_sql import STOCK_RANKING_METRICS
 
 _PICKS = """
@@ -50,3 +50,28 @@ SELECT picks.*, metrics.risk_level AS stock_level, annual_return_pct, annual_vol
 FROM ({_PICKS}) AS picks LEFT JOIN ({STOCK_RANKING_METRICS}) AS metrics USING (stock)
      LEFT JOIN (SELECT level, count(*) AS n FROM ({PREDICTIONS}) WHERE is_valid GROUP BY 1)
      ON level = picks.risk_level"""
+
+ADVICE_TRACK_RECORD = f"""
+WITH advice AS (
+    SELECT *, (level IS DISTINCT FROM lag(level) OVER w)::INT AS opens
+    FROM ({PREDICTIONS}) WHERE is_valid AND data_split = 'live' AND investor_id IS NOT NULL
+    WINDOW w AS (PARTITION BY investor_id ORDER BY predicted_at, prediction_id)),
+numbered AS (
+    SELECT *, (sum(opens) OVER (PARTITION BY investor_id ORDER BY predicted_at, prediction_id))::BIGINT AS period_no
+    FROM advice),
+periods AS (
+    SELECT investor_id, period_no, level AS risk_level, count(*) AS n_predictions, min(predicted_at) AS valid_from,
+           lead(min(predicted_at)) OVER (PARTITION BY investor_id ORDER BY period_no) AS valid_to
+    FROM numbered GROUP BY investor_id, period_no, level),
+holdings AS (
+    SELECT investor_id, period_no, stock, make_timestamp(epoch_us(valid_from))::DATE AS bought_on,
+           coalesce(make_timestamp(epoch_us(valid_to))::DATE, DATE '9999-12-31' + 1) AS sold_on
+    FROM periods JOIN ({_PICKS}) USING (risk_level)),
+bars AS MATERIALIZED ({RETURNS}),
+factors AS (
+    SELECT investor_id, period_no, count(*) AS n, avg(sold.adj_close / bought.adj_close) AS growth
+    FROM holdings AS h ASOF JOIN bars AS bought ON h.stock = bought.stock AND bought_on > bought.trade_date
+         ASOF JOIN bars AS sold ON h.stock = sold.stock AND sold_on > sold.trade_date
+    GROUP BY ALL)
+SELECT periods.*, coalesce(n, 0)::INT AS n_priced, growth
+FROM periods LEFT JOIN factors USING (investor_id, period_no)"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.forest.classifier import Classifier, Explainer
 from riskloom.forest.store import load_form, load_investor_classifier
+from riskloom.forest.what_if import Change, what_if_explainer
 from riskloom.frames import aggregate
 from riskloom.functions.sql import array_of, each
 from riskloom.functions.text import strip
@@ -11,7 +12,7 @@ from riskloom.runtime import concurrently, materialize, output_folder
 from riskloom.sources import questionnaires
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_table
-from riskloom.vocabulary import CATEGORICAL_ANSWERS
+from riskloom.vocabulary import ANSWERS, CATEGORICAL_ANSWERS, FORM_RANGES
 
 
 def scoring_request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,6 +44,39 @@ def investor_risk_predict(
     return write_table(predictions, f"{folder}/predictions")
 
 
+def investor_what_if(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Find the single changed answer that moves each valid request most towards each other risk level.
+
+    Every other choice that the form offers for each answer is scored with the saved classifier. ``n_flips`` counts
+    those that would get the request there. Of equally good changes the first in the form is named. Invalid
+    requests go to ``refused_requests/``.
+    """
+    folder = output_folder(spark, output_dir)
+    (classifier, form), checked = concurrently(
+        spark,
+        lambda: load_investor_classifier(spark, data_dir, model_dir),
+        lambda: screen_requests(spark, data_dir, folder),
+    )
+    offers = classifier.codes.restricted_to(form.codes, spark)
+    offers |= {name: {str(number): number for number in numbers} for name, numbers in FORM_RANGES.items()}
+    changes = [Change(name, value, answer) for name in ANSWERS for answer, value in offers[name].items()]
+    explainers = [what_if_explainer(classifier, changes)]
+    explained = classifier.predict(questionnaires.valid_answers(checked), ["request_id"], explainers)
+    outcomes = explained.selectExpr("*", "posexplode(what_if) AS (target, outcome)").selectExpr(
+        "request_id",
+        f"{array_of(classifier.classes)}[target] AS target_level",
+        "predicted_level AS risk_level",
+        "probabilities[target] AS current_probability",
+        "outcome.n_flips",
+        "outcome.best_probability",
+        f"{array_of(change.feature for change in changes)}[outcome.change_no] AS feature",
+        f"{array_of(change.answer for change in changes)}[outcome.change_no] AS new_answer",
+    )
+    return outcomes.where("target_level != risk_level")
+
+
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the answers that pass validation but match no choice of the form, and so mean nothing to the model.
 
@@ -80,4 +114,4 @@ def score(classifier: Classifier, answers: DataFrame, *keep: str, explainers: tu
     )
 
 
-JOBS = (scoring_request_validation, investor_risk_predict, unseen_category_report)
+JOBS = (scoring_request_validation, investor_risk_predict, investor_what_if, unseen_category_report)

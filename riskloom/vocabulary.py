@@ -44,6 +44,9 @@ RATINGS = ("mutual_funds", "equity_market", "debentures", "government_bonds", "f
 NUMERIC_ANSWERS = ("age", *RATINGS)
 CATEGORICAL_ANSWERS = tuple(answer for answer in ANSWERS if answer not in NUMERIC_ANSWERS)
 
+# The whole numbers that the form offers for each numeric answer.
+FORM_RANGES = {"age": range(18, 71), **dict.fromkeys(RATINGS, range(1, 8))}
+
 # Columns derived from the answers. They feed the risk rules, so classifiers must not see them.
 PREFERENCE_FEATURES = (
     "total_investment_score",
