@@ -39,7 +39,8 @@ def find_contamination(
     the ``clean_text`` without them, and ``contaminated``: whether some words, and at least ``max_percent``
     of them, are hit. Columns of these names are replaced. Every row stays, repeated or not, and is
     searched whole. A null text has no words and a null ``clean_text``. Items that share an id are listed
-    once, and one without an id hits but is not listed. With an empty benchmark nothing is hit.
+    once, and one without an id hits but is not listed. With an empty benchmark nothing is hit, and no
+    documents give no rows.
     """
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
     if window < 1:

@@ -2,17 +2,23 @@
 
 from typing import NamedTuple
 
-# The kinds of terms, from the least restrictive to the most.
-TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
+# The kinds of terms, from the least restrictive to the most. Nothing can be assumed of an unknown licence.
+UNKNOWN = "unknown"
+TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", UNKNOWN, "proprietary")
+RESERVATION = "All-Rights-Reserved"
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A match must have all the ``key_words``, which tell it from its relatives."""
+    """One wording of a licence. A match must have all the ``key_words``, which tell it from its relatives.
+
+    A wording that ``is_name`` is too short to allow edits: a match has all its words, and none between them.
+    """
 
     license: str
     terms: str
     text: str
     key_words: str = ""
+    is_name: bool = False
 
 
 # The GNU licences: identifier, the word that sets the name apart, and version.
@@ -37,6 +43,44 @@ _CREATIVE_COMMONS = (
 )
 _CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
+# Titles and usual names, by terms and identifier. An identifier without a version stands for any of them.
+_NAMES = {
+    "public_domain": {"CC0-1.0": ["CC0 1.0", "Creative Commons Zero"], "Unlicense": ["The Unlicense"]},
+    "permissive": {
+        "0BSD": ["BSD Zero Clause License"],
+        "Apache-1.1": ["Apache Software License, Version 1.1"],
+        "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "License: Apache-2.0"],
+        "Artistic-1.0": ["Artistic License"],
+        "Artistic-2.0": ["Artistic License 2.0", "Artistic License, Version 2.0"],
+        "BSD-2-Clause": ["BSD 2-Clause"],
+        "BSD-3-Clause": ["BSD 3-Clause"],
+        "BSL-1.0": ["Boost Software License"],
+        "ISC": ["ISC License"],
+        "MIT": ["MIT License", "MIT Licence", "License: MIT"],
+        "MIT-0": ["MIT No Attribution", "License: MIT-0"],
+        "PSF-2.0": ["Python Software Foundation License"],
+        "Zlib": ["zlib License"],
+    },
+    "copyleft": {
+        "AGPL": ["GNU Affero General Public License"],
+        "CDDL-1.0": ["Common Development and Distribution License"],
+        "EPL-1.0": ["Eclipse Public License - v 1.0", "Eclipse Public License 1.0"],
+        "EPL-2.0": ["Eclipse Public License - v 2.0", "Eclipse Public License 2.0"],
+        "EUPL-1.2": ["European Union Public Licence v. 1.2"],
+        "GFDL": ["GNU Free Documentation License"],
+        "GFDL-1.1": ["GNU Free Documentation License, Version 1.1"],
+        "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+        "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+        "GPL": ["GNU General Public License"],
+        "GPL-1.0": ["GNU General Public License, Version 1"],
+        "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License"],
+        "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"],
+        "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+        "ODbL-1.0": ["Open Database License"],
+        "OFL-1.1": ["SIL Open Font License"],
+    },
+}
+
 # The published grants and standard notices.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -99,11 +143,24 @@ _OPEN_LICENSES = (
     ),
 )
 
-TEMPLATES = (
-    *_OPEN_LICENSES,
+_ALL_NAMES = (
+    *((own, terms, text) for terms, known in _NAMES.items() for own, texts in known.items() for text in texts),
     *(
-        Template(name, terms, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
-        for name, terms in {template.license: template.terms for template in _OPEN_LICENSES}.items()
+        (name, "copyleft", text)
+        for name, kind, version in _GNU
+        for text in (f"GNU {kind} General Public License, Version {version}", f"{name[:-4]}v{version}", name)
     ),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
+    *(
+        (f"CC-{code}-{version}".rstrip("-"), terms, f"{title} {version}")
+        for code, name, terms in _CREATIVE_COMMONS
+        for title in _creative_commons_titles(code, name)
+        # Without a version, "CC BY" is too often something else.
+        for version in (*_CREATIVE_COMMONS_VERSIONS, *([] if title == "CC BY" else [""]))
+    ),
+)
+
+TEMPLATES = (
+    *_OPEN_LICENSES,
+    *(Template(*name, is_name=True) for name in dict.fromkeys(_ALL_NAMES)),
+    Template(RESERVATION, "proprietary", "All rights reserved."),
 )

@@ -7,9 +7,11 @@ template's words that found a partner, so notices are recognised through edits a
 """
 
 import math
-from bisect import bisect_left
+import re
+from bisect import bisect, bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,48 +21,74 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_of
 from riskloom.llm.arrays import find
-from riskloom.llm.license_templates import TEMPLATES, TERMS, Template
-from riskloom.llm.texts import ALPHANUMERIC, Words, annotate
-
-_NOTICES = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT, license: STRING, terms: STRING, coverage: DOUBLE>>"
+from riskloom.llm.license_templates import RESERVATION, TEMPLATES, TERMS, UNKNOWN, Template
+from riskloom.llm.spdx import Catalogue, read_expression
+from riskloom.llm.texts import ALPHANUMERIC, TextReader, Words, annotate
+
+# A reservation of rights is part of a copyright line if the word or sign is at most this many words before it.
+# Such a line belongs to any licence that is named within this many words.
+COPYRIGHT_LINE_WORDS = 25
+GRANT_DISTANCE_WORDS = 120
+
+_NOTICES = (
+    "ARRAY<STRUCT<start: BIGINT, stop: BIGINT, license: STRING, terms: STRING, coverage: DOUBLE, binding: BOOLEAN>>"
+)
+_TAG = Template("SPDX", UNKNOWN, "SPDX-License-Identifier", "SPDX", is_name=True)
+_VERSION = "-[0-9.]+$"
+_STATED_VERSION = re.compile(rb"\W+version\W+[0-9]", re.IGNORECASE)
+_COPYRIGHT = re.compile(r"copyright|\(c\)|©".encode(), re.IGNORECASE)
 
 Pair = tuple[int, int]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
-    """Add each text's ``notices``, its distinct ``licenses`` in order, and the ``strictest_terms`` among them.
+    """Add each text's ``notices``, its distinct ``licenses`` in order, and the ``strictest_terms`` that bind.
 
     A notice covers at least ``min_coverage`` of a template and all its key words. Case, punctuation and
     spacing play no part. Of notices that overlap, the one that fits best stands: its matched words count
     for it, and other words among them twice against it. Ties go to the higher coverage, the shorter span
-    and the earlier template. So an SPDX tag that combines licences yields only one of them.
+    and the earlier template. A licence is listed without a version only if no version of it is named, and a
+    version that does not exist is no notice.
+
+    An SPDX tag gives a notice for each identifier in its expression (``riskloom.llm.spdx``), with unknown
+    terms and no licence if no template has it. Every notice is ``binding``, but for the stricter alternatives
+    there. "All rights reserved" is no notice where it merely ends the copyright line of a licence nearby.
 
-    Texts are scanned whole. One that is null, empty or without notices has empty lists and null terms.
-    Every row stays, repeated or not, and columns of the same names are replaced.
+    Texts are scanned whole. One that is null, empty or without notices has empty lists and null terms. Every
+    row stays, repeated or not; no rows give no rows; columns of the same names are replaced.
     """
+    read = notice_reader(templates, min_coverage)
+    has_version = f"exists(notices.license, other -> regexp_replace(other, '{_VERSION}', '-') <=> (own || '-'))"
+    named = f"filter(array_sort(array_distinct(array_compact(notices.license))), own -> NOT {has_version})"
+    binds = "exists(notices, notice -> notice.binding AND notice.terms = kind)"
+    strictest = f"try_element_at(filter({array_of(TERMS)}, kind -> {binds}), -1)"
+    summary = {"licenses": F.expr(named), "strictest_terms": F.expr(strictest)}
+    return annotate(docs, f"notices {_NOTICES}", lambda: read).withColumns(summary)
+
+
+def notice_reader(templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> TextReader:
+    """A function that gives the ``notices`` of a column of texts."""
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
-    patterns = [_Pattern(template, min_coverage) for template in templates]
-    triggers = np.array(sorted({word for pattern in patterns for word in pattern.triggers}), np.uint64)
+    tag, *patterns = (_Pattern(template, min_coverage) for template in (_TAG, *templates))
+    triggers = np.array(sorted({word for pattern in (tag, *patterns) for word in pattern.triggers}), np.uint64)
+    catalogue = {template.license.lower(): (template.license, template.terms) for template in templates}
+    families = {re.sub(_VERSION, "", own.license) for own in templates if re.search(_VERSION, own.license)}
 
     def read(texts: pa.Array) -> dict:
         words = Words(texts, ALPHANUMERIC, fold_case=True)
         hashes = words.hashes()
         places = np.flatnonzero(find(triggers, hashes) >= 0)
-        notices = _best_apart([notice for pattern in patterns for notice in pattern.notices(words, hashes, places)])
-        return {
-            "notices": words.texts.span_lists(
-                words.starts[[notice.first for notice in notices]],
-                words.stops[[notice.last for notice in notices]],
-                license=pa.array([notice.template.license for notice in notices], pa.string()),
-                terms=pa.array([notice.template.terms for notice in notices], pa.string()),
-                coverage=pa.array([notice.coverage for notice in notices], pa.float64()),
-            )
-        }
-
-    strictest = f"try_element_at(filter({array_of(TERMS)}, kind -> array_contains(notices.terms, kind)), -1)"
-    summary = {"licenses": F.array_sort(F.array_distinct("notices.license")), "strictest_terms": F.expr(strictest)}
-    return annotate(docs, f"notices {_NOTICES}", lambda: read).withColumns(summary)
+        tagged, taken = _read_tags(words, tag.notices(words, hashes, places), catalogue)
+        worded = _best_apart([own for pattern in patterns for own in pattern.notices(words, hashes, places)], taken)
+        worded = [own for own in worded if own.license not in families or not _is_followed_by_version(words, own)]
+        notices = _without_copyright_lines(words, sorted(tagged + worded, key=attrgetter("first")))
+        kinds = {"license": pa.string(), "terms": pa.string(), "coverage": pa.float64(), "binding": pa.bool_()}
+        fields = {name: pa.array(map(attrgetter(name), notices), kind) for name, kind in kinds.items()}
+        starts, stops = words.starts[[own.first for own in notices]], words.stops[[own.last for own in notices]]
+        return {"notices": words.texts.span_lists(starts, stops, **fields)}
+
+    return read
 
 
 def patience_align(left: Sequence, right: Sequence) -> list[Pair]:
@@ -107,7 +135,9 @@ class _Notice(NamedTuple):
     last: int
     n_matched: int
     coverage: float
-    template: Template
+    license: str | None
+    terms: str
+    binding: bool = True
 
     @property
     def fit(self) -> int:
@@ -128,7 +158,8 @@ class _Pattern:
         self._template, self._words, self._key_words = template, hashes[:length], set(hashes[length:])
         if not length or template.terms not in TERMS or not self._key_words <= set(self._words):
             raise ValueError(f"the template of {template.license} needs known terms and a text with its key words")
-        self._needed = math.ceil(round(min_coverage * length, 9))
+        self._needed = length if template.is_name else math.ceil(round(min_coverage * length, 9))
+        self._room = 0 if template.is_name else length // 2
         by_length = np.argsort((words.starts - words.stops)[:length], kind="stable")
         longest_first = [self._words[place] for place in by_length]
         chosen = [word for word in longest_first if word in self._key_words][:1]
@@ -142,7 +173,7 @@ class _Pattern:
         for place, owner in zip(places.tolist(), words.owners(places).tolist()):
             if place < resume:
                 continue
-            in_template, room = self.triggers[int(hashes[place])], length // 2
+            in_template, room = self.triggers[int(hashes[place])], self._room
             first = max(place - in_template[-1] - room, words.offsets[owner], resume)
             stop = min(place - in_template[0] + length + room, words.offsets[owner + 1])
             stretch = hashes[first:stop].tolist()
@@ -152,14 +183,47 @@ class _Pattern:
             pairs = patience_align(self._words, stretch)
             if len(pairs) >= self._needed and self._key_words <= {self._words[own] for own, _ in pairs}:
                 resume = first + pairs[-1][1] + 1
-                yield _Notice(first + pairs[0][1], resume - 1, len(pairs), len(pairs) / length, self._template)
+                yield _Notice(first + pairs[0][1], resume - 1, len(pairs), len(pairs) / length, *self._template[:2])
+
 
+def _read_tags(words: Words, tags: Iterable[_Notice], catalogue: Catalogue) -> tuple[list[_Notice], set[int]]:
+    """The notices in the tags' expressions, and all words that tags and expressions take up."""
+    notices, taken = [], set()
+    for tag in tags:
+        text_stop = words.texts.stops[words.owners(tag.last)]
+        named, end = read_expression(words.texts.data, words.stops[tag.last], text_stop, catalogue)
+        taken.update(range(tag.first, np.searchsorted(words.starts, end)))
+        for start, stop, *verdict in named:
+            first, after = np.searchsorted(words.starts, [start, stop]).tolist()
+            notices.append(_Notice(first, after - 1, after - first, 1.0, *verdict))
+    return notices, taken
 
-def _best_apart(notices: list[_Notice]) -> list[_Notice]:
-    """The best notices that do not overlap, in text order."""
-    taken, kept = set(), []
+
+def _best_apart(notices: list[_Notice], taken: set[int]) -> list[_Notice]:
+    """The best notices that overlap neither each other nor the words that are taken."""
+    kept = []
     for notice in sorted(notices, key=lambda notice: (-notice.fit, -notice.coverage, notice.last - notice.first)):
         if taken.isdisjoint(span := range(notice.first, notice.last + 1)):
             taken.update(span)
             kept.append(notice)
-    return sorted(kept)
+    return kept
+
+
+def _is_followed_by_version(words: Words, notice: _Notice) -> bool:
+    text_stop = words.texts.stops[words.owners(notice.last)]
+    return bool(_STATED_VERSION.match(words.texts.data, words.stops[notice.last], text_stop))
+
+
+def _without_copyright_lines(words: Words, notices: list[_Notice]) -> list[_Notice]:
+    """Of notices in text order, leave out each reservation of rights that a licence beside it then grants."""
+    grants = [notice for notice in notices if TERMS.index(notice.terms) < TERMS.index(UNKNOWN)]
+
+    def is_granted(reservation: _Notice) -> bool:
+        text, place = words.owners(reservation.first), bisect(grants, reservation.first, key=attrgetter("first"))
+        line_start = max(words.starts[max(reservation.first - COPYRIGHT_LINE_WORDS, 0)] - 1, words.texts.starts[text])
+        neighbours = (grant for grant in grants[max(place - 1, 0) : place + 1] if words.owners(grant.first) == text)
+        distances = (max(grant.first - reservation.last, reservation.first - grant.last) for grant in neighbours)
+        is_near = any(distance <= GRANT_DISTANCE_WORDS for distance in distances)
+        return is_near and bool(_COPYRIGHT.search(words.texts.data, line_start, words.starts[reservation.first]))
+
+    return [notice for notice in notices if notice.license != RESERVATION or not is_granted(notice)]

@@ -1,18 +1,24 @@
 """Benchmark decontamination and licence scans."""
 
+import random
+import re
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.license_templates import TEMPLATES, Template
-from riskloom.llm.licenses import scan_licenses
+from riskloom.llm.licenses import notice_reader, patience_align, scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, contamination, edited, prose, spans_of, table
 from tests.support import plan_of
 
 QUESTION = prose(1, 30)
 ITEMS = [(10, QUESTION), (9, QUESTION), (9, "Zwei, Wörter hier?"), (None, prose(2, 14)), (3, None), (4, "?!")]
 
+_TERMS_OF = {template.license: template.terms for template in TEMPLATES}
+WORDINGS = [*TEMPLATES, *(Template(name, own, f"SPDX-License-Identifier: {name}") for name, own in _TERMS_OF.items())]
+
 
 def benchmark(spark, items):
     return table(spark, items, "item_id BIGINT, text STRING")
@@ -62,9 +68,9 @@ def test_scans_shuffle_nothing_and_run_once_under_a_filter(spark):
 
 
 def test_every_template_is_told_from_its_relatives(spark):
-    texts = [f"{prose(n, 50)}\n{template.text}\n{prose(n + 1, 50)}" for n, template in enumerate(TEMPLATES)]
+    texts = [f"{prose(n, 50)}\n{template.text}\n{prose(n + 1, 50)}" for n, template in enumerate(WORDINGS)]
     found = by_id(scan_licenses(table(spark, enumerate(texts))))
-    for n, template in enumerate(TEMPLATES):
+    for n, template in enumerate(WORDINGS):
         assert [(notice["license"], notice["coverage"]) for notice in found[n]["notices"]] == [(template.license, 1.0)]
         assert found[n]["strictest_terms"] == template.terms
 
@@ -106,8 +112,53 @@ def test_tags_older_versions_and_numbers_that_follow_a_notice(spark):
     assert dict(scan_licenses(table(spark, enumerate(expected))).select("text", "licenses").collect()) == expected
 
 
+def test_expressions_copyright_lines_titles_and_bare_names(spark):
+    tag, reserved = "SPDX-License-Identifier:", "Copyright (c) 1999 A. Person.\nAll rights reserved."
+    bsd = next(template.text for template in TEMPLATES if "endorse" in template.text)
+    mozilla = "The contents of this file are subject to the Mozilla Public License Version 1.1"
+    # The notices are made up for the test, around the licences' published wordings.
+    expected = {
+        f"{tag} MIT AND GPL-3.0-only": (["GPL-3.0", "MIT"], "copyleft"),
+        f"{tag} Apache-2.0 AND CC-BY-NC-4.0": (["Apache-2.0", "CC-BY-NC-4.0"], "non_commercial"),
+        f"/* {tag} GPL-2.0+ or MIT */": (["GPL-2.0", "MIT"], "permissive"),
+        f"{tag} GPL-2.0-or-later WITH Classpath-exception-2.0": (["GPL-2.0"], "copyleft"),
+        f"{tag} ISC OR MIT AND MPL-2.0": (["ISC", "MIT", "MPL-2.0"], "permissive"),
+        f"{tag} (ISC OR MIT) AND MPL-2.0": (["ISC", "MIT", "MPL-2.0"], "copyleft"),
+        f"{tag} MIT AND LicenseRef-Own": (["MIT"], "unknown"),
+        f"{tag} {'(' * 5000}MIT-0 OR": (["MIT-0"], "permissive"),
+        f"{tag}\nMIT": ([], None),
+        f"{reserved}\n\n{bsd}": (["BSD-3-Clause"], "permissive"),
+        f"{mozilla} {prose(1, 80)} {reserved}": (["MPL-1.1"], "copyleft"),
+        f"{mozilla} {prose(1, 200)} {reserved}": (["All-Rights-Reserved", "MPL-1.1"], "proprietary"),
+        "Code: MIT License. Pictures: all rights reserved.": (["All-Rights-Reserved", "MIT"], "proprietary"),
+        reserved: (["All-Rights-Reserved"], "proprietary"),
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
+        "GPLv2. See the GNU General Public License for details.": (["GPL-2.0"], "copyleft"),
+        "License: CC BY-NC 4.0": (["CC-BY-NC-4.0"], "non_commercial"),
+        "(CC BY-NC-ND 4.0)": (["CC-BY-NC-ND-4.0"], "non_commercial"),
+        "Photo CC BY-SA, sent in cc by mail": (["CC-BY-SA"], "copyleft"),
+    }
+    found = scan_licenses(table(spark, enumerate(expected))).collect()
+    assert {row.text: (row.licenses, row.strictest_terms) for row in found} == expected
+
+
+def test_the_triggered_scan_finds_what_an_alignment_at_every_position_finds():
+    draw, outcomes = random.Random(0), set()
+    for template in (own for own in TEMPLATES if not own.key_words and len(own.text.split()) > 10):
+        words, texts = re.findall("[a-z0-9]+", template.text.lower()), []
+        for seed in range(12):
+            notice = edited(" ".join(words), seed, round(len(words) * draw.uniform(0.1, 0.3)))
+            texts.append(f"{prose(seed, 20)} {notice} {prose(-seed, 20)}".split())
+        found = notice_reader([template])(pa.array(map(" ".join, texts)))["notices"].to_pylist()
+        for text, notices in zip(texts, found):
+            best = max(len(patience_align(words, text[at : at + 2 * len(words)])) for at in range(len(text)))
+            assert [own["coverage"] for own in notices] == [best / len(words)] * (5 * best >= 4 * len(words))
+            outcomes.add(len(notices))
+    assert outcomes == {0, 1}
+
+
 def test_notices_that_follow_each_other_are_told_apart(spark):
-    pairs = list(product(TEMPLATES, TEMPLATES))[::13]
+    pairs = list(product(WORDINGS, WORDINGS))[::13]
     found = by_id(scan_licenses(table(spark, enumerate(f"{first.text}\n{second.text}" for first, second in pairs))))
     for n, pair in enumerate(pairs):
         assert [notice["license"] for notice in found[n]["notices"]] == [template.license for template in pair]
