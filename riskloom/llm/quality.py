@@ -7,6 +7,7 @@ measures the other half, which gives a logistic calibration from unseen texts. T
 knows how compressible and how short a text is, since the difference says less where both sizes are small.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -43,7 +44,7 @@ class QualityModel:
         """Add ``size_difference``, ``score``, the chance of being good, and ``predicted``: 1 from the threshold on.
 
         Only ``text`` is read, whole whatever its length; a null text scores as an empty one. Every row
-        stays, repeated or not. Columns of the same names are replaced.
+        stays, repeated or not, and no rows give no rows. Columns of the same names are replaced.
         """
         dictionaries, calibration = docs.sparkSession.sparkContext.broadcast(self.dictionaries), self.calibration
 
@@ -65,7 +66,8 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from at most ``max_rows`` of the ``labels`` (doc_id, label), where 1 is good and 0 is bad.
 
-    Each dictionary is trained on randomly drawn chunks of about four times ``dictionary_bytes``.
+    Each dictionary is trained on randomly drawn chunks of at most four times ``dictionary_bytes``, from
+    anywhere in texts of any length, and in the same way however little text its class has.
     Unusable labels are left out as ``labelled_sample`` says. With one class only, all texts lean to
     that class, and with no labels all score 0.5.
     """
@@ -110,10 +112,9 @@ def _measure(texts: DataFrame, pair: Pair) -> pa.Table:
 
 
 def _train_dictionary(chunks: list[bytes], size: int) -> bytes:
-    """Text that is too little to train on serves as the dictionary itself."""
-    if sum(map(len, chunks)) < MIN_TRAINING_BYTES:
-        return b"".join(chunks)
-    samples = [chunk for chunk in chunks if chunk]
+    """The trainer refuses little text. So it always gets one neutral chunk too, and all of them often enough."""
+    samples = [*filter(None, chunks), bytes(CHUNK_BYTES)]
+    samples *= math.ceil(MIN_TRAINING_BYTES / sum(map(len, samples)))
     return zstandard.train_dictionary(size, samples, k=SEGMENT_BYTES, d=6, split_point=1.0, level=LEVEL).as_bytes()
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate
+from riskloom.functions.sql import literal, total
 from riskloom.llm.arrays import changes, find
 from riskloom.llm.learning import Logistic, fit_logistic, labelled_sample
 from riskloom.llm.texts import ALPHANUMERIC, Words, annotate, slices
@@ -86,9 +87,9 @@ class Passages:
         n_words = self.words.counts
         surprise = law.surprise(self.scores, n_words[self.owners])
         kept = surprise >= -np.log(SIGNIFICANCE)
-        total = np.bincount(self.owners[kept], surprise[kept], len(n_words))
+        in_all = np.bincount(self.owners[kept], surprise[kept], len(n_words))
         best = np.minimum(law.surprise(self.best(), n_words), BEYOND_DOUBT)
-        features = np.column_stack([best, np.log1p(total), np.log1p(n_words)])
+        features = np.column_stack([best, np.log1p(in_all), np.log1p(n_words)])
         starts, stops = self.words.starts[self.firsts[kept]], self.words.stops[self.stops[kept] - 1]
         listed = self.words.texts.span_lists(starts, stops, log_odds=self.scores[kept], e_value=np.exp(-surprise[kept]))
         return features, listed
@@ -106,7 +107,7 @@ class ToxicityModel:
         """Add the toxic ``passages``, ``score``, the chance of being toxic, and ``predicted``: 1 from the threshold on.
 
         Only ``text`` is read, whole whatever its length; a null text scores as an empty one and has no
-        passages. Every row stays, repeated or not. Columns of the same names are replaced.
+        passages. Every row stays, repeated or not, and no rows give no rows. Columns of the same names are replaced.
         """
 
         def read(texts: pa.Array) -> dict:
@@ -117,12 +118,10 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_rows: int = 30_000, max_tokens: int = 200_000, seed: int = 0
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 30_000, seed: int = 0) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the ``labels`` (doc_id, label), where 1 is toxic and 0 is clean.
 
-    The lexicon is chosen among the ``max_tokens`` leaning words and stems that most toxic texts have.
+    Each of these texts is read whole, and every word and stem with a significant lean enters the lexicon.
     For calibration, each text is scored as if it had been left out of the counts. Unusable labels are left
     out as ``labelled_sample`` says. With one class only, all texts lean to that class; with none, all score 0.5.
     """
@@ -131,7 +130,7 @@ def fit_toxicity(
     counts = materialize(aggregate(partial_counts, ["token"], "sum(clean) AS clean", "sum(toxic) AS toxic"))
     n_clean, n_toxic = counts.selectExpr("coalesce(sum(clean), 0) + 1", "coalesce(sum(toxic), 0) + 1").first()
     leaning = counts.where(f"toxic > 1 AND toxic / {n_toxic} > exp({MIN_LOG_ODDS}) * (clean - 1) / {n_clean}")
-    table = leaning.orderBy(F.desc("toxic"), "token").limit(max_tokens).toArrow().sort_by("token")
+    table = leaning.where(_may_be_significant(n_toxic / (n_clean + n_toxic))).toArrow().sort_by("token")
     tokens, clean, toxic = (column.to_numpy() for column in table.columns)
     without_own = [
         _lexicon(tokens, np.maximum(clean - 1, 0), toxic, n_clean, n_toxic),
@@ -218,6 +217,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": distinct, "clean": counts - toxic, "toxic": toxic})
 
 
+def _may_be_significant(toxic_share: float) -> str:
+    """The test of ``_lexicon`` at its most lenient, which is with one clean text left out."""
+    clean, texts = "greatest(clean - 1, 0)", "(greatest(clean - 1, 0) + toxic)"
+    shares = {clean: 1 - toxic_share, "toxic": toxic_share}
+    terms = (f"{count} * ln(greatest({count}, 1) / ({texts} * {literal(share)}))" for count, share in shares.items())
+    return f"2 * {total(terms)} > {MIN_DEVIANCE} - 1e-6"
+
+
 def _lexicon(tokens: np.ndarray, clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> Lexicon:
     """Keep the tokens whose lean is large and passes a likelihood-ratio test. The prior itself leans neither way."""
     counts, totals = np.stack([clean, toxic]), np.array([[n_clean], [n_toxic]])

@@ -1,8 +1,12 @@
 """The toxicity and quality classifiers, on texts that they were not trained on."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
+import zstandard
 
 from riskloom.llm.learning import labelled_sample
 from riskloom.llm.quality import chunks_of, fit_quality
@@ -66,6 +70,67 @@ def test_quality_covers_the_whole_text(spark, quality):
     assert b"".join(chunks_of(texts[0].encode())) == texts[0].encode()
 
 
+def calibrated(calibration, features):
+    terms = zip(features, calibration.lows, calibration.highs, calibration.weights)
+    logit = calibration.intercept + sum(min(max(value, low), high) * weight for value, low, high, weight in terms)
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_the_lexicon_has_every_significant_word_and_passages_are_the_best_of_all_spans(spark):
+    def tokens_of(text):
+        return [(word, word[:6] + b"-") for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())]
+
+    # Each toxic text is very long, and has the same 110,000 made-up insults in an order of its own.
+    many = [f"{number:06x}q" for number in range(110_000)]
+    texts = [" ".join(random.Random(n).sample(many, len(many))) for n in range(12)]
+    texts += [" ".join(f"z{number:05x}" for number in random.Random(n).sample(range(2**18), 99_000)) for n in range(14)]
+    docs = table(spark, enumerate(texts))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 12) AS label"))
+
+    toxic, clean = Counter(), Counter()
+    for n, text in enumerate(texts):
+        (toxic if n < 12 else clean).update({token for pair in tokens_of(text) for token in pair})
+    share = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
+    lean = math.log((12 + share) / share)
+    assert 2 * 12 * math.log(1 / share) > 16 and len(model.lexicon.tokens) == len(toxic) == 220_000
+    assert (model.lexicon.log_odds.min(), model.lexicon.log_odds.max()) == pytest.approx((lean, lean))
+
+    probes = [" ".join(random.Random(n).sample([*many[:6], *(f"ok{i}" for i in range(20))], 15)) for n in range(20)]
+    for row in model.score(table(spark, enumerate(probes))).collect():
+        scores = [lean if word in toxic else model.lexicon.background for word, _ in tokens_of(row.text)]
+        passages, stretches = [], [(0, 15)]
+        while stretches:
+            low, high = stretches.pop()
+            spans = ((sum(scores[a:b]), a, b) for a in range(low, high) for b in range(a + 1, high + 1))
+            if (best := max(spans, default=(0,)))[0] > 0:
+                passages, stretches = [*passages, best[0]], [*stretches, (low, best[1]), (best[2], high)]
+        surprises = [model.law.decay * score - math.log(model.law.rate * 16) for score in (0, *passages)]
+        significant = [surprise for surprise in surprises[1:] if surprise >= math.log(20)]
+        features = (min(max(surprises), 20), math.log1p(sum(significant)), math.log(16))
+        assert len(row.passages) == len(significant)
+        assert row.score == pytest.approx(calibrated(model.calibration, features))
+
+
+def test_quality_scores_equal_compressing_each_chunk_by_hand(spark, quality):
+    def size(text, dictionary):
+        options = {"write_content_size": False, "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(text[at : at + 256])) for at in range(0, len(text), 256))
+
+    texts = [re.sub("[ñÑ]", "n", maker(n))[:512] for n in range(1100, 1110) for maker in (plain, garbled)]
+    for row in quality.score(table(spark, enumerate(texts))).collect():
+        as_bad, as_good = (sum(size(row.text.encode(), own) for own in side) / 2 for side in zip(*quality.dictionaries))
+        features = ((as_bad - as_good) / 528, as_good / 528, 528**-0.5)
+        assert row.size_difference == pytest.approx(features[0])
+        assert row.score == pytest.approx(calibrated(quality.calibration, features))
+
+
+def test_dictionaries_are_trained_alike_from_a_few_words_and_from_very_long_texts(spark):
+    docs = table(spark, [*((n, garbled(n)[:90]) for n in range(6)), *((n, prose(n, 60_000)) for n in range(6, 12))])
+    model = fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id >= 6) AS label"))
+    assert all(zstandard.ZstdCompressionDict(own).dict_id() for pair in model.dictionaries for own in pair)
+
+
 def test_odd_rows_get_a_score(spark, toxicity, quality):
     docs = table(spark, [(None, text) for text in ODD_TEXTS * 2]).selectExpr("*", "'x' AS score", "'y' AS predicted")
     for model in (toxicity, quality):
