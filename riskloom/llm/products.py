@@ -12,12 +12,11 @@ _EXACT_DOUBLES = 2**53
 ROUNDING = 1e-9
 
 
-def as_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def as_rows(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     """The vectors as a matrix, cut off or padded with zeros to ``width``, by default that of the longest."""
-    if width is not None:
-        vectors = pc.list_slice(vectors, 0, width)
+    vectors = pc.list_slice(vectors, 0, width) if width else vectors
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0) if width is None else width), np.int64)
+    matrix = np.zeros((len(vectors), width or lengths.max(initial=0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import with_columns
 from riskloom.functions.sql import literal
+from riskloom.llm.products import ROUNDING, as_rows, checked_score, inner_products
 from riskloom.operators.quality import require_columns
 
 BAND_DIMENSIONS = 16
 BLOCK_CELLS = 2**20
-MAX_SQUARED_NORM = 2**62
 
 
 def quantize(column: str, scale: float = 256) -> Column:
@@ -34,19 +34,18 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5)
 
     Both inputs have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the
     smaller ``vec_id``, and a query never meets its own id. A row with a null id, vector or component
-    takes no part. A shorter vector is padded with zeros. Repeated candidates each count, a repeated
-    query is asked once, and different queries under one id are each answered. An empty input gives no
-    rows. A vector too large for exact 64-bit scores fails the job.
+    takes no part. Missing components of a shorter vector are zeros, and a long one pads no other. Repeated
+    candidates each count, a repeated query is asked once, and different queries under one id are each answered.
+    An empty input gives no rows. Vectors may be of any size; only a reported score beyond 64 bits fails the job.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _usable(queries, "the queries").distinct(), _usable(candidates, "the candidates")
-    sizes = (side.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first() for side in (queries, candidates))
-    (n_queries, n_candidates), widths = zip(*sizes)
-    width = max(math.ceil(max(widths) / BAND_DIMENSIONS), 1) * BAND_DIMENSIONS
-    query_blocks = max(math.ceil(n_queries * width / BLOCK_CELLS), 1)
+    cells = f"coalesce(sum(size(vector) + {BAND_DIMENSIONS}), 0)"
+    query_cells, candidate_cells = (side.selectExpr(cells).first()[0] for side in (queries, candidates))
+    query_blocks = max(math.ceil(query_cells / BLOCK_CELLS), 1)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = math.ceil(max(n_candidates * width / BLOCK_CELLS, cores / query_blocks))
+    candidate_blocks = math.ceil(max(candidate_cells / BLOCK_CELLS, cores / query_blocks))
 
     def own(blocks: int) -> str:
         return f"int(pmod(xxhash64(vec_id, vector), {blocks}))"
@@ -55,9 +54,13 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5)
         return f"explode(sequence(0, {blocks - 1}))"
 
     def search_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        columns = VerticalBlock(stored["vec_id"].to_numpy(), _matrix(stored["vector"], width))
-        asked = zip(asking["vec_id"].to_pylist(), asking["variant"].to_pylist(), _matrix(asking["vector"], width))
-        best = [(own_id, variant, *hit) for own_id, variant, query in asked for hit in columns.search(query, k, own_id)]
+        asked, best = list(zip(asking["vec_id"].to_pylist(), asking["variant"].to_pylist(), asking["vector"])), []
+        n_bands = -(-pc.list_value_length(stored["vector"]).to_numpy() // BAND_DIMENSIONS)
+        for bands in np.unique(n_bands).tolist():
+            alike = stored.filter(n_bands == bands)
+            columns = VerticalBlock(alike["vec_id"].to_numpy(), as_rows(alike["vector"], bands * BAND_DIMENSIONS))
+            for own_id, variant, query in asked:
+                best += [(own_id, variant, *hit) for hit in columns.search(query.values.to_numpy(), k, own_id)]
         return pa.table(list(np.array(best, np.int64).reshape(-1, 4).T), ["query_id", "variant", "vec_id", "score"])
 
     asking = with_columns(queries, variant="xxhash64(vector)", across=own(query_blocks), down=every(candidate_blocks))
@@ -65,39 +68,51 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5)
     tiles = asking.groupBy("across", "down").cogroup(stored.groupBy("across", "down"))
     found = tiles.applyInArrow(search_tile, "query_id BIGINT, variant BIGINT, vec_id BIGINT, score BIGINT")
     rank = "row_number() OVER (PARTITION BY query_id, variant ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    ranked = found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    return ranked.withColumn("score", F.expr(checked_score("score")))
 
 
 class VerticalBlock:
-    """Vectors stored by band, dimension and candidate, with each candidate's squared norm in each band."""
+    """Vectors stored by band, dimension and candidate, with each candidate's squared norm in each band.
+
+    Bounds are doubles, with a margin far above their rounding, so ties always survive. Reported scores are exact.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         shape = (vectors.shape[1] // BAND_DIMENSIONS, BAND_DIMENSIONS, len(ids))
-        self._ids, self._bands = ids, np.ascontiguousarray(vectors.T).reshape(shape)
+        self._ids, self._vectors, self._bands = ids, vectors, vectors.T.astype(float, order="C").reshape(shape)
         self._masses = np.square(self._bands).sum(axis=1)
-        self._total_masses = self._masses.sum(axis=0)
+        self._total_masses = self._masses.sum(axis=0) * (1 + ROUNDING)
+        self._margins = ROUNDING * np.sqrt(self._total_masses)
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> list[tuple[int, int]]:
         """(id, score) of the ``k`` best candidates other than ``own_id``, best first."""
-        alive, scores = self.survivors(query, k, own_id)
+        alive, estimates = self.survivors(query, k, own_id)
+        if len(alive) > k:
+            margins = self._margins[alive] * np.linalg.norm(query)
+            alive = alive[estimates + margins >= np.partition(estimates - margins, -k)[-k]]
+        (scores,) = inner_products(query[None], self._vectors[alive])
         best = np.lexsort([self._ids[alive], -scores])[:k]
         return list(zip(self._ids[alive[best]].tolist(), scores[best].tolist()))
 
     def survivors(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates that no bound ruled out, and their scores. The query's heaviest bands go first."""
-        query = query.reshape(-1, BAND_DIMENSIONS)
-        query_masses = np.square(query).sum(axis=1)
+        """The candidates that no bound ruled out, and their scores as doubles. The query's heaviest bands go first."""
+        banded = np.zeros(self._bands.shape[:2])
+        banded.flat[: len(query)] = query[: banded.size]
+        query_masses, query_norm = np.square(banded).sum(axis=1), np.linalg.norm(banded)
+        order = np.argsort(-query_masses)
+        to_come = np.append(np.cumsum(query_masses[order[:0:-1]])[::-1], 0)
         alive = np.flatnonzero(self._ids != own_id)
-        scores, masses, query_mass = np.zeros(len(alive), np.int64), self._total_masses[alive], query_masses.sum()
-        to_beat = -MAX_SQUARED_NORM
-        for band in np.argsort(-query_masses):
-            scores += np.einsum("d,dc->c", query[band], self._bands[band].take(alive, axis=1))
-            masses, query_mass = masses - self._masses[band, alive], query_mass - query_masses[band]
+        scores, masses, to_beat = np.zeros(len(alive)), self._total_masses[alive], -np.inf
+        for band, query_mass in zip(order[: np.count_nonzero(query_masses)], to_come):
+            scores += banded[band] @ self._bands[band].take(alive, axis=1)
+            masses = masses - self._masses[band, alive]
             if len(alive) > k and query_mass:
                 leaders = alive[np.argpartition(scores, -k)[-k:]]
-                to_beat = max(to_beat, np.einsum("bd,bdc->c", query, self._bands[:, :, leaders]).min())
-                # The margin is far above any rounding, so ties always survive.
-                kept = np.flatnonzero(to_beat - scores <= np.sqrt(masses * float(query_mass)) * (1 + 1e-9))
+                whole = np.einsum("bd,bdc->c", banded, self._bands[:, :, leaders])
+                to_beat = max(to_beat, (whole - self._margins[leaders] * query_norm).min())
+                most = scores + np.sqrt(masses * query_mass) + self._margins[alive] * query_norm
+                kept = np.flatnonzero(most >= to_beat)
                 alive, scores, masses = alive[kept], scores[kept], masses[kept]
         return alive, scores
 
@@ -107,11 +122,3 @@ def _usable(vectors: DataFrame, subject: str) -> DataFrame:
     # The generator keeps Catalyst from computing the vector again for the filter.
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "explode(array(CAST(vector AS ARRAY<BIGINT>))) AS vector")
     return typed.where("vec_id IS NOT NULL AND NOT array_contains(transform(vector, x -> x IS NULL), true)")
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    if np.square(matrix, dtype=float).sum(axis=1).max(initial=0) >= MAX_SQUARED_NORM:
-        raise ValueError("a vector is too large for exact 64-bit scores: quantize with a smaller scale")
-    return matrix

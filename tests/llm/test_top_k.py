@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from riskloom.llm import top_k
 from riskloom.llm.top_k import quantize, top_k_inner_products
@@ -33,9 +33,21 @@ def test_odd_vectors_and_repeated_rows(spark):
     assert top_k_inner_products(vectors.limit(0), vectors).count() == 0
 
 
+def test_huge_and_very_long_vectors_are_ranked_exactly(spark):
+    vectors = np.random.default_rng(1).integers(-50, 50, (60, 40)).tolist()
+    vectors[1][3], vectors[2][39], vectors[3] = 256 * 10**7, -(2**55), vectors[3] + [7] * 300_000
+    vectors[4], vectors[5] = [*vectors[2][:39], 1 - 2**55], [*vectors[2][:39], -1 - 2**55]
+    rows, expected = table(spark, enumerate(vectors), SCHEMA), []
+    for query in (1, 3, *range(6, 30)):
+        scores = [(n, sum(map(int.__mul__, vectors[query], own))) for n, own in enumerate(vectors) if n != query]
+        expected += [(query, rank, *hit) for rank, hit in enumerate(sorted(scores, key=lambda hit: -hit[1])[:2], 1)]
+    found = top_k_inner_products(rows.where("vec_id IN (1, 3) OR vec_id BETWEEN 6 AND 29"), rows, k=2)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_scores_never_overflow_silently(spark):
     vectors = table(spark, [(0, [2**40]), (1, [2**40])], SCHEMA)
-    with pytest.raises(PythonException, match="too large"):
+    with pytest.raises(SparkRuntimeException, match="too large"):
         top_k_inner_products(vectors, vectors).collect()
 
 
