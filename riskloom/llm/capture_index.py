@@ -19,7 +19,7 @@ from riskloom.frames import aggregate, with_columns
 from riskloom.llm.arrays import changes
 from riskloom.llm.texts import other_columns
 from riskloom.operators.quality import require_columns
-from riskloom.runtime import materialize
+from riskloom.runtime import broadcast_if_small, materialize
 
 CAPTURES_PER_RANGE = 100_000
 
@@ -37,6 +37,7 @@ def capture_histories(captures: DataFrame, captures_per_range: int = CAPTURES_PE
     ``changed``: whether the payload differs from that of the capture before, true for the first. Ties
     go by archive and offset. A null url has the empty key, and any other null sorts first. Every row
     stays, repeated or not; payloads are left out, and columns of the added names are replaced.
+    No captures give no rows.
     """
     require_columns(captures, ["url", "fetched_at", "archive", "offset", "payload_digest"], "the captures")
     kept = other_columns(captures, "payload", *_ADDED)
@@ -62,7 +63,7 @@ def capture_histories(captures: DataFrame, captures_per_range: int = CAPTURES_PE
         "sum(n) OVER (ORDER BY key_range) - n AS captures",
         "lag(struct(tail.url_key, tail.payload_digest, history)) OVER (ORDER BY key_range) AS tail",
     )
-    joined = merged.alias("own").join(F.broadcast(before).alias("earlier"), "key_range")
+    joined = merged.alias("own").join(broadcast_if_small(before).alias("earlier"), "key_range")
     continued = "own.url_key <=> earlier.tail.url_key"
     differs = "NOT own.payload_digest <=> earlier.tail.payload_digest"
     return joined.selectExpr(

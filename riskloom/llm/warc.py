@@ -26,6 +26,7 @@ from riskloom.operators.groups import look_up, with_group_totals
 from riskloom.operators.quality import require_columns
 from riskloom.runtime import materialize_as_table
 from riskloom.sources import storage
+from riskloom.sources.staging import staged_files
 
 ARCHIVE_BYTES = 32 * 2**20
 BATCH_BYTES = 8 * 2**20
@@ -39,6 +40,7 @@ CAPTURES = (
 )
 
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_OPENING = b"\x1f\x8b\x08"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:\s*(\d+)")
 
 
@@ -54,13 +56,12 @@ def write_archives(
     are ignored. A payload of any length is stored whole, and no rows give a folder without archives.
 
     A task names its files after its partition and fills them in a fixed order, so a repeated task writes
-    the same files again. ``_SUCCESS`` appears when all are there. A folder that holds anything is refused.
+    the same files again. They appear together once all are whole. A folder that holds anything is refused.
     """
     require_columns(pages, ["page_id", "url", "html"], "the pages")
     spark = pages.sparkSession
     if storage.list_names(spark, path):
         raise OccupiedError(f"{path} is not empty: archives need a folder of their own")
-    folder = storage.TaskFolder(spark, path)
     fetched_at = "try_cast(fetched_at AS TIMESTAMP)" if "fetched_at" in pages.columns else "NULL"
     rows = pages.selectExpr(
         f"struct(bigint(page_id) AS id, coalesce(url, '{UNKNOWN_URL}') AS url, "
@@ -79,19 +80,22 @@ def write_archives(
             folder.write(f"part-{TaskContext.get().partitionId():05}-{number:04}.warc.gz", b"".join(archive))
             yield pa.record_batch({"n_records": [len(archive)]})
 
-    written = _formatted(planned.sortWithinPartitions("digest", "page")).mapInArrow(write, "n_records BIGINT")
-    n_records = written.selectExpr("coalesce(sum(n_records), 0)").first()[0]
+    with staged_files(spark, path, "part-*") as folder:
+        written = _formatted(planned.sortWithinPartitions("digest", "page")).mapInArrow(write, "n_records BIGINT")
+        n_records = written.selectExpr("coalesce(sum(n_records), 0)").first()[0]
     storage.write_note(spark, f"{path}/_SUCCESS", "")
     return n_records
 
 
-def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, *, payloads: bool = True, strict: bool = True) -> DataFrame:
     """A row of ``CAPTURES`` for each response and revisit record in the ``.warc`` and ``.warc.gz`` files at the path.
 
     With ``payloads``, a response also has its ``payload``. ``payload_bytes`` and ``payload_digest``, a bare
     base32 SHA-1, are those of the full payload even in a revisit. ``page_id`` and ``refers_to`` are null in
-    the archives of other writers. A file is read by one task, so it must be under 2 GB. A cut-off or
-    corrupt record fails the job.
+    the archives of other writers. A file is read by one task, so it must be under 2 GB.
+
+    A cut-off or corrupt record fails the job if the read is ``strict``. Otherwise reading goes on at the next
+    whole record, and the bytes in between get a row with just their place and the type ``damaged``.
     """
     columns = StructType.fromDDL(f"{CAPTURES}, payload BINARY" if payloads else CAPTURES)
     schema = to_arrow_schema(columns)
@@ -99,7 +103,7 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for captures in _bundles(_captures(archive, memoryview(content.as_buffer())), BATCH_BYTES):
+                for captures in _bundles(_captures(archive, content.as_py(), strict), BATCH_BYTES):
                     yield pa.RecordBatch.from_pylist(captures, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
@@ -201,49 +205,60 @@ def _sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _captures(archive: str, content: memoryview) -> Iterator[tuple[dict, int]]:
+def _captures(archive: str, content: bytes, strict: bool) -> Iterator[tuple[dict, int]]:
     """The archive's captures, each with the memory that it takes."""
-    zipped = archive.endswith(".gz")
-    try:
-        for offset, length, member in _gzip_members(content) if zipped else [(0, len(content), bytes(content))]:
-            for start, stop, fields, block in _records(member):
-                if fields["warc-type"] in ("response", "revisit"):
-                    place = dict(zip(("offset", "length"), (offset, length) if zipped else (start, stop - start)))
-                    yield {"archive": archive, **place, **_capture(fields, block)}, stop - start
-    except (ValueError, KeyError, zlib.error) as error:
-        raise ValueError(f"{archive} is damaged: {error!r}") from error
-
-
-def _gzip_members(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    offset = 0
-    while offset < len(content):
-        inflater, parts, read = zlib.decompressobj(wbits=31), [], offset
-        while not inflater.eof:
-            if not (chunk := content[read : read + 2**13]):
-                raise ValueError(f"the member at {offset} is cut off")
-            parts.append(inflater.decompress(chunk))
-            read += len(chunk)
-        stop = read - len(inflater.unused_data)
-        yield offset, stop - offset, b"".join(parts)
-        offset = stop
-
-
-def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    start = 0
-    while start < len(data):
-        header_stop = data.index(_BLANK_LINE, start)
-        header = data[start:header_stop].decode(errors="replace")
-        version, *lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-        fields = {name.lower(): value.strip(" \t\r\n") for name, _, value in (line.partition(":") for line in lines)}
-        block_start = header_stop + len(_BLANK_LINE)
-        block_stop = block_start + int(fields["content-length"])
-        if not version.startswith("WARC/") or block_stop < block_start or not data.startswith(_BLANK_LINE, block_stop):
-            raise ValueError("a record lacks its version or its end")
-        # The grammar of version 1.0 put the URI in angle brackets, which some writers follow.
-        if version == "WARC/1.0" and (bracketed := re.fullmatch("<(.*)>", fields.get("warc-target-uri", ""))):
-            fields["warc-target-uri"] = bracketed[1]
-        yield start, block_stop + len(_BLANK_LINE), fields, data[block_start:block_stop]
-        start = block_stop + len(_BLANK_LINE)
+    read, opening = (_member_at, _GZIP_OPENING) if archive.endswith(".gz") else (_record_at, b"WARC/")
+    offset = sound_until = 0
+
+    def damage_before(stop: int) -> list[tuple[dict, int]]:
+        row = {"archive": archive, "offset": sound_until, "length": stop - sound_until, "record_type": "damaged"}
+        return [(row, len(archive))] if sound_until < stop else []
+
+    while 0 <= offset < len(content):
+        try:
+            captures, stop = read(content, offset)
+        except (ValueError, KeyError, zlib.error) as error:
+            if strict:
+                raise ValueError(f"{archive} is damaged: {error!r}") from error
+            offset = content.find(opening, offset + 1)
+            continue
+        yield from damage_before(offset)
+        for capture, size in captures:
+            yield {"archive": archive, "offset": offset, "length": stop - offset, **capture}, size
+        offset = sound_until = stop
+    yield from damage_before(len(content))
+
+
+def _member_at(content: bytes, offset: int) -> tuple[list[tuple[dict, int]], int]:
+    """The captures in the gzip member that starts at the offset, and where it stops."""
+    inflater, parts, read = zlib.decompressobj(wbits=31), [], offset
+    while not inflater.eof:
+        if not (chunk := content[read : read + 2**13]):
+            raise ValueError(f"the member at {offset} is cut off")
+        parts.append(inflater.decompress(chunk))
+        read += len(chunk)
+    member, captures, start = b"".join(parts), [], 0
+    while start < len(member):
+        found, start = _record_at(member, start)
+        captures += found
+    return captures, read - len(inflater.unused_data)
+
+
+def _record_at(data: bytes, start: int) -> tuple[list[tuple[dict, int]], int]:
+    """The capture in the record that starts there, if it is one, and where the record stops."""
+    header_stop = data.index(_BLANK_LINE, start)
+    header = data[start:header_stop].decode(errors="replace")
+    version, *lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    fields = {name.lower(): value.strip(" \t\r\n") for name, _, value in (line.partition(":") for line in lines)}
+    block_start = header_stop + len(_BLANK_LINE)
+    block_stop = block_start + int(fields["content-length"])
+    if not version.startswith("WARC/") or block_stop < block_start or not data.startswith(_BLANK_LINE, block_stop):
+        raise ValueError("a record lacks its version or its end")
+    # The grammar of version 1.0 put the URI in angle brackets, which some writers follow.
+    if version == "WARC/1.0" and (bracketed := re.fullmatch("<(.*)>", fields.get("warc-target-uri", ""))):
+        fields["warc-target-uri"] = bracketed[1]
+    stop, is_capture = block_stop + len(_BLANK_LINE), fields["warc-type"] in ("response", "revisit")
+    return [(_capture(fields, data[block_start:block_stop]), stop - start)] if is_capture else [], stop
 
 
 def _capture(fields: dict[str, str], block: bytes) -> dict:

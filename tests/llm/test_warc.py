@@ -9,7 +9,7 @@ from itertools import groupby
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from riskloom.errors import OccupiedError
@@ -107,6 +107,23 @@ def test_other_writers_archives_are_read_and_a_cut_off_one_is_named(spark, tmp_p
         read_archives(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("name, pack", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_a_lenient_read_reports_damage_and_goes_on_at_the_next_record(spark, tmp_path, name, pack):
+    whole = pack(FOREIGN[FOREIGN.rindex(b"WARC/1.0") :])
+    # The second and the last record are cut off on purpose.
+    (tmp_path / name).write_bytes(whole + whole[:-15] + whole + whole[:30])
+    captures = read_archives(spark, str(tmp_path), strict=False)
+    found = captures.orderBy("offset").select("record_type", "length").collect()
+    assert found == [("response", len(whole)), ("damaged", len(whole) - 15), ("response", len(whole)), ("damaged", 30)]
+
+
+def test_a_write_that_fails_leaves_no_archive(spark, tmp_path):
+    pages = spark.range(50).selectExpr("id AS page_id", "'u' AS url", "IF(id < 49, 'x', raise_error('gone')) AS html")
+    with pytest.raises(PySparkException):
+        write_archives(pages, f"{tmp_path}/archives")
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_histories_are_globally_ordered_though_one_url_fills_many_ranges(spark, tmp_path):
     pages = spark.range(600).selectExpr(
         "id AS page_id",
