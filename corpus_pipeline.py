@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter by quality, deduplicate twice, decontaminate and mix.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but
-the last return the columns of ``documents``; further input columns are dropped. No rows give no rows.
+the last return the columns of ``documents``; further input columns are dropped. Every stage reads
+texts of any length whole, and gives no rows for no rows.
 """
 
 import argparse
@@ -9,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.frames import with_columns
+from riskloom.frames import aggregate, with_columns
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.jaccard import near_duplicate_components
 from riskloom.llm.mixing import mix_sources, repeating_weights
@@ -17,7 +18,7 @@ from riskloom.llm.quality import fit_quality
 from riskloom.llm.queries import SOURCE_WEIGHTS
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.tables import COLUMNS, read_corpus_table, training_labels
-from riskloom.runtime import build_session, output_folder
+from riskloom.runtime import build_session, materialize_as_table, output_folder
 from riskloom.sources.sinks import write_table
 
 DOCUMENT = COLUMNS["documents"]
@@ -26,7 +27,8 @@ DOCUMENT = COLUMNS["documents"]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects.
 
-    A null text is judged as an empty one, and repeated rows share their verdict. Without usable labels all stay.
+    A null text is judged as an empty one, repeated rows share their verdict, and a score on the threshold
+    passes. Without usable labels all stay.
     """
     scored = fit_quality(docs, training_labels(spark, sf_dir, "quality")).score(docs)
     return scored.where("predicted = 1").select(*DOCUMENT)
@@ -39,33 +41,44 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     other columns, nulls last. A row without an id belongs to no group and stays.
     """
     docs = docs.select(*DOCUMENT)
-    copies = near_duplicate_components(docs).where("doc_id != component_id")
+    grouped = near_duplicate_components(docs).where("doc_id IS NOT NULL")
+    ids = aggregate(grouped, ["doc_id"], "doc_id != min(component_id) AS is_copy", "count(*) > 1 AS is_shared")
+    # Once stored, the ids have a known size. If they are few, no text is shuffled to meet them.
+    doubtful = materialize_as_table(ids.where("is_copy OR is_shared"))
+    kept, shared = docs.join(doubtful, "doc_id", "left_anti"), doubtful.where("NOT is_copy")
+    if shared.isEmpty():
+        return kept
     order = ", ".join(f"{name} NULLS LAST" for name in DOCUMENT[1:])
-    firsts = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    single = with_columns(firsts, place=f"row_number() OVER (PARTITION BY doc_id ORDER BY {order})").where("place = 1")
-    return single.select(*DOCUMENT).union(docs.where("doc_id IS NULL"))
+    rivals = docs.join(shared, "doc_id", "left_semi")
+    firsts = with_columns(rivals, place=f"row_number() OVER (PARTITION BY doc_id ORDER BY {order})").where("place = 1")
+    return kept.union(firsts.select(*DOCUMENT))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the 50-word passages that a document with a smaller id has, and drop a document that loses all its words.
 
     ``n_chars`` follows a text that is cut. Any other document, one without words included, stays as it is.
+    Rows that share an id, repeated ones included, cut nothing from each other, and a null id is the largest.
     """
     cleaned = remove_repeated_passages(docs.select(*DOCUMENT)).where("n_removed = 0 OR n_removed < n_words")
     return cleaned.withColumn("n_chars", F.expr("IF(n_removed = 0, n_chars, char_length(text))")).select(*DOCUMENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have 5% or more of their words in benchmark passages. All other rows stay as they are."""
-    checked = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return checked.where("NOT contaminated").select(*DOCUMENT)
+    """Drop the documents that have 5% or more of their words in benchmark passages, and cut these from the others.
+
+    ``n_chars`` follows a text that is cut. Any other row stays as it is, be it null, empty or repeated.
+    """
+    checked = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).where("NOT contaminated")
+    cut = {"text": F.col("clean_text"), "n_chars": F.expr("IF(n_hit = 0, n_chars, char_length(clean_text))")}
+    return checked.withColumns(cut).select(*DOCUMENT)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, weighing 5, 2, 1 in turn, into a mix of as many words as they have together.
 
     Returns a row for each copy of a document that is taken, three at most, in training order. Null is the
-    last source, and a text without words is not taken.
+    last source, a text without words is not taken, repeated rows each count, and ties go by source.
     """
     docs = docs.select(*DOCUMENT)
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)).documents()
