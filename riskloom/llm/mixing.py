@@ -64,6 +64,7 @@ def mix_sources(
     Words are what ASCII white space separates. A null or blank text has size 0 and is not taken, nor is
     a source without a positive weight. Null is a source like any other, and ``doc_id`` may be null.
     Repeated rows each count. Equal finish times go by source. Other columns play no part. No rows give no rows.
+    A text of any length counts whole, so one that is larger than its source's target is taken only if room is left.
     """
     require_columns(docs, ["doc_id", "source", "text"], "the documents")
     if max_epochs < 1 or (budget or 0) < 0:
