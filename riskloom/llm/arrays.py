@@ -68,6 +68,14 @@ def rows_as_strings(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(np.ascontiguousarray(matrix))])
 
 
+def table_bytes(table: pa.Table) -> bytes:
+    """A table as a compressed Arrow stream, which can travel in one cell."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def merge_spans(starts: np.ndarray, stops: np.ndarray, borders: np.ndarray = ()) -> tuple[np.ndarray, np.ndarray]:
     """The union of the spans as maximal spans in order. Spans that merely touch at one of the borders stay apart."""
     order = sort_order(starts)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, with_columns
-from riskloom.llm.arrays import changes
+from riskloom.llm.arrays import changes, table_bytes
 from riskloom.llm.products import OVERFLOW, as_rows, checked_score, inner_products, product_bounds
 from riskloom.llm.vector_blocks import VectorBlocks, block_contents, usable_vectors
 from riskloom.runtime import concurrently, materialize
@@ -189,7 +189,7 @@ def _choose_blocks(batch: pa.Table, zone_maps: pa.Table, same_label: bool) -> pa
         if n_reads.any():
             visitors = pa.concat_tables(group.rows.filter(read.any(axis=1)) for group, read in zip(groups, reads))
             block_nos = own["block_no"].to_numpy()[n_reads > 0]
-            visits.append(tile | {"block_nos": block_nos, "n_reads": n_reads.sum(), "anchors": _packed(visitors)})
+            visits.append(tile | {"block_nos": block_nos, "n_reads": n_reads.sum(), "anchors": table_bytes(visitors)})
     added = {"block_nos": pa.list_(pa.int32()), "n_reads": pa.int64(), "anchors": pa.binary()}
     return pa.Table.from_pylist(visits, pa.schema([*zone_maps.select(_TILE).schema, *added.items()]))
 
@@ -197,10 +197,3 @@ def _choose_blocks(batch: pa.Table, zone_maps: pa.Table, same_label: bool) -> pa
 def _read_blocks(visit: pa.Table, blocks: pa.Table, k: int, same_label: bool) -> pa.Table:
     visitors = pa.ipc.open_stream(visit["anchors"][0].as_buffer()).read_all()
     return pa.concat_tables(group.best(blocks, k) for group in _Anchors.by_width(visitors, same_label))
-
-
-def _packed(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(rows)
-    return sink.getvalue().to_pybytes()

@@ -8,11 +8,11 @@ Nearly all n-grams are rare, so they travel as a few bytes each and are never sp
 3. The shard spells out the phrases at these pointers, and their counts are added up by text.
 
 Phrases that collide are told apart in the last step, so a collision costs work but changes no count.
+Both exchanges move packets (``riskloom.llm.routes``), so only a frequent phrase ever becomes a row, and once.
 """
 
-import math
-from functools import partial, reduce
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from riskloom.frames import aggregate
-from riskloom.llm.arrays import GOLDEN_RATIO, changes, offsets_of, ranges, scramble, sort_order
+from riskloom.llm.arrays import GOLDEN_RATIO, changes, offsets_of, ranges, scramble, sort_order, table_bytes
+from riskloom.llm.routes import PACKETS, Route, packed_by
 from riskloom.llm.shards import SHARD_BYTES, Columns, Shards
 from riskloom.llm.texts import Words, as_bytes
 from riskloom.operators.quality import require_columns
@@ -33,10 +33,6 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = b" \t"
 UNKNOWN_LANGUAGE = "und"
 
-# A shuffle deals a task's tallies into at most 2 ** this many packets. A larger corpus takes a further
-# shuffle instead, so the number of packets grows with the shards and not with their square.
-FAN_OUT_BITS = 14
-
 # Fingerprints have this many bits more than it takes to number the corpus's bytes.
 SPARE_BITS = 1
 
@@ -44,7 +40,7 @@ _IN_WORDS = bytes(value not in PIECE_ENDS + WORD_ENDS for value in range(256))
 _ENDS_PIECE = bytes(value in PIECE_ENDS for value in range(256))
 _INVERSE_BASE = np.uint64(pow(int(GOLDEN_RATIO), -1, 2**64))
 _NO_SHARD = -1
-_PACKETS = "lane BIGINT, bucket BIGINT, tallies BINARY"
+_SPELT = pa.schema({"key": pa.int64(), "lang": pa.string(), "phrase": pa.binary(), "occurrences": pa.int64()})
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -55,80 +51,86 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFra
     """
     require_columns(docs, ["doc_id", "text", "lang"], "the documents")
     shards = Shards(docs.selectExpr("doc_id", "text", f"coalesce(string(lang), '{UNKNOWN_LANGUAGE}') AS lang"))
-    bucket_bits = max((shards.count - 1).bit_length(), 1)
-    bits = bucket_bits + (SHARD_BYTES - 1).bit_length() + SPARE_BITS
-    hop_bits = math.ceil(bucket_bits / math.ceil(bucket_bits / FAN_OUT_BITS))
+    route = Route(shards.count, (SHARD_BYTES - 1).bit_length() + SPARE_BITS)
 
-    def send(rows: pa.Table) -> Columns:
+    def send_tallies(rows: pa.Table) -> Columns:
         shard = rows["shard"][0].as_py()
-        return Grams(rows, max_words).tallies(bits, shard).packets(shard >> hop_bits, bits - hop_bits)
+        return route.packets(Grams(rows, max_words).tallies(route.key_bits, shard), shard)
 
-    def pass_on(bits_left: int):
-        def forward(packets: pa.Table) -> pa.Table:
-            lane = packets["lane"][0].as_py() >> hop_bits
-            return pa.table(Tallies.of(packets).unsettled(min_count).packets(lane, bits_left))
+    def send_home(packets: pa.Table) -> pa.Table:
+        frequent = Tallies.of(packets).frequent_by_shard(min_count)
+        homes, cargo = packed_by(frequent._replace(keys=route.coarsened(frequent.keys)), frequent.shards)
+        return pa.table({"shard": homes.astype(np.int32), "cargo": cargo})
 
-        return forward
+    def send_phrases(rows: pa.Table, answers: pa.Table) -> Columns:
+        return route.packets(Grams(rows, max_words).phrases(Tallies.of(answers)), rows["shard"][0].as_py())
 
-    def send_home(packets: pa.Table) -> pa.Table:
-        return Tallies.of(packets).frequent_by_shard(min_count)
+    def verify(packets: pa.Table) -> pa.Table:
+        is_kept = (pc.field("occurrences") >= min_count) | (pc.field("phrase") == b"")
+        return Phrases.of(packets).table.filter(is_kept).drop_columns("key")
 
-    hops = [shards.scan(send, _PACKETS).drop("shard").groupBy("lane", "bucket")]
-    for dealt in range(hop_bits, bucket_bits, hop_bits):
-        hops.append(hops[-1].applyInArrow(pass_on(bits - dealt - hop_bits), _PACKETS).groupBy("lane", "bucket"))
-    answers = (hop.applyInArrow(send_home, "shard INT, tallies BINARY") for hop in hops)
-    columns = "lang STRING, phrase BINARY, occurrences BIGINT"
-    spelt = shards.scan_with(reduce(DataFrame.union, answers), partial(_spell_out, max_words), columns)
-    totals = aggregate(spelt, ["lang", "string(phrase) AS phrase"], "sum(occurrences) AS occurrences")
-    return totals.where(f"occurrences >= IF(phrase = '', 1, {min_count})")
+    stations = route.stations(shards.scan(send_tallies, PACKETS), lambda own: Tallies.of(own).unsettled(min_count))
+    answers = reduce(DataFrame.union, (own.applyInArrow(send_home, "shard INT, cargo BINARY") for own in stations))
+    spelt = route.stations(shards.scan_with(answers, send_phrases, PACKETS), Phrases.of)[-1]
+    verified = spelt.applyInArrow(verify, "lang STRING, phrase BINARY, occurrences BIGINT")
+    return verified.selectExpr("lang", "string(phrase) AS phrase", "occurrences")
 
 
 class Tallies(NamedTuple):
-    """Counts of n-grams by rising fingerprint, each with the shard and the place there of one occurrence."""
+    """Counts of n-grams whose ``keys`` are fingerprints, each with the shard and the place there of one occurrence."""
 
-    fingerprints: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
     shards: np.ndarray
     pointers: np.ndarray
 
     @classmethod
     def of(cls, packets: pa.Table) -> "Tallies":
-        """The tallies of all the packets together."""
+        """The tallies of all the packets together, in order."""
         decompressor, n_columns = zstandard.ZstdDecompressor(), len(cls._fields)
-        pieces = (_unpack(decompressor, cell.as_buffer(), n_columns) for cell in packets["tallies"])
+        pieces = (_unpack(decompressor, cell.as_buffer(), n_columns) for cell in packets["cargo"])
         together = cls(*np.concatenate([np.empty((n_columns, 0), np.int64), *pieces], axis=1))
-        return together.take(sort_order(together.fingerprints))
+        return together.take(sort_order(together.keys))
 
     def take(self, places: np.ndarray) -> "Tallies":
         return Tallies(*(column[places] for column in self))
 
-    def packets(self, lane: int, bits_left: int) -> Columns:
-        """A packet for each bucket: the fingerprints that differ only in their last ``bits_left`` bits."""
-        buckets, packed = self._packed_by(self.fingerprints >> bits_left)
-        return {"lane": np.full(len(buckets), lane), "bucket": buckets, "tallies": packed}
+    def packed(self, runs: list[slice]) -> Iterator[bytes]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        return (_pack(compressor, np.stack([column[run] for column in self])) for run in runs)
 
-    def frequent_by_shard(self, min_count: int) -> pa.Table:
-        """A packet for each shard, with its tallies of the fingerprints that reach the minimum."""
+    def frequent_by_shard(self, min_count: int) -> "Tallies":
+        """The tallies of the fingerprints that reach the minimum, in the order of their shards."""
         frequent = self.take(np.flatnonzero(self._is_frequent(min_count) & (self.shards != _NO_SHARD)))
-        frequent = frequent.take(sort_order(frequent.shards))._replace(fingerprints=np.zeros_like(frequent.counts))
-        shards, packed = frequent._packed_by(frequent.shards)
-        return pa.table({"shard": shards.astype(np.int32), "tallies": packed})
+        return frequent.take(sort_order(frequent.shards))
 
     def unsettled(self, min_count: int) -> "Tallies":
-        """What a further shuffle needs. A frequent fingerprint goes on as one tally, however many shards have it."""
+        """What a further hop needs. A frequent fingerprint goes on as one tally, however many shards have it."""
         is_frequent = self._is_frequent(min_count)
         counts, shards = np.where(is_frequent, min_count, self.counts), np.where(is_frequent, _NO_SHARD, self.shards)
-        return self._replace(counts=counts, shards=shards).take(~is_frequent | changes(self.fingerprints))
+        return self._replace(counts=counts, shards=shards).take(~is_frequent | changes(self.keys))
 
     def _is_frequent(self, min_count: int) -> np.ndarray:
-        borders = np.append(np.flatnonzero(changes(self.fingerprints)), len(self.counts))
+        borders = np.append(np.flatnonzero(changes(self.keys)), len(self.counts))
         return (np.diff(offsets_of(self.counts)[borders]) >= min_count).repeat(np.diff(borders))
 
-    def _packed_by(self, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        firsts, compressor = np.flatnonzero(changes(keys)), zstandard.ZstdCompressor(level=1)
-        runs = pairwise([*firsts.tolist(), len(keys)])
-        packed = [_pack(compressor, np.stack([column[start:stop] for column in self])) for start, stop in runs]
-        return keys[firsts], pa.array(packed, pa.binary())
+
+class Phrases:
+    """A ``table`` of phrases that are spelt out, in the order of the keys that bring equal ones together."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table.cast(_SPELT).sort_by("key")
+        self.keys = self.table["key"].to_numpy()
+
+    @classmethod
+    def of(cls, packets: pa.Table) -> "Phrases":
+        """The phrases of all the packets, added up by their text."""
+        together = pa.concat_tables(pa.ipc.open_stream(cell.as_buffer()).read_all() for cell in packets["cargo"])
+        by_text = together.combine_chunks().group_by(_SPELT.names[:-1], use_threads=False)
+        return cls(by_text.aggregate([("occurrences", "sum")]).rename_columns(_SPELT.names))
+
+    def packed(self, runs: list[slice]) -> Iterator[bytes]:
+        return (table_bytes(self.table[run]) for run in runs)
 
 
 class Grams:
@@ -154,17 +156,19 @@ class Grams:
         counts = np.diff(firsts, append=len(opens))
         return Tallies(fingerprints[firsts], counts, np.full(len(firsts), shard), pointers[firsts])
 
-    def phrases(self, pointers: np.ndarray, counts: np.ndarray) -> Columns:
-        """The phrases at the pointers with their counts, and for each language the empty one with its words."""
-        further, firsts = np.divmod(pointers, self._n_words)
-        every_language = np.arange(len(self._languages))
-        offsets = offsets_of(np.append(further + 1, np.zeros_like(every_language)))
+    def phrases(self, tallies: Tallies) -> Phrases:
+        """The phrases that the tallies point to, and for each language the empty one with the number of its words."""
+        (further, firsts), n_words = np.divmod(tallies.pointers, self._n_words), np.bincount(self._language_of)
+        spoken = np.flatnonzero(n_words)
+        offsets = offsets_of(np.append(further + 1, np.zeros_like(spoken)))
         words = self._spellings.take(ranges(firsts, further + 1)).dictionary_decode()
-        return {
-            "lang": self._languages.take(np.append(self._language_of[firsts], every_language)),
-            "phrase": pc.binary_join(pa.LargeListArray.from_arrays(offsets, words), pa.scalar(b" ", words.type)),
-            "occurrences": np.append(counts, np.bincount(self._language_of, minlength=len(every_language))),
-        }
+        columns = [
+            np.append(tallies.keys, np.zeros_like(spoken)),
+            self._languages.take(np.append(self._language_of[firsts], spoken)),
+            pc.binary_join(pa.LargeListArray.from_arrays(offsets, words), pa.scalar(b" ", words.type)),
+            np.append(tallies.counts, n_words[spoken]),
+        ]
+        return Phrases(pa.table(columns, _SPELT.names))
 
     def _fingerprints(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Every n-gram's fingerprint and pointer. The former is the difference of two prefixes, scaled back."""
@@ -198,11 +202,6 @@ class Grams:
         return differ
 
 
-def _spell_out(max_words: int, rows: pa.Table, answers: pa.Table) -> Columns:
-    frequent = Tallies.of(answers)
-    return Grams(rows, max_words).phrases(frequent.pointers, frequent.counts)
-
-
 def _pack(compressor: zstandard.ZstdCompressor, columns: np.ndarray) -> bytes:
     """Columns of numbers as planes of their bytes, without the planes of zeros. The sorted first one goes as steps."""
     first, columns[0] = columns[0, :1].tobytes(), np.diff(columns[0], prepend=columns[0, 0])

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import phrase_counts, shards
+from riskloom.llm import phrase_counts, routes, shards
 from riskloom.llm.collocations import cut_score, mine_collocations
 from riskloom.llm.phrase_counts import Tallies, frequent_phrases
 from tests.llm.support import ODD_TEXTS, table
@@ -66,7 +66,7 @@ def test_collocations_equal_brute_force_on_odd_and_repeated_rows(spark, min_coun
 @pytest.mark.parametrize("fan_out_bits, spare_bits", [(2, 1), (14, -21)], ids=["three shuffles", "collisions"])
 def test_counts_depend_neither_on_the_shuffles_nor_on_collisions(spark, monkeypatch, fan_out_bits, spare_bits):
     monkeypatch.setattr(shards, "SHARD_BYTES", 1000)
-    monkeypatch.setattr(phrase_counts, "FAN_OUT_BITS", fan_out_bits)
+    monkeypatch.setattr(routes, "FAN_OUT_BITS", fan_out_bits)
     monkeypatch.setattr(phrase_counts, "SPARE_BITS", spare_bits)
     found = frequent_phrases(table(spark, corpus(), SCHEMA), 9, 3).collect()
     counts = all_counts(corpus(), 3).items()
@@ -95,7 +95,14 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_a_fingerprint_of_every_shard_goes_on_as_one_tally():
     tallies = Tallies(np.array([5] * 1000 + [2**50]), np.ones(1001, int), np.arange(1001), np.arange(1001) * 2**33)
-    arrived = Tallies.of(pa.table(tallies.packets(0, 40)))
+    arrived = Tallies.of(pa.table(routes.Route(2000, 40).packets(tallies, 0)))
     assert all(map(np.array_equal, arrived, tallies))
     assert arrived.unsettled(100).counts.tolist() == [100, 1]
-    assert arrived.frequent_by_shard(100)["shard"].to_pylist() == list(range(1000))
+    assert arrived.frequent_by_shard(100).shards.tolist() == list(range(1000))
+
+
+def test_a_shard_sends_a_bounded_number_of_packets_however_many_shards_there_are(monkeypatch):
+    monkeypatch.setattr(routes, "FAN_OUT_BITS", 6)
+    route = routes.Route(25_000_000, 20)
+    keys = np.sort(np.random.default_rng(0).integers(2**route.key_bits, size=10_000))
+    assert 1 < len(route.packets(Tallies(keys, *np.ones((3, len(keys)), int)), 0)["cargo"]) <= 64
