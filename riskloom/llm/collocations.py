@@ -1,13 +1,13 @@
 """Finds the phrases whose words occur together far more often than their parts would suggest."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, with_columns, with_costly_columns
 from riskloom.llm.phrase_counts import frequent_phrases
 from riskloom.operators.groups import look_up
-from riskloom.runtime import materialize, releasing_shuffles, scratch_tables, shuffle_partitions
-
-_RANKING = "ORDER BY score DESC, a DESC, phrase"
+from riskloom.operators.ranking import number_rows
+from riskloom.runtime import releasing_shuffles, scratch_tables
 
 
 def mine_collocations(
@@ -33,7 +33,8 @@ def mine_collocations(
             phrases = store(frequent_phrases(docs, min_count, max_words))
         split = phrases.selectExpr("lang", "phrase", "occurrences AS a", "split(phrase, ' ') AS words")
         standing = _not_absorbed(split.where("size(words) > 1"), absorb_percent)
-        return materialize(_best_by_language(_weakest_cuts(standing, phrases), top))
+        ranked = number_rows(_weakest_cuts(standing, phrases), "lang", [F.desc("score"), F.desc("a"), "phrase"], "rank")
+        return ranked.where(f"rank <= {top}").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _not_absorbed(candidates: DataFrame, percent: int) -> DataFrame:
@@ -63,11 +64,3 @@ def cut_score(together: str, n_words: str, left: str, right: str) -> str:
     """The score of a cut. Its products are decimals, which stay exact where bigints would overflow."""
     together, n_words, left, right = (f"CAST({count} AS DECIMAL(17, 0))" for count in (together, n_words, left, right))
     return f"({together} * {n_words} * 1000) DIV ({left} * {right})"
-
-
-def _best_by_language(scored: DataFrame, top: int) -> DataFrame:
-    """Each salted share of a language keeps its own best, so that no task ranks all of a language."""
-    salted = with_columns(scored, salt=f"pmod(xxhash64(phrase), {shuffle_partitions(scored.sparkSession)})")
-    leading = with_columns(salted, place=f"row_number() OVER (PARTITION BY lang, salt {_RANKING})")
-    rank = f"bigint(row_number() OVER (PARTITION BY lang {_RANKING})) AS rank"
-    return leading.where(f"place <= {top}").selectExpr("lang", rank, *scored.columns[1:]).where(f"rank <= {top}")
