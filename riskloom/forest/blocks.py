@@ -38,13 +38,17 @@ class Block(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """The ``n_rows`` rows that trees learn from: those whose key is at most their class's entry in ``highest_keys``."""
+    """The ``n_rows`` rows that trees learn from: those whose ticket is at most the ``highest`` of their class.
+
+    A row's ticket is its key modulo ``n_tickets``.
+    """
 
     n_rows: int
-    highest_keys: np.ndarray
+    n_tickets: int
+    highest: np.ndarray
 
     def rows_of(self, block: Block) -> np.ndarray:
-        return np.flatnonzero(block.keys <= self.highest_keys.take(block.codes[:, 0] % len(self.highest_keys)))
+        return np.flatnonzero(block.keys % self.n_tickets <= self.highest.take(block.codes[:, 0] % len(self.highest)))
 
 
 def feature_array(features: Sequence[str]) -> str:

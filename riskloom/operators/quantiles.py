@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, local_table
+from riskloom.frames import aggregate, local_table, with_columns
 from riskloom.functions.numbers import magnitude_bucket
 from riskloom.functions.sql import array_of, quoted
 
@@ -28,6 +28,7 @@ PARTS_PER_PASS = 2**20
 # A bucket of few rows has few non-empty parts however finely it is divided.
 FINEST_PARTS = 2**50
 
+_FIRST_BUCKET = f"IF(isnan(value), NULL, {magnitude_bucket('value', FIRST_PASS_BITS)})"
 _EXTENT = ("count(*) AS n", "min(value) AS low", "max(value) AS high")
 
 
@@ -51,7 +52,7 @@ class Distributions:
     def __init__(self, numbered: DataFrame, groups: Sequence[Hashable]):
         """``numbered`` has a ``value`` and, as ``group_no``, the position of its group in ``groups``."""
         self._numbered, self._groups = numbered, list(groups)
-        bucket = f"IF(isnan(value), NULL, {magnitude_bucket('value', FIRST_PASS_BITS)}) AS bucket"
+        bucket = f"{_FIRST_BUCKET} AS bucket"
         counted = aggregate(
             numbered, ["group_no", bucket], *_EXTENT, "avg(value) AS centre", "var_pop(value) AS variance"
         ).toArrow()
@@ -120,7 +121,7 @@ class Distributions:
     def at_ranks(self, ranks: Mapping[Hashable, Iterable[int]]) -> dict[tuple[Hashable, int], float]:
         """The values at the given ranks of each group, counted from 0, by (group, rank)."""
         found = {}
-        searches = [(self._groups.index(group), self._buckets[group], 0, wanted) for group, wanted in ranks.items()]
+        searches = [(self._groups.index(own), _extents(self._buckets[own]), 0, wanted) for own, wanted in ranks.items()]
         while True:
             unresolved: dict[_Span, set[int]] = {}
             for group_no, buckets, first_rank, wanted in searches:
@@ -135,8 +136,10 @@ class Distributions:
             if not unresolved:
                 return found
             parts = self._divide(list(unresolved))
+            places = parts.groupby("span_no").indices
+            extents = _extents(parts)
             searches = [
-                (span.group_no, parts[parts.span_no == span_no], span.first_rank, wanted)
+                (span.group_no, [own[places[span_no]] for own in extents], span.first_rank, wanted)
                 for span_no, (span, wanted) in enumerate(unresolved.items())
             ]
 
@@ -152,13 +155,20 @@ class Distributions:
             ],
             f"span_no INT, group_no INT, start {value_type}, stop {value_type}, parts BIGINT",
         )
-        inside = self._numbered.join(F.broadcast(limits), "group_no").where("value >= start AND value <= stop")
+        # A span lies within one bucket of the first pass, so a value meets only the spans of its own.
+        values = with_columns(self._numbered, bucket=_FIRST_BUCKET)
+        limits = with_columns(limits, bucket=magnitude_bucket("start", FIRST_PASS_BITS))
+        inside = values.join(F.broadcast(limits), ["group_no", "bucket"]).where("value >= start AND value <= stop")
         keys = ["span_no", "floor((value - start) / (stop - start) * parts) AS part"]
         return aggregate(inside, keys, *_EXTENT).toArrow().to_pandas().sort_values("low")
 
 
-def _span_of(rank: int, buckets: pd.DataFrame, group_no: int, first_rank: int) -> _Span:
-    ends = first_rank + buckets.n.to_numpy().cumsum()
+def _extents(buckets: pd.DataFrame) -> list[np.ndarray]:
+    return [buckets[name].to_numpy() for name in ("low", "high", "n")]
+
+
+def _span_of(rank: int, buckets: list[np.ndarray], group_no: int, first_rank: int) -> _Span:
+    ends = first_rank + buckets[-1].cumsum()
     at = np.searchsorted(ends, rank, side="right")
-    low, high, n = (buckets[name].iloc[at].item() for name in ("low", "high", "n"))
+    low, high, n = (column[at].item() for column in buckets)
     return _Span(group_no, low, high, n, int(ends[at]) - n)
