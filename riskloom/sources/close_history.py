@@ -41,7 +41,8 @@ class CloseHistory:
         """Catch up with stored closes that have ``changed``. Doing so again for the same batch gives the same.
 
         Returns each changed stock's ``change_date``, and its priced bars with indicators, which are right
-        from the last bar before that date on. Only closes from the earliest restart point in use are read.
+        from the last bar before that date on. Only years from the earliest restart point in use are opened,
+        and only each stock's closes from its own are shuffled.
         """
         changes = aggregate(changed, ["stock"], "min(trade_date) AS change_date")
         points = changes.join(self._points.read(matching=changes.select("stock")), "stock", "left")
@@ -55,8 +56,8 @@ class CloseHistory:
         start = "coalesce(resumed.trade_date, least(first_date, change_date)) AS start_date"
         starts = materialize(found.selectExpr("stock", "change_date", "resumed", start))
         (since,) = starts.selectExpr("coalesce(min(start_date), DATE'9999-12-31')").first()
-        recent = bars.priced(self.closes.read(matching=starts.select("stock"), since=since))
-        rows = materialize(with_indicators(recent.join(starts, "stock").where("trade_date >= start_date")))
+        recent = bars.priced(self.closes.read(matching=starts.selectExpr("stock", "start_date AS since"), since=since))
+        rows = materialize(with_indicators(recent.join(starts, "stock")))
         new_points = rows.where(f"bar_no % {WARM_UP_BARS} = 1 AND trade_date >= change_date").select(*BAR_KEY, *STATE)
         self._points.upsert(as_stretches(new_points, starts), batch_no)
         return starts.select("stock", "change_date"), rows

@@ -70,10 +70,15 @@ class UpsertTable:
         return versions.where(F.col(self._dated_by) >= since) if since else versions
 
     def read(self, matching: DataFrame | None = None, since: date | None = None) -> DataFrame:
-        """The current rows: all, those that the key columns in ``matching`` list, or those dated from ``since`` on."""
+        """The current rows: all, those that the key columns in ``matching`` list, or those dated from ``since`` on.
+
+        A column ``since`` in ``matching`` gives each key a first date of its own.
+        """
         versions = self.versions(since)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+            wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
+            tests = (f"{self._dated_by} >= _since" if own == "since" else f"{own} = _{own}" for own in matching.columns)
+            versions = versions.join(wanted, F.expr(" AND ".join(tests)), "left_semi")
         return self._merge(versions).drop("batch_no")
 
     def unseen(self, rows: DataFrame, key: str, event_time: str, batch_no: int) -> DataFrame:

@@ -79,7 +79,7 @@ class Tail(NamedTuple):
             "state_bars": n_bars,
         }
         if not len(prices):
-            return Tail(bars), figures | dict.fromkeys(("day", "adj_close", *INDICATORS))
+            return Tail(bars), figures | dict.fromkeys(("day", "adj_close", *INDICATORS), np.nan)
         starts = self.averages or [prices[0]] * len(AVERAGES)
         series = dict(zip(INDICATORS, indicator_arrays(prices, np.arange(1, len(prices) + 1), starts)))
         figures |= {name: values[-1] for name, values in {"day": days, "adj_close": prices, **series}.items()}

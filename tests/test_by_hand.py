@@ -186,3 +186,21 @@ def test_a_forest_of_one_split(tmp_path, check):
     check(scoring.unseen_category_report, "answer n_requests near_choice", [("", 1, None), (" female", 2, "Female")])
     bins = [(0, 20, 25, 1 / 3, 20), (1, 25, 30, 2 / 3, 30)]
     check(explanations.surrogate_background_bins, "bin_no bin_low bin_high row_share bin_mean", bins, "feature = 'age'")
+
+
+@pytest.mark.parametrize("later_a, later_b, earned", [(66.0, 286.0, (-50, 100)), (264.0, 143.0, (100, 0))])
+def test_later_prices_and_reviews_change_what_a_list_earns_but_never_its_ranking(
+    check, tmp_path, later_a, later_b, earned
+):
+    # Up to 31 July, A has gained 10% and 20%, and B 10% and 30%. C is steadier still, but is reviewed only in August.
+    last_two = {"A": [110.0, 132.0], "B": [110.0, 143.0], "C": [110.0, 122.0]}
+    bars = [row for stock, own in last_two.items() for row in history(stock, [100.0] * 49 + own, first_day=-20)]
+    reviewed_on = {"A": FIRST_DAY, "B": FIRST_DAY, "C": date(2025, 8, 1)}
+    labels = [{"stock": stock, "labeled_on": day, "risk_level": LOW} for stock, day in reviewed_on.items()]
+    write_tables(tmp_path, price_bars=[*bars, bar("A", 61, later_a), bar("B", 61, later_b)], stock_labels=labels)
+    expected = [
+        (30, 61, 1, "A", 0.15 / (0.1 / sqrt(2)) * sqrt(252), earned[0], sum(earned) / 2),
+        (30, 61, 2, "B", 0.2 / (0.2 / sqrt(2)) * sqrt(252), earned[1], sum(earned) / 2),
+    ]
+    columns = "buy_date sell_date stock_rank stock score realised_return_pct list_return_pct"
+    check(stock_risk.recommendation_backtest, columns, expected)
