@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasInputCols,
@@ -37,6 +38,9 @@ MAX_CLASSES = 256
 CODE_SUFFIX = "_code"
 LABEL_INDEX = "label"
 
+# The parameters that make up ``Settings``, in its order.
+_SETTINGS = ("numTrees", "maxDepth", "minLeafRows", "minSplitRows")
+
 
 def classifier_pipeline(
     features: Sequence[str],
@@ -148,10 +152,6 @@ class _ForestParams(HasLabelCol, HasPredictionCol, HasProbabilityCol, HasSeed):
         return Settings(*map(self.getOrDefault, _SETTINGS))
 
 
-# The parameters that make up ``Settings``, in its order.
-_SETTINGS = ("numTrees", "maxDepth", "minLeafRows", "minSplitRows")
-
-
 class ForestClassifier(_Stage, _ForestParams, Estimator):
     """Fits a random forest to the numeric ``inputCols``, which may be null, and the class names in ``labelCol``."""
 
@@ -174,11 +174,17 @@ class ForestClassifier(_Stage, _ForestParams, Estimator):
 class ForestClassificationModel(_FittedStage, _ForestParams):
     """Adds a vector of class probabilities, and the number and the name of the first most probable class.
 
-    Its ``classifier`` also serves importances, out-of-bag votes and explanations.
+    Its ``classifier`` also serves out-of-bag votes and explanations.
     """
 
     classifier: Classifier
 
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Each input column's share of the decrease in Gini impurity, in their order."""
+        shares = {name: share for name, share, _ in self.classifier.importances()}
+        return DenseVector([shares[name] for name in self.getInputCols()])
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         class_no = F.array_position(F.lit(list(self.classifier.classes)), F.col("predicted_level")) - 1
         outputs = {

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import MissingInputError
 from riskloom.sources import storage
 from riskloom.sources.sinks import write_json_note
+from riskloom.sources.staging import DRAFT_PREFIX
 
 # Both names are hidden from Spark's readers, which could otherwise mix the releases.
 RELEASES, POINTERS = "_releases", "_pointers"
@@ -51,16 +52,17 @@ class ReleasedTable:
         return self._spark.read.schema(release.schema).parquet(self._rows_of(release))
 
     def publish(self, rows: DataFrame, release_no: int, check: Callable[[DataFrame], None]) -> Release:
-        """Write the rows, ``check`` them as stored, and make them current. Any error removes what was written."""
-        pointer = f"{self.path}/{POINTERS}/{int(max(self._pointers(), default=0)) + 1:012d}"
+        """Write the rows, ``check`` them as stored, and make them current.
+
+        Any error removes what was written. It is an error if another writer has published meanwhile.
+        """
+        pointer = self._next_pointer()
         folder = storage.OwnFolder(self._spark, f"{self.path}/{RELEASES}", f"{release_no}-")
         release = Release(release_no, folder.path.rpartition("/")[2], rows.schema.toNullable().toDDL())
         try:
             rows.write.parquet(self._rows_of(release))
             check(self.read(release))
-            write_json_note(self._spark, f"{folder.path}/pointer", release._asdict())
-            storage.make_folder(self._spark, f"{self.path}/{POINTERS}")
-            storage.rename(self._spark, f"{folder.path}/pointer", pointer)
+            self._point(pointer, release)
         except BaseException:
             # A rename can report an error and have happened all the same.
             if self.current() != release:
@@ -69,6 +71,11 @@ class ReleasedTable:
         self._made.append(folder)
         return release
 
+    def restore(self, release: Release) -> None:
+        """Make a release from the ``history`` current again, if it is still there."""
+        self.read(release)
+        self._point(self._next_pointer(), release)
+
     def remove_superseded(self) -> None:
         """Remove the releases that this object has published itself and that are no longer current."""
         superseded = set(self.leftovers())
@@ -81,6 +88,14 @@ class ReleasedTable:
         names, current = storage.list_names(self._spark, f"{self.path}/{RELEASES}"), self.current()
         return [f"{self.path}/{RELEASES}/{name}" for name in names if not current or name != current.folder]
 
+    def _point(self, pointer: str, release: Release) -> None:
+        with storage.temporary_folder(self._spark, f"{self.path}/{POINTERS}", DRAFT_PREFIX) as drafts:
+            write_json_note(self._spark, f"{drafts}/pointer", release._asdict())
+            storage.rename(self._spark, f"{drafts}/pointer", pointer)
+
+    def _next_pointer(self) -> str:
+        return f"{self.path}/{POINTERS}/{int(max(self._pointers(), default=0)) + 1:012d}"
+
     def _pointers(self) -> list[str]:
         return [name for name in storage.list_names(self._spark, f"{self.path}/{POINTERS}") if name.isdigit()]
 

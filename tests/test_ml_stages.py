@@ -40,6 +40,7 @@ def test_the_standard_tuner_changes_the_settings_of_a_saved_pipeline(pets, tmp_p
     tuned.bestModel.save(f"{tmp_path}/fitted")
     model = PipelineModel.load(f"{tmp_path}/fitted")
     assert model.stages[-1].getSettings() == Settings(7, 4)
+    assert 0.1 < model.stages[-1].featureImportances[0] < 0.9
     unlabelled = pets.drop("verdict").replace("cat", "never seen")
     scored = model.transform(unlabelled)
     assert scored.columns == [*unlabelled.columns, "kind_code", "probability", "prediction", "predicted_level"]

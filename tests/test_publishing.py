@@ -104,6 +104,17 @@ def test_readers_keep_one_whole_release_through_good_refused_and_broken_runs(spa
         reader.read(first)
 
 
+def test_a_run_that_was_overtaken_gives_way_and_an_earlier_release_can_be_restored(spark, tmp_path):
+    slow, quick = (ReleasedTable(spark, str(tmp_path)) for _ in range(2))
+    first = slow.publish(spark.range(1), 1, has_rows)
+    with pytest.raises(OSError, match="could not be renamed"):
+        slow.publish(spark.range(2), 2, lambda _: quick.publish(spark.range(3), 3, has_rows))
+    assert slow.read().count() == 3 and len(slow.leftovers()) == 1
+    slow.restore(first)
+    slow.remove_superseded()
+    assert quick.read().count() == 1 and [release.release_no for release in quick.history()] == [1, 3, 1]
+
+
 def test_single_runs_count_their_changes_and_say_why_they_are_refused(spark, tmp_path):
     later = NOON + timedelta(days=9)
     changes = [bar("A", 50, 7.0, bar_id=1, received_at=later), bar("A", 60, 8.0, received_at=later)]
