@@ -28,7 +28,7 @@ _ITEM_BYTES = "coalesce(octet_length(text), 0) + coalesce(octet_length(item_id),
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, max_percent: float = 5, block_bytes: int = 8 * 2**20
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, max_percent: float = 5, block_bytes: int = 16 * 2**20
 ) -> DataFrame:
     """Mark every word of ``docs`` that lies in an occurrence of a window of a ``benchmark`` (item_id, text) item.
 
@@ -59,31 +59,43 @@ def find_contamination(
 
 
 class Phrases:
-    """The windows of some benchmark items, in the codes of the items' own vocabulary."""
+    """The windows of some benchmark items, in the codes of the items' own vocabulary.
+
+    An item is tiled with seeds of half a window, so that every window has a whole one. Only the windows
+    whose first seed occurs are searched for, which spares nearly all of a large benchmark.
+    """
 
     def __init__(self, items: pa.Table, window: int):
-        words = Words(items["text"], ALPHANUMERIC, fold_case=True)
+        words, seed_words = Words(items["text"], ALPHANUMERIC, fold_case=True), (window + 1) // 2
         encoded = pc.dictionary_encode(words.strings())
         self._vocabulary, self._codes = encoded.dictionary, encoded.indices.to_numpy() + GAP + 1
         self._item_ids = items["item_id"].combine_chunks()
-        lengths = np.clip(words.counts, 1, window)
-        n_windows = words.counts - lengths + 1
-        self._items = np.repeat(np.arange(len(items)), n_windows)
-        self._lengths, self._stops = lengths[self._items], ranges(words.offsets[:-1] + lengths, n_windows)
+        lengths = np.minimum(words.counts, window)
+        last_starts = words.counts - lengths
+        n_seeds = np.where(lengths > 0, -(-last_starts // seed_words) + 1, 0)
+        self._items = np.repeat(np.arange(len(items)), n_seeds)
+        starts, origins = seed_words * ranges(np.zeros_like(n_seeds), n_seeds), words.offsets[self._items]
+        self._lengths, self._seed_lengths = lengths[self._items], np.minimum(lengths, seed_words)[self._items]
+        self._seed_stops = origins + starts + self._seed_lengths
+        first_starts = np.maximum(starts - seed_words + 1, 0)
+        self._first_stops = origins + first_starts + self._lengths
+        self._n_windows = np.minimum(starts, last_starts[self._items]) - first_starts + 1
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The ranges of ``words`` that are windows, and for each text the ids of the items that they are from."""
         symbols, word_numbers = self._encode(words)
         index = FmIndex(symbols, len(self._vocabulary) + GAP + 1)
-        rows, counts = index.search(self._codes, self._stops, self._lengths)
+        seeds = np.flatnonzero(index.search(self._codes, self._seed_stops, self._seed_lengths)[1])
+        stops, seeds = ranges(self._first_stops[seeds], self._n_windows[seeds]), seeds.repeat(self._n_windows[seeds])
+        rows, counts = index.search(self._codes, stops, self._lengths[seeds])
         occurring = np.flatnonzero(counts)
         # Equal windows have the same rows, and are located once however many items have them.
-        found = np.stack([rows, self._lengths, counts])[:, occurring]
+        found = np.stack([rows, self._lengths[seeds], counts])[:, occurring]
         (rows, lengths, counts), phrases = np.unique(found, axis=1, return_inverse=True)
         firsts = word_numbers[index.locate(ranges(rows, counts))]
         located = np.repeat(np.arange(len(rows)), counts)
         in_texts = _distinct(pa.table({"phrase": located, "text": words.owners(firsts)}))
-        in_items = _distinct(pa.table({"phrase": phrases.ravel(), "item": self._items[occurring]}))
+        in_items = _distinct(pa.table({"phrase": phrases.ravel(), "item": self._items[seeds[occurring]]}))
         pairs = _distinct(in_texts.join(in_items, "phrase", use_threads=False).drop_columns("phrase")).sort_by("text")
         offsets = offsets_of(np.bincount(pairs["text"].to_numpy(), minlength=len(words.counts))).astype(np.int32)
         item_ids = pa.ListArray.from_arrays(offsets, self._item_ids.take(pairs["item"].to_numpy()))

@@ -64,13 +64,13 @@ class FmIndex:
         symbols = np.append(symbols, 0).astype(np.int32)
         suffixes = suffix_array(symbols)
         sampled = suffixes % SAMPLE_EVERY == 0
-        self._n_rows, self._transform = len(symbols), WaveletTree(symbols[suffixes - 1], n_symbols)
+        self._transform = WaveletTree(symbols[suffixes - 1], n_symbols)
         self._sampled, self._samples = BitVector(sampled), suffixes[sampled]
 
     def search(self, symbols: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Backward search for the phrases that end before ``stops`` in ``symbols``: each one's first row and count."""
-        bounds = np.array([[0], [self._n_rows]]).repeat(len(stops), axis=1)
-        searching, matched = np.arange(len(stops)), 0
+        bounds = self._transform.smaller[symbols[stops - 1] + [[0], [1]]]
+        searching, matched = np.flatnonzero((bounds[0] < bounds[1]) & (lengths > 1)), 1
         while len(searching):
             matched += 1
             wanted = symbols[stops[searching] - matched]

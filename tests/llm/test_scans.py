@@ -7,9 +7,10 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.decontamination import Phrases, find_contamination
 from riskloom.llm.license_templates import TEMPLATES, Template
 from riskloom.llm.licenses import notice_reader, patience_align, scan_licenses
+from riskloom.llm.texts import ALPHANUMERIC, Words
 from tests.llm.support import ODD_TEXTS, by_id, contamination, edited, prose, spans_of, table
 from tests.support import plan_of
 
@@ -45,6 +46,16 @@ def test_contamination_equals_brute_force(spark, block_bytes):
         assert n_hit or found[n]["clean_text"] == text
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 6, 13])
+def test_the_seeds_miss_no_window_wherever_it_lies_in_an_item_of_any_length(window):
+    items = [[f"w{length}x{place}" for place in range(length)] for length in range(3 * window)]
+    texts = [" ".join(words[at : at + window]) for words in items[1:] for at in range(max(len(words) - window + 1, 1))]
+    phrases = Phrases(pa.table({"item_id": [""] * len(items), "text": list(map(" ".join, items))}), window)
+    words = Words(pa.array(texts), ALPHANUMERIC, fold_case=True)
+    firsts, stops, _ = phrases.occurrences(words)
+    assert sorted(zip(firsts, stops)) == list(zip(words.offsets, words.offsets[1:]))
+
+
 def test_five_percent_is_contaminated_and_spans_are_merged(spark):
     rows = [(1, "Red fox, " + "x " * 38), (1, "Red fox, " + "x " * 38), (None, "y red fox red fox! " + "x " * 76)]
     docs = table(spark, rows).selectExpr("*", "1 AS hits", "2 AS N_WORDS", "3 AS kept")
