@@ -11,14 +11,18 @@
 Hashes only decide where a piece goes. Whether two windows are equal is decided on their content.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.frames import aggregate, with_columns
 from riskloom.llm.arrays import changes, find, merge_spans, offsets_of, ranges, scramble
 from riskloom.llm.minimisers import Pieces, Symbols, fingerprints, split, super_k_mers
 from riskloom.llm.shards import Columns, Shards
@@ -27,6 +31,9 @@ CROWD = 1024
 FINER_STRIDE = 8
 WINDOWS_PER_SORT = 2**15
 
+# A task gets one key's rows from at most this many shards. More shards are folded in lanes of so many first.
+LANE_SHARDS = 2**14
+
 _COUNTS = "key BIGINT, copies BIGINT, variety BIGINT"
 _PIECES = "key BIGINT, content BINARY, doc_id BIGINT, firsts ARRAY<INT>, n_windows INT, copied BOOLEAN"
 _MARKS = "shard INT, first INT, stop INT"
@@ -53,12 +60,21 @@ class RepeatSearch:
         ``content``, ``doc_id``, ``n_windows``, and whether a later piece is identical, ``copied``.
         It says for each of their windows in turn whether it goes. The later identical pieces always go.
         """
-        repeated = _repeated_keys(shards.scan(self._count_keys, _COUNTS))
-        repeated = _repeated_keys(shards.scan_with(repeated, self._count_finer_keys, _COUNTS))
+        repeated = _repeated_keys(shards.scan(self._count_keys, _COUNTS), shards.count)
+        repeated = _repeated_keys(shards.scan_with(repeated, self._count_finer_keys, _COUNTS), shards.count)
         pieces = shards.scan_with(repeated.select("shard", "key", "crowded"), self._pack_pieces, _PIECES)
+        for width in takewhile(lambda width: width < shards.count, (LANE_SHARDS**level for level in count(1))):
+            folded = self._folded(with_columns(pieces, lane=f"shard DIV {width}"), "key", "lane")
+            # A piece that has lost its content is settled, and may go to any bucket.
+            pieces = folded.withColumn("key", F.expr("IF(content IS NULL, xxhash64(shard, firsts), key)"))
+        in_buckets = self._folded(pieces, "key").sortWithinPartitions("key")
+        return in_buckets.mapInArrow(lambda batches: _judge_buckets(batches, judge), _MARKS)
+
+    def _folded(self, pieces: DataFrame, *group: str) -> DataFrame:
+        """Bring each group together. Of its identical pieces, only the earliest keep their content."""
         order = "doc_id NULLS LAST, shard" if self.within_document else "doc_id NULLS LAST"
-        identical = f"OVER (PARTITION BY key, content ORDER BY {order})"
-        folded = pieces.repartition("key").selectExpr(
+        identical = f"OVER (PARTITION BY {', '.join(group)}, content ORDER BY {order})"
+        return pieces.repartition(*group).selectExpr(
             "key",
             "shard",
             "doc_id",
@@ -67,7 +83,6 @@ class RepeatSearch:
             f"IF(rank() {identical} = 1, content, NULL) AS content",
             f"copied OR lead(shard) {identical} IS NOT NULL AS copied",
         )
-        return folded.sortWithinPartitions("key").mapInArrow(lambda batches: _judge_buckets(batches, judge), _MARKS)
 
     def covered(self, marks: pa.Table, borders: np.ndarray = ()) -> tuple[np.ndarray, np.ndarray]:
         """The maximal ranges of symbols that a shard's marked windows cover."""
@@ -139,12 +154,21 @@ class RepeatSearch:
         return found[:, np.argsort(found[1])]
 
 
-def _repeated_keys(counts: DataFrame) -> DataFrame:
+def _repeated_keys(counts: DataFrame, n_shards: int) -> DataFrame:
     """The counts of the keys that occur more than once. A key has one row for each shard at most."""
-    totals = counts.selectExpr(
-        "*", "sum(copies) OVER (PARTITION BY key) AS total", "bit_or(variety) OVER (PARTITION BY key) AS varieties"
-    )
-    return totals.where("total > 1").selectExpr(*counts.columns, f"total > {CROWD} AND varieties = -1 AS crowded")
+    repeated = _with_totals(counts, n_shards).where("total > 1")
+    return repeated.selectExpr(*counts.columns, f"total > {CROWD} AND varieties = -1 AS crowded")
+
+
+def _with_totals(counts: DataFrame, n_shards: int) -> DataFrame:
+    """Add each key's ``total`` copies and ``varieties``. A lane of shards stands in for them at the next level."""
+    if n_shards <= LANE_SHARDS:
+        by_key = "OVER (PARTITION BY key)"
+        return with_columns(counts, total=f"sum(copies) {by_key}", varieties=f"bit_or(variety) {by_key}")
+    laned = with_columns(counts, lane=f"shard DIV {LANE_SHARDS}")
+    subtotals = aggregate(laned, ["key", "lane AS shard"], "sum(copies) AS copies", "bit_or(variety) AS variety")
+    totals = _with_totals(subtotals, math.ceil(n_shards / LANE_SHARDS))
+    return laned.join(totals.selectExpr("key", "shard AS lane", "total", "varieties"), ["key", "lane"])
 
 
 def _standing(keys: np.ndarray, repeated: pa.Table) -> tuple[np.ndarray, np.ndarray]:
