@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from riskloom.frames import aggregate, with_columns
 from riskloom.llm.arrays import changes, table_bytes
 from riskloom.llm.products import OVERFLOW, as_rows, checked_score, inner_products, product_bounds
-from riskloom.llm.vector_blocks import VectorBlocks, block_contents, usable_vectors
+from riskloom.llm.vector_blocks import VectorBlocks, along_a_curve, block_contents, usable_vectors
 from riskloom.runtime import concurrently, materialize
 
 # A task meets about this many components of anchors, and of zone maps, and bounds this many blocks at a time.
@@ -29,8 +29,8 @@ _TILE = ("batch", "part", "segment")
 _VISITS = "batch BIGINT, part INT, segment INT, block_nos ARRAY<INT>, n_reads BIGINT, anchors BINARY"
 _FOUND = ("anchor_id", "variant", "window_no", "vec_id", "score")
 
-# What an anchor weighs in a batch beyond its components: its windows and the rows that they keep.
-_ANCHOR_CELLS = 64
+# Beyond its components, an anchor brings its windows and the rows that they keep.
+_LOAD = "width + 64"
 
 
 def mine_hard_negatives(
@@ -55,8 +55,10 @@ def mine_hard_negatives(
     """
     if min(n_positives, n_negatives) < 1 or not 0 <= min_percent < max_percent:
         raise ValueError("ask for at least one positive and one negative, and for percentages that rise from 0 or more")
-    distinct = usable_vectors(anchors, "the anchors").distinct().withColumnRenamed("vec_id", "anchor_id")
-    anchors = materialize(with_columns(distinct, variant="xxhash64(label, vector)"))
+    # Anchors that are close on a curve want the same blocks, so they form a batch.
+    batches = along_a_curve(usable_vectors(anchors, "the anchors").distinct(), BATCH_CELLS, _LOAD)
+    named = ("vec_id AS anchor_id", "xxhash64(label, vector) AS variant", "bigint(spark_partition_id()) AS batch")
+    anchors = materialize(batches.selectExpr(*named, "label", "vector"))
     search = WindowSearch(blocks, anchors)
 
     any_score = with_columns(anchors, floors=f"array(-{OVERFLOW}L)", ceilings=f"array({OVERFLOW}L)")
@@ -81,31 +83,23 @@ def mine_hard_negatives(
 
 
 class WindowSearch:
-    """Searches the blocks for any of the given anchors, whose windows run from ``floors`` to ``ceilings``."""
+    """Searches the blocks for anchors that have a ``batch``, and windows that run from ``floors`` to ``ceilings``."""
 
     def __init__(self, blocks: VectorBlocks, anchors: DataFrame):
-        def pieces(table: DataFrame, cells: int) -> int:
-            return math.ceil(table.selectExpr(f"coalesce(sum(width + {_ANCHOR_CELLS}), 1)").first()[0] / cells)
-
-        self._blocks = blocks
-        self._n_batches, self._n_shelves = concurrently(
-            anchors.sparkSession, lambda: pieces(anchors, BATCH_CELLS), lambda: pieces(blocks.zone_maps(), SHELF_CELLS)
+        (load,), (self._last_batch,) = concurrently(
+            anchors.sparkSession,
+            blocks.zone_maps().selectExpr(f"coalesce(sum({_LOAD}), 1)").first,
+            anchors.selectExpr("coalesce(max(batch), 0)").first,
         )
+        self._blocks, self._n_shelves = blocks, math.ceil(load / SHELF_CELLS)
 
     def visits(self, windows: DataFrame, same_label: bool) -> DataFrame:
         """For a batch and a segment, the ``block_nos`` that its ``anchors`` must read, ``n_reads`` times in all."""
-        asking = windows.selectExpr(
-            *_ANCHOR,
-            "label",
-            "vector",
-            "floors",
-            "ceilings",
-            f"pmod(xxhash64(anchor_id, variant), {self._n_batches}) AS batch",
-            f"explode(sequence(0L, {self._n_shelves - 1})) AS shelf",
-        )
+        every_shelf = f"explode(sequence(0L, {self._n_shelves - 1})) AS shelf"
+        asking = windows.selectExpr(*_ANCHOR, "label", "vector", "floors", "ceilings", "batch", every_shelf)
         zone_maps = self._blocks.zone_maps().selectExpr(
             "*",
-            f"explode(sequence(0L, {self._n_batches - 1})) AS batch",
+            f"explode(sequence(0L, {self._last_batch})) AS batch",
             f"pmod(xxhash64(part, segment), {self._n_shelves}) AS shelf",
         )
         shelves = asking.groupBy("batch", "shelf").cogroup(zone_maps.groupBy("batch", "shelf"))

@@ -36,6 +36,7 @@ CURVE_DIMENSIONS = 64
 CURVE_DEVIATIONS = 3
 
 ZONE_MAP = ("part", "segment", "block_no", "width", "lows", "highs", "least_label", "most_label")
+_ORDER = ("width", "place", "vec_id")
 _BLOCKS = (
     "part INT, segment INT, block_no INT, width INT, lows ARRAY<BIGINT>, highs ARRAY<BIGINT>, least_label BIGINT, "
     "most_label BIGINT, vec_ids ARRAY<BIGINT>, labels ARRAY<BIGINT>, cell_type STRING, cells BINARY"
@@ -55,14 +56,10 @@ class VectorBlocks:
         Vectors of different lengths never share a block, so a long one pads no other. Ranges of the curve
         are cut by id too, so a vector with very many copies is shared among tasks.
         """
-        rows = usable_vectors(vectors, "the candidates")
-        curve, n_cells = _curve_through(rows)
-        place = F.arrow_udf(lambda column: curve.keys(as_rows(column, len(curve.lows))), "binary")
-        n_parts = max(math.ceil(n_cells / PART_CELLS), vectors.sparkSession.sparkContext.defaultParallelism)
-        order = ("width", "place", "vec_id")
-        ranges = rows.withColumn("place", place("vector")).repartitionByRange(n_parts, *order)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        ranges = along_a_curve(usable_vectors(vectors, "the candidates"), PART_CELLS, "width", cores)
         schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
-        blocks = ranges.sortWithinPartitions(*order).mapInArrow(lambda own: _cut(own, block_rows, schema), _BLOCKS)
+        blocks = ranges.sortWithinPartitions(*_ORDER).mapInArrow(lambda own: _cut(own, block_rows, schema), _BLOCKS)
         return cls(write_table(blocks, path, "part"))
 
     @classmethod
@@ -97,12 +94,14 @@ def block_contents(blocks: pa.Table, place: int) -> tuple[np.ndarray, np.ndarray
     return ids, labels, cells.reshape(len(ids), blocks["width"][place].as_py())
 
 
-def _curve_through(rows: DataFrame) -> tuple[Curve, int]:
-    """A curve that fits the vectors, and the number of their components."""
-    cells = rows.selectExpr("width", f"posexplode(slice(vector, 1, {CURVE_DIMENSIONS})) AS (axis, x)")
-    axes = aggregate(cells, ["axis"], "avg(double(x))", f"{CURVE_DEVIATIONS} * stddev_pop(x)", "sum(width)").collect()
-    _, means, spreads, n_cells = np.array(sorted(axes) or [[0] * 4], float).T
-    return Curve(means - spreads, means + spreads), int(n_cells[0])
+def along_a_curve(rows: DataFrame, capacity: int, load: str, least_ranges: int = 1) -> DataFrame:
+    """Add each vector's ``place`` on a curve that fits them all, and cut it into partitions of about equal ``load``."""
+    cells = rows.selectExpr(f"{load} AS load", f"posexplode(slice(vector, 1, {CURVE_DIMENSIONS})) AS (axis, x)")
+    axes = aggregate(cells, ["axis"], "avg(double(x))", f"{CURVE_DEVIATIONS} * stddev_pop(x)", "sum(load)").collect()
+    _, means, spreads, loads = np.array(sorted(axes) or [[0] * 4], float).T
+    curve, n_ranges = Curve(means - spreads, means + spreads), max(math.ceil(loads[0] / capacity), least_ranges)
+    place = F.arrow_udf(lambda column: curve.keys(as_rows(column, len(curve.lows))), "binary")
+    return rows.withColumn("place", place("vector")).repartitionByRange(n_ranges, *_ORDER)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block_rows: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

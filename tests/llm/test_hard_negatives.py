@@ -98,8 +98,8 @@ def test_zone_maps_hold_their_blocks_and_spare_a_window_most_of_them(spark, tmp_
         seen += ids.tolist()
     assert sorted(seen) == list(range(4000)) and "cells" not in plan_of(blocks.zone_maps())
 
-    columns = "anchor_id LONG, variant LONG, label LONG, width INT, vector ARRAY<LONG>, floors ARRAY<LONG>"
-    anchor = table(spark, [(0, 0, 0, 2, [3, 4], [4000], [5000])], f"{columns}, ceilings ARRAY<LONG>")
+    columns = "anchor_id LONG, variant LONG, label LONG, batch LONG, vector ARRAY<LONG>, floors ARRAY<LONG>"
+    anchor = table(spark, [(0, 0, 0, 0, [3, 4], [4000], [5000])], f"{columns}, ceilings ARRAY<LONG>")
     visits = WindowSearch(blocks, anchor).visits(anchor, same_label=False)
     assert 0 < sum(visit.n_reads for visit in visits.collect()) < len(stored) / 5
     chosen = blocks.read(visits.selectExpr("part", "segment", "explode(block_nos) AS block_no"))
