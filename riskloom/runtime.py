@@ -117,6 +117,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(_cores(df), *keys) if _is_small(df) else df
 
 
+def spread_scan(table: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread``, for a table as it is read. One that has a file for every core needs no shuffle."""
+    return table.repartition(_cores(table), *keys) if _is_small(table) and _has_few_files(table) else table
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -128,6 +133,10 @@ def _cores(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def _has_few_files(table: DataFrame) -> bool:
+    return len(table.inputFiles()) < _cores(table)
+
+
 def _is_small(df: DataFrame) -> bool:
     estimated_bytes = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
     return estimated_bytes < _cores(df) * SPLIT_BYTES
