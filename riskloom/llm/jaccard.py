@@ -2,8 +2,8 @@
 
 Documents with equal sets are folded into one. The sets that may have a partner are cut into
 small blocks, similar ones together, and each block is an inverted index. A set visits the blocks
-that share a shingle of its prefix (``riskloom.llm.shingle_profiles``), and finds its partners
-there by T-occurrence search (``riskloom.llm.divide_skip``).
+that share a shingle of its prefix (``riskloom.llm.shingle_profiles``) and that its sketch does not rule
+out (``riskloom.llm.sketches``), and finds its partners there by T-occurrence search (``riskloom.llm.divide_skip``).
 
 Words are what ASCII white space separates, with A-Z in lower case. A text with fewer words than a
 shingle is a single shingle. A null, empty or blank text has none and is similar to nothing. Texts
@@ -26,15 +26,20 @@ from riskloom.frames import aggregate, with_columns
 from riskloom.llm.components import connected_components
 from riskloom.llm.divide_skip import InvertedLists
 from riskloom.llm.shingle_profiles import shingle_profiles, shingle_sets
+from riskloom.llm.sketches import VISITS, screen
 from riskloom.llm.texts import slices
 from riskloom.operators.groups import with_group_totals
 from riskloom.operators.quality import require_columns
-from riskloom.runtime import materialize, releasing_shuffles, scratch_tables
+from riskloom.runtime import materialize, releasing_shuffles, scratch_tables, shuffle_partitions
 
 # A block holds this many sets, and takes this many visitors at a time. A large set counts once for each SET_UNIT.
 BLOCK_SETS = 256
 SET_UNIT = 4096
 
+# The sets of a block that go somewhere are a bit for each seat, in these columns.
+_SEATS = [f"seats_{word}" for word in range(BLOCK_SETS // 64)]
+_TAKEN_SEATS = [f"bit_or(IF(seat DIV 64 = {n}, shiftleft(1L, seat), 0)) AS {name}" for n, name in enumerate(_SEATS)]
+
 _LINKS = ("row", "doc_id", "partner_row", "partner_id", "shared", "united")
 
 
@@ -100,15 +105,10 @@ class _SelfJoin:
         """For each set, the most central partner that it finds in the blocks of its lists' most central sets."""
         best = "struct(centrality, row, block, n_shingles, reach)"
         postings = with_group_totals(_postings(self.sets), "shingle", "block", centre=("max", best))
-        visits = postings.where("centre.row != row").selectExpr(
-            "centre.block",
-            "row",
-            "weight",
-            "-1L AS label",
-            f"{self._overlap('centre.n_shingles')} AS overlap",
-            "least(reach, centre.reach) AS reach",
-        )
-        links = self._search(visits, with_columns(self.sets, label="0L"))
+        may_link = f"{self._overlap('n_shingles', 'centre.n_shingles')} <= least(reach, centre.reach)"
+        going = postings.where(f"centre.row != row AND {may_link}")
+        trips = aggregate(going, ["block AS home", "centre.block AS block"], *_TAKEN_SEATS)
+        links = self._search(trips, with_columns(self.sets, label="-1L"), with_columns(self.sets, label="0L"))
         place = "row_number() OVER (PARTITION BY row ORDER BY centrality DESC, partner_row DESC)"
         return with_columns(links, place=place).where("place = 1").select(*_LINKS)
 
@@ -118,28 +118,19 @@ class _SelfJoin:
         On each list, the label with the largest ``label_size`` prevails: its sets stay, and the others come to them.
         """
         postings = _postings(sets)
-        in_blocks = aggregate(
-            postings,
-            ["shingle", "block"],
-            "max(struct(label_size, label)) AS vote",
-            "IF(min(label) = max(label), min(label), -1) AS only_label",
-            "min(n_shingles) AS least_size",
-            "max(reach) AS most_reach",
-        )
+        extremes = ("IF(min(label) = max(label), min(label), -1)", "min(n_shingles)", "max(reach)")
+        of_hosts = map(" AS ".join, zip(extremes, ("only_label", "least_size", "most_reach")))
+        in_blocks = aggregate(postings, ["shingle", "block"], "max(struct(label_size, label)) AS vote", *of_hosts)
         prevailing = "(max(vote) OVER (PARTITION BY shingle)).label"
         mixed = "min(only_label) OVER (PARTITION BY shingle) < greatest(max(only_label) OVER (PARTITION BY shingle), 0)"
         routes = self._store(with_columns(in_blocks, prevailing=prevailing, mixed=mixed).where("mixed").drop("vote"))
-        visitors = postings.join(routes.select("shingle", "block", "prevailing"), ["shingle", "block"])
-        reached = visitors.where("label != prevailing").drop("block", "prevailing").join(routes, "shingle")
-        visits = reached.where("label != only_label").selectExpr(
-            "block",
-            "row",
-            "weight",
-            "label",
-            f"{self._overlap('least_size')} AS overlap",
-            "least(reach, most_reach) AS reach",
-        )
-        return self._search(visits, sets)
+        listed = postings.join(routes.select("shingle", "block", "prevailing"), ["shingle", "block"])
+        of_party = map(" AS ".join, zip(extremes, ("label", "n_shingles", "reach")))
+        parties = aggregate(listed.where("label != prevailing"), ["shingle", "block AS home"], *of_party, *_TAKEN_SEATS)
+        may_link = f"{self._overlap('n_shingles', 'least_size')} <= least(reach, most_reach)"
+        going = parties.join(routes, "shingle").where(f"(label != only_label OR label = -1) AND {may_link}")
+        trips = aggregate(going, ["home", "block"], *(f"bit_or({name}) AS {name}" for name in _SEATS))
+        return self._search(trips, sets, sets)
 
     def _in_blocks(self) -> DataFrame:
         first = "row_number() OVER (PARTITION BY digest ORDER BY doc_id, row)"
@@ -147,21 +138,32 @@ class _SelfJoin:
         sets = numbered.where("copy_no = 1").orderBy("min_hash", "row")
         weight = f"shiftleft(1L, int(ceil(log2(ceil(n_shingles / {SET_UNIT})))))"
         placed = with_columns(sets, weight=weight, place="monotonically_increasing_id()")
-        block = f"xxhash64(weight, place DIV greatest({BLOCK_SETS} DIV weight, 1)) AS block"
-        return placed.selectExpr("row", block, "weight", "n_shingles", "n_shared", "centrality", "prefix")
+        n_seats = f"greatest({BLOCK_SETS} DIV weight, 1)"
+        seated = (f"xxhash64(weight, place DIV {n_seats}) AS block", f"int(place % {n_seats}) AS seat")
+        return placed.selectExpr("row", *seated, "weight", "n_shingles", "n_shared", "centrality", "prefix", "sketch")
 
-    def _overlap(self, partner_size: str) -> str:
-        """The fewest shingles that a set must share with a partner of at least the given size."""
+    def _overlap(self, size: str, partner_size: str) -> str:
+        """The fewest shingles that two linked sets share, if they have at least the given sizes."""
         above, below = self._threshold.as_integer_ratio()
-        with_any = f"({above} * n_shingles + {below - 1}) DIV {below}"
-        with_partner = f"({above} * (n_shingles + {partner_size}) + {above + below - 1}) DIV {above + below}"
+        with_any = f"({above} * {size} + {below - 1}) DIV {below}"
+        with_partner = f"({above} * ({size} + {partner_size}) + {above + below - 1}) DIV {above + below}"
         return f"greatest({with_any}, {with_partner})"
 
-    def _search(self, visits: DataFrame, members: DataFrame) -> DataFrame:
+    def visits(self, trips: DataFrame, travellers: DataFrame, members: DataFrame) -> DataFrame:
+        """Of the sets in the seats that go from a ``home`` block to another ``block``, those that pass the screen."""
+        listed = "collect_list(struct(seat, row, weight, label, n_shingles, sketch)) AS sets"
+        goes = f"own -> getbit(array({', '.join(_SEATS)})[int(own.seat DIV 64)], own.seat % 64) = 1"
+        parties = trips.join(aggregate(travellers, ["block AS home"], listed), "home")
+        arriving = parties.selectExpr("block", f"filter(sets, {goes}) AS sets", "true AS is_visiting")
+        met = with_columns(aggregate(members, ["block"], listed), is_visiting="false").union(arriving)
+        by_block = met.repartition(shuffle_partitions(met.sparkSession), "block")
+        in_order = by_block.sortWithinPartitions("block", "is_visiting")
+        screen_blocks = partial(screen, self._threshold)
+        return self._store(in_order.mapInArrow(lambda batches: screen_blocks(batches), VISITS))
+
+    def _search(self, trips: DataFrame, travellers: DataFrame, members: DataFrame) -> DataFrame:
         """Bring the texts of blocks and of their visitors together. A block with many visitors takes them in turns."""
-        possible = visits.where("overlap <= reach")
-        distinct = aggregate(possible, ["block", "row", "weight", "label"], "min(overlap) AS overlap")
-        loads = with_group_totals(self._store(distinct), "block", "row", load=("sum", "weight"))
+        loads = with_group_totals(self.visits(trips, travellers, members), "block", "row", load=("sum", "weight"))
         turn = f"pmod(xxhash64(row), ceil(load / {BLOCK_SETS})) AS turn"
         visitors = self._store(loads.selectExpr("block", turn, "row", "label", "overlap"))
         hosts = visitors.select("block", "turn").distinct().join(members.select("block", "row", "label"), "block")
@@ -175,7 +177,7 @@ class _SelfJoin:
 def _postings(sets: DataFrame) -> DataFrame:
     """A row for each shingle of a prefix. ``reach`` is the most that a set shares if this is the first it shares."""
     exploded = sets.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    return with_columns(exploded, reach="n_shared - position").drop("prefix", "position", "n_shared")
+    return with_columns(exploded, reach="n_shared - position").drop("prefix", "position", "n_shared", "sketch")
 
 
 def _search_block(shingle_words: int, threshold: Fraction, meeting: pa.Table) -> pa.Table:

@@ -18,12 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from riskloom.llm.arrays import GOLDEN_RATIO, changes, offsets_of, ranges, scramble, sort_order, table_bytes
-from riskloom.llm.routes import PACKETS, Route, packed_by
+from riskloom.llm.routes import PACKETS, Route, pack_numbers, packed_by, unpack_numbers
 from riskloom.llm.shards import SHARD_BYTES, Columns, Shards
 from riskloom.llm.texts import Words, as_bytes
 from riskloom.operators.quality import require_columns
@@ -87,17 +86,14 @@ class Tallies(NamedTuple):
     @classmethod
     def of(cls, packets: pa.Table) -> "Tallies":
         """The tallies of all the packets together, in order."""
-        decompressor, n_columns = zstandard.ZstdDecompressor(), len(cls._fields)
-        pieces = (_unpack(decompressor, cell.as_buffer(), n_columns) for cell in packets["cargo"])
-        together = cls(*np.concatenate([np.empty((n_columns, 0), np.int64), *pieces], axis=1))
+        together = cls(*unpack_numbers(packets, len(cls._fields))[0])
         return together.take(sort_order(together.keys))
 
     def take(self, places: np.ndarray) -> "Tallies":
         return Tallies(*(column[places] for column in self))
 
     def packed(self, runs: list[slice]) -> Iterator[bytes]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        return (_pack(compressor, np.stack([column[run] for column in self])) for run in runs)
+        return pack_numbers(self, runs)
 
     def frequent_by_shard(self, min_count: int) -> "Tallies":
         """The tallies of the fingerprints that reach the minimum, in the order of their shards."""
@@ -200,20 +196,3 @@ class Grams:
             differ[pairs[numbers[step:][left[pairs]] != numbers[step:][right[pairs]]]] = True
             pairs = pairs[further[pairs] > step]
         return differ
-
-
-def _pack(compressor: zstandard.ZstdCompressor, columns: np.ndarray) -> bytes:
-    """Columns of numbers as planes of their bytes, without the planes of zeros. The sorted first one goes as steps."""
-    first, columns[0] = columns[0, :1].tobytes(), np.diff(columns[0], prepend=columns[0, 0])
-    is_used = np.bitwise_or.reduce(columns, axis=1).view(np.uint8).reshape(-1, 8) > 0
-    planes = columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)[is_used]
-    return first + np.packbits(is_used).tobytes() + compressor.compress(planes.tobytes())
-
-
-def _unpack(decompressor: zstandard.ZstdDecompressor, packed: pa.Buffer, n_columns: int) -> np.ndarray:
-    is_used = np.unpackbits(np.frombuffer(packed, np.uint8, n_columns, 8)).view(bool).reshape(-1, 8)
-    planes = np.frombuffer(decompressor.decompress(packed[8 + n_columns :]), np.uint8).reshape(is_used.sum(), -1)
-    columns = np.zeros((n_columns, planes.shape[1]), np.int64)
-    columns.view(np.uint8).reshape(n_columns, -1, 8).transpose(0, 2, 1)[is_used] = planes
-    columns[0] = np.frombuffer(packed, np.int64, 1) + columns[0].cumsum()
-    return columns

@@ -7,18 +7,19 @@ Each hop can fold equal items, so an item that every shard has never meets all i
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from riskloom.llm.arrays import changes
+from riskloom.llm.arrays import changes, offsets_of
 
 FAN_OUT_BITS = 14
-PACKETS = "lane BIGINT, bucket BIGINT, cargo BINARY"
+PACKETS = "from_lane BIGINT, from_bucket BIGINT, lane BIGINT, bucket BIGINT, cargo BINARY"
 
 
 class Cargo(Protocol):
@@ -38,19 +39,20 @@ class Route:
         self.key_bits, self._n_hops = bucket_bits + spare_bits, math.ceil(bucket_bits / FAN_OUT_BITS)
         self._hop_bits, self._spare_bits = math.ceil(bucket_bits / self._n_hops), spare_bits
 
-    def packets(self, cargo: Cargo, lane: int, hop: int = 1) -> dict:
-        """The ``PACKETS`` of a hop, from a lane of the hop before. A shard is a lane of its own."""
+    def packets(self, cargo: Cargo, lane: int, bucket: int = 0, hop: int = 1) -> dict:
+        """The ``PACKETS`` of a hop, from a lane and bucket of the hop before. A shard is a lane of its own."""
         buckets = cargo.keys >> max(self.key_bits - hop * self._hop_bits, self._spare_bits)
         buckets, packed = packed_by(cargo, buckets)
-        return {"lane": np.full(len(buckets), lane >> self._hop_bits), "bucket": buckets, "cargo": packed}
+        alike = {"from_lane": lane, "from_bucket": bucket, "lane": lane >> self._hop_bits}
+        return {name: np.full(len(buckets), own) for name, own in alike.items()} | {"bucket": buckets, "cargo": packed}
 
     def stations(self, packets: DataFrame, merge: Callable[[pa.Table], Cargo]) -> list[GroupedData]:
         """The groups of packets after each hop. ``merge`` makes of a group what goes on to the next."""
 
         def onward(hop: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda group: pa.table(self.packets(merge(group), group["lane"][0].as_py(), hop))
+            return lambda own: pa.table(self.packets(merge(own), own["lane"][0].as_py(), own["bucket"][0].as_py(), hop))
 
-        stations = [packets.select("lane", "bucket", "cargo").groupBy("lane", "bucket")]
+        stations = [packets.groupBy("lane", "bucket")]
         for hop in range(2, self._n_hops + 1):
             stations.append(stations[-1].applyInArrow(onward(hop), PACKETS).groupBy("lane", "bucket"))
         return stations
@@ -65,3 +67,33 @@ def packed_by(cargo: Cargo, addresses: np.ndarray) -> tuple[np.ndarray, pa.Array
     firsts = np.flatnonzero(changes(addresses))
     runs = [slice(*ends) for ends in pairwise([*firsts.tolist(), len(addresses)])]
     return addresses[firsts], pa.array(list(cargo.packed(runs)), pa.binary())
+
+
+def pack_numbers(columns: Sequence[np.ndarray], runs: list[slice]) -> Iterator[bytes]:
+    """Each run of some columns of 64-bit integers, of which the first is sorted, in a few bytes a row."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return (_pack(compressor, np.stack([column[run] for column in columns])) for run in runs)
+
+
+def unpack_numbers(packets: pa.Table, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of all such packets end to end, and where each packet starts and the last one stops."""
+    decompressor = zstandard.ZstdDecompressor()
+    pieces = [_unpack(decompressor, cell.as_buffer(), n_columns) for cell in packets["cargo"]]
+    return np.hstack([np.empty((n_columns, 0), np.int64), *pieces]), offsets_of([own.shape[1] for own in pieces])
+
+
+def _pack(compressor: zstandard.ZstdCompressor, columns: np.ndarray) -> bytes:
+    """Columns of numbers as planes of their bytes, without the planes of zeros. The sorted first one goes as steps."""
+    first, columns[0] = columns[0, :1].tobytes(), np.diff(columns[0], prepend=columns[0, 0])
+    is_used = np.bitwise_or.reduce(columns, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    planes = columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)[is_used]
+    return first + np.packbits(is_used).tobytes() + compressor.compress(planes.tobytes())
+
+
+def _unpack(decompressor: zstandard.ZstdDecompressor, packed: pa.Buffer, n_columns: int) -> np.ndarray:
+    is_used = np.unpackbits(np.frombuffer(packed, np.uint8, n_columns, 8)).view(bool).reshape(-1, 8)
+    planes = np.frombuffer(decompressor.decompress(packed[8 + n_columns :]), np.uint8).reshape(is_used.sum(), -1)
+    columns = np.zeros((n_columns, planes.shape[1]), np.int64)
+    columns.view(np.uint8).reshape(n_columns, -1, 8).transpose(0, 2, 1)[is_used] = planes
+    columns[0] = np.frombuffer(packed, np.int64, 1) + columns[0].cumsum()
+    return columns

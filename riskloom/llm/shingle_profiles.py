@@ -7,8 +7,10 @@ whose prefix no other document touches has no partner, and most documents are of
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,19 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from riskloom.llm.arrays import changes, offsets_of, sort_order
+from riskloom.llm.routes import PACKETS, Route, pack_numbers, unpack_numbers
 from riskloom.llm.shards import Columns, Shards
-from riskloom.llm.texts import BLANK_SEPARATED, Words
+from riskloom.llm.sketches import sketch_of
+from riskloom.llm.texts import BLANK_SEPARATED, Words, binary_array
 
-_COUNTS = "bucket INT, shingles ARRAY<INT>, counts ARRAY<TINYINT>"
+# Shingles are counted by this many bits of their hash beyond those that pick the bucket. A collision merely
+# changes the order of the shingles, and does so alike for all documents.
+COUNTED_BITS = 32
+
+_ANSWERS = "to_lane BIGINT, to_bucket BIGINT, bucket BIGINT, classes BINARY"
 _PROFILES = (
     "doc_id BIGINT, n_shingles BIGINT, n_shared BIGINT, digest BINARY, min_hash BIGINT, centrality DOUBLE, "
-    "prefix ARRAY<BIGINT>, text STRING"
+    "prefix ARRAY<BIGINT>, sketch BINARY, text STRING"
 )
 
 
@@ -31,12 +39,19 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -
     """``doc_id``, ``n_shingles`` and ``n_shared``, those that others may have too, for every document.
 
     One that may have a partner also gets its ``text``, the shared shingles of its ``prefix`` in order,
-    a ``digest`` and a ``min_hash`` of its set, and its ``centrality``: how common its shingles are on average.
+    a ``digest``, a ``min_hash`` and a ``sketch`` of its set, and its ``centrality``: how common its shingles are.
+    The counts travel in packets (``riskloom.llm.routes``), and the answers go back the way that they came.
     """
     shards = Shards(docs.select("doc_id", "text"))
-    counts = shards.scan(partial(_count_shingles, shingle_words, shards.count), _COUNTS)
-    frequencies = counts.groupBy("bucket").applyInArrow(_add_counts, "shard INT, bucket INT, classes ARRAY<TINYINT>")
-    return shards.scan_with(frequencies, partial(_profile, shingle_words, threshold), _PROFILES).drop("shard")
+    route = Route(shards.count, COUNTED_BITS)
+    packets = shards.scan(partial(_count_shingles, shingle_words, route), PACKETS)
+    *on_the_way, last = route.stations(packets, lambda own: _Sums(own).counts)
+    answers = last.applyInArrow(lambda own: _Sums(own).answers(), _ANSWERS)
+    for station in reversed(on_the_way):
+        returning = station.cogroup(answers.groupBy("to_lane", "to_bucket"))
+        answers = returning.applyInArrow(lambda own, onward: _Sums(own).answers(_classes(onward)), _ANSWERS)
+    at_home = answers.selectExpr("int(to_lane) AS shard", "bucket", "classes")
+    return shards.scan_with(at_home, partial(_profile, shingle_words, threshold), _PROFILES).drop("shard")
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> list[np.ndarray]:
@@ -44,53 +59,66 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> list[
     return Words(texts, BLANK_SEPARATED, fold_case=True).shingle_sets(shingle_words)
 
 
-def _count_shingles(shingle_words: int, n_buckets: int, rows: pa.Table) -> Columns:
-    """A shard's distinct shingles in hash order, in a list for each bucket.
+class _Counts(NamedTuple):
+    keys: np.ndarray
+    counts: np.ndarray
 
-    The hash's upper half picks the bucket and only its lower half travels. A collision, like a count
-    that stops at 127, merely changes the order of the shingles, and does so alike for all documents.
-    """
-    shingles = np.sort(np.concatenate(shingle_sets(rows["text"], shingle_words)))
-    firsts = np.flatnonzero(changes(shingles))
-    shingles, counts = shingles[firsts], np.diff(firsts, append=len(shingles))
-    buckets = (shingles >> 32) * np.uint64(n_buckets) >> 32
-    offsets = np.append(np.flatnonzero(changes(buckets)), len(buckets)).astype(np.int32)
-    return {
-        "bucket": buckets[offsets[:-1]],
-        "shingles": pa.ListArray.from_arrays(offsets, shingles.astype(np.int32)),
-        "counts": pa.ListArray.from_arrays(offsets, np.minimum(counts, 127).astype(np.int8)),
-    }
+    def packed(self, runs: list[slice]) -> Iterator[bytes]:
+        return pack_numbers(self, runs)
+
+
+class _Sums:
+    """The ``counts`` of some packets, added up."""
 
+    def __init__(self, packets: pa.Table):
+        (keys, counts), self._offsets = unpack_numbers(packets, len(_Counts._fields))
+        self._senders = packets.select(["from_lane", "from_bucket", "bucket"])
+        self._order = sort_order(keys - keys.min())
+        self._borders = np.append(np.flatnonzero(changes(keys[self._order])), len(keys))
+        totals = np.diff(offsets_of(counts[self._order])[self._borders])
+        self.counts = _Counts(keys[self._order[self._borders[:-1]]], totals)
 
-def _add_counts(lists: pa.Table) -> pa.Table:
-    """Answer each list with the frequency class of its shingles: the rounded-up logarithm, so 0 for a unique one."""
-    shingles = pc.list_flatten(lists["shingles"]).to_numpy().view(np.uint32)
-    order = sort_order(shingles)
-    numbers = np.cumsum(changes(shingles[order])) - 1
-    totals = np.bincount(numbers, pc.list_flatten(lists["counts"]).to_numpy()[order])
-    classes = np.empty(len(order), np.int8)
-    classes[order] = np.frexp(totals - 1)[1][numbers]
-    offsets = offsets_of(pc.list_value_length(lists["shingles"]).to_numpy()).astype(np.int32)
-    return lists.select(["shard", "bucket"]).append_column("classes", pa.ListArray.from_arrays(offsets, classes))
+    def answers(self, classes: np.ndarray | None = None) -> pa.Table:
+        """Tell each packet its shingles' frequency classes: the rounded-up logarithm, so 0 for a unique one.
+
+        The sums are taken to be the totals, unless their ``classes`` have come back from a further hop.
+        """
+        classes = np.frexp(self.counts.counts - 1)[1] if classes is None else classes
+        as_asked = np.empty(len(self._order), np.int8)
+        as_asked[self._order] = classes.repeat(np.diff(self._borders))
+        answers = self._senders.rename_columns(["to_lane", "to_bucket", "bucket"])
+        return answers.append_column("classes", binary_array(as_asked, self._offsets).cast(pa.binary()))
+
+
+def _classes(answers: pa.Table) -> np.ndarray:
+    """The classes of all the shingles that one sender has asked about, in hash order."""
+    return np.frombuffer(b"".join(answers.sort_by("bucket")["classes"].to_pylist()), np.int8)
+
+
+def _count_shingles(shingle_words: int, route: Route, rows: pa.Table) -> Columns:
+    """In how many of a shard's documents each shingle is, in hash order."""
+    shingles = np.sort(np.concatenate(shingle_sets(rows["text"], shingle_words)))
+    firsts = np.flatnonzero(changes(shingles))
+    keys = (shingles[firsts] >> 64 - route.key_bits).view(np.int64)
+    return route.packets(_Counts(keys, np.diff(firsts, append=len(shingles))), rows["shard"][0].as_py())
 
 
-def _profile(shingle_words: int, threshold: Fraction, rows: pa.Table, frequencies: pa.Table) -> Columns:
+def _profile(shingle_words: int, threshold: Fraction, rows: pa.Table, answers: pa.Table) -> Columns:
     sets = shingle_sets(rows["text"], shingle_words)
     shingles, offsets = np.concatenate(sets), offsets_of([len(own) for own in sets])
     order, classes = np.argsort(shingles), np.empty(len(shingles), np.int8)
-    known = pc.list_flatten(frequencies.sort_by("bucket")["classes"]).to_numpy()
-    classes[order] = known[np.cumsum(changes(shingles[order])) - 1]
+    classes[order] = _classes(answers)[np.cumsum(changes(shingles[order])) - 1]
     n_shared = np.diff(offsets_of(classes > 0)[offsets])
 
     def describe(row: int) -> tuple:
         own, own_classes = sets[row].view(np.int64), classes[offsets[row] : offsets[row + 1]]
         needed = max(math.ceil(threshold * len(own)), 1)
         if n_shared[row] < needed:
-            return None, None, None, None
+            return (None,) * 5
         prefix = own[np.argsort(own_classes, kind="stable")[len(own) - n_shared[row] : len(own) - needed + 1]]
-        return xxh3_128_digest(own), own[own_classes > 0][0], own_classes.mean(), prefix
+        return xxh3_128_digest(own), own[own_classes > 0][0], own_classes.mean(), prefix, sketch_of(own, threshold)
 
-    digests, min_hashes, centralities, prefixes = zip(*map(describe, range(len(rows))))
+    digests, min_hashes, centralities, prefixes, sketches = zip(*map(describe, range(len(rows))))
     digests = pa.array(digests, pa.binary())
     return {
         "doc_id": rows["doc_id"],
@@ -100,5 +128,6 @@ def _profile(shingle_words: int, threshold: Fraction, rows: pa.Table, frequencie
         "min_hash": pa.array(min_hashes, pa.int64()),
         "centrality": pa.array(centralities, pa.float64()),
         "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+        "sketch": pa.array(sketches, pa.binary()),
         "text": pc.if_else(digests.is_valid(), rows["text"], None),
     }

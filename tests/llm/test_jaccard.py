@@ -1,12 +1,16 @@
 """The Jaccard join and connected components, against brute force."""
 
 import random
+from fractions import Fraction
 
 import pytest
 
+from riskloom.llm import jaccard, routes, shards
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard import BLOCK_SETS, near_duplicate_components, similar_pairs
+from riskloom.llm.shingle_profiles import shingle_profiles
 from tests.llm.support import ODD_TEXTS, by_id, edited, prose, shingles, similar, smallest_reachable, table
+from tests.support import assert_same_rows
 
 
 def corpus() -> dict[int, str | None]:
@@ -46,6 +50,41 @@ def test_pairs_and_copies_equal_brute_force(spark):
     assert dict(copies.collect()) == {n: own for n, own in holders.items() if n != own and shingles(texts[n], 4)}
 
 
+def templated(n_pages: int) -> dict[int, str]:
+    """Pages of one 200-word template with 20 four-way slots. Every tenth is close to the page before it."""
+    draw, words, pages = random.Random(0), [f"w{place}" for place in range(200)], []
+    for n in range(n_pages):
+        for place in draw.sample(range(5, 200, 10), 20 if n % 10 < 9 else 4):
+            words[place] = f"w{place}-{draw.randrange(4)}"
+        pages.append(" ".join(words))
+    return dict(enumerate(pages))
+
+
+def test_templated_pages_travel_only_to_where_they_may_have_a_partner(spark, monkeypatch):
+    def counted(*arguments, visits=jaccard._SelfJoin.visits):
+        n_visits.append((found := visits(*arguments)).count())
+        return found
+
+    n_visits = []
+    monkeypatch.setattr(jaccard._SelfJoin, "visits", counted)
+    for texts in (templated(600), templated(1200)):
+        pairs, _ = similar_pairs(table(spark, texts.items()), 4, 0.85)
+    first = {shingles(text, 4): doc_id for doc_id, text in reversed(texts.items())}
+    expected = similar({doc_id: own for own, doc_id in first.items()}, "0.85")
+    assert {(a, b): value for a, b, value in pairs.collect()} == expected
+    assert len(expected) <= n_visits[1] <= min(2.5 * n_visits[0], 300)
+
+
+def test_counts_that_take_three_hops_give_the_same_profiles(spark, monkeypatch):
+    def profiles():
+        return shingle_profiles(table(spark, list(corpus().items())[:150]), 4, Fraction(4, 5)).toArrow()
+
+    monkeypatch.setattr(shards, "SHARD_BYTES", 2000)
+    direct = profiles()
+    monkeypatch.setattr(routes, "FAN_OUT_BITS", 2)
+    assert_same_rows(profiles(), direct)
+
+
 def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
     words = [f"w{n}" for n in range(20)]
     whole, most, fewer = " ".join(words), " ".join(words[:17]), " ".join(words[4:])
