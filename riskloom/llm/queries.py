@@ -21,7 +21,7 @@ from riskloom.llm.top_k import quantize, top_k_inner_products
 from riskloom.llm.toxicity import fit_toxicity
 from riskloom.llm.vector_blocks import VectorBlocks
 from riskloom.llm.warc import read_archives, write_archives
-from riskloom.runtime import output_folder
+from riskloom.runtime import output_folder, spread_scan
 from riskloom.sources.sinks import write_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -112,7 +112,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and flag those that do not fit a context of 1,024."""
-    counted = count_tokens(_texts(spark, data_dir), Vocabulary.load(TOKENIZER, tokenizer_dir), limit=1024)
+    docs = spread_scan(_texts(spark, data_dir), "doc_id")
+    counted = count_tokens(docs, Vocabulary.load(TOKENIZER, tokenizer_dir), limit=1024)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "n_whole")
 
 

@@ -105,8 +105,9 @@ def test_bytes_that_are_not_text_count_as_replacement_characters(counter, librar
     assert (found["n_bytes"], list(found["n_tokens"])) == ([12], [library("caf� au lait")])
 
 
-def test_the_job_counts_every_document_without_a_shuffle(spark, library):
+def test_the_job_counts_every_document_and_shuffles_only_a_table_of_too_few_files(spark, library, tmp_path):
+    spark.read.parquet(f"{SMALL}/documents.parquet").repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    assert "Exchange" not in plan_of(queries.token_counts(spark, str(tmp_path)))
     counted = queries.token_counts(spark, SMALL)
-    assert "Exchange" not in plan_of(counted)
     expected = {doc["doc_id"]: library(doc["text"]) for doc in read_input(SMALL, "documents").to_pylist()}
     assert {doc_id: row["n_tokens"] for doc_id, row in by_id(counted).items()} == expected
