@@ -21,7 +21,7 @@ def live_indicators_stream(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream the feed through Spark's state store into ``live_indicators/``, reading history only for late bars."""
     folder = f"{output_folder(spark, output_dir)}/live_indicators"
     indicators = LiveIndicators(spark, folder)
-    updates = advance_tails(runner.read_stream(spark, data_dir, "price_bars", folder))
+    updates = advance_tails(runner.read_stream(spark, data_dir, "price_bars", folder, arrival="received_at"))
     runner.start(updates, indicators.consume, folder).awaitTermination()
     return indicators.read()
 

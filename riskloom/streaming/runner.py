@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.sql import array_of
 from riskloom.sources import storage
 from riskloom.sources.tables import SCHEMAS, read_table, table_path
 
@@ -32,28 +33,37 @@ def catch_up(spark: SparkSession, data_dir: str, table: str, consume: Consumer,
     start(read_stream(spark, data_dir, table, folder), consume, folder).awaitTermination()
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, table: str, folder: str, arrival: str | None = None) -> DataFrame:
     """An input table as a stream, for a query whose progress is saved in ``folder``.
 
     A table that keeps growing is a folder to which files are added. Spark's file stream advances
     by whole files, so the rows of a table that is a single file are passed on in pieces: all of them
-    at first, and the added ones whenever the file has changed.
+    at first, and the added ones whenever the file has changed. The pieces follow the timestamp ``arrival``, if given.
     """
     source = table_path(spark, data_dir, table)
     if storage.is_file(spark, source):
-        source = _pass_on_new_rows(read_table(spark, data_dir, table), source, f"{folder}/arrivals")
+        source = _pass_on_new_rows(read_table(spark, data_dir, table), source, f"{folder}/arrivals", arrival)
     n_files = storage.count_entries(spark, source, "[!_.]*")
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(n_files / BATCHES)))
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _pass_on_new_rows(rows: DataFrame, file: str, arrivals: str) -> str:
+def _pass_on_new_rows(rows: DataFrame, file: str, arrivals: str, arrival: str | None) -> str:
     """Add to ``arrivals`` the rows of the file that it lacks. That also mends an attempt that stopped halfway."""
     spark = rows.sparkSession
     note, version = f"{arrivals}/_source", f"{file}: {storage.version_of(spark, file)}"
     if storage.read_note(spark, note) != version:
         if storage.exists(spark, arrivals):
             rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(arrivals))
-        rows.repartition(PIECES_OF_A_SINGLE_FILE).write.mode("append").parquet(arrivals)
+        turns = _in_turns(rows, arrival) if arrival else [rows]
+        for turn in turns:
+            turn.repartition(PIECES_OF_A_SINGLE_FILE // len(turns)).write.mode("append").parquet(arrivals)
         storage.write_note(spark, note, version)
     return arrivals
+
+
+def _in_turns(rows: DataFrame, arrival: str) -> list[DataFrame]:
+    """About equal shares of the rows, earliest first. The stream takes files in the order in which they are written."""
+    time, shares = f"unix_micros({arrival})", [turn / BATCHES for turn in range(1, BATCHES + 1)]
+    (ends,) = rows.selectExpr(f"percentile_approx({time}, {array_of(shares)})").first()
+    return [rows.where(f"size(filter({array_of(ends or [0])}, own -> own < {time})) = {n}") for n in range(BATCHES)]

@@ -24,7 +24,7 @@ from riskloom.frames import local_table
 from riskloom.operators import encoding
 from riskloom.operators.encoding import CategoryCodes
 from riskloom.runtime import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 FEATURES = ("smooth", "rating", "gappy", "noise", "constant")
 CLASSES = ("a", "b", "c")
@@ -217,6 +217,11 @@ def test_four_times_the_rows_take_only_a_few_more_passes_at_unlimited_depth(spar
     assert 0 < few < more <= few + 3 and more < 4 * few and depth > 3 * more
 
 
+def test_the_rows_are_shuffled_once_for_all_subtrees(prepared):
+    [(_, tops)] = prepared.tops([Bundle(range(9), SETTINGS)], prepared.sample())
+    assert plan_of(subtrees.node_table(prepared.blocks, prepared.n_rows, tops)).count(") Exchange") == 1
+
+
 def test_stratified_samples_are_exact_and_nested(prepared):
     packed = blocks.unpack(prepared.blocks.toArrow().to_batches(), prepared.layout)
     everything, shares = blocks.Block.joined(block for _, block in packed), [Fraction(1, 27), Fraction(1, 3), 1]

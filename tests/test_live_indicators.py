@@ -1,6 +1,7 @@
 """Indicators from the state store, against a rebuild from all bars."""
 
 import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming import results_sql
-from riskloom.streaming.indicators import live_indicators_stream
+from riskloom.streaming.indicators import LiveIndicators, live_indicators_stream
 from riskloom.streaming.tails import TAIL_BARS, Bars, Tail
-from tests.samples import bar, history, walk
-from tests.support import as_arrow, assert_same_rows, run_sql
+from tests.samples import NOON, bar, history, walk
+from tests.support import as_arrow, assert_same_rows, run_sql, write_tables
 
 
 @pytest.fixture
@@ -68,3 +69,11 @@ def test_revoked_histories_and_a_stop_within_a_batch(deliver, monkeypatch):
         patched.setattr(UpsertTable, "upsert", fail_on_the_latest)
         deliver(revoke("HEAD", range(11)) + revoke("TAILS", range(55, 90)) + revoke("ALL", range(90)))
     deliver([bar("HEAD", 11, 1e9, bar_id=1), bar("TAILS", 95, 3.0), bar("ALL", 95, 3.0)])
+
+
+@pytest.mark.parametrize("n_days", [200, 0])
+def test_a_single_file_is_replayed_in_the_order_of_arrival_without_any_rebuild(spark, tmp_path, monkeypatch, n_days):
+    rows = [bar("A", day, price, received_at=NOON + timedelta(day)) for day, price in enumerate(walk(200, 1)[:n_days])]
+    data_dir = write_tables(tmp_path, price_bars=rows[::-1])
+    monkeypatch.delattr(LiveIndicators, "_rebuilt")
+    assert_same_rows(live_indicators_stream(spark, data_dir), run_sql(data_dir, results_sql.LATEST_FEATURES))
