@@ -109,6 +109,7 @@ class WindowSearch:
         """(anchor_id, variant, window_no, vec_id, score, rank) for the first ``k`` rows of every window."""
         visits = self.visits(windows, same_label)
         chosen = self._blocks.read(visits.selectExpr(*_TILE, "explode(block_nos) AS block_no"))
+        # Both sides stem from the visits, and renaming tells their columns apart.
         tiles = visits.toDF(*visits.columns).groupBy(*_TILE).cogroup(chosen.toDF(*chosen.columns).groupBy(*_TILE))
         columns = ", ".join(f"{name} BIGINT" for name in _FOUND)
         found = tiles.applyInArrow(lambda visit, blocks: _read_blocks(visit, blocks, k, same_label), columns)
