@@ -52,16 +52,25 @@ def stock_slots(bars: DataFrame) -> DataFrame:
 def price_matrix(bars: DataFrame, slots: DataFrame) -> DataFrame:
     """A row per date whose ``adj_closes`` has every stock's price in its slot, or null.
 
-    The row is as wide as the list of stocks by definition; prefer the long tables for very many.
+    The row is as wide as the list of stocks by definition; prefer ``price_tiles`` for very many.
     """
-    days = aggregate(
-        bars.join(slots, "stock"), ["trade_date"], "sort_array(collect_list(struct(slot, adj_close))) AS cells"
-    )
+    return _laid_out(bars.join(slots, "stock"), ["trade_date"], str(slots.count()))
+
+
+def price_tiles(bars: DataFrame, slots: DataFrame, band_stocks: int) -> DataFrame:
+    """The rows of ``price_matrix``, cut into a numbered ``band`` for every so many slots. Blank tiles are left out."""
+    seats = slots.selectExpr("stock", f"int(slot DIV {band_stocks}) AS band", f"slot % {band_stocks} AS slot")
+    width = f"least({band_stocks}, {slots.count()} - band * {band_stocks})"
+    return _laid_out(bars.join(seats, "stock"), ["band", "trade_date"], width)
+
+
+def _laid_out(prices: DataFrame, keys: list[str], width: str) -> DataFrame:
+    rows = aggregate(prices, keys, "sort_array(collect_list(struct(slot, adj_close))) AS cells")
     gap_before = "cell.slot - coalesce(get(cells, i - 1).slot, -1) - 1"
     filled = f"flatten(transform(cells, (cell, i) -> array_append({_blanks(gap_before)}, cell.adj_close)))"
-    gap_at_end = f"{slots.count()} - element_at(cells, -1).slot - 1"
-    return days.selectExpr(
-        "trade_date", "bigint(size(cells)) AS n_priced", f"concat({filled}, {_blanks(gap_at_end)}) AS adj_closes"
+    gap_at_end = f"{width} - element_at(cells, -1).slot - 1"
+    return rows.selectExpr(
+        *keys, "bigint(size(cells)) AS n_priced", f"concat({filled}, {_blanks(gap_at_end)}) AS adj_closes"
     )
 
 

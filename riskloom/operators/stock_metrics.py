@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, local_table, with_columns
 from riskloom.functions.sql import literal
+from riskloom.operators.groups import with_group_totals
 from riskloom.operators.quality import check_report
 from riskloom.operators.ranking import number_rows
 from riskloom.vocabulary import STOCK_LEVELS, TRADING_DAYS_PER_YEAR
@@ -87,6 +88,16 @@ def stocks_per_level(stocks: DataFrame) -> DataFrame:
     )
 
 
+def level_roster(stocks: DataFrame) -> DataFrame:
+    """``stocks_per_level`` with a row per stock: its alphabetical ``position`` from 1, and its level's totals.
+
+    No task holds a whole level. A level without stocks has no rows.
+    """
+    named = stocks.selectExpr(f"coalesce(risk_level, '{UNLABELED}') AS risk_level", "stock", "n_rows")
+    numbered = number_rows(named, "risk_level", ["stock"], "position")
+    return with_group_totals(numbered, "risk_level", "stock", level_stocks=("sum", "1"), level_rows=("sum", "n_rows"))
+
+
 def label_checks(labels: DataFrame, feed: DataFrame) -> DataFrame:
     """Five checks that the labels are complete, consistent and cover the price feed. Each table is read once."""
     reviews = aggregate(

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import alignment, bars, correlation, distributions, profiling, stock_metrics, timeseries
+from riskloom.operators.factors import N_FACTORS, factor_loadings
 from riskloom.operators.peers import BLOCK_STOCKS, correlated_peers
 from riskloom.plans import inputs
 from riskloom.runtime import materialize, output_folder
+from riskloom.sources.price_matrix import BAND_STOCKS, PriceMatrix
 from riskloom.sources.sinks import write_sections, write_table
 from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
 
@@ -28,6 +30,17 @@ def aligned_price_matrix(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(alignment.price_matrix(prices, slots), f"{folder}/price_matrix")
 
 
+def price_matrix_tiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, band_stocks: int = BAND_STOCKS
+) -> DataFrame:
+    """Lay the adjusted closes of any number of stocks out wide, with a row per date and band of stocks.
+
+    The matrix goes to ``tiled_price_matrix/``, from where ``PriceMatrix.load`` serves chosen stocks as columns.
+    """
+    path = f"{output_folder(spark, output_dir)}/tiled_price_matrix"
+    return PriceMatrix.build(inputs.clean_bars(spark, data_dir), path, band_stocks).tiles
+
+
 def aligned_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make returns comparable across stocks by giving each a row for every trading date since it listed.
 
@@ -55,6 +68,15 @@ def price_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.price_correlations(inputs.clean_bars(spark, data_dir))
 
 
+def price_correlation_factors(spark: SparkSession, data_dir: str, *, n_factors: int = N_FACTORS) -> DataFrame:
+    """Condense the correlation matrix into a few loadings per stock, whose products give any pair's correlation.
+
+    The error is at most the root of the product of the two stocks' ``unexplained`` shares. A missing price
+    counts as its stock's mean.
+    """
+    return factor_loadings(inputs.clean_bars(spark, data_dir), n_factors)
+
+
 def approx_correlated_peers(
     spark: SparkSession, data_dir: str, *, peers: int = 5, min_dates: int = 30, block_stocks: int = BLOCK_STOCKS
 ) -> DataFrame:
@@ -125,10 +147,12 @@ def _outliers(returns: DataFrame) -> DataFrame:
 JOBS = (
     stock_price_summary,
     aligned_price_matrix,
+    price_matrix_tiles,
     aligned_daily_returns,
     aligned_rolling_volatility,
     cumulative_returns,
     price_correlation_matrix,
+    price_correlation_factors,
     approx_correlated_peers,
     return_histogram,
     return_box_stats,

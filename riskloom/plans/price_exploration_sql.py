@@ -13,6 +13,13 @@ grid AS (SELECT trade_date, unnest((SELECT list(DISTINCT stock) FROM bars)) AS s
 SELECT trade_date, count(adj_close) AS n_priced, list(adj_close ORDER BY stock) AS adj_closes
 FROM grid LEFT JOIN bars USING (stock, trade_date) GROUP BY trade_date"""
 
+PRICE_MATRIX_TILES = f"""
+WITH bars AS ({CLEAN_BARS}),
+bands AS (SELECT stock, ((row_number() OVER (ORDER BY stock) - 1) // 256)::INT AS band FROM bars GROUP BY stock),
+grid AS (SELECT band, stock, unnest((SELECT list(DISTINCT trade_date) FROM bars)) AS trade_date FROM bands)
+SELECT band, trade_date, count(adj_close) AS n_priced, list(adj_close ORDER BY stock) AS adj_closes
+FROM grid LEFT JOIN bars USING (stock, trade_date) GROUP BY band, trade_date HAVING n_priced > 0"""
+
 ALIGNED_DAILY_RETURNS = f"""
 WITH bars AS ({RETURNS}),
 grid AS (

@@ -100,9 +100,12 @@ def stock_label_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stocks_per_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the training data divides among the reviewed levels, and which stocks are still unlabelled."""
-    stocks = aggregate(inputs.training_returns(spark, data_dir), ["stock"], "count(*) AS n_rows")
-    labels = read_table(spark, data_dir, "stock_labels")
-    return stock_metrics.stocks_per_level(stock_metrics.with_levels(stocks, labels))
+    return stock_metrics.stocks_per_level(_rows_per_stock(spark, data_dir))
+
+
+def risk_level_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every level's stocks, a numbered row each with the level's totals, for levels too long for one row."""
+    return stock_metrics.level_roster(_rows_per_stock(spark, data_dir))
 
 
 @inputs.no_rows_if_failing(
@@ -168,6 +171,11 @@ def publish_buy_list(picks: DataFrame, path: str) -> DataFrame:
     return local_table(spark, rows, picks.schema.toDDL())
 
 
+def _rows_per_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    stocks = aggregate(inputs.training_returns(spark, data_dir), ["stock"], "count(*) AS n_rows")
+    return stock_metrics.with_levels(stocks, read_table(spark, data_dir, "stock_labels"))
+
+
 JOBS = (
     stock_risk_metrics,
     stock_risk_clusters,
@@ -178,5 +186,6 @@ JOBS = (
     labeled_price_panel,
     stock_label_checks,
     stocks_per_risk_level,
+    risk_level_roster,
     stocks_due_for_review,
 )

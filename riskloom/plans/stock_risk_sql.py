@@ -66,6 +66,13 @@ FROM unnest(['Low Risk', 'Medium Risk', 'High Risk', 'Unlabeled']) AS levels(nam
      LEFT JOIN ({LABELED_PRICE_PANEL}) ON name = coalesce(risk_level, 'Unlabeled')
 GROUP BY name"""
 
+RISK_LEVEL_ROSTER = f"""
+SELECT risk_level, stock, n_rows, row_number() OVER (PARTITION BY risk_level ORDER BY stock) AS position,
+       count(*) OVER (PARTITION BY risk_level) AS level_stocks,
+       (sum(n_rows) OVER (PARTITION BY risk_level))::BIGINT AS level_rows
+FROM (SELECT coalesce(risk_level, 'Unlabeled') AS risk_level, stock, count(*) AS n_rows
+      FROM ({LABELED_PRICE_PANEL}) GROUP BY ALL)"""
+
 RECOMMENDATION_BACKTEST = f"""
 WITH bars AS ({RETURNS}),
 periods AS (

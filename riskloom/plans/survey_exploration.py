@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import melt
 from riskloom.functions.sql import literal
-from riskloom.operators import correlation, distributions, profiling, survey
+from riskloom.operators import association, correlation, distributions, profiling, survey
 from riskloom.runtime import materialize, output_folder, spread
 from riskloom.sources.sinks import write_sections
 from riskloom.sources.tables import read_table
@@ -37,6 +37,22 @@ def survey_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _crosstabs(_responses(spark, data_dir), profiling.crosstabs)
 
 
+def survey_crosstab_cells(spark: SparkSession, data_dir: str, *, against: str = "objective") -> DataFrame:
+    """Tabulate every other categorical answer against the objective, and say how surprising each combination is.
+
+    Only combinations that occur get a row, so free text cannot blow the result up.
+    """
+    if against not in CATEGORICAL_ANSWERS:
+        raise ValueError(f"{against!r} is not one of the categorical answers")
+    others = [name for name in CATEGORICAL_ANSWERS if name != against]
+    return association.sparse_crosstabs(_responses(spark, data_dir), others, against)
+
+
+def survey_associations(spark: SparkSession, data_dir: str, *, against: str = "objective") -> DataFrame:
+    """Measure how closely each categorical answer goes with the objective: chi-square, Cramér's V and information."""
+    return association.associations(survey_crosstab_cells(spark, data_dir, against=against))
+
+
 def survey_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give mean, deviation, extremes and exact quartiles of the numeric answers that can be read as numbers."""
     return profiling.describe(_numbers(spark, data_dir), NUMERIC_ANSWERS).drop("n_missing")
@@ -120,6 +136,8 @@ JOBS = (
     survey_duplicate_report,
     survey_value_counts,
     survey_crosstabs,
+    survey_crosstab_cells,
+    survey_associations,
     survey_numeric_summary,
     survey_numeric_correlation,
     survey_histograms,

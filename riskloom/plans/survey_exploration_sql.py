@@ -40,6 +40,30 @@ FROM (SELECT DISTINCT column_name, answer FROM counts)
      JOIN (SELECT DISTINCT column_name, objective FROM counts) USING (column_name)
      LEFT JOIN counts USING (column_name, answer, objective)"""
 
+SURVEY_CROSSTAB_CELLS = f"""
+SELECT *, n_value * n_outcome / n_table AS expected,
+       (n - expected) / nullif(sqrt(expected * (1 - n_value / n_table) * (1 - n_outcome / n_table)), 0) AS residual
+FROM (SELECT column_name, value, objective AS outcome, count(*) AS n,
+             (sum(count(*)) OVER (PARTITION BY column_name, value))::BIGINT AS n_value,
+             (sum(count(*)) OVER (PARTITION BY column_name, objective))::BIGINT AS n_outcome,
+             (sum(count(*)) OVER (PARTITION BY column_name))::BIGINT AS n_table
+      FROM survey_responses
+           UNPIVOT (value FOR column_name IN ({", ".join(own for own in CATEGORICAL_ANSWERS if own != "objective")}))
+      WHERE objective IS NOT NULL GROUP BY column_name, value, objective)"""
+
+SURVEY_ASSOCIATIONS = f"""
+WITH cells AS ({SURVEY_CROSSTAB_CELLS}),
+grid AS (
+    SELECT *, n_value * n_outcome / n_table AS e
+    FROM (SELECT DISTINCT column_name, value, n_value, n_table FROM cells)
+         JOIN (SELECT DISTINCT column_name, outcome, n_outcome FROM cells) USING (column_name)
+         LEFT JOIN (SELECT column_name, value, outcome, n FROM cells) USING (column_name, value, outcome))
+SELECT column_name, sum(n)::BIGINT AS n_rows, count(DISTINCT value) AS n_values, count(DISTINCT outcome) AS n_outcomes,
+       count(n) AS n_filled_cells, sum((coalesce(n, 0) - e) ** 2 / e) AS chi_square,
+       sum(n * log2(n / e)) / n_rows AS mutual_information, (n_values - 1) * (n_outcomes - 1) AS degrees_of_freedom,
+       sqrt(chi_square / n_rows / nullif(least(n_values, n_outcomes) - 1, 0)) AS cramers_v
+FROM grid GROUP BY column_name"""
+
 SURVEY_NUMERIC_SUMMARY = f"""
 SELECT column_name, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max_value
