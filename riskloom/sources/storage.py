@@ -14,8 +14,8 @@ class TaskFolder:
     """A folder on shared storage, as a task sees it through Arrow. Unfinished files lie in the folder ``attempts``."""
 
     def __init__(self, spark: SparkSession, path: str, attempts: str | None = None):
-        uris = (re.sub("^s3[an]:", "s3:", full_uri(spark, folder)) for folder in (path, attempts or path))
-        (self._file_system, self._root), (_, self._attempts) = map(FileSystem.from_uri, uris)
+        uris = (full_uri(spark, folder) for folder in (path, attempts or path))
+        (self._file_system, self._root), (_, self._attempts) = map(_locate_in_arrow, uris)
 
     def write(self, name: str, content: pa.Buffer | bytes) -> None:
         """A file gets its name only once it is whole, so a lost or repeated task does no harm."""
@@ -52,6 +52,21 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str = "riskloom-s
         folder.remove()
 
 
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open a file through Arrow, to read any part of it. Spark's own reader of bytes offers only whole files."""
+    file_system, location = _locate_in_arrow(uri)
+    return file_system.open_input_file(location)
+
+
+def is_open_to_tasks(uri: str) -> bool:
+    """Whether Arrow has access to a file, which it may lack where Spark has it."""
+    try:
+        open_in_task(uri).close()
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and those above it, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -161,5 +176,9 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_in_arrow(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
