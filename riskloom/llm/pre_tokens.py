@@ -4,6 +4,8 @@ A pre-token is a run of letters, of digits or of other signs with at most one bl
 English contraction, or white space. No token reaches across two pre-tokens.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -12,21 +14,28 @@ from riskloom.llm.arrays import changes
 # The endings that form a pre-token with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-_UNKNOWN, _LETTER, _DIGIT, _SIGN, _SPACE = range(5)
-_EXAMPLES = {_LETTER: "a", _DIGIT: "0", _SIGN: "!"}
+_UNKNOWN, LETTER, DIGIT, SIGN, SPACE = range(5)
+_EXAMPLES = {LETTER: "a", DIGIT: "0", SIGN: "!"}
 _CODE_POINTS = 0x110000
 _ASCII = 128
+_LIBRARY_SPLIT = ByteLevel(add_prefix_space=False)
+
+
+def byte_level_kind(character: str) -> int:
+    """The kind of a character, as the ``tokenizers`` library sees it."""
+    alike = (kind for kind, own in _EXAMPLES.items() if len(_LIBRARY_SPLIT.pre_tokenize_str(own + character)) < 2)
+    return next(alike, SPACE)
 
 
 class Splitter:
     """Finds the pre-tokens of UTF-8 texts.
 
-    What counts as a letter depends on the version of Unicode. So the tokenizer library itself is asked
+    What counts as a letter depends on the version of Unicode. So ``kind_of`` asks the tokenizer's own library
     about each character, the first time that it is met.
     """
 
-    def __init__(self):
-        self._library, self._kinds = ByteLevel(add_prefix_space=False), np.full(_CODE_POINTS, _UNKNOWN, np.uint8)
+    def __init__(self, kind_of: Callable[[str], int] = byte_level_kind):
+        self._kind_of, self._kinds = kind_of, np.full(_CODE_POINTS, _UNKNOWN, np.uint8)
         self._ascii_kinds = self._kinds_of(np.arange(_ASCII)).tobytes().ljust(256, b"\0")
 
     def borders(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
@@ -38,7 +47,7 @@ class Splitter:
         opens = changes(kinds) | between_texts
 
         # White space gives up its last character if more text follows. A blank then joins that text.
-        after_space = np.flatnonzero((kinds[:-1] == _SPACE) & opens[1:] & ~between_texts[1:]) + 1
+        after_space = np.flatnonzero((kinds[:-1] == SPACE) & opens[1:] & ~between_texts[1:]) + 1
         last_space = after_space - 1
         opens[after_space[values[last_space] == ord(" ")]] = False
         while (within := _is_continuation(values[last_space])).any():
@@ -63,8 +72,7 @@ class Splitter:
 
     def _kinds_of(self, code_points: np.ndarray) -> np.ndarray:
         for new in np.unique(code_points[self._kinds[code_points] == _UNKNOWN]).tolist():
-            alike = (kind for kind, own in _EXAMPLES.items() if len(self._library.pre_tokenize_str(own + chr(new))) < 2)
-            self._kinds[new] = next(alike, _SPACE)
+            self._kinds[new] = self._kind_of(chr(new))
         return self._kinds[code_points]
 
 

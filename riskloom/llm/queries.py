@@ -110,10 +110,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER
+) -> DataFrame:
     """Count every document's tokens, and flag those that do not fit a context of 1,024."""
     docs = spread_scan(_texts(spark, data_dir), "doc_id")
-    counted = count_tokens(docs, Vocabulary.load(TOKENIZER, tokenizer_dir), limit=1024)
+    counted = count_tokens(docs, Vocabulary.load(tokenizer, tokenizer_dir), limit=1024)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "n_whole")
 
 

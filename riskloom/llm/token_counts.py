@@ -1,15 +1,12 @@
-"""Exact token counts for a byte-level BPE tokenizer, with the whole-token shortcut.
+"""Exact token counts for a BPE tokenizer (``riskloom.llm.token_schemes``), with the whole-token shortcut.
 
 Being in the vocabulary does not make a string one token, since the merges may take another course.
 So every vocabulary string is merged once beforehand, and those that end as one token are kept. A
 pre-token among them counts 1 without any merging. Only the others are merged, each distinct one once.
 """
 
-import json
 import os
 import re
-from codecs import charmap_decode
-from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -19,12 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from riskloom.errors import MissingInputError, TooLargeError
 from riskloom.llm.arrays import offsets_of
-from riskloom.llm.pre_tokens import Splitter
-from riskloom.llm.texts import TextReader, annotate, as_bytes, binary_array
+from riskloom.llm.texts import TextReader, annotate, as_bytes
+from riskloom.llm.token_schemes import scheme_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 * 2**20
@@ -33,22 +29,17 @@ MAX_FILE_BYTES = 64 * 2**20
 REMEMBERED = 2**18
 REMEMBERED_BYTES = 64
 
-# Vocabularies spell a visible Latin-1 byte as itself, and the other bytes in order as the characters from U+0100 on.
-_INVISIBLE = [value for value in range(256) if chr(value) == " " or not chr(value).isprintable()]
-_SPELLING = "".join(chr(256 + _INVISIBLE.index(value) if value in _INVISIBLE else value) for value in range(256))
-_BYTE_OF = {character: value for value, character in enumerate(_SPELLING)}
-
 
 class Vocabulary(NamedTuple):
-    """A tokenizer's ``definition``, the strings proven to be ``whole`` tokens, and its ``special`` strings."""
+    """A tokenizer file's ``suffix`` and its content, the ``definition``, and the strings proven ``whole`` tokens."""
 
-    definition: str
+    suffix: str
+    definition: bytes
     whole: list[bytes]
-    special: list[bytes]
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
-        """Read a file of the ``tokenizers`` library and prove its whole tokens. Executors do not need the file.
+        """Read a ``.json``, ``.tiktoken`` or ``.model`` file and prove its whole tokens. Executors do not need it.
 
         ``folder`` defaults to the environment variable ``TOKENIZER_DIR``. Other kinds of tokenizer are refused.
         """
@@ -57,19 +48,15 @@ class Vocabulary(NamedTuple):
             raise MissingInputError(f"there is no tokenizer at {path}: name its folder, or set {FOLDER_VARIABLE}")
         if path.stat().st_size > MAX_FILE_BYTES:
             raise TooLargeError(f"{path} has more than {MAX_FILE_BYTES} bytes")
-        definition = Tokenizer.from_file(str(path)).to_str()
-        about, merge = json.loads(definition), _merger(definition)
-        if not _is_plain_byte_level(about):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        strings = (bytes(map(_BYTE_OF.get, own)) for own in about["model"]["vocab"] if set(own) <= _BYTE_OF.keys())
-        special = sorted((token["content"].encode() for token in about["added_tokens"]), key=len, reverse=True)
-        return cls(definition, [string for string in strings if merge(string) == 1], special)
+        definition = path.read_bytes()
+        scheme = scheme_of(path.suffix, definition)
+        return cls(path.suffix, definition, [string for string in scheme.strings() if scheme.merge(string) == 1])
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 1024) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens``, ``n_whole``, the tokens that the shortcut counted, and ``over_limit``.
 
-    No begin or end tokens are counted, and a special string within a text is one token. Texts of any
+    No begin or end tokens are counted. A special string of a ``.json`` file is one token. Texts of any
     length count whole, and nothing is shuffled. A null or empty text has 0 bytes and 0 tokens, and one of
     exactly ``limit`` tokens is not over it. Bytes that are not UTF-8 are read as U+FFFD. Every row stays,
     repeated or not; no rows give no rows; columns of the same names are replaced.
@@ -82,43 +69,23 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 1024) ->
 
 def token_counter(vocabulary: Vocabulary) -> TextReader:
     """A function that gives ``n_bytes``, ``n_tokens`` and ``n_whole`` for a column of texts."""
-    splitter, whole = Splitter(), pa.array(vocabulary.whole, pa.large_binary())
-    merge = _merger(vocabulary.definition)
-    recall = lru_cache(REMEMBERED)(merge)
-    special = re.compile(b"|".join(map(re.escape, vocabulary.special)) or b"(?!)")
+    scheme, whole = scheme_of(vocabulary.suffix, vocabulary.definition), pa.array(vocabulary.whole, pa.large_binary())
+    merge, recall = scheme.merge, lru_cache(REMEMBERED)(scheme.merge)
+    special = re.compile(b"|".join(map(re.escape, sorted(scheme.special, key=len, reverse=True))) or b"(?!)")
 
     def read(column: pa.Array) -> dict:
         texts = as_bytes(column)
         parts = [special.split(text if text.isascii() else text.decode(errors="replace").encode()) for text in texts]
-        stretches = [stretch for own in parts for stretch in own]
-        data, offsets = b"".join(stretches), offsets_of(list(map(len, stretches)))
-        borders = splitter.borders(data, offsets)
+        pieces, offsets = scheme.split([stretch for own in parts for stretch in own])
 
-        pre_tokens = binary_array(data, borders).dictionary_encode()
+        pre_tokens = pieces.dictionary_encode()
         is_whole = pc.is_in(pre_tokens.dictionary, whole).to_numpy(zero_copy_only=False)
         others, counts = pre_tokens.dictionary.filter(~is_whole).to_pylist(), np.ones(len(is_whole), np.int64)
         counts[~is_whole] = [(recall if len(other) <= REMEMBERED_BYTES else merge)(other) for other in others]
 
         n_parts = np.array(list(map(len, parts)), np.int64)
-        numbers, firsts = pre_tokens.indices.to_numpy(), np.searchsorted(borders, offsets[offsets_of(n_parts)])
+        numbers, firsts = pre_tokens.indices.to_numpy(), offsets[offsets_of(n_parts)]
         n_plain, n_whole = (np.diff(offsets_of(amounts[numbers])[firsts]) for amounts in (counts, is_whole))
         return {"n_bytes": list(map(len, texts)), "n_tokens": n_plain + n_parts - 1, "n_whole": n_whole}
 
     return read
-
-
-def _merger(definition: str) -> Callable[[bytes], int]:
-    """A function that applies the merges to one pre-token and counts the tokens that are left."""
-    model = Tokenizer.from_str(definition).model
-    return lambda pre_token: len(model.tokenize(charmap_decode(pre_token, "strict", _SPELLING)[0]))
-
-
-def _is_plain_byte_level(about: dict) -> bool:
-    """Whether nothing but the usual split, the special strings as written and the merges decides the tokens."""
-    split, model, added = about["pre_tokenizer"] or {}, about["model"], about["added_tokens"]
-    return (
-        (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and (model["type"], model.get("dropout"), about["normalizer"]) == ("BPE", None, None)
-        and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-        and len({token["normalized"] for token in added}) < 2
-    )

@@ -1,5 +1,6 @@
 """Token counts, against the tokenizer library."""
 
+import base64
 import json
 import os
 import random
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -22,7 +25,10 @@ from tests.llm.support import ODD_TEXTS, by_id, prose, table
 from tests.support import plan_of, read_input
 
 FILE = Path(os.environ[FOLDER_VARIABLE], queries.TOKENIZER)
+PIECES = FILE.with_name("piece_bpe_32k.model")
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+OTHER_FILES = ["word_bpe_49k.json", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", PIECES.name]
 TRICKY = [*" '\n\t\x1c\x85\xa0 ​́\0stremvldSé7²!-日😀", "  ", "'re", "'ll", "<|endoftext|>", "<|", "the"]
 
 
@@ -38,7 +44,18 @@ def counter(vocabulary):
 
 @pytest.fixture(scope="module")
 def library():
-    tokenizer = Tokenizer.from_file(str(FILE))
+    return library_count(FILE)
+
+
+def library_count(path):
+    if path.suffix == ".model":
+        model = SentencePieceProcessor(model_file=str(path))
+        return lambda text: len(model.encode(text or ""))
+    if path.suffix == ".tiktoken":
+        ranks = {base64.b64decode(own): int(rank) for own, rank in map(bytes.split, path.read_bytes().splitlines())}
+        encoding = Encoding(path.stem, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: len(encoding.encode_ordinary(text or ""))
+    tokenizer = Tokenizer.from_file(str(path))
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
@@ -79,9 +96,31 @@ def test_a_vocabulary_string_that_the_merges_do_not_reach_takes_no_shortcut(tmp_
     assert (list(found["n_tokens"]), list(found["n_whole"])) == ([2, 1], [0, 1])
 
 
-def test_other_kinds_of_tokenizer_and_missing_files_are_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary.load("word_bpe_49k.json")
+@pytest.mark.parametrize("name", OTHER_FILES)
+def test_every_kind_of_file_counts_as_in_its_own_library(name):
+    read, expected = token_counter(Vocabulary.load(name)), library_count(FILE.with_name(name))
+    characters = [f"a{chr(code)}1 {chr(code)}" for code in range(0, 0x32000, 37) if not 0xD800 <= code < 0xE000]
+    texts = [*ODD_TEXTS, *tricky_texts(3000), *characters, "▁a ▁▁ <s> <unk>", prose(1, 20_000), "x" * 9000]
+    assert list(read(pa.array(texts))["n_tokens"]) == list(map(expected, texts))
+    assert list(read(pa.array(["the price of gold"]))["n_whole"]) == [4]
+    assert list(read(pa.array([None], pa.string()))["n_tokens"]) == [0]
+
+
+def test_the_job_takes_another_tokenizer(spark):
+    counted, expected = queries.token_counts(spark, SMALL, tokenizer=PIECES.name), library_count(PIECES)
+    texts = {doc["doc_id"]: doc["text"] for doc in read_input(SMALL, "documents").to_pylist()}
+    assert dict(counted.select("doc_id", "n_tokens").collect()) == {own: expected(text) for own, text in texts.items()}
+
+
+def test_tokenizers_whose_counts_do_not_add_up_and_missing_files_are_refused(tmp_path):
+    about = json.loads(FILE.read_text())
+    about["model"]["dropout"] = 0.1
+    (tmp_path / "random.json").write_text(json.dumps(about))
+    with pytest.raises(ValueError, match="chance"):
+        Vocabulary.load("random.json", str(tmp_path))
+    (tmp_path / "phrases.model").write_bytes(PIECES.read_bytes().replace("▁into".encode(), "in▁to".encode()))
+    with pytest.raises(ValueError, match="across words"):
+        Vocabulary.load("phrases.model", str(tmp_path))
     with pytest.raises(MissingInputError):
         Vocabulary.load("absent.json")
 
