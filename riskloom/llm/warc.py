@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from riskloom.errors import OccupiedError
 from riskloom.frames import with_columns
 from riskloom.functions.sql import literal
+from riskloom.llm.file_pieces import FileBytes, cut_into_pieces
 from riskloom.operators.groups import look_up, with_group_totals
 from riskloom.operators.quality import require_columns
 from riskloom.runtime import materialize_as_table
@@ -34,13 +35,20 @@ GZIP_LEVEL = 3
 UNKNOWN_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# An archive of up to WHOLE_BYTES is held in memory. A larger one is streamed, by a task for each PIECE_BYTES.
+WHOLE_BYTES = 2 * ARCHIVE_BYTES
+PIECE_BYTES = 2**31
+
 CAPTURES = (
     "archive STRING, offset BIGINT, length BIGINT, record_id STRING, record_type STRING, url STRING, "
     "fetched_at TIMESTAMP, page_id BIGINT, payload_bytes BIGINT, payload_digest STRING, refers_to BIGINT"
 )
 
+Content = bytes | FileBytes
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_OPENING = b"\x1f\x8b\x08"
+_RECORD_OPENING = b"WARC/"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:\s*(\d+)")
 
 
@@ -87,27 +95,50 @@ def write_archives(
     return n_records
 
 
-def read_archives(spark: SparkSession, path: str, *, payloads: bool = True, strict: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, *, payloads: bool = True, strict: bool = True, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """A row of ``CAPTURES`` for each response and revisit record in the ``.warc`` and ``.warc.gz`` files at the path.
 
     With ``payloads``, a response also has its ``payload``. ``payload_bytes`` and ``payload_digest``, a bare
     base32 SHA-1, are those of the full payload even in a revisit. ``page_id`` and ``refers_to`` are null in
-    the archives of other writers. A file is read by one task, so it must be under 2 GB.
+    the archives of other writers.
+
+    A file of any size gives the same rows however it is cut; only a record or gzip member must fit a task. One of
+    over ``piece_bytes`` is read twice, first to find the cuts (``riskloom.llm.file_pieces``). On a file system
+    that only Spark can open, every file is read whole, and must be under 2 GB.
 
     A cut-off or corrupt record fails the job if the read is ``strict``. Otherwise reading goes on at the next
     whole record, and the bytes in between get a row with just their place and the type ``damaged``.
     """
+    if piece_bytes < 1:
+        raise ValueError("a piece needs at least one byte")
     columns = StructType.fromDDL(f"{CAPTURES}, payload BINARY" if payloads else CAPTURES)
     schema = to_arrow_schema(columns)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(archive: str, content: Content, start: int, stop: int) -> Iterator[pa.RecordBatch]:
+        for captures in _bundles(_captures(archive, content, start, stop, strict), BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(captures, schema)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for captures in _bundles(_captures(archive, content.as_py(), strict), BATCH_BYTES):
-                    yield pa.RecordBatch.from_pylist(captures, schema)
+            for archive, cell in zip(batch["path"].to_pylist(), batch["content"]):
+                content = cell.as_py()
+                yield from read(archive, content, 0, len(content))
+
+    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            with storage.open_in_task(piece["uri"]) as file:
+                yield from read(piece["path"], FileBytes(file), piece["start"], piece["stop"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("path", "content").mapInArrow(read, columns)
+    is_large = f"length > {min(piece_bytes, WHOLE_BYTES)}"
+    large = files.where(is_large).selectExpr("path", "_metadata.file_path AS uri", "length")
+    example = large.selectExpr("min(uri)").first()[0]
+    if example is None or not storage.is_open_to_tasks(example):
+        return files.select("path", "content").mapInArrow(read_files, columns)
+    streamed = cut_into_pieces(large, piece_bytes, _record_starts).mapInArrow(read_pieces, columns)
+    return files.where(f"NOT {is_large}").select("path", "content").mapInArrow(read_files, columns).union(streamed)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -205,31 +236,44 @@ def _sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _captures(archive: str, content: bytes, strict: bool) -> Iterator[tuple[dict, int]]:
-    """The archive's captures, each with the memory that it takes."""
-    read, opening = (_member_at, _GZIP_OPENING) if archive.endswith(".gz") else (_record_at, b"WARC/")
-    offset = sound_until = 0
+def _captures(archive: str, content: Content, start: int, stop: int, strict: bool) -> Iterator[tuple[dict, int]]:
+    """The captures in a piece of the archive, each with the memory that it takes."""
+    sound_until = start
+
+    def damage_before(until: int) -> list[tuple[dict, int]]:
+        row = {"archive": archive, "offset": sound_until, "length": until - sound_until, "record_type": "damaged"}
+        return [(row, len(archive))] if sound_until < until else []
 
-    def damage_before(stop: int) -> list[tuple[dict, int]]:
-        row = {"archive": archive, "offset": sound_until, "length": stop - sound_until, "record_type": "damaged"}
-        return [(row, len(archive))] if sound_until < stop else []
+    for offset, end, captures in _sound_records(archive, content, start, stop, strict):
+        yield from damage_before(offset)
+        for capture, size in captures:
+            yield {"archive": archive, "offset": offset, "length": end - offset, **capture}, size
+        sound_until = end
+    yield from damage_before(stop)
 
-    while 0 <= offset < len(content):
+
+def _record_starts(archive: str, content: Content, start: int) -> Iterator[int]:
+    return (offset for offset, _, _ in _sound_records(archive, content, start, len(content), strict=False))
+
+
+def _sound_records(
+    archive: str, content: Content, offset: int, stop: int, strict: bool
+) -> Iterator[tuple[int, int, list[tuple[dict, int]]]]:
+    """The offset, the end and the captures of each whole record, or gzip member, that starts before ``stop``."""
+    read, opening = (_member_at, _GZIP_OPENING) if archive.endswith(".gz") else (_record_at, _RECORD_OPENING)
+    while 0 <= offset < stop:
         try:
-            captures, stop = read(content, offset)
+            captures, end = read(content, offset)
         except (ValueError, KeyError, zlib.error) as error:
             if strict:
                 raise ValueError(f"{archive} is damaged: {error!r}") from error
             offset = content.find(opening, offset + 1)
             continue
-        yield from damage_before(offset)
-        for capture, size in captures:
-            yield {"archive": archive, "offset": offset, "length": stop - offset, **capture}, size
-        offset = sound_until = stop
-    yield from damage_before(len(content))
+        yield offset, end, captures
+        offset = end
 
 
-def _member_at(content: bytes, offset: int) -> tuple[list[tuple[dict, int]], int]:
+def _member_at(content: Content, offset: int) -> tuple[list[tuple[dict, int]], int]:
     """The captures in the gzip member that starts at the offset, and where it stops."""
     inflater, parts, read = zlib.decompressobj(wbits=31), [], offset
     while not inflater.eof:
@@ -244,16 +288,17 @@ def _member_at(content: bytes, offset: int) -> tuple[list[tuple[dict, int]], int
     return captures, read - len(inflater.unused_data)
 
 
-def _record_at(data: bytes, start: int) -> tuple[list[tuple[dict, int]], int]:
+def _record_at(data: Content, start: int) -> tuple[list[tuple[dict, int]], int]:
     """The capture in the record that starts there, if it is one, and where the record stops."""
-    header_stop = data.index(_BLANK_LINE, start)
+    if not _has_at(data, _RECORD_OPENING, start) or (header_stop := data.find(_BLANK_LINE, start)) < 0:
+        raise ValueError("a record lacks its version or its header")
     header = data[start:header_stop].decode(errors="replace")
     version, *lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     fields = {name.lower(): value.strip(" \t\r\n") for name, _, value in (line.partition(":") for line in lines)}
     block_start = header_stop + len(_BLANK_LINE)
     block_stop = block_start + int(fields["content-length"])
-    if not version.startswith("WARC/") or block_stop < block_start or not data.startswith(_BLANK_LINE, block_stop):
-        raise ValueError("a record lacks its version or its end")
+    if block_stop < block_start or not _has_at(data, _BLANK_LINE, block_stop):
+        raise ValueError("a record lacks its end")
     # The grammar of version 1.0 put the URI in angle brackets, which some writers follow.
     if version == "WARC/1.0" and (bracketed := re.fullmatch("<(.*)>", fields.get("warc-target-uri", ""))):
         fields["warc-target-uri"] = bracketed[1]
@@ -261,6 +306,10 @@ def _record_at(data: bytes, start: int) -> tuple[list[tuple[dict, int]], int]:
     return [(_capture(fields, data[block_start:block_stop]), stop - start)] if is_capture else [], stop
 
 
+def _has_at(data: Content, wanted: bytes, offset: int) -> bool:
+    return data[offset : offset + len(wanted)] == wanted
+
+
 def _capture(fields: dict[str, str], block: bytes) -> dict:
     head, _, payload = block.partition(_BLANK_LINE) if block.startswith(b"HTTP/") else (b"", b"", block)
     if fields["warc-type"] == "response":

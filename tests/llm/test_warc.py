@@ -3,17 +3,20 @@
 import base64
 import gzip
 import hashlib
+import random
 import uuid
 from collections import Counter
-from itertools import groupby
+from itertools import accumulate, groupby
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from riskloom.errors import OccupiedError
 from riskloom.llm.capture_index import capture_histories, url_key
+from riskloom.llm.file_pieces import FileBytes
 from riskloom.llm.warc import read_archives, read_pages, write_archives
 from tests.llm.support import ODD_TEXTS, prose, table
 
@@ -117,6 +120,40 @@ def test_a_lenient_read_reports_damage_and_goes_on_at_the_next_record(spark, tmp
     assert found == [("response", len(whole)), ("damaged", len(whole) - 15), ("response", len(whole)), ("damaged", 30)]
 
 
+def record_of(payload):
+    head = FOREIGN[FOREIGN.rindex(b"WARC/1.0") : FOREIGN.rindex(b"Content-Length")]
+    return head + b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(payload), payload)
+
+
+def test_pieces_hold_each_record_once_despite_damage_and_an_archive_within_a_payload(spark, tmp_path):
+    expected = []
+    for name, pack in (("a b%.warc", bytes), ("a.warc.gz", lambda record: gzip.compress(record, 0))):
+        inner = b"".join(pack(record_of(b"inner %d" % n)) for n in range(25))
+        payloads = [None, *(b"page %d" % n for n in range(9)), inner, b"", None, b"x" * 2500, b"last", None]
+        # A null stands for a stretch that is damaged on purpose.
+        parts = [b"?" * 1100 if payload is None else pack(record_of(payload)) for payload in payloads]
+        (tmp_path / name).write_bytes(b"".join(parts))
+        expected += zip([name] * len(parts), accumulate(map(len, parts), initial=0), map(len, parts), payloads)
+    (tmp_path / "small.warc").write_bytes(record_of(b"small"))
+    expected.append(("small.warc", 0, len(record_of(b"small")), b"small"))
+
+    captures = read_archives(spark, str(tmp_path), strict=False, piece_bytes=2000)
+    found = captures.selectExpr("substring_index(archive, '/', -1)", "offset", "length", "payload").collect()
+    assert sorted(found) == expected and captures.rdd.getNumPartitions() > 10
+    with pytest.raises(PythonException, match="is damaged"):
+        read_archives(spark, str(tmp_path), piece_bytes=8000).collect()
+
+
+def test_a_window_on_a_file_slices_and_finds_as_its_bytes_do():
+    draw = random.Random(0)
+    data = draw.randbytes(20_000)
+    content = FileBytes(pa.BufferReader(data), window_bytes=64)
+    for start in draw.choices(range(20_100), k=300):
+        stop, wanted = start + draw.randrange(300), data[draw.randrange(19_990) :][:5]
+        assert (content[start:stop], content.find(wanted, start)) == (data[start:stop], data.find(wanted, start))
+    assert [content.find(data[at : at + 5], 0) for at in range(4090, 4100)] == list(range(4090, 4100))
+
+
 def test_a_write_that_fails_leaves_no_archive(spark, tmp_path):
     pages = spark.range(50).selectExpr("id AS page_id", "'u' AS url", "IF(id < 49, 'x', raise_error('gone')) AS html")
     with pytest.raises(PySparkException):
