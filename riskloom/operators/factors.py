@@ -5,8 +5,8 @@ two such vectors is their correlation. The factors are the directions that hold
 are found by subspace iteration (Halko, Martinsson and Tropp, 2011), in passes that leave the stocks where
 they are. Only the factors travel, and their size depends on the calendar alone.
 
-A missing price counts as its stock's mean. So two stocks with the same dates have their ordinary
-correlation, and that of two which share only some dates is drawn towards 0.
+A missing price counts as its stock's mean. So two stocks with the same dates have their ordinary correlation.
+For two whose histories differ much, the figure can be far from their correlation over the shared dates alone.
 """
 
 from collections.abc import Iterator

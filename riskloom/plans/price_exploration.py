@@ -69,10 +69,10 @@ def price_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_correlation_factors(spark: SparkSession, data_dir: str, *, n_factors: int = N_FACTORS) -> DataFrame:
-    """Condense the correlation matrix into a few loadings per stock, whose products give any pair's correlation.
+    """Give each stock a few loadings, whose products estimate the correlation of stocks with the same dates.
 
     The error is at most the root of the product of the two stocks' ``unexplained`` shares. A missing price
-    counts as its stock's mean.
+    counts as its stock's mean, so for stocks with different dates this is not ``price_correlation_matrix``'s figure.
     """
     return factor_loadings(inputs.clean_bars(spark, data_dir), n_factors)
 
