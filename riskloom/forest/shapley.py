@@ -51,7 +51,8 @@ def shapley_explainer(classifier: Classifier) -> Explainer:
 
     def explain(rows: DataFrame) -> DataFrame:
         tidied = f"transform(sums, x -> IF(abs(x) < {NEGLIGIBLE}, 0D, x))"
-        return with_costly_columns(classifier.sum_over_trees(rows, "sums", of_bundle), impacts=tidied).drop("sums")
+        summed = classifier.sum_over_trees(rows, "sums ARRAY<DOUBLE>", len(classifier.features), of_bundle)
+        return with_costly_columns(summed, impacts=tidied).drop("sums")
 
     return explain
 

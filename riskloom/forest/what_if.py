@@ -55,7 +55,8 @@ def what_if_explainer(classifier: Classifier, changes: Sequence[Change]) -> Expl
 
     def explain(rows: DataFrame) -> DataFrame:
         schema = StructType([*rows.schema, *StructType.fromDDL(_OUTCOMES)]).toNullable()
-        return classifier.sum_over_trees(rows, "sums", votes).mapInArrow(summarise, schema)
+        width = len(changes) * len(classifier.classes)
+        return classifier.sum_over_trees(rows, "sums ARRAY<DOUBLE>", width, votes).mapInArrow(summarise, schema)
 
     return explain
 
