@@ -55,3 +55,20 @@ def test_a_hundred_times_the_trees_on_a_small_sample_move_no_more_rows(prepared,
         return sum(order.n_rows for order in subtrees._orders(tops, prepared.n_rows, 4))
 
     assert rows_moved(1000) == rows_moved(10) < 4 * prepared.n_rows
+
+
+def test_waves_and_shifts_change_neither_scores_nor_trees(prepared, monkeypatch):
+    grid, sample = settings_grid((12,), (1, 0), (1,), (2, 50)), prepared.sample(300)
+    scores, trees = cross_validate(prepared, grid, 2, sample), prepared.grow(Settings(30, 0))
+    waves, wave = [], subtrees._wave
+    monkeypatch.setattr(subtrees, "_wave", lambda *given: waves.append(given[2]) or wave(*given))
+    monkeypatch.setattr(type(prepared.blocks.sparkSession.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(subtrees, "WAVE_COPIES", 4)
+    monkeypatch.setattr(subtrees, "PACK_ROWS", 200)
+    monkeypatch.setattr(levels, "BUD_ROWS", 299)
+    assert cross_validate(prepared, grid, 2, sample) == scores
+    assert len(waves) > 1 and any(order.shift for orders in waves for order in orders)
+    waves.clear()
+    monkeypatch.setattr(levels, "BUD_ROWS", 899)
+    assert_same_rows(prepared.grow(Settings(30, 0)), trees)
+    assert len(waves) > 1 and all(sum(order.n_rows for order in orders) <= 5 * prepared.n_rows for orders in waves)
