@@ -2,10 +2,11 @@
 
 Joining prices to themselves by date would shuffle a row per pair and day. Instead the stocks are
 dealt into blocks, and a task multiplies the price matrices of two blocks: one tile of the result.
+Each block is stored once for all its tiles, so only the result grows with the square of the stocks.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame
 from riskloom.frames import aggregate, with_columns
 from riskloom.functions.sql import array_of, quoted, rows_of
 from riskloom.runtime import materialize
+from riskloom.sources.shelf import Shelf, new_shelf
 
 BLOCK_STOCKS = 512
+TILES_PER_TASK = 32
 PAIRS_SCHEMA = "stock STRING, peer STRING, n_dates BIGINT, correlation DOUBLE"
 
 # A variance that is less than this share of its sum of squares has lost too many digits.
@@ -86,6 +89,38 @@ def price_series(bars: DataFrame) -> DataFrame:
 def _map_tiles(bars: DataFrame, select: Callable[[Tile], pa.Table], block_stocks: int) -> DataFrame:
     series = price_series(bars)
     n_blocks = max(2, math.ceil(series.count() / block_stocks))
+    if n_blocks > 2 and (shelf := new_shelf(bars.sparkSession)):
+        return _shelved_tiles(series, select, n_blocks, shelf)
+    return _shuffled_tiles(series, select, n_blocks)
+
+
+def _shelved_tiles(series: DataFrame, select: Callable[[Tile], pa.Table], n_blocks: int, shelf: Shelf) -> DataFrame:
+    """Put every block on the shelf once, and let each tile get its two."""
+
+    def put(stocks: pa.Table) -> pa.Table:
+        shelf.put(stocks["block"][0].as_py(), stocks.sort_by("stock"))
+        return stocks.select(["block"])[:1]
+
+    spark, cores = series.sparkSession, series.sparkSession.sparkContext.defaultParallelism
+    dealt = with_columns(series, block=f"pmod(xxhash64(stock), {n_blocks})")
+    blocks = sorted(block for (block,) in dealt.groupBy("block").applyInArrow(put, "block BIGINT").collect())
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile_no in (tile_no for batch in batches for tile_no in batch["id"].to_pylist()):
+            second = (math.isqrt(8 * tile_no + 1) - 1) // 2
+            first = tile_no - second * (second + 1) // 2
+            sides = [shelf.get(blocks[place]) for place in sorted({first, second})]
+            prices, left, right = price_grid(pa.concat_tables(sides)), sides[0]["stock"], sides[-1]["stock"]
+            figures = pearson(prices[: len(left)], prices[-len(right) :])
+            yield from select(Tile(left, right, *figures, first == second)).to_batches()
+
+    n_tiles = len(blocks) * (len(blocks) + 1) // 2
+    tasks = max(min(n_tiles, 4 * cores), math.ceil(n_tiles / TILES_PER_TASK))
+    return spark.range(n_tiles, numPartitions=tasks).mapInArrow(correlate, PAIRS_SCHEMA)
+
+
+def _shuffled_tiles(series: DataFrame, select: Callable[[Tile], pa.Table], n_blocks: int) -> DataFrame:
+    """Send each tile a copy of its blocks, which is quicker for just two and needs no shelf."""
     copies = with_columns(
         series, block=f"pmod(xxhash64(stock), {n_blocks})", other=f"explode(sequence(0L, {n_blocks - 1}))"
     )
@@ -100,7 +135,7 @@ def _map_tiles(bars: DataFrame, select: Callable[[Tile], pa.Table], block_stocks
         return select(Tile(names.filter(left), names.filter(right), n_dates, correlation, bool((left & right).any())))
 
     n_tiles = n_blocks * (n_blocks + 1) // 2
-    tasks = min(n_tiles, 4 * bars.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(n_tiles, 4 * series.sparkSession.sparkContext.defaultParallelism)
     return (
         tiled.repartition(tasks, *tile_key)
         .groupBy(*tile_key)
