@@ -4,13 +4,12 @@ The changed copies of a row exist only inside a task, a few thousand at a time.
 over bundles of trees as any others do, and only each class's best change leaves the task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from riskloom.forest.classifier import TIE, Classifier, Explainer
 from riskloom.forest.trees import Forest, as_lists, as_matrix
@@ -47,16 +46,12 @@ def what_if_explainer(classifier: Classifier, changes: Sequence[Change]) -> Expl
             found.append(forest.votes(copies.reshape(-1, values.shape[1])).reshape(len(some), -1))
         return np.vstack(found)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            chances = as_matrix(rows["sums"]).reshape(len(rows), len(changes), -1) / n_trees
-            is_new = as_matrix(rows["values"])[:, columns] != new_values
-            yield rows.drop_columns("sums").append_column("what_if", _outcomes(chances, is_new))
+    def summarise(sums: np.ndarray, rows: pa.RecordBatch) -> pa.ListArray:
+        chances = sums.reshape(len(rows), len(changes), -1) / n_trees
+        return _outcomes(chances, as_matrix(rows["values"])[:, columns] != new_values)
 
     def explain(rows: DataFrame) -> DataFrame:
-        schema = StructType([*rows.schema, *StructType.fromDDL(_OUTCOMES)]).toNullable()
-        width = len(changes) * len(classifier.classes)
-        return classifier.sum_over_trees(rows, "sums ARRAY<DOUBLE>", width, votes).mapInArrow(summarise, schema)
+        return classifier.sum_over_trees(rows, _OUTCOMES, len(changes) * len(classifier.classes), votes, summarise)
 
     return explain
 

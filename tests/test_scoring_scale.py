@@ -30,3 +30,15 @@ def test_rows_are_stored_between_bundles_only_without_a_shelf(spark, stumps, mon
     scored = Classifier.of_trees(stumps, ["x"], ["a", "b"]).predict(rows, ["id"]).selectExpr("id", "probabilities[1]")
     assert sorted(scored.collect()) == [(i, i % 5 / 4) for i in range(1500)]
     assert len(stored) == (0 if has_shelf else 1)
+
+
+def test_wide_sums_are_concluded_a_few_rows_at_a_time(spark, stumps):
+    width = classifier.SUMS_AT_ONCE // 10
+    summed = Classifier.of_trees(stumps, ["x"], ["a", "b"]).sum_over_trees(
+        spark.range(25, numPartitions=1),
+        "n_held BIGINT",
+        width,
+        lambda _, rows: np.ones((len(rows), width)),
+        lambda sums, rows: pa.repeat(len(sums), len(rows)),
+    )
+    assert summed.collect() == [(i, 10 if i < 20 else 5) for i in range(25)]
