@@ -34,6 +34,9 @@ RIDGE_PENALTY = 1.0
 # The width of the Gaussian kernel over differing answers is this times the root of the number of features.
 KERNEL_WIDTH = 0.75
 
+# Each request in hand takes several matrices of features by features.
+REQUESTS_AT_ONCE = 1024
+
 _REGRESSIONS_AT_ONCE = 4
 _SURROGATE = (
     "surrogate ARRAY<STRUCT<feature: STRING, bin_no: INT, weight: DOUBLE, bin_condition: STRING, "
@@ -127,7 +130,7 @@ class _Surrogate(NamedTuple):
     def explain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conditions = pa.array(map(bin_conditions, self.features, self.cuts))
         above, up_to = np.array([ends for cuts in self.cuts for ends in pairwise([-np.inf, *cuts, np.inf])]).T
-        for batch in batches:
+        for batch in (own[i : i + REQUESTS_AT_ONCE] for own in batches for i in range(0, len(own), REQUESTS_AT_ONCE)):
             own_bins = [np.searchsorted(*pair) for pair in zip(self.cuts, as_matrix(batch["values"]).T)]
             cases, case_of_row = np.unique(np.column_stack([*own_bins, batch["class_no"]]), axis=0, return_inverse=True)
             moments = self._moments(cases[:, :-1], cases[:, -1])

@@ -42,3 +42,14 @@ def test_wide_sums_are_concluded_a_few_rows_at_a_time(spark, stumps):
         lambda sums, rows: pa.repeat(len(sums), len(rows)),
     )
     assert summed.collect() == [(i, 10 if i < 20 else 5) for i in range(25)]
+
+
+def test_surrogates_are_fitted_a_few_requests_at_a_time_with_the_same_weights(monkeypatch):
+    random = np.random.default_rng(0)
+    drawn_bins, probabilities = random.integers(0, 2, (3, 200), np.int8), random.random((200, 2))
+    fitted = surrogate._Surrogate(["x", "y", "z"], [[0.5]] * 3, drawn_bins, probabilities, 2)
+    requests = pa.record_batch({"values": random.random((25, 3)).tolist(), "class_no": random.integers(0, 2, 25)})
+    (whole,) = fitted.explain([requests])
+    monkeypatch.setattr(surrogate, "REQUESTS_AT_ONCE", 10)
+    pieces = list(fitted.explain([requests]))
+    assert list(map(len, pieces)) == [10, 10, 5] and pa.concat_batches(pieces) == whole
