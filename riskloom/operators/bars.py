@@ -1,7 +1,7 @@
 """Cleaning and checking the daily price feed.
 
 The feed may send one stock, or one bar, any number of times. Every operator here first folds
-the rows by stock and date, before the shuffle. What remains of a stock is bounded by the
+such a stock's rows by date, before the shuffle. What remains of a stock is bounded by the
 calendar, which is what makes the per-stock windows of the other operators safe.
 """
 
@@ -11,10 +11,14 @@ from riskloom.frames import aggregate
 from riskloom.functions.numbers import is_finite
 from riskloom.functions.sql import total
 from riskloom.operators.quality import check_report, is_missing
+from riskloom.runtime import broadcast_if_small
 from riskloom.vocabulary import BAR_KEY, PRICE_VALUES
 
 IS_COMPLETE = f"({' AND '.join(['trade_date IS NOT NULL', *map(is_finite, PRICE_VALUES)])})"
 
+# A stock with more rows than this is too large for one task until it is folded.
+CROWDED_ROWS = 2**16
+
 
 def first_sent(bars: DataFrame, *measures: str) -> DataFrame:
     """Per stock and date the bar with the lowest ``bar_id``, and any further measures."""
@@ -27,6 +31,18 @@ def clean_bars(feed: DataFrame) -> DataFrame:
     return first_sent(feed.where(IS_COMPLETE))
 
 
+def in_stock_ranges(feed: DataFrame) -> DataFrame:
+    """The rows that ``clean_bars`` can keep, in ranges of whole stocks.
+
+    Cleaning, windows by stock and an ordered write then need no further shuffle.
+    """
+    complete = feed.where(IS_COMPLETE).select(*BAR_KEY, "bar_id", *PRICE_VALUES)
+    sizes = aggregate(feed, ["stock"], "count(*) AS n")
+    crowded = broadcast_if_small(sizes.where(f"n > {CROWDED_ROWS}").select("stock"))
+    folded = first_sent(complete.join(crowded, "stock", "left_semi"))
+    return complete.join(crowded, "stock", "left_anti").unionByName(folded).repartitionByRange("stock")
+
+
 def incomplete_bars(feed: DataFrame) -> DataFrame:
     """The rows that lack a date or a finite value."""
     return feed.where(f"{IS_COMPLETE} IS NOT TRUE")

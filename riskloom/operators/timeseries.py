@@ -71,7 +71,7 @@ def with_deepest_fall(bars: DataFrame) -> DataFrame:
     return with_columns(falls, max_drawdown_pct="max(fall) OVER (PARTITION BY stock) * 100").drop("fall")
 
 
-def with_indicators(bars: DataFrame) -> DataFrame:
+def with_indicators(bars: DataFrame, in_place: bool = False) -> DataFrame:
     """Add ``bar_no`` and all ``INDICATORS``, which are null while their windows fill.
 
     The exponential averages are recursive, which no window function is, so the sorted bars pass
@@ -80,6 +80,8 @@ def with_indicators(bars: DataFrame) -> DataFrame:
 
     A stock's bars may begin in mid-history if they have ``resumed``, a struct of the ``STATE`` at the first
     of them. Numbers and exponential averages then go on from there, while the windows fill anew.
+
+    With ``in_place``, bars that Spark has already partitioned by stock stay in their partitions.
     """
 
     def add_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,14 +92,19 @@ def with_indicators(bars: DataFrame) -> DataFrame:
             columns = [*stocks.columns, bar_no + first_no - 1, *(pa.array(own, from_pandas=True) for own in values)]
             yield pa.record_batch(columns, [*stocks.schema.names, "bar_no", *INDICATORS])
 
-    schema = ", ".join([bars.schema.toDDL(), "bar_no BIGINT", *(f"{name} DOUBLE" for name in INDICATORS)])
-    return bars.repartition("stock").sortWithinPartitions(*BAR_KEY).mapInArrow(add_indicators, schema)
+    if in_place:
+        # A window makes Spark bring each stock together, which takes a shuffle only if it is not together yet.
+        together = with_columns(bars, _place=f"row_number() OVER ({BY_DATE})")
+    else:
+        together = bars.repartition("stock")
+    schema = ", ".join([together.schema.toDDL(), "bar_no BIGINT", *(f"{name} DOUBLE" for name in INDICATORS)])
+    return together.sortWithinPartitions(*BAR_KEY).mapInArrow(add_indicators, schema).drop("_place")
 
 
-def price_features(bars: DataFrame) -> DataFrame:
+def price_features(bars: DataFrame, in_place: bool = False) -> DataFrame:
     """Stock, date and all ``PRICE_FEATURES`` of each bar after the warm-up, by stock and date. Monday is day 0."""
     calendar = (f"{expression} AS {name}" for name, expression in CALENDAR_FEATURES.items())
-    warm = with_indicators(bars.selectExpr(*BAR_KEY, *PRICE_VALUES)).where(IS_WARMED_UP)
+    warm = with_indicators(bars.selectExpr(*BAR_KEY, *PRICE_VALUES), in_place).where(IS_WARMED_UP)
     return warm.selectExpr("* EXCEPT (bar_no)", *calendar)
 
 

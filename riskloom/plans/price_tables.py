@@ -95,9 +95,10 @@ def _release(feed: DataFrame, table: ReleasedTable, run_no: int, cut_off: str) -
     if cut_off != EVERYTHING:
         instant = datetime.fromisoformat(cut_off)
         feed = feed.where(F.col("received_at") < (instant if instant.tzinfo else instant.replace(tzinfo=UTC)))
-    features, before, failures = timeseries.price_features(bars.priced(bars.clean_bars(feed))), table.current(), {}
+    features = timeseries.price_features(bars.priced(bars.clean_bars(bars.in_stock_ranges(feed))), in_place=True)
+    before, failures = table.current(), {}
     try:
-        table.publish(features.orderBy(*BAR_KEY), run_no, check_training_table)
+        table.publish(features, run_no, check_training_table)
     except QualityError as refusal:
         log.warning("run %d is refused: %s", run_no, refusal)
         failures = refusal.failures
@@ -108,21 +109,16 @@ def _release(feed: DataFrame, table: ReleasedTable, run_no: int, cut_off: str) -
 
 
 def _changes(table: ReleasedTable, before: Release | None, after: Release, run_no: int) -> DataFrame:
-    rows, values = table.read(after), f"struct({', '.join(PRICE_VALUES)})"
+    """Each stock's figures. Rows of two releases meet by a 64-bit hash of their values, which stay where they are."""
+    sizes = ("count(*) AS n_rows", "max(trade_date) AS last_date", "avg(rolling_volatility) AS mean_volatility")
+    rows, digest = table.read(after), f"xxhash64({', '.join(PRICE_VALUES)})"
+    stocks = aggregate(rows, [f"int({run_no}) AS run_no", "stock", f"int({after.release_no}) AS release_no"], *sizes)
     if before in (None, after):
-        compared = with_columns(rows, is_added=str(before is None), is_revised="false")
-    else:
-        both = rows.join(table.read(before).selectExpr(*BAR_KEY, f"{values} AS earlier"), list(BAR_KEY), "left")
-        compared = with_columns(both, is_added="earlier IS NULL", is_revised=f"earlier != {values}")
-    return aggregate(
-        compared,
-        [f"int({run_no}) AS run_no", "stock", f"int({after.release_no}) AS release_no"],
-        "count(*) AS n_rows",
-        "max(trade_date) AS last_date",
-        "avg(rolling_volatility) AS mean_volatility",
-        "count_if(is_added) AS n_added",
-        "count_if(is_revised) AS n_revised",
-    )
+        return with_columns(stocks, n_added="0L" if before else "n_rows", n_revised="0L")
+    earlier = table.read(before).selectExpr(*BAR_KEY, f"{digest} AS earlier")
+    both = rows.selectExpr(*BAR_KEY, f"{digest} AS later").join(earlier, list(BAR_KEY), "left")
+    counts = ("count_if(earlier IS NULL) AS n_added", "count_if(earlier != later) AS n_revised")
+    return stocks.join(aggregate(both, ["stock"], *counts), "stock").select(*stocks.columns, "n_added", "n_revised")
 
 
 JOBS = (training_table_release, training_table_releases, bucketed_stock_metrics)

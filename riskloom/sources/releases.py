@@ -60,7 +60,7 @@ class ReleasedTable:
         folder = storage.OwnFolder(self._spark, f"{self.path}/{RELEASES}", f"{release_no}-")
         release = Release(release_no, folder.path.rpartition("/")[2], rows.schema.toNullable().toDDL())
         try:
-            rows.write.parquet(self._rows_of(release))
+            rows.write.parquet(self._rows_of(release), compression="zstd")
             check(self.read(release))
             self._point(pointer, release)
         except BaseException:

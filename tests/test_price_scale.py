@@ -18,3 +18,16 @@ def test_tiles_get_their_blocks_without_a_shuffled_copy_for_each(spark):
     tiled = correlation.price_correlations(prices, block_stocks=2)
     assert "Exchange" not in plan_of(tiled)
     assert_same_rows(tiled, correlation.price_correlations(prices))
+
+
+def test_one_shuffle_cleans_derives_and_orders_all_but_the_crowded_stocks(spark, monkeypatch):
+    monkeypatch.setattr(bars, "CROWDED_ROWS", 60)
+    again = [bar("B", 50, 7.0 + i, bar_id=-i - 1, received_at=NOON + timedelta(days=i)) for i in range(20)]
+    feed = feed_of(spark, "DBCA", 52, *again, bar("C", 51, 3.0, bar_id=-99))
+    ranges = bars.in_stock_ranges(feed)
+    assert ranges.count() == 4 * 52 + 1
+    features = timeseries.price_features(bars.clean_bars(ranges), in_place=True)
+    assert plan_of(features).count(") Exchange") == plan_of(ranges).count(") Exchange")
+    found = features.toArrow()
+    assert found == found.sort_by([("stock", "ascending"), ("trade_date", "ascending")])
+    assert_same_rows(found, timeseries.price_features(bars.clean_bars(feed)))
