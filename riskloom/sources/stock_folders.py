@@ -5,7 +5,7 @@ draft of the folder that appears only when all of them have succeeded. A writer
 its files as a table, which a reader can follow. A folder that comes without one is read by Spark itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -100,8 +100,14 @@ def load_stock_files(listing: DataFrame, path: str, schema: StructType) -> DataF
     """Like ``parse_stock_files``, for the files that the listing names.
 
     An absent file is reported. Any other trouble with the storage fails the task, so that Spark tries again.
+    A task holds one file at a time.
     """
-    return parse_stock_files(_fetch(listing, path), schema)
+    folder = TaskFolder(listing.sparkSession, path)
+
+    def contents(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+        return (_content(folder, name) for name in _file_names([batch]))
+
+    return _parsed(listing.select("file_name"), contents, schema)
 
 
 def parse_stock_files(files: DataFrame, schema: StructType) -> DataFrame:
@@ -110,6 +116,12 @@ def parse_stock_files(files: DataFrame, schema: StructType) -> DataFrame:
     A file that has no content or cannot be read as ``schema`` gives a single row, which says why in
     ``read_error``; none of its data is used. In all other rows ``read_error`` is null.
     """
+    return _parsed(files, lambda batch: (content.as_py() for content in batch["content"]), schema)
+
+
+def _parsed(
+    files: DataFrame, contents: Callable[[pa.RecordBatch], Iterable[bytes | None]], schema: StructType
+) -> DataFrame:
     columns = to_arrow_schema(schema.toNullable())
     output = StructType([*StructType.fromDDL("stock STRING, read_error STRING"), *schema.toNullable()])
     arrow_output = to_arrow_schema(output)
@@ -128,8 +140,8 @@ def parse_stock_files(files: DataFrame, schema: StructType) -> DataFrame:
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                yield from parse_one(name, content.as_py()).to_batches()
+            for name, content in zip(batch["file_name"].to_pylist(), contents(batch)):
+                yield from parse_one(name, content).to_batches()
 
     return files.mapInArrow(parse_all, output)
 
@@ -140,15 +152,18 @@ def _fetch(listing: DataFrame, path: str) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in _file_names(batches):
-            try:
-                content = folder.read(name)
-            except FileNotFoundError:
-                content = None
-            yield pa.record_batch({"file_name": [name], "content": pa.array([content], pa.binary())})
+            yield pa.record_batch({"file_name": [name], "content": pa.array([_content(folder, name)], pa.binary())})
 
     return listing.select("file_name").mapInArrow(fetch, "file_name STRING, content BINARY")
 
 
+def _content(folder: TaskFolder, name: str) -> bytes | None:
+    try:
+        return folder.read(name)
+    except FileNotFoundError:
+        return None
+
+
 def _parse_parquet(content: bytes, columns: pa.Schema) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False).select(columns.names)
 

@@ -31,3 +31,11 @@ def test_one_shuffle_cleans_derives_and_orders_all_but_the_crowded_stocks(spark,
     found = features.toArrow()
     assert found == found.sort_by([("stock", "ascending"), ("trade_date", "ascending")])
     assert_same_rows(found, timeseries.price_features(bars.clean_bars(feed)))
+
+
+def test_listed_files_are_parsed_by_the_step_that_reads_them(spark, tmp_path):
+    prices, folder = feed_of(spark, "AB", 3).select("stock", "trade_date", "adj_close"), str(tmp_path / "files")
+    listing = stock_folders.save_stock_files(prices, folder)
+    rows = stock_folders.load_stock_files(listing, folder, prices.drop("stock").schema)
+    assert "content#" not in plan_of(rows)
+    assert_same_rows(rows.drop("read_error"), prices)
