@@ -1,8 +1,9 @@
 """What training moves and stores must not grow with rows times trees, and the trees must not depend on it."""
 
+import numpy as np
 import pytest
 
-from riskloom.forest import levels, subtrees
+from riskloom.forest import ballots, levels, subtrees, training
 from riskloom.forest.growth import Bundle, Settings
 from riskloom.forest.tuning import cross_validate, settings_grid
 from riskloom.runtime import SHUFFLE_CLEANUP_SETTING, releasing_shuffles, running_table
@@ -72,3 +73,21 @@ def test_waves_and_shifts_change_neither_scores_nor_trees(prepared, monkeypatch)
     monkeypatch.setattr(levels, "BUD_ROWS", 899)
     assert_same_rows(prepared.grow(Settings(30, 0)), trees)
     assert len(waves) > 1 and all(sum(order.n_rows for order in orders) <= 5 * prepared.n_rows for orders in waves)
+
+
+def test_deep_trees_are_stored_in_a_few_bytes_for_each_node(spark, monkeypatch):
+    noisy = spark.createDataFrame(make_rows(6000, 2)).selectExpr("* EXCEPT (label)", "chr(97 + id % 3) AS label")
+    prepared, stored, materialize = training_set(noisy), [], training.materialize
+    monkeypatch.setattr(training, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    (n_nodes,) = prepared.grow(Settings(2, 0)).selectExpr("sum(size(nodes))").first()
+    assert 0 < sum(table.toArrow().nbytes for table in stored) < 10 * n_nodes
+
+
+def test_ballots_are_small_and_give_back_every_vote():
+    shares = np.random.default_rng(0).dirichlet(np.ones(3), (4000, 3)).repeat(3, axis=1)
+    votes, seats = np.rint(shares * 100 * 65535).astype(np.uint32), np.arange(0, 8000, 2)
+    votes[0] = 2**32 - 1
+    ballot = ballots._ballot(Bundle(range(100), Settings(), 0), 7, seats=seats, votes=votes)
+    assert ballot.nbytes < votes.nbytes / 4
+    [(labels, found_seats, found_votes)] = ballots.opened(ballot, (9, 3))
+    assert len(labels) == 0 and np.array_equal(found_seats, seats) and np.array_equal(found_votes, votes)
