@@ -91,3 +91,12 @@ def test_ballots_are_small_and_give_back_every_vote():
     assert ballot.nbytes < votes.nbytes / 4
     [(labels, found_seats, found_votes)] = ballots.opened(ballot, (9, 3))
     assert len(labels) == 0 and np.array_equal(found_seats, seats) and np.array_equal(found_votes, votes)
+
+
+@pytest.mark.parametrize("max_bins", [64, 200])
+def test_counting_passes_validate_as_tasks_do_with_narrow_and_wide_codes(spark, monkeypatch, max_bins):
+    prepared, grid = training_set(spark.createDataFrame(make_rows(900, 3)), max_bins=max_bins), [Settings(3, 8)]
+    in_tasks = cross_validate(prepared, grid, 2)
+    monkeypatch.setattr(levels, "SHALLOW_ROWS", 900)
+    monkeypatch.setattr(levels, "SHALLOW_ROWS_PER_LEAF", 1)
+    assert cross_validate(prepared, grid, 2) == in_tasks
