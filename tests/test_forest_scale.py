@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.forest import ballots, levels, subtrees, training
+from riskloom.forest import ballots, blocks, levels, subtrees, training
 from riskloom.forest.growth import Bundle, Settings
 from riskloom.forest.tuning import cross_validate, settings_grid
 from riskloom.runtime import SHUFFLE_CLEANUP_SETTING, releasing_shuffles, running_table
@@ -17,6 +17,20 @@ def prepared(spark):
     return training_set(spark.createDataFrame(make_rows(900, 1)))
 
 
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    """Rows whose blocks take 10 MB in all."""
+    return spark.range(10**6).selectExpr("id", "id % 7 AS x", "IF(id % 7 < 3, 'a', 'b') AS label")
+
+
+def refusing_batches_over(n_bytes, unpack=blocks.unpack):
+    def checked(batch):
+        assert batch.get_total_buffer_size() <= n_bytes
+        return batch
+
+    return lambda batches, layout: unpack(map(checked, batches), layout)
+
+
 def test_shallow_trees_on_many_rows_send_no_rows_to_buds(prepared, monkeypatch):
     settings = Settings(n_trees=3, max_depth=7)
     in_tasks = prepared.grow(settings)
@@ -100,3 +114,9 @@ def test_counting_passes_validate_as_tasks_do_with_narrow_and_wide_codes(spark,
     monkeypatch.setattr(levels, "SHALLOW_ROWS", 900)
     monkeypatch.setattr(levels, "SHALLOW_ROWS_PER_LEAF", 1)
     assert cross_validate(prepared, grid, 2) == in_tasks
+
+
+def test_a_counting_task_holds_only_a_few_blocks_of_its_shard(many_rows, monkeypatch):
+    prepared = training.TrainingSet(many_rows, ["x"], "label", ["a", "b"], ["id"])
+    monkeypatch.setattr(levels, "unpack", refusing_batches_over(3 * 2**20))
+    assert prepared.grow(Settings(1, 1)).selectExpr("nodes[0].threshold").collect() == [(2.5,)]
