@@ -120,3 +120,10 @@ def test_a_counting_task_holds_only_a_few_blocks_of_its_shard(many_rows, monkeyp
     prepared = training.TrainingSet(many_rows, ["x"], "label", ["a", "b"], ["id"])
     monkeypatch.setattr(levels, "unpack", refusing_batches_over(3 * 2**20))
     assert prepared.grow(Settings(1, 1)).selectExpr("nodes[0].threshold").collect() == [(2.5,)]
+
+
+def test_a_packing_task_holds_only_a_few_pieces_of_its_partition(spark, many_rows, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(blocks, "unpack", refusing_batches_over(3 * 2**20))
+    prepared = training.TrainingSet(many_rows, ["x"], "label", ["a", "b"], ["id"])
+    assert prepared.blocks.selectExpr("sum(length(folds))").first() == (10**6,)
