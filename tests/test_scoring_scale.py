@@ -53,3 +53,14 @@ def test_surrogates_are_fitted_a_few_requests_at_a_time_with_the_same_weights(mo
     monkeypatch.setattr(surrogate, "REQUESTS_AT_ONCE", 10)
     pieces = list(fitted.explain([requests]))
     assert list(map(len, pieces)) == [10, 10, 5] and pa.concat_batches(pieces) == whole
+
+
+def test_importances_are_measured_one_tree_at_a_time(stumps, monkeypatch):
+    model, impurity_shares = Classifier.of_trees(stumps, ["x", "y"], ["a", "b"]), classifier.Forest.impurity_shares
+
+    def of_one_tree(forest, n_features):
+        assert len(forest.roots) == 1
+        return impurity_shares(forest, n_features)
+
+    monkeypatch.setattr(classifier.Forest, "impurity_shares", of_one_tree)
+    assert model.importances() == [("x", 1, 1), ("y", 0, 2)]
