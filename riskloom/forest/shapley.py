@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.forest.classifier import Classifier, Explainer
-from riskloom.forest.trees import LEAF, Forest, as_matrix
-from riskloom.frames import with_columns, with_costly_columns
+from riskloom.forest.trees import LEAF, Forest, as_lists, as_matrix
+from riskloom.frames import with_columns
 
 # Impacts smaller than this are floating-point error, and are given as 0.
 NEGLIGIBLE = 1e-12
@@ -49,10 +49,11 @@ def shapley_explainer(classifier: Classifier) -> Explainer:
         impacts = shapley_values(forest, as_matrix(rows["values"]), rows["class_no"].to_numpy())
         return impacts * (len(forest.roots) / n_trees)
 
+    def tidy(sums: np.ndarray, _: pa.RecordBatch) -> pa.ListArray:
+        return as_lists(np.where(np.abs(sums) < NEGLIGIBLE, 0, sums))
+
     def explain(rows: DataFrame) -> DataFrame:
-        tidied = f"transform(sums, x -> IF(abs(x) < {NEGLIGIBLE}, 0D, x))"
-        summed = classifier.sum_over_trees(rows, "sums ARRAY<DOUBLE>", len(classifier.features), of_bundle)
-        return with_costly_columns(summed, impacts=tidied).drop("sums")
+        return classifier.sum_over_trees(rows, "impacts ARRAY<DOUBLE>", len(classifier.features), of_bundle, tidy)
 
     return explain
 
@@ -73,11 +74,29 @@ def _impacts(forest: Forest, values: np.ndarray, classes: np.ndarray) -> np.ndar
     degree = min(len(forest.forks_by_depth), values.shape[1])
     points, weights = np.polynomial.legendre.leggauss(max(1, math.ceil(degree / 2)))
     t = (points[:, None] + 1) / 2
-    columns = values.T.copy()
-    integrands = np.zeros((len(columns), len(t), len(values)))
+    integrands = np.zeros((values.shape[1], len(t), len(values)))
+    walker = _Walker(forest, values.T.copy(), classes, t, integrands)
+    for root in forest.roots:
+        walker.walk(root, np.ones((len(t), len(values))), {})
+    return sum(weight / 2 * integrands[:, point] for point, weight in enumerate(weights)).T / len(forest.roots)
 
-    def walk(node: int, factors: np.ndarray, path: dict[int, _Condition]) -> np.ndarray:
+
+class _Walker(NamedTuple):
+    """Takes some rows through trees, and adds to their ``integrands`` at the points ``t``.
+
+    A nested function that calls itself would be a reference cycle. It would keep these arrays, the rows'
+    batch and the forest until the next garbage collection, which work on arrays seldom sets off.
+    """
+
+    forest: Forest
+    columns: np.ndarray
+    classes: np.ndarray
+    t: np.ndarray
+    integrands: np.ndarray
+
+    def walk(self, node: int, factors: np.ndarray, path: dict[int, _Condition]) -> np.ndarray:
         """The sum, over the leaves below, of leaf value times all factors on the leaf's path."""
+        forest, columns, classes, t, integrands = self
         feature = forest.feature[node]
         if feature == LEAF:
             return factors * forest.shares[node].take(classes)
@@ -90,12 +109,8 @@ def _impacts(forest: Forest, values: np.ndarray, classes: np.ndarray) -> np.ndar
             surprise = follows - cover
             factor = cover + t * surprise
             condition = _Condition(follows, cover, factor, surprise / factor)
-            below = walk(child, other_factors * factor, path | {feature: condition})
+            below = self.walk(child, other_factors * factor, path | {feature: condition})
             # A later split on the same feature takes back the credit that an earlier one gave.
             integrands[feature] += below * (condition.credit - before.credit if feature in path else condition.credit)
             sides.append(below)
         return sides[0] + sides[1]
-
-    for root in forest.roots:
-        walk(root, np.ones((len(t), len(values))), {})
-    return sum(weight / 2 * integrands[:, point] for point, weight in enumerate(weights)).T / len(forest.roots)

@@ -24,6 +24,7 @@ from riskloom.functions.sql import array_of, each, literal, total
 from riskloom.operators.encoding import CategoryCodes
 from riskloom.operators.quality import gate, require_columns
 from riskloom.operators.quantiles import QUARTILES, Distributions
+from riskloom.runtime import map_batches
 from riskloom.vocabulary import SEED
 
 SAMPLES = 5000
@@ -107,7 +108,7 @@ def surrogate_explainer(
 
     def explain(rows: DataFrame) -> DataFrame:
         schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(_SURROGATE)])
-        return rows.mapInArrow(lambda batches: surrogate.explain(batches), schema)
+        return map_batches(rows, surrogate.explain, schema)
 
     return explain
 

@@ -1,12 +1,15 @@
 """Scoring and explaining store nothing for a large forest, and hold only a few rows' sums at a time."""
 
+import gc
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.forest import classifier, surrogate
+from riskloom.forest import classifier, shapley, surrogate
 from riskloom.forest.classifier import Classifier
-from tests.support import as_arrow
+from tests.support import as_arrow, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +58,35 @@ def test_surrogates_are_fitted_a_few_requests_at_a_time_with_the_same_weights(mo
     assert list(map(len, pieces)) == [10, 10, 5] and pa.concat_batches(pieces) == whole
 
 
+def test_shapley_values_leave_no_arrays_to_the_garbage_collector(stumps):
+    forest = classifier.Forest.from_arrow(stumps.toArrow(), ["x"])
+    values, classes = np.arange(50_000.0)[:, None] % 5, np.ones(50_000, int)
+    shapley.shapley_values(forest, values[:1], classes[:1])
+    gc.disable()
+    tracemalloc.start()
+    try:
+        impacts = shapley.shapley_values(forest, values, classes)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert np.allclose(impacts, values / 4 - 0.5)
+    assert held < 1.1 * impacts.nbytes
+
+
+def test_one_worker_scores_and_explains_as_separate_ones_do(spark, stumps):
+    model = Classifier.of_trees(stumps, ["x", "y"], ["a", "b"])
+    rows = spark.range(1500, numPartitions=1).selectExpr("id", "id % 5 AS x", "id % 3 AS y")
+    exact, local = shapley.shapley_explainer(model), surrogate.surrogate_explainer(model, rows, samples=200)
+    together = model.predict(rows, ["id"], [exact, local])
+    apart = model.predict(rows, ["id"], [classifier.materialize, exact, classifier.materialize, local])
+    found = sorted(together.collect())
+    assert found == sorted(apart.collect())
+    assert [row.predicted_level for row in found] == list("aaabb") * 300
+    assert [row.impacts for row in found] == [[abs(i % 5 / 4 - 0.5), 0] for i in range(1500)]
+    assert plan_of(together).count(") MapInArrow") == 1
+
+
 def test_importances_are_measured_one_tree_at_a_time(stumps, monkeypatch):
     model, impurity_shares = Classifier.of_trees(stumps, ["x", "y"], ["a", "b"]), classifier.Forest.impurity_shares
 
